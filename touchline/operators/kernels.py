@@ -1,0 +1,202 @@
+"""The matrix arithmetic that tasks do on their own share of the points.
+
+Spark partitions and shuffles the points; these functions see one Arrow batch or one bounded group
+at a time. The module imports nothing from the package and travels with the tasks, so executors
+need NumPy and PyArrow but no installed copy of the library.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+# Distances are computed in tiles of this many values, which fit the processor's cache.
+TILE_VALUES = 2**17
+# A bound on the rounding error of a squared distance, relative to the two squared lengths.
+ROUNDING = 1e-13
+# Distances are ranked in steps of this size, so that rounding noise does not break a tie.
+DISTANCE_STEP = 1e-10
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors as a matrix with one row each. Ragged or incomplete ones are an error."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    widths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    if (widths != widths[:1]).any() or not np.isfinite(values).all():
+        raise ValueError("vectors must have the same length and hold only finite numbers")
+    return values.reshape(len(vectors), widths.max(initial=0))
+
+
+def squared_distance_tiles(
+    rows: np.ndarray, columns: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The squared distances from slices of ``rows`` to all ``columns``, by matrix products.
+
+    A result is never above the true value, and at most ``2 * ROUNDING`` times the two squared
+    lengths below it.
+    """
+    left = np.column_stack([rows, _squared_lengths(rows) * (1 - ROUNDING), np.ones(len(rows))])
+    right = np.vstack(
+        [-2 * columns.T, np.ones(len(columns)), _squared_lengths(columns) * (1 - ROUNDING)]
+    )
+    step = max(16, TILE_VALUES // len(columns))
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        yield part, left[part] @ right
+
+
+def _squared_lengths(points: np.ndarray) -> np.ndarray:
+    return np.square(points).sum(axis=1)
+
+
+def pack_points(batches: Batches) -> Batches:
+    """Pack each batch of ``features`` into one binary value, a dimension at a time."""
+    for batch in batches:
+        yield pa.record_batch({"block": [to_matrix(batch["features"]).T.tobytes()]})
+
+
+def cluster_sums(centre_sets: Sequence[np.ndarray], blocks: Batches) -> Batches:
+    """Per set of centres and cluster: the count, coordinate sums and squared distances of the
+    packed points nearest to it, as one array ``sums``."""
+    width = centre_sets[0].shape[1]
+    totals = [np.zeros((len(centres), width + 2)) for centres in centre_sets]
+    for batch in blocks:
+        for block in batch["block"]:
+            points = np.frombuffer(block.as_py()).reshape(width, -1)
+            for centres, total in zip(centre_sets, totals):
+                squares = np.stack([np.square(points - c[:, None]).sum(axis=0) for c in centres])
+                nearest = squares.argmin(axis=0)
+                for column, addends in enumerate([None, *points, squares.min(axis=0)]):
+                    total[:, column] += np.bincount(nearest, addends, len(centres))
+    sums = np.concatenate(totals)
+    yield pa.record_batch({"slot": np.arange(len(sums)), "sums": sums.tolist()})
+
+
+def distance_sums(ids: np.ndarray, probes: np.ndarray, members: Batches) -> Batches:
+    """Per probe and ``group_no`` in a batch: the total distance from the probe to its members."""
+    for batch in members:
+        groups, vectors = batch["group_no"].to_numpy(), to_matrix(batch["features"])
+        for group in np.unique(groups):
+            own = vectors[groups == group]
+            totals = np.empty(len(ids))
+            for part, squares in squared_distance_tiles(probes - own[0], own - own[0]):
+                totals[part] = np.sqrt(np.maximum(squares, 0, out=squares), out=squares).sum(axis=1)
+            yield pa.record_batch({"id": ids, "to_no": np.full(len(ids), group), "total": totals})
+
+
+def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The index of the pivot nearest to each point."""
+    nearest = np.empty(len(points), dtype=np.int64)
+    for part, squares in squared_distance_tiles(points, pivots):
+        nearest[part] = squares.argmin(axis=1)
+    return nearest
+
+
+def place_in_cells(pivots: np.ndarray, batches: Batches) -> Batches:
+    """Add to each point the ``cell`` of its nearest pivot and its ``pivot_distance``."""
+    for batch in batches:
+        points = to_matrix(batch["features"])
+        cells = nearest_pivots(points, pivots)
+        distances = np.sqrt(_squared_lengths(points - pivots[cells]))
+        yield batch.append_column("cell", cells).append_column("pivot_distance", distances)
+
+
+def search_block(k: int, exclude_self: bool, carried: Sequence[str], group: pa.Table) -> pa.Table:
+    """The queries of a group with their ``neighbours`` among its references.
+
+    Only references within a query's ``radius`` count. Once it has ``k``, its radius shrinks to the
+    farthest of them.
+    """
+    is_query = group["is_query"].to_numpy()
+    queries, references = group.filter(is_query), group.filter(~is_query)
+    rows, columns, distances = _closest_pairs(queries, references, k, exclude_self)
+    chosen = references.select(["id", *carried]).take(columns)
+    entries = pa.StructArray.from_arrays(
+        [_steps(distances), *(column.combine_chunks() for column in chosen.columns), distances],
+        ["steps", *chosen.column_names, "distance"],
+    )
+    offsets = np.searchsorted(rows, np.arange(len(queries) + 1))
+    radii = queries["radius"].to_numpy().copy()
+    full = np.diff(offsets) == k
+    radii[full] = distances[offsets[1:][full] - 1]
+    return (
+        queries.drop_columns("radius")
+        .append_column("radius", [radii])
+        .append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
+    )
+
+
+def _steps(distances: np.ndarray) -> np.ndarray:
+    return np.rint(distances / DISTANCE_STEP)
+
+
+def _closest_pairs(
+    queries: pa.Table, references: pa.Table, k: int, exclude_self: bool
+) -> list[np.ndarray]:
+    """Query rows, reference rows and distances of the best pairs, by query, distance and id.
+
+    Matrix products pick a shortlist with room for their rounding error. The distances that decide
+    are then computed directly, so they do not depend on the block that a reference is in.
+    """
+    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
+    if len(queries) and len(references):
+        own, other = to_matrix(queries["features"]), to_matrix(references["features"])
+        own_ids, other_ids = queries["id"].to_numpy(), references["id"].to_numpy()
+        radii = queries["radius"].to_numpy()
+        left, right = own - other[0], other - other[0]
+        errors = 2 * ROUNDING * (_squared_lengths(left) + _squared_lengths(right).max())
+        for part, squares in squared_distance_tiles(left, right):
+            shortlist = _shortlist(squares, radii[part], errors[part], k + exclude_self)
+            rows, columns = np.divmod(shortlist, len(other))
+            rows += part.start
+            if exclude_self:
+                others = own_ids[rows] != other_ids[columns]
+                rows, columns = rows[others], columns[others]
+            distances = np.sqrt(_squared_lengths(own[rows] - other[columns]))
+            order = np.lexsort((other_ids[columns], _steps(distances), rows))
+            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            found.append((rows[best], columns[best], distances[best]))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _shortlist(squares: np.ndarray, radii: np.ndarray, errors: np.ndarray, k: int) -> np.ndarray:
+    """The flat indices of the values that may be within a row's radius and among its ``k`` least."""
+    inside = squares <= np.square(radii + 2 * DISTANCE_STEP)[:, None]
+    if np.count_nonzero(inside) > 4 * k * len(squares):
+        kth = np.partition(squares, k - 1, axis=1)[:, k - 1]
+        farthest = np.sqrt(np.maximum(kth + errors, 0))
+        inside &= squares <= np.square(farthest + 2 * DISTANCE_STEP)[:, None]
+    return np.flatnonzero(inside)
+
+
+def add_reachable_cells(
+    pivots: np.ndarray, extents: np.ndarray, reach: float, queries: pa.Table
+) -> pa.Table:
+    """Add to queries from one cell the ``cells`` that may hold a point within ``reach * radius``.
+
+    A cell is out of reach if the plane halfway to its pivot is, or the ball of radius ``extents``
+    around its pivot, which holds all its points.
+    """
+    counts, cells = [np.zeros(1, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    if len(queries):
+        home = pivots[queries["cell"][0].as_py()]
+        points, others = to_matrix(queries["features"]) - home, pivots - home
+        radii = reach * queries["radius"].to_numpy()[:, None] + 2 * DISTANCE_STEP
+        gaps = np.sqrt(_squared_lengths(others)) + DISTANCE_STEP
+        misplacement = 4 * ROUNDING * np.square(np.sqrt(_squared_lengths(pivots)) + extents)
+        for part, squares in squared_distance_tiles(points, others):
+            lead = squares - _squared_lengths(points[part])[:, None]
+            reachable = lead <= 2 * gaps * radii[part] + misplacement
+            reachable &= squares <= np.square(radii[part] + extents)
+            counts.append(reachable.sum(axis=1))
+            cells.append(np.flatnonzero(reachable) % len(pivots))
+    lists = pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(cells))
+    return queries.append_column("cells", lists)

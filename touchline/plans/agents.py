@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.text import collapse_whitespace
 from touchline.operators import cooccurrence
 from touchline.operators.columns import evaluate_once
+from touchline.operators.communities import bipartite_communities
 from touchline.operators.ranking import top_rows, top_rows_with_share
 from touchline.registry import job
 from touchline.sources.catalog import load_table
@@ -147,3 +148,16 @@ def club_agent_concentration(spark: SparkSession, root: str) -> DataFrame:
         (F.col("top_players") / F.col("n_players")).alias("top_agent_share"),
         (F.col("top3_players") / F.col("n_players")).alias("top3_share"),
     )
+
+
+@job
+def agent_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of agents and the clubs that they work with, across leagues."""
+    nodes, modularity = bipartite_communities(_pair_counts(_pairings(spark, root)))
+    return nodes.select(
+        F.when(F.col("side") == "a", "agent").otherwise("club").alias("node_type"),
+        F.col("node").alias("node_name"),
+        "weight",
+        "community",
+        F.lit(modularity).cast("double").alias("modularity"),
+    )

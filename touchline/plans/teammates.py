@@ -38,8 +38,12 @@ def country_pair_counts(teammates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    teammates = load_table(spark, root, "player_teammates_played_with")
-    return country_pair_counts(teammates, load_table(spark, root, "player_profiles"))
+    ids = {*PROFILE_ALIASES["player"], *TEAMMATE_ALIASES["player"], *TEAMMATE_ALIASES["teammate"]}
+    id_types = ", ".join(f"{name} bigint" for name in ids)
+    return country_pair_counts(
+        load_table(spark, root, "player_teammates_played_with", id_types),
+        load_table(spark, root, "player_profiles", id_types),
+    )
 
 
 def _ranked_cells(matrix: DataFrame) -> DataFrame:

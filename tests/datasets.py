@@ -77,7 +77,7 @@ def make_messy(name: str, table: pa.Table) -> pa.Table:
 def raw_table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
     """A raw football table of the given rows, with null in every column that a row leaves out."""
     names = StructType.fromDDL(SCHEMAS[name]).names
-    return local_frame(spark, [[row.get(column) for column in names] for row in rows], SCHEMAS[name])
+    return local_frame(spark, [list(map(row.get, names)) for row in rows], SCHEMAS[name])
 
 
 def write_raw_tables(spark: SparkSession, folder: Path, **tables: Sequence[Mapping]) -> str:

@@ -70,7 +70,7 @@ def column(df: DataFrame, name: str) -> list:
     return df.toArrow()[name].to_pylist()
 
 
-def as_points(spark: SparkSession, vectors: Sequence, ids: Sequence[int] | None = None) -> DataFrame:
+def as_points(spark: SparkSession, vectors: Sequence, ids: Sequence | None = None) -> DataFrame:
     """Points ``(id, features)`` from a matrix, or from a list of numbers in one dimension."""
     matrix = [np.atleast_1d(vector).astype(float).tolist() for vector in vectors]
     numbered = zip(range(len(matrix)) if ids is None else map(int, ids), matrix)
@@ -83,12 +83,12 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def brute_force_neighbours(
-    queries: np.ndarray, references: np.ndarray, ids: np.ndarray, k: int, exclude_self: bool = False
+    queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int, exclude_self: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers and the distances of each query's nearest references."""
+    """The row numbers and the distances of each query's nearest candidates."""
     chosen, lengths = [], []
     for row, query in enumerate(queries):
-        (away,) = distances([query], references)
+        (away,) = distances([query], candidates)
         order = np.lexsort((ids, away.round(10)))
         best = (order[order != row] if exclude_self else order)[:k]
         chosen.append(best)

@@ -51,7 +51,7 @@ def test_an_empty_cluster_keeps_its_centre(spark, monkeypatch, fetched_tasks):
     assert run.steps[-1].sizes == [2, 2, 0]
 
 
-@pytest.mark.parametrize("choose", [kmeans.kmeans_seeds, kmeans.first_distinct_vectors])
+@pytest.mark.parametrize("choose", [kmeans.kmeans, kmeans.first_distinct_vectors])
 def test_too_few_distinct_points_are_an_error(spark, choose):
     with pytest.raises(kmeans.TooFewPointsError, match="only 2"):
         choose(as_points(spark, [0.0, -0.0, 1, 1, 1]), 3)
@@ -63,8 +63,8 @@ def test_first_distinct_vectors_look_past_repeats(spark):
 
 
 def test_seeds_are_drawn_in_proportion_to_squared_distance(spark):
-    points = as_points(spark, [0] * 400 + [1, 1, 1, 1, 2]).coalesce(1)
-    seconds = [kmeans.kmeans_seeds(points, 2, seed)[1].centre for seed in range(60)]
+    with kmeans.packed(as_points(spark, [0] * 400 + [1, 1, 1, 1, 2]).coalesce(1)) as points:
+        seconds = [points.seeds(2, seed)[1].centre for seed in range(60)]
     assert 20 <= seconds.count([2]) <= 40
 
 

@@ -56,9 +56,10 @@ def test_distinct_counts_are_close(result, medium):
 
 
 def test_large_distinct_counts_ignore_order_and_repeats(spark, tmp_path):
-    table = spark.range(300_000).selectExpr("id AS player_id", "id DIV 9 AS team_id", "1 AS competition_id")
-    estimates = []
-    for name, variant in {"once": table.coalesce(1), "twice": table.union(table).repartition(7)}.items():
-        variant.write.parquet(f"{tmp_path}/{name}/player_performances.parquet")
-        estimates.append(exploration.approx_distinct_players(spark, f"{tmp_path}/{name}").first()[2:])
+    columns = ["id AS player_id", "id DIV 9 AS team_id", "1 AS competition_id"]
+    table, estimates = spark.range(300_000).selectExpr(*columns), []
+    for number, variant in enumerate([table.coalesce(1), table.union(table).repartition(7)]):
+        root = f"{tmp_path}/{number}"
+        variant.write.parquet(f"{root}/player_performances.parquet")
+        estimates.append(exploration.approx_distinct_players(spark, root).first()[2:])
     assert estimates[0] == estimates[1] == pytest.approx((300_000, 33_334), rel=0.05)

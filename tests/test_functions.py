@@ -58,7 +58,8 @@ def test_a_transfer_season_ends_with_january_and_a_playing_season_with_june(spar
 
 
 def test_a_leap_day_birthday_passes_on_the_first_of_march(spark):
-    ages = {date(2021, 2, 28): 20, date(2021, 3, 1): 21, date(2024, 2, 29): 24, date(2000, 2, 1): -1}
+    days = [date(2000, 2, 1), date(2021, 2, 28), date(2021, 3, 1), date(2024, 2, 29)]
+    ages = dict(zip(days, [-1, 20, 21, 24]))
     check(spark, lambda day: seasons.completed_years(F.lit(date(2000, 2, 29)), day), ages, "date")
 
 

@@ -41,7 +41,7 @@ def test_declared_types_are_matched_by_name(spark, tmp_path):
 
 def test_a_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id\n12.5\n")
-    with pytest.raises(PySparkException, match="not a valid bigint: 12.5"):
+    with pytest.raises(PySparkException, match="'12.5' .* cannot be cast to .BIGINT"):
         read_csv_table(spark, str(tmp_path / "t.csv"), "id bigint").collect()
 
 

@@ -4,5 +4,3 @@
 ``sources`` readers and writers, ``plans`` the batch jobs over the football tables and
 ``streaming`` the jobs that keep tables current as new rows arrive.
 """
-
-__version__ = "0.1.0"

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from touchline import plans, streaming
+from touchline.operators.cooccurrence import pivot_matrix
 from touchline.registry import JOBS
 from touchline.session import build_session
 from touchline.sources.csv_tables import WRITE_OPTIONS
@@ -28,6 +29,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(JOBS.items()))
 
 
+def _job_options(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict:
     """How argparse reads a keyword argument, going by its annotation."""
     kind = parameter.annotation
@@ -35,47 +41,59 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is tuple:
         return {"type": typing.get_args(kind)[0], "nargs": "+"}
-    if kind in (int, float):
-        return {"type": kind}
-    return {} if kind in (str, str | None) else {"type": json.loads, "metavar": "JSON"}
+    for scalar in (int, float, str):
+        if kind in (scalar, scalar | None):
+            return {"type": scalar}
+    return {"type": json.loads, "metavar": "JSON"}
+
+
+def _common_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("input", help="the folder of the raw tables, or the vector file")
+    group = parser.add_argument_group("options of every job")
+    group.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    group.add_argument("--save", metavar="FOLDER", help="write the result into this new folder")
+    group.add_argument("--save-format", choices=("parquet", "csv"), default="parquet")
+    group.add_argument("--show", type=int, default=30, metavar="N", help="or print this many rows")
+    group.add_argument(
+        "--pivot", nargs=3, metavar=("ROW", "COLUMN", "VALUE"), help="make a matrix of the result"
+    )
+    return parser
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="touchline", description="Football analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    common = _common_options()
     for name, function in all_jobs().items():
         description = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name, parents=[common], help=description.splitlines()[0], description=description
         )
-        command.add_argument("input", help="the folder of the raw tables, or the vector file")
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
-        command.add_argument("--save-format", choices=("parquet", "csv"), default="parquet")
-        command.add_argument("--show", type=int, default=30, metavar="N", help="rows to print")
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
-                    **_option_settings(parameter),
-                )
+        for parameter in _job_options(function):
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                default=parameter.default,
+                help="default: %(default)s",
+                **_option_settings(parameter),
+            )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(argv))
-    name, source, master, save, save_format, n_shown = (
-        options.pop(key) for key in ("job", "input", "master", "save", "save_format", "show")
-    )
+    arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    result = JOBS[name](build_session(master), source, **options)
-    if save is None:
-        result.show(n_shown, truncate=40)
+
+    function = JOBS[arguments.job]
+    options = {option.name: getattr(arguments, option.name) for option in _job_options(function)}
+    result = function(build_session(arguments.master), arguments.input, **options)
+    if arguments.pivot:
+        result = pivot_matrix(result, *arguments.pivot)
+    if arguments.save is None:
+        result.show(arguments.show, truncate=40)
     else:
-        settings = WRITE_OPTIONS if save_format == "csv" else {}
-        result.write.format(save_format).options(**settings).save(save)
+        settings = WRITE_OPTIONS if arguments.save_format == "csv" else {}
+        result.write.format(arguments.save_format).options(**settings).save(arguments.save)

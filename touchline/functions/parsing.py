@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # An optional sign and digits with at most one decimal point.
 DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
+# The same with an optional exponent.
+NUMBER_PATTERN = rf"{DECIMAL_PATTERN}(?:[eE][+-]?+[0-9]++)?+"
 # Currency signs, units, thousands separators and everything else that surrounds a number.
 NOT_NUMERIC_PATTERN = r"[^0-9.+-]+"
 # A whole value of the form yyyy-MM-dd. The calendar has no year 0.

@@ -14,8 +14,8 @@ from touchline.functions.sql_text import double, quoted
 
 Vector = Sequence[float]
 
-# Beyond this many terms the generated code is too long to compile well.
-MAX_UNROLLED_TERMS = 200
+# With more terms than this, the generated method is too long for the JVM to compile.
+MAX_UNROLLED_TERMS = 50
 
 
 def _sum_of_squares(differences: Iterable[str]) -> str:
@@ -29,7 +29,7 @@ def _folded_squared_distance(left: Column | str, right: Column | str) -> Column:
 
 def squared_distance(left: str, right: str, width: int) -> Column:
     """The squared Euclidean distance between two columns of vectors with ``width`` elements."""
-    if width > MAX_UNROLLED_TERMS:
+    if 2 * width > MAX_UNROLLED_TERMS:
         return _folded_squared_distance(left, right)
     return F.expr(
         _sum_of_squares(f"{quoted(left)}[{i}] - {quoted(right)}[{i}]" for i in range(width))

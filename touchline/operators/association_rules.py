@@ -44,7 +44,9 @@ def association_rules(
     pairs = materialize(frequent(pair_masks, "a", "b"))
     triples = frequent(_extend(pair_masks, pairs, ["a"], "b", "c"), "a", "b", "c")
 
-    short = _choose_consequent(pairs, "ab").join(singles.toDF("antecedent_1", "n_given"), "antecedent_1")
+    short = _choose_consequent(pairs, "ab").join(
+        singles.toDF("antecedent_1", "n_given"), "antecedent_1"
+    )
     long = _choose_consequent(triples, "abc").join(
         pairs.toDF("antecedent_1", "antecedent_2", "n_given"), ["antecedent_1", "antecedent_2"]
     )

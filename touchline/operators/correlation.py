@@ -1,23 +1,21 @@
 """Pearson correlations. A coefficient is null, not an error, where a variable is constant."""
 
+import math
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import double, quoted
 from touchline.runtime import local_frame
 
 
-def _coefficient(covariance: Column, spread_x: Column, spread_y: Column, varies: Column) -> Column:
-    ratio = F.try_divide(covariance, F.sqrt(spread_x * spread_y))
-    return F.when(varies & ratio.isNotNull(), F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
-
-
 def pearson(x: str, y: str) -> Column:
-    """An aggregate: the correlation of two columns that have no nulls."""
+    """An aggregate: the correlation of two columns that are null in the same rows."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return _coefficient(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), varies)
+    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,55 +25,61 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     gaps count for the same pairs, so the table is summed once per pattern, and only those few
     sums are unfolded into pairs.
     """
-    size = len(names)
-    places = F.sequence(F.lit(0), F.lit(size - 1))
-    pairs = (
-        _sums_per_gap_pattern(df, names)
-        .withColumn("i", F.explode(places))
-        .withColumn("j", F.explode(places))
-        .where("sums[i] IS NOT NULL AND sums[j] IS NOT NULL")
+    sums = _sums_per_gap_pattern(df, names)
+    sides = (
+        sums.select("*", F.posexplode("products").alias("j", "product"))
+        .where("product IS NOT NULL")
         .groupBy("i", "j")
         .agg(
             F.expr("sum(n) AS n"),
-            F.expr("min(lows[i]) < max(highs[i]) AND min(lows[j]) < max(highs[j]) AS varies"),
-            *(
-                F.expr(f"sum(products[{x}][{y}]) - sum(sums[{x}]) * sum(sums[{y}]) / sum(n) {x}{y}")
-                for x, y in ("ij", "ii", "jj")
-            ),
+            F.expr("sum(total) AS total"),
+            F.expr("sum(product) AS product"),
+            F.expr("sum(products[i]) - power(sum(total), 2) / sum(n) AS spread"),
+            F.expr("min(low) < max(high) AS varies"),
         )
     )
-    labels = local_frame(
-        df.sparkSession,
-        [(i, j, names[i], names[j]) for i in range(size) for j in range(size)],
-        "i int, j int, a string, b string",
-    )
-    coefficient = _coefficient(F.col("ij"), F.col("ii"), F.col("jj"), F.col("varies"))
-    return labels.join(pairs, ["i", "j"], "left").select(
-        "a", "b", F.coalesce("n", F.lit(0)).alias("n"), coefficient.alias("correlation")
-    )
+    side = {(row.i, row.j): row for row in sides.collect()}
+    rows = [
+        (a, b, *_pair_statistics(side.get((i, j)), side.get((j, i))))
+        for (i, a), (j, b) in product(enumerate(names), repeat=2)
+    ]
+    return local_frame(df.sparkSession, rows, "a string, b string, n bigint, correlation double")
+
+
+def _pair_statistics(x: Row | None, y: Row | None) -> tuple[int, float | None]:
+    """The row count and the coefficient from each column's sums over the rows that have both."""
+    if x is None:
+        return 0, None
+    if not (x.varies and y.varies and x.spread > 0 and y.spread > 0):
+        return x.n, None
+    ratio = (x.product - x.total * y.total / x.n) / math.sqrt(x.spread * y.spread)
+    return x.n, min(max(ratio, -1.0), 1.0)
 
 
 def _sums_per_gap_pattern(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Row count, sums, sums of products and ranges. Values are centred to keep their precision."""
+    """Per pattern and column ``i``: count, sum, range and the sums of products with each column.
+
+    The values are centred first, so that the sums of products keep their precision.
+    """
     values = [f"nanvl(double({quoted(name)}), NULL)" for name in names]
     means = df.selectExpr(*(f"coalesce(avg({value}), 0)" for value in values)).first()
     columns = [f"x{position}" for position in range(len(names))]
-    centred = df.selectExpr(*(f"{value} - {double(mean)}" for value, mean in zip(values, means)))
-
-    def each(function: str) -> str:
-        return f"array({', '.join(f'{function}({column})' for column in columns)})"
-
-    def products(x: str) -> str:
-        return f"array({', '.join(f'sum({min(x, y)} * {max(x, y)})' for y in columns)})"
-
+    gap_bits = [f"if({x} IS NULL, {1 << place % 63}L, 0L)" for place, x in enumerate(columns)]
+    pattern = {
+        f"gaps{start}": F.expr(" | ".join(gap_bits[start : start + 63]))
+        for start in range(0, len(columns), 63)
+    }
     return (
-        centred.toDF(*columns)
-        .groupBy(*map(F.isnull, columns))
+        df.selectExpr(*(f"{value} - {double(mean)}" for value, mean in zip(values, means)))
+        .toDF(*columns)
+        .withColumns(pattern)
+        .select("*", F.posexplode(F.array(*columns)).alias("i", "value"))
+        .groupBy(*pattern, "i")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"{each('sum')} AS sums"),
-            F.expr(f"{each('min')} AS lows"),
-            F.expr(f"{each('max')} AS highs"),
-            F.expr(f"array({', '.join(map(products, columns))}) AS products"),
+            F.count("value").alias("n"),
+            F.sum("value").alias("total"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.expr(f"array({', '.join(f'sum(value * {x})' for x in columns)}) AS products"),
         )
     )

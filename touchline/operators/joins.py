@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import quoted
 from touchline.operators.columns import stack_tables
+from touchline.runtime import broadcast_if_small
+
+# A key is hot if it has this many rows, and at least one part in MAX_HOT_KEYS of all rows.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
 
 
 def merge_left(base: DataFrame, blocks: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -31,15 +36,38 @@ def flag_existence(df: DataFrame, events: DataFrame, keys: Sequence[str], flag:
     return df.join(seen, list(keys), "left").fillna(0, subset=[flag])
 
 
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The keys with far more rows than one task should get, from a sketch of fixed size."""
+    n_rows, commonest = df.selectExpr(
+        "count(*)", f"approx_top_k({quoted(key)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
+    ).first()
+    threshold = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
+    return [value for value, count in commonest if count >= threshold and value is not None]
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a large lookup table, in which no key can overload a task.
+
+    The facts of hot keys stay where they are and get their few lookup rows by broadcast. Only the
+    other facts are shuffled.
+    """
+    hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    crowded = facts.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
+    return facts.where(~is_hot | F.isnull(key)).join(lookup, key, how).unionByName(crowded)
+
+
 def label_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Look up both ends of edges ``(source, target)`` in nodes ``(node, label)``.
 
     Returns ``(source_label, target_label, n)``, where ``n`` is the number of edges a row stands
-    for. Edges with an unknown end are dropped. Counting between the lookups leaves a popular
-    target one row per label; adaptive execution splits a popular source.
+    for. Edges with an unknown end are dropped. Counting between the two lookups leaves even the
+    most popular target only one row per label.
     """
     half_labelled = (
-        edges.join(nodes.toDF("source", "source_label"), "source")
+        lookup_join(edges, nodes.toDF("source", "source_label"), "source")
         .groupBy("target", "source_label")
         .agg(F.count("*").alias("n"))
     )
@@ -69,16 +97,16 @@ def audit_link(referring: DataFrame, column: str, target: DataFrame, key: str) -
 def as_of_periods(
     periods: DataFrame, readings: DataFrame, key: str, period: str, reading: str
 ) -> DataFrame:
-    """For each distinct key and period, the greatest ``reading`` of that or an earlier period.
+    """Add to one row per key and period the greatest ``reading`` of that or an earlier period.
 
-    Make the reading a struct that starts with its time to get the latest one. Both sides are cut
-    to one row per key and period first, so a key's window is short however many rows it has.
+    Make the reading a struct that starts with its time to get the latest one. The readings are cut
+    to one per key and period first, so a key's window is short however many readings it has.
     """
-    asked = periods.select(key, period, F.lit(True).alias("_asked"))
-    per_period = merge_outer([asked, readings.select(key, period, reading)], [key, period])
+    best = readings.groupBy(key, period).agg(F.max(reading).alias(reading))
     so_far = Window.partitionBy(key).orderBy(period)
     return (
-        per_period.withColumn(reading, F.max(reading).over(so_far))
+        stack_tables([periods.withColumn("_asked", F.lit(True)), best])
+        .withColumn(reading, F.max(reading).over(so_far))
         .where("_asked")
-        .select(key, period, reading)
+        .drop("_asked")
     )

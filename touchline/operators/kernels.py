@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 # Distances are computed in tiles of this many values, which fit the processor's cache.
-TILE_VALUES = 2**17
+TILE_VALUES = 2**18
 # A bound on the rounding error of a squared distance, relative to the two squared lengths.
 ROUNDING = 1e-13
 # Distances are ranked in steps of this size, so that rounding noise does not break a tie.
@@ -58,28 +58,68 @@ def _squared_lengths(points: np.ndarray) -> np.ndarray:
 
 
 def pack_points(batches: Batches) -> Batches:
-    """Pack each batch of ``features`` into one binary value, a dimension at a time."""
+    """Pack each batch of points into one row: its ``ids``, and its ``coordinates`` by dimension."""
     for batch in batches:
-        yield pa.record_batch({"block": [to_matrix(batch["features"]).T.tobytes()]})
+        ids, matrix = batch["id"].to_numpy(), to_matrix(batch["features"])
+        yield pa.record_batch({"ids": [ids.tobytes()], "coordinates": [matrix.T.tobytes()]})
 
 
-def cluster_sums(centre_sets: Sequence[np.ndarray], blocks: Batches) -> Batches:
-    """Per set of centres and cluster: the count, coordinate sums and squared distances of the
-    packed points nearest to it, as one array ``sums``."""
-    width = centre_sets[0].shape[1]
-    totals = [np.zeros((len(centres), width + 2)) for centres in centre_sets]
+def _unpack(blocks: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of each packed row, and its points as the columns of a matrix."""
     for batch in blocks:
-        for block in batch["block"]:
-            points = np.frombuffer(block.as_py()).reshape(width, -1)
-            for centres, total in zip(centre_sets, totals):
-                squares = np.stack([np.square(points - c[:, None]).sum(axis=0) for c in centres])
-                nearest = squares.argmin(axis=0)
-                for column, addends in enumerate([None, *points, squares.min(axis=0)]):
-                    total[:, column] += np.bincount(nearest, addends, len(centres))
+        for packed_ids, coordinates in zip(batch["ids"], batch["coordinates"]):
+            ids = np.frombuffer(packed_ids.as_buffer(), dtype=np.int64)
+            yield ids, np.frombuffer(coordinates.as_buffer()).reshape(-1, len(ids))
+
+
+def _squares_to_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    if len(points) != centres.shape[1]:
+        raise ValueError(f"points of length {len(points)} meet centres of length {len(centres[0])}")
+    differences = (points - centre[:, None] for centre in centres)
+    return np.stack([np.einsum("ij,ij->j", difference, difference) for difference in differences])
+
+
+def cluster_sums(centre_sets: Sequence[np.ndarray], blocks: Batches) -> Batches:
+    """For each centre of each set, in order, the totals of the packed points nearest to it.
+
+    The array ``sums`` holds their count, the sum of each coordinate and their squared distances.
+    """
+    totals = [np.zeros((len(centres), centres.shape[1] + 2)) for centres in centre_sets]
+    for _, points in _unpack(blocks):
+        for centres, total in zip(centre_sets, totals):
+            squares = _squares_to_centres(points, centres)
+            nearest = squares.argmin(axis=0)
+            for column, addends in enumerate([None, *points, squares.min(axis=0)]):
+                total[:, column] += np.bincount(nearest, addends, len(centres))
     sums = np.concatenate(totals)
     yield pa.record_batch({"slot": np.arange(len(sums)), "sums": sums.tolist()})
 
 
+def first_arrivals(centres: np.ndarray, salt: int, blocks: Batches) -> Batches:
+    """The point of each packed row with the shortest exponential ``wait``.
+
+    A point's ``rate`` is its squared distance to the nearest centre, or 1 if there is none yet.
+    """
+    for ids, points in _unpack(blocks):
+        rates = np.ones(len(ids))
+        if len(centres):
+            rates = _squares_to_centres(points, centres).min(axis=0)
+        with np.errstate(divide="ignore"):
+            waits = -np.log(_uniform(ids, salt)) / rates
+        first = [waits.argmin()]
+        if rates[first] > 0:
+            winner = {"wait": waits[first], "id": ids[first], "rate": rates[first]}
+            yield pa.record_batch({**winner, "features": points.T[first].tolist()})
+
+
+def _uniform(ids: np.ndarray, salt: int) -> np.ndarray:
+    """A draw between 0 and 1 for each id: that output of the SplitMix64 sequence of ``salt``."""
+    state = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)
+    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (((state ^ (state >> 31)) >> 12) + 0.5) / 2**52
+
+
 def distance_sums(ids: np.ndarray, probes: np.ndarray, members: Batches) -> Batches:
     """Per probe and ``group_no`` in a batch: the total distance from the probe to its members."""
     for batch in members:
@@ -110,15 +150,15 @@ def place_in_cells(pivots: np.ndarray, batches: Batches) -> Batches:
 
 
 def search_block(k: int, exclude_self: bool, carried: Sequence[str], group: pa.Table) -> pa.Table:
-    """The queries of a group with their ``neighbours`` among its references.
+    """The queries of a group with their ``neighbours`` among its candidates.
 
-    Only references within a query's ``radius`` count. Once it has ``k``, its radius shrinks to the
+    Only candidates within a query's ``radius`` count. Once it has ``k``, its radius shrinks to the
     farthest of them.
     """
     is_query = group["is_query"].to_numpy()
-    queries, references = group.filter(is_query), group.filter(~is_query)
-    rows, columns, distances = _closest_pairs(queries, references, k, exclude_self)
-    chosen = references.select(["id", *carried]).take(columns)
+    queries, candidates = group.filter(is_query), group.filter(~is_query)
+    rows, columns, distances = _closest_pairs(queries, candidates, k, exclude_self)
+    chosen = candidates.select(["id", *carried]).take(columns)
     entries = pa.StructArray.from_arrays(
         [_steps(distances), *(column.combine_chunks() for column in chosen.columns), distances],
         ["steps", *chosen.column_names, "distance"],
@@ -139,17 +179,17 @@ def _steps(distances: np.ndarray) -> np.ndarray:
 
 
 def _closest_pairs(
-    queries: pa.Table, references: pa.Table, k: int, exclude_self: bool
+    queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool
 ) -> list[np.ndarray]:
-    """Query rows, reference rows and distances of the best pairs, by query, distance and id.
+    """Query rows, candidate rows and distances of the best pairs, by query, distance and id.
 
     Matrix products pick a shortlist with room for their rounding error. The distances that decide
-    are then computed directly, so they do not depend on the block that a reference is in.
+    are then computed directly, so they do not depend on the block that a candidate is in.
     """
     found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
-    if len(queries) and len(references):
-        own, other = to_matrix(queries["features"]), to_matrix(references["features"])
-        own_ids, other_ids = queries["id"].to_numpy(), references["id"].to_numpy()
+    if len(queries) and len(candidates):
+        own, other = to_matrix(queries["features"]), to_matrix(candidates["features"])
+        own_ids, other_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
         radii = queries["radius"].to_numpy()
         left, right = own - other[0], other - other[0]
         errors = 2 * ROUNDING * (_squared_lengths(left) + _squared_lengths(right).max())
@@ -168,11 +208,14 @@ def _closest_pairs(
 
 
 def _shortlist(squares: np.ndarray, radii: np.ndarray, errors: np.ndarray, k: int) -> np.ndarray:
-    """The flat indices of the values that may be within a row's radius and among its ``k`` least."""
+    """The flat indices of all values that may be in their row's radius and ``k`` least."""
     inside = squares <= np.square(radii + 2 * DISTANCE_STEP)[:, None]
-    if np.count_nonzero(inside) > 4 * k * len(squares):
-        kth = np.partition(squares, k - 1, axis=1)[:, k - 1]
-        farthest = np.sqrt(np.maximum(kth + errors, 0))
+    (n_rows, n_columns), n_stripes = squares.shape, max(64, 4 * k)
+    if n_columns >= n_stripes and np.count_nonzero(inside) > 4 * k * n_rows:
+        # The k-th least of the minima of some stripes bounds the k-th least value, at less cost.
+        stripes = squares[:, n_columns % n_stripes :].reshape(n_rows, -1, n_stripes)
+        bound = np.partition(stripes.min(axis=1), k - 1, axis=1)[:, k - 1]
+        farthest = np.sqrt(np.maximum(bound + errors, 0))
         inside &= squares <= np.square(farthest + 2 * DISTANCE_STEP)[:, None]
     return np.flatnonzero(inside)
 

@@ -6,18 +6,19 @@ nearest centre, and only those sums leave it. The plan does not grow from one it
 next, and a lost executor costs only the re-reading of its share of the points.
 """
 
+import random
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.draws import DEFAULT_SEED, seeded_uniform
+from touchline.functions.draws import DEFAULT_SEED
 from touchline.functions.vectors import Vector, squared_distances
 from touchline.operators import kernels
 from touchline.runtime import local_frame
@@ -109,6 +110,32 @@ class PackedPoints:
         self._blocks = blocks
         self._n_tasks = blocks.rdd.getNumPartitions()
 
+    def draw_seeds(self, seed: int = DEFAULT_SEED) -> Iterator[Seed]:
+        """Draw k-means++ centres one by one, until no distinct point is left.
+
+        Each point gets an exponential waiting time whose rate is its squared distance to the
+        centres so far. The first to arrive is a draw in proportion to those rates, and finding it
+        takes one scan and no shuffle.
+        """
+        salts, centres = random.Random(seed), []
+        while True:
+            arrivals = self._blocks.mapInArrow(
+                partial(kernels.first_arrivals, np.array(centres), salts.getrandbits(64)),
+                "wait double, id bigint, rate double, features array<double>",
+            )
+            first = arrivals.orderBy("wait", "id").first()
+            if first is None:
+                return
+            yield Seed(first.id, first.features, first.rate if centres else None)
+            centres.append(first.features)
+
+    def seeds(self, k: int, seed: int = DEFAULT_SEED) -> list[Seed]:
+        """Exactly ``k`` starting centres by k-means++."""
+        seeds = list(islice(self.draw_seeds(seed), k))
+        if len(seeds) < k:
+            raise TooFewPointsError(k, len(seeds))
+        return seeds
+
     def measure(self, centre_sets: Sequence[Sequence[Vector]]) -> list[ClusterSums]:
         """Assign the points to each set of centres, all in one scan."""
         matrices = [np.array(centres, dtype=float) for centres in centre_sets]
@@ -140,51 +167,14 @@ class PackedPoints:
 @contextmanager
 def packed(points: DataFrame) -> Iterator[PackedPoints]:
     """Cache the points for the duration of a ``with`` block."""
-    blocks = points.select("features").mapInArrow(kernels.pack_points, "block binary").persist()
+    vectors = points.selectExpr("bigint(id) AS id", "features")
+    blocks = vectors.mapInArrow(kernels.pack_points, "ids binary, coordinates binary").persist()
     try:
         yield PackedPoints(blocks)
     finally:
         blocks.unpersist()
 
 
-def draw_seeds(points: DataFrame, seed: int = DEFAULT_SEED) -> Iterator[Seed]:
-    """Draw k-means++ centres one by one, until no distinct point is left.
-
-    Each point gets an exponential waiting time whose rate is its squared distance to the centres
-    so far. The first to arrive is a draw in proportion to those rates, and finding it takes one
-    scan and no shuffle.
-    """
-    centres: list[list[float]] = []
-    for turn in count():
-        rate = F.array_min(squared_distances("features", centres)) if centres else F.lit(1.0)
-        wait = F.try_divide(-F.log(seeded_uniform(seed, f"centre {turn}", "id")), "rate")
-        first = (
-            points.select("id", "features", rate.alias("rate"))
-            .withColumn("wait", wait)
-            .orderBy(F.asc_nulls_last("wait"), "id")
-            .first()
-        )
-        if first is None or first.wait is None:
-            return
-        yield Seed(first.id, first.features, first.rate if centres else None)
-        centres.append(first.features)
-
-
-def kmeans_seeds(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> list[Seed]:
-    """Exactly ``k`` starting centres by k-means++."""
-    seeds = list(islice(draw_seeds(points, seed), k))
-    if len(seeds) < k:
-        raise TooFewPointsError(k, len(seeds))
-    return seeds
-
-
-def seeding_costs(points: DataFrame, centres: Sequence[Vector]) -> list[float]:
-    """For each centre, the total squared distance to the nearest of it and the earlier ones."""
-    squares = points.select(squared_distances("features", centres).alias("squares"))
-    costs = [F.sum(F.array_min(F.slice("squares", 1, i + 1))) for i in range(len(centres))]
-    return list(squares.agg(*costs).first())
-
-
 def first_distinct_vectors(points: DataFrame, k: int) -> list[list[float]]:
     """The first ``k`` distinct vectors in order of ``id``, by at most ``k`` top-k scans."""
     found: list[list[float]] = []
@@ -211,14 +201,13 @@ def kmeans(
     """Cluster the points from the centres ``start``, or else from k-means++ seeds.
 
     The run ends when every centre moves less than ``tolerance``, or after ``max_iterations``.
-    Seeding scans ``points`` once per centre, so they should be stored or checkpointed.
     """
-    if start is None:
-        start = [chosen.centre for chosen in kmeans_seeds(points, k, seed)]
-    if k < 1 or len(start) != k:
-        raise ValueError(f"expected k >= 1 and {k} starting centres, got {len(start)}")
-    run = KMeansRun([Step([list(centre) for centre in start])], max_iterations, tolerance)
+    if k < 1 or (start is not None and len(start) != k):
+        raise ValueError("k must be positive, and the number of starting centres if there are any")
     with packed(points) as cached:
+        if start is None:
+            start = [chosen.centre for chosen in cached.seeds(k, seed)]
+        run = KMeansRun([Step([list(centre) for centre in start])], max_iterations, tolerance)
         cached.iterate([run])
     return run
 

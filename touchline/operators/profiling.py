@@ -4,11 +4,10 @@ Each one aggregates inside the scanning tasks first, so the shuffle carries summ
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
@@ -63,7 +62,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def value_profile(df: DataFrame) -> DataFrame:
-    """Per column: ``n_rows``, ``n_missing``, the exact ``n_distinct`` and, for text, ``n_chars``."""
+    """Per column: ``n_rows``, ``n_missing``, exact ``n_distinct`` and, for text, ``n_chars``."""
 
     def cell(name: str) -> str:
         """Numbers keep a slot of their own, which is cheaper than printing them."""
@@ -73,17 +72,17 @@ def value_profile(df: DataFrame) -> DataFrame:
         other = column if whole == real else "NULL"
         return f"struct(bigint({whole}) AS whole, double({real}) AS real, string({other}) AS text)"
 
-    present = "coalesce(cell.whole, cell.real, length(cell.text)) IS NOT NULL"
+    present = "whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL"
     counts = (
         df.selectExpr(f"posexplode(array({', '.join(map(cell, df.columns))})) AS (position, cell)")
-        .groupBy("position", "cell")
+        .groupBy("position", "cell.whole", "cell.real", "cell.text")
         .count()
         .groupBy("position")
         .agg(
             F.expr("sum(count) AS n_rows"),
             F.expr(f"sum(if({present}, 0, count)) AS n_missing"),
             F.expr(f"count_if({present}) AS n_distinct"),
-            F.expr("sum(count * length(cell.text)) AS n_chars"),
+            F.expr("sum(count * length(text)) AS n_chars"),
         )
     )
     text = text_columns(df)
@@ -172,14 +171,18 @@ def column_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float,
 
 
 def _bin_numbers(df: DataFrame, ranges: Mapping[str, tuple[float, float]], bins: int) -> DataFrame:
-    """A column ``bins`` with the equal-width bin of each ranged column, null for a gap."""
+    """The ranged columns with each value replaced by its equal-width bin, and null for a gap."""
 
     def bin_of(name: str) -> str:
         low, high = ranges[name]
-        place = f"floor({bins} * ({quoted(name)} - {double(low)}) / {double(high - low or 1.0)})"
-        return f"if({is_missing(df, name)}, NULL, least({place}, {bins - 1}))"
+        place = f"{bins} * ({quoted(name)} - {double(low)}) / {double(high - low or 1.0)}"
+        return f"if({is_missing(df, name)}, NULL, floor(least({place}, {bins - 1})))"
 
-    return df.selectExpr(f"cast(array({', '.join(map(bin_of, ranges))}) AS array<int>) AS bins")
+    return df.selectExpr(*map(bin_of, ranges)).toDF(*ranges)
+
+
+def _as_array(names: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(map(quoted, names)) or 'bigint(NULL)'})")
 
 
 def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame:
@@ -188,23 +191,15 @@ def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame
     The last bin includes its upper edge. A constant variable has one bin and an empty one none.
     """
     ranges = column_ranges(df, names)
-    edges = [
-        (position, name, i, low + i * (high - low) / bins, low + (i + 1) * (high - low) / bins)
-        for position, (name, (low, high)) in enumerate(ranges.items())
-        for i in range(bins if low < high else 1)
-    ]
-    counts = (
-        _bin_numbers(df, ranges, bins)
-        .select(F.posexplode("bins").alias("position", "bin"))
-        .groupBy("position", "bin")
-        .agg(F.count("*").alias("n"))
-    )
-    schema = "position int, variable string, bin int, lower double, upper double"
-    return (
-        local_frame(df.sparkSession, edges, schema)
-        .join(counts, ["position", "bin"], "left")
-        .selectExpr("variable", "bin", "lower", "upper", "coalesce(n, 0) AS n")
-    )
+    cells = _bin_numbers(df, ranges, bins).select(F.posexplode(_as_array(ranges)))
+    counts = {row[:2]: row[2] for row in cells.groupBy(*cells.columns).count().collect()}
+    rows = []
+    for position, (name, (low, high)) in enumerate(ranges.items()):
+        edges = [low + i * (high - low) / bins for i in range(bins + 1)]
+        for i in range(bins if low < high else 1):
+            rows.append((name, i, edges[i], edges[i + 1], counts.get((position, i), 0)))
+    schema = "variable string, bin int, lower double, upper double, n bigint"
+    return local_frame(df.sparkSession, rows, schema)
 
 
 def pair_density(df: DataFrame, names: Sequence[str], bins: int = 10) -> DataFrame:
@@ -214,17 +209,19 @@ def pair_density(df: DataFrame, names: Sequence[str], bins: int = 10) -> DataFra
     are unfolded into pairs of columns.
     """
     ranges = column_ranges(df, sorted(names))
-    pairs = [
-        f"struct({string(a)}, {string(b)}, bins[{i}], bins[{j}])"
-        for (i, a), (j, b) in combinations(enumerate(ranges), 2)
-    ]
-    cell = "struct<a: string, b: string, bin_a: int, bin_b: int>"
+    combinations = _bin_numbers(df, ranges, bins).groupBy(*map(quoted, ranges)).count()
+    name = F.lit(list(ranges)).cast("array<string>")
     return (
-        _bin_numbers(df, ranges, bins)
-        .groupBy("bins")
-        .count()
-        .selectExpr(f"inline(cast(array({', '.join(pairs)}) AS array<{cell}>))", "count")
-        .dropna()
-        .groupBy("a", "b", "bin_a", "bin_b")
+        combinations.select("*", F.posexplode(_as_array(ranges)).alias("_i", "_bin_a"))
+        .select("*", F.posexplode(_as_array(ranges)).alias("_j", "_bin_b"))
+        .where("_i < _j AND _bin_a IS NOT NULL AND _bin_b IS NOT NULL")
+        .groupBy("_i", "_j", "_bin_a", "_bin_b")
         .agg(F.sum("count").alias("n"))
+        .select(
+            name[F.col("_i")].alias("a"),
+            name[F.col("_j")].alias("b"),
+            F.col("_bin_a").cast("int").alias("bin_a"),
+            F.col("_bin_b").cast("int").alias("bin_b"),
+            "n",
+        )
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import collapsed_or_null, split_items, strip_whitespace
 from touchline.operators import cooccurrence
+from touchline.operators.joins import lookup_join
 from touchline.registry import job
+from touchline.runtime import broadcast_if_small
 from touchline.sources.catalog import load_table
 
 TOP_PAIRS = 30
@@ -31,13 +33,13 @@ def capped_players(profiles: DataFrame, national: DataFrame) -> DataFrame:
 
 
 def join_national_teams(national: DataFrame, teams: DataFrame) -> DataFrame:
-    """Pair each international record with every row of its team: ``team_name``, ``team_country``."""
+    """Pair each record with every row of its team, adding ``team_name`` and ``team_country``."""
     sides = teams.select(
         F.col("club_id").alias("team_id"),
         collapsed_or_null("club_name").alias("team_name"),
         collapsed_or_null("country_name").alias("team_country"),
     )
-    return national.join(sides, "team_id")
+    return national.join(broadcast_if_small(sides), "team_id")
 
 
 def _pair_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,12 +77,13 @@ def dual_citizen_team_choice(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of citizenships, which of the two national teams its holders played for."""
     team_countries = (
         load_table(spark, root, "team_details")
-        .select(F.col("club_id").alias("team_id"), strip_whitespace("country_name").alias("country"))
+        .select("club_id", strip_whitespace("country_name"))
+        .toDF("team_id", "country")
         .distinct()
     )
     represented = (
         _caps(load_table(spark, root, "player_national_performances"))
-        .join(team_countries, "team_id", "left")
+        .join(broadcast_if_small(team_countries), "team_id", "left")
         .groupBy("player_id")
         .agg(F.collect_set("country").alias("represented"))
     )
@@ -110,9 +113,8 @@ def national_team_appearances(spark: SparkSession, root: str) -> DataFrame:
     births = load_table(spark, root, "player_profiles").select(
         "player_id", collapsed_or_null("country_of_birth").alias("country_of_birth")
     )
-    records = load_table(spark, root, "player_national_performances").join(
-        births, "player_id", "left"
-    )
+    national = load_table(spark, root, "player_national_performances")
+    records = lookup_join(national, births, "player_id", "left")
     return join_national_teams(records, load_table(spark, root, "team_details")).select(
         "player_id",
         "team_id",

@@ -23,7 +23,8 @@ matrix AS (
         c.place AS col_order, coalesce(n_players, 0) AS n_players
     FROM axis r JOIN axis c ON true
     LEFT JOIN shown
-        ON country_a = least(r.country, c.country) AND country_b = greatest(r.country, c.country))"""
+        ON country_a = least(r.country, c.country)
+        AND country_b = greatest(r.country, c.country))"""
 
 DUAL_CITIZENSHIP_PAIRS = f"WITH {_HOLDINGS} SELECT * FROM ranked WHERE pair_rank <= 30"
 

@@ -24,7 +24,8 @@ MISSING_PROFILE = union_all(
 
 _VARIABLES = [column for column in ALL_COLUMNS if column[1] in NUMERIC_VARIABLES.get(column[0], ())]
 _NUMBERS = union_all(
-    f"SELECT '{name}' AS variable, {(number if kind == 'string' else value)(name)} AS x FROM {table}"
+    f"""SELECT '{name}' AS variable, {number(name) if kind == "string" else value(name)} AS x
+    FROM {table}"""
     for table, name, kind in _VARIABLES
 )
 

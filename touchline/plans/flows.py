@@ -12,6 +12,7 @@ from touchline.functions.seasons import completed_years
 from touchline.functions.text import collapsed_or_null, stripped_or_null
 from touchline.operators import cooccurrence
 from touchline.operators.association_rules import association_rules
+from touchline.operators.joins import lookup_join
 from touchline.operators.ranking import top_rows, top_rows_with_share
 from touchline.operators.seasons import season_from_date
 from touchline.plans.model_tables import LAST_SEASON
@@ -114,10 +115,31 @@ def flows_by_position(
     spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
 ) -> DataFrame:
     """The recent league-to-league transfers by the player's main position."""
-    moves = _recent_moves(spark, root, n_seasons).join(_positions(spark, root), "player_id", "left")
+    recent = _recent_moves(spark, root, n_seasons)
+    moves = lookup_join(recent, _positions(spark, root), "player_id", "left")
     return _count_paths(moves.fillna({"main_position": UNKNOWN}), "main_position")
 
 
+@job
+def league_position_balance(
+    spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
+) -> DataFrame:
+    """Per league and position: recent moves within the league, into it and out of it."""
+    is_internal = F.col("from_league") == F.col("to_league")
+    ends = flows_by_position(spark, root, n_seasons=n_seasons).withColumn(
+        "league", F.explode(F.array_distinct(F.array(*PATH)))
+    )
+
+    def moves(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return ends.groupBy("league", "main_position").agg(
+        moves(is_internal).alias("n_within"),
+        moves(~is_internal & (F.col("league") == F.col("to_league"))).alias("n_in"),
+        moves(~is_internal & (F.col("league") == F.col("from_league"))).alias("n_out"),
+    )
+
+
 @job
 def midfield_league_matrix(
     spark: SparkSession,
@@ -129,7 +151,7 @@ def midfield_league_matrix(
 ) -> DataFrame:
     """A heat map of the recent transfers of one position between its most active leagues."""
     players = _positions(spark, root).where(F.col("main_position") == position)
-    moves = _recent_moves(spark, root, n_seasons).join(players, "player_id", "left_semi")
+    moves = lookup_join(_recent_moves(spark, root, n_seasons), players, "player_id")
     paths = cooccurrence.count_pairs(moves, *PATH)
     matrix = cooccurrence.top_members_matrix(paths, n, directed=True)
     cells = matrix.select("a", "b", "a_order", "b_order", "n")
@@ -144,12 +166,9 @@ def flows_by_age(
     births = load_table(spark, root, "player_profiles").select(
         "player_id", parse_day("date_of_birth").alias("born")
     )
-    moves = (
-        _recent_moves(spark, root, n_seasons)
-        .join(births, "player_id", "left")
-        .withColumn("age", completed_years("born", "transfer_date"))
-    )
-    return _count_paths(moves, age_group(F.col("age")).alias("age_group"))
+    moves = lookup_join(_recent_moves(spark, root, n_seasons), births, "player_id", "left")
+    aged = moves.withColumn("age", completed_years("born", "transfer_date"))
+    return _count_paths(aged, age_group(F.col("age")).alias("age_group"))
 
 
 @job

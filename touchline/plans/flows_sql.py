@@ -34,6 +34,18 @@ SELECT coalesce(nullif({stripped("main_position")}, ''), 'unknown') AS main_posi
 FROM moves LEFT JOIN player_profiles USING (player_id)
 WHERE seasons_ago < 10 GROUP BY 1, 2, 3"""
 
+LEAGUE_POSITION_BALANCE = f"""
+WITH paths AS ({FLOWS_BY_POSITION})
+SELECT league, main_position, coalesce(sum(stays), 0)::BIGINT AS n_within,
+    coalesce(sum(comes), 0)::BIGINT AS n_in, coalesce(sum(goes), 0)::BIGINT AS n_out
+FROM (
+    SELECT main_position, to_league AS league, n AS stays FROM paths WHERE from_league = to_league
+    UNION ALL BY NAME
+    SELECT main_position, to_league AS league, n AS comes FROM paths WHERE from_league <> to_league
+    UNION ALL BY NAME
+    SELECT main_position, from_league AS league, n AS goes FROM paths WHERE league <> to_league)
+GROUP BY ALL"""
+
 MIDFIELD_LEAGUE_MATRIX = f"""
 WITH paths AS (FROM ({FLOWS_BY_POSITION}) WHERE main_position = 'Midfield'),
 axis AS (

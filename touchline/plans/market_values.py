@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from touchline.functions.text import stripped_or_null
 from touchline.operators import aggregates
 from touchline.operators.columns import evaluate_once, fill_zero
 from touchline.operators.joins import as_of_periods, merge_left
-from touchline.operators.seasons import season_from_label
+from touchline.operators.seasons import filter_seasons, season_from_label
 from touchline.plans.model_tables import (
     FIRST_SEASON,
     INJURIES,
@@ -24,6 +24,7 @@ from touchline.plans.model_tables import (
 from touchline.registry import job
 from touchline.runtime import materialize
 from touchline.sources.catalog import Tables, load_catalog
+from touchline.sources.models import store_ml_model
 from touchline.sources.schemas import INJURY_MEASURES
 from touchline.sources.storage import output_folder, write_json
 
@@ -58,15 +59,15 @@ def usable_valuations(raw: DataFrame) -> DataFrame:
     )
 
 
-def season_end_values(tables: Tables) -> DataFrame:
-    """For each season that a player played, the latest valuation up to its end, however old."""
-    played = season_from_label(tables[PERFORMANCES], "season_name", FIRST_SEASON, LAST_SEASON)
+def season_end_values(played: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Add to one row per player and season the latest valuation up to its end, however old."""
     known_from = F.greatest(
         season_of_day("valuation.valuation_date", SEASON_END_MONTH), F.lit(FIRST_SEASON)
     )
-    valuations = usable_valuations(tables[VALUATIONS]).withColumn("season_year", known_from)
-    aligned = as_of_periods(played, valuations, *_KEYS, "valuation")
-    return aligned.select(*_KEYS, "valuation.valuation_date", "valuation.market_value")
+    readings = usable_valuations(valuations).withColumn("season_year", known_from)
+    recent = filter_seasons(played, "season_year", FIRST_SEASON, LAST_SEASON)
+    aligned = as_of_periods(recent, readings, *_KEYS, "valuation")
+    return aligned.select(*played.columns, "valuation.valuation_date", "valuation.market_value")
 
 
 def _season_records(tables: Tables) -> DataFrame:
@@ -78,6 +79,7 @@ def _season_records(tables: Tables) -> DataFrame:
     busiest = F.max(F.struct("nb_in_group", "competition_id"))["competition_id"]
     form = (
         aggregates.totals(performances, [*_KEYS, "competition_id"], FORM_MEASURES)
+        .repartition("player_id")
         .groupBy(*_KEYS)
         .agg(
             busiest.cast("string").alias("competition"),
@@ -101,9 +103,8 @@ def value_examples(tables: Tables) -> DataFrame:
         stripped_or_null("main_position").alias("position"),
     )
     examples = (
-        season_end_values(tables)
+        season_end_values(_season_records(tables), tables[VALUATIONS])
         .where("market_value > 0")
-        .join(_season_records(tables), _KEYS)
         .join(profiles, "player_id", "left")
     )
     age = F.col("season_year") - F.col("born")
@@ -127,7 +128,9 @@ def value_examples(tables: Tables) -> DataFrame:
 @job
 def season_market_values(spark: SparkSession, root: str) -> DataFrame:
     """The market value that each player had at the end of every season they played."""
-    return season_end_values(load_catalog(spark, root, [PERFORMANCES, VALUATIONS]))
+    performances, valuations = load_catalog(spark, root, [PERFORMANCES, VALUATIONS]).values()
+    played = season_from_label(performances, "season_name").select(*_KEYS).distinct()
+    return season_end_values(played, valuations)
 
 
 @job
@@ -145,8 +148,7 @@ def market_value_regression(
         raise ValueError(f"no season before {test_season} has a market value to learn from")
 
     learner = LinearRegression(solver="normal", regParam=PRIOR_ROWS / n)
-    learner.fit(train).write().overwrite().save(f"{folder}/model")
-    model = LinearRegressionModel.load(f"{folder}/model")
+    model = store_ml_model(spark, learner.fit(train), f"{folder}/model")
     # A straight line can run far beyond the values that it was fitted on.
     estimate = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     scored = model.transform(test).withColumn("estimate", estimate)

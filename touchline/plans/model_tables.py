@@ -63,8 +63,8 @@ def _typed(raw: DataFrame, name: str) -> DataFrame:
     if name == NATIONAL:
         return df
     measures = df.columns[2:]
-    seasonal = seasons.with_label_season(df, "season_name")
-    return map_columns(seasonal.select("player_id", "season_year", *measures), measures, nan_to_null)
+    seasonal = seasons.with_label_season(map_columns(df, measures, nan_to_null), "season_name")
+    return seasonal.select("player_id", "season_year", *measures)
 
 
 def _in_seasons(name: str, first: int | None = None, last: int | None = None) -> Column:

@@ -28,21 +28,30 @@ TEAMMATE_ALIASES = {
 }
 
 
-def country_pair_counts(teammates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Teammate rows per unordered pair of birth countries, as ``a``, ``b`` and ``n``."""
+def country_pair_counts(
+    teammates: DataFrame, profiles: DataFrame, *, dedupe: bool = False
+) -> DataFrame:
+    """Teammate rows per unordered pair of birth countries, as ``a``, ``b`` and ``n``.
+
+    With ``dedupe``, two players count once however often and in whichever order they are listed.
+    """
     births = drop_null_or_blank(conform_columns(profiles, PROFILE_ALIASES), ["player", "country"])
     edges = conform_columns(teammates, TEAMMATE_ALIASES).toDF("source", "target")
+    if dedupe:
+        distinct = cooccurrence.count_unordered_pairs(edges, "source", "target")
+        edges = distinct.select("a", "b").toDF("source", "target")
     return cooccurrence.count_unordered_pairs(
         label_edges(edges, births), "source_label", "target_label", weight="n"
     )
 
 
-def _pair_counts(spark: SparkSession, root: str) -> DataFrame:
+def _pair_counts(spark: SparkSession, root: str, dedupe: bool = False) -> DataFrame:
     ids = {*PROFILE_ALIASES["player"], *TEAMMATE_ALIASES["player"], *TEAMMATE_ALIASES["teammate"]}
     id_types = ", ".join(f"{name} bigint" for name in ids)
     return country_pair_counts(
         load_table(spark, root, "player_teammates_played_with", id_types),
         load_table(spark, root, "player_profiles", id_types),
+        dedupe=dedupe,
     )
 
 
@@ -52,9 +61,12 @@ def _ranked_cells(matrix: DataFrame) -> DataFrame:
 
 
 @job
-def teammate_nationality_pairs(spark: SparkSession, root: str) -> DataFrame:
+def teammate_nationality_pairs(
+    spark: SparkSession, root: str, *, dedupe: bool = False
+) -> DataFrame:
     """All pairs of birth countries among teammates, ranked. The top two are also logged."""
-    ranked = number_rows(_pair_counts(spark, root), [F.desc("n"), "a", "b"], "place", start=1)
+    counts = _pair_counts(spark, root, dedupe)
+    ranked = number_rows(counts, [F.desc("n"), "a", "b"], "place", start=1)
     pairs = ranked.select(
         F.col("a").alias("country_a"),
         F.col("b").alias("country_b"),

@@ -20,7 +20,8 @@ matrix AS (
         c.place AS col_rank, r.endpoints AS row_endpoints, coalesce(n, 0) AS n
     FROM axis r JOIN axis c ON true
     LEFT JOIN (SELECT *, count(*) AS n FROM shown GROUP BY ALL)
-        ON country_a = least(r.country, c.country) AND country_b = greatest(r.country, c.country))"""
+        ON country_a = least(r.country, c.country)
+        AND country_b = greatest(r.country, c.country))"""
 
 TEAMMATE_NATIONALITY_PAIRS = f"""
 WITH {_LINKS}

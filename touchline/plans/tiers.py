@@ -116,9 +116,10 @@ def player_tiers(
 
     def categorize(careers: DataFrame) -> DataFrame:
         tiering = cluster_players(active_players(careers), seed, max_iterations, tolerance)
-        report = tiering.players.join(
-            tiering.tiers().select("cluster_id", "player_label"), "cluster_id"
-        ).select("player_id", "player_slug", "cluster_id", "player_label", *REPORTED_TOTALS)
+        labels = tiering.tiers().select("cluster_id", "player_label")
+        report = tiering.players.join(labels, "cluster_id", "left").select(
+            "player_id", "player_slug", "cluster_id", "player_label", *REPORTED_TOTALS
+        )
         run_concurrently(
             spark,
             lambda: save_clustering(spark, tiering.run, f"{folder}/model"),
@@ -171,8 +172,9 @@ def tier_convergence(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
 
 @job
 def tier_quality_metrics(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The silhouette (within a sample), Davies-Bouldin and Calinski-Harabasz scores of the tiers."""
-    players = materialize(_tiering(spark, root, seed).players.select("id", "features", "cluster_id"))
+    """The sampled silhouette and the Davies-Bouldin and Calinski-Harabasz scores of the tiers."""
+    tiering = _tiering(spark, root, seed)
+    players = materialize(tiering.players.select("id", "features", "cluster_id"))
     sampled, exact = run_concurrently(
         spark,
         lambda: cluster_quality.silhouette(players, "cluster_id", within_sample=True, seed=seed),
@@ -213,18 +215,17 @@ def kmeans_choose_k(
     The seeds for one k are the first of the seeds for the next, and all runs share their scans,
     so this takes about as many passes as a single clustering.
     """
-    points = load_active_players(spark, root).points()
-    seeds = [chosen.centre for chosen in islice(kmeans.draw_seeds(points, seed), max_k)]
-    runs = [KMeansRun([Step(seeds[:k])]) for k in range(1, len(seeds) + 1)]
+    with kmeans.packed(load_active_players(spark, root).points()) as cached:
+        seeds = [chosen.centre for chosen in islice(cached.draw_seeds(seed), max_k)]
+        runs = [KMeansRun([Step(seeds[:k])]) for k in range(1, len(seeds) + 1)]
+        cached.iterate(runs)
+        results = cached.measure([run.centres for run in runs]) if runs else []
     rows = []
-    if runs:
-        with kmeans.packed(points) as cached:
-            cached.iterate(runs)
-            undivided, *results = cached.measure([run.centres for run in runs])
-        for run, (sizes, _, within_ss) in zip(runs[1:], results):
-            explained = 1 - within_ss.sum() / undivided.within_ss.sum()
-            for cluster_id, cluster in enumerate(zip(run.centres, sizes, within_ss)):
-                rows.append((len(sizes), cluster_id, *cluster, explained))
+    for run, (sizes, _, within_ss) in zip(runs[1:], results[1:]):
+        # The run with a single cluster measures the spread around the overall mean.
+        explained = 1 - within_ss.sum() / results[0].within_ss.sum()
+        for cluster_id, cluster in enumerate(zip(run.centres, sizes, within_ss)):
+            rows.append((len(sizes), cluster_id, *cluster, explained))
     schema = """k int, cluster_id int, centroid array<double>, n_players bigint, within_ss double,
         explained_share double"""
     return local_frame(spark, rows, schema)

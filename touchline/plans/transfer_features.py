@@ -106,10 +106,20 @@ def labelled_features(tables: Tables, seasons: AnchorSeasons) -> DataFrame:
     return flag_movers(features, tables[TRANSFERS], seasons.target)
 
 
-def load_prediction_task(spark: SparkSession, root: str) -> tuple[Tables, AnchorSeasons]:
-    """The prepared tables that the features are made from, and their anchor seasons."""
+def load_prediction_task(
+    spark: SparkSession, root: str, feature_end: int | None = None
+) -> tuple[Tables, AnchorSeasons]:
+    """The prepared tables that the features are made from, and their anchor seasons.
+
+    ``feature_end`` moves the last feature season, to predict further ahead.
+    """
     tables = load_model_tables(spark, root, PREDICTION, FEATURE_TABLES)
-    return tables, anchor_seasons(tables[TRANSFERS])
+    seasons = anchor_seasons(tables[TRANSFERS])
+    if feature_end is None:
+        return tables, seasons
+    if feature_end >= seasons.target:
+        raise ValueError(f"the features must end before the target season {seasons.target}")
+    return tables, AnchorSeasons(seasons.target, feature_end)
 
 
 def season_totals(tables: Tables) -> DataFrame:
@@ -120,10 +130,12 @@ def season_totals(tables: Tables) -> DataFrame:
 
 
 @job
-def transfer_features(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+def transfer_features(
+    spark: SparkSession, root: str, *, output: str | None = None, feature_end: int | None = None
+) -> DataFrame:
     """The training table of the transfer model: 30 trailing features and who moved."""
     folder = output_folder(spark, root, output)
-    features = materialize(labelled_features(*load_prediction_task(spark, root)))
+    features = materialize(labelled_features(*load_prediction_task(spark, root, feature_end)))
     write_csv_table(features, f"{folder}/transfer_features")
     return features
 

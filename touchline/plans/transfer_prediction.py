@@ -7,7 +7,7 @@ the model. Most players stay, so read every accuracy beside its F1 and the basel
 import logging
 from itertools import product
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.functions.draws import DEFAULT_SEED
 from touchline.operators import classification
 from touchline.operators.aggregates import class_balance
-from touchline.operators.classification import CONFUSION_CELLS, binary_scores, majority_vote
+from touchline.operators.classification import CONFUSION_CELLS, binary_scores, binary_vote
 from touchline.operators.columns import stack_named, stack_tables
 from touchline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from touchline.operators.ranking import number_rows
@@ -32,9 +32,10 @@ from touchline.plans.transfer_features import (
 )
 from touchline.registry import job
 from touchline.runtime import local_frame, materialize, run_concurrently
+from touchline.sources import models
 from touchline.sources.catalog import write_catalog
-from touchline.sources.csv_tables import read_csv_table, write_csv_table
-from touchline.sources.models import KnnModel, load_knn_model, save_knn_model, save_scaler
+from touchline.sources.csv_tables import store_as_csv, write_csv_table
+from touchline.sources.models import KnnModel
 from touchline.sources.storage import output_folder, write_json
 
 logger = logging.getLogger(__name__)
@@ -67,17 +68,12 @@ def fit_model(train: DataFrame, k: int = N_NEIGHBOURS, scaler: Scaler | None = N
 
 
 def score_players(model: KnnModel, features: DataFrame, reach: float = 1.0) -> DataFrame:
-    """Replace the features by ``neighbours``, ``positive_votes`` and ``predicted``.
-
-    A move is predicted if more than half of the ``k`` votes are for it. At exactly half, the
-    nearest neighbour decides.
-    """
+    """Replace the features by ``neighbours``, ``positive_votes`` and ``predicted``."""
     queries = as_points(features, model.scaler)
     found = nearest_neighbours(queries, model.points, model.k, reach=reach)
     labels = F.col("neighbours.label")
-    votes = F.when(F.size(labels) > 0, F.size(F.array_remove(labels, 0)))
-    predicted = (2 * votes + F.get(labels, 0) > model.k).cast("int")
-    return found.withColumns({"positive_votes": votes, "predicted": predicted})
+    votes = classification.positive_votes(labels)
+    return found.withColumns({"positive_votes": votes, "predicted": binary_vote(labels, model.k)})
 
 
 def _load_split(spark: SparkSession, root: str, seed: int) -> DataFrame:
@@ -115,13 +111,6 @@ def _score_columns(scores: DataFrame, keys: list[str], *ratios: str) -> DataFram
     return scores.select(*keys, F.col("n").alias("n_players"), *CONFUSION_CELLS, *ratios)
 
 
-def _stored(features: DataFrame, folder: str) -> DataFrame:
-    """Write the feature table and go on from the written copy."""
-    path = f"{folder}/transfer_features"
-    write_csv_table(features, path)
-    return read_csv_table(features.sparkSession, path, features.schema, multiline=False)
-
-
 @job
 def stratified_player_split(
     spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
@@ -137,10 +126,10 @@ def labelled_transfer_points(
 ) -> DataFrame:
     """The stored feature table as numbered, standardised and labelled vectors per split."""
     folder = output_folder(spark, root, output)
-    features = _stored(labelled_features(*load_prediction_task(spark, root)), folder)
-    split = split_players(features, seed)
+    features = labelled_features(*load_prediction_task(spark, root))
+    split = split_players(store_as_csv(features, f"{folder}/transfer_features"), seed)
     scaler = fit_standard_scaler(split.where(_IS_TRAIN), FEATURES)
-    save_scaler(spark, scaler, f"{folder}/model")
+    models.save_scaler(spark, scaler, f"{folder}/model")
     numbered = number_rows(as_points(split, scaler), ["player_id"], "point_id", by=["split"])
     return numbered.selectExpr("player_id", "split", "point_id", f"{LABEL} AS label", "features")
 
@@ -153,23 +142,28 @@ def predict_transfers(
     output: str | None = None,
     k: int = N_NEIGHBOURS,
     seed: int = DEFAULT_SEED,
+    feature_end: int | None = None,
+    scale_on_all: bool = False,
 ) -> DataFrame:
     """Train the nearest-neighbour model and predict the validation and test players with it.
 
-    Writes the prepared tables, the features, the model, the predictions and their scores.
+    Writes the prepared tables, the features, the model, the predictions and their scores. With
+    ``scale_on_all``, the held-out players count in the means and deviations too.
     """
     folder = output_folder(spark, root, output)
-    tables, seasons = load_prediction_task(spark, root)
+    tables, seasons = load_prediction_task(spark, root, feature_end)
 
     def write_prepared() -> None:
         profiles = load_model_tables(spark, root, PREDICTION, [PROFILES], strict=False)
         write_catalog(spark, {**profiles, **tables}, f"{folder}/prepared")
 
     def train_and_predict() -> DataFrame:
-        split = split_players(_stored(labelled_features(tables, seasons), folder), seed)
+        features = store_as_csv(labelled_features(tables, seasons), f"{folder}/transfer_features")
+        split = split_players(features, seed)
         train = split.where(_IS_TRAIN)
-        save_knn_model(fit_model(train, k), f"{folder}/model")
-        scored = _score_held_out(load_knn_model(spark, f"{folder}/model"), split)
+        scaler = fit_standard_scaler(split if scale_on_all else train, FEATURES)
+        models.save_knn_model(fit_model(train, k, scaler), f"{folder}/model")
+        scored = _score_held_out(models.load_knn_model(spark, f"{folder}/model"), split)
         everyone = stack_tables([scored, train.drop(*FEATURES)])
         return materialize(
             everyone.select("player_id", "split", LABEL, "positive_votes", "predicted")
@@ -204,9 +198,9 @@ def transfer_model_scores(spark: SparkSession, root: str, *, seed: int = DEFAULT
         lambda: _score_held_out(model, split),
         lambda: _score_subset(split, model.scaler, seed),
     )
-    models = {"full": full, "subset": subset}
-    groups = local_frame(spark, product(models, HELD_OUT), "model string, split string")
-    scores = binary_scores(stack_named(models, "model"), LABEL, "predicted", groups)
+    predictions = {"full": full, "subset": subset}
+    groups = local_frame(spark, product(predictions, HELD_OUT), "model string, split string")
+    scores = binary_scores(stack_named(predictions, "model"), LABEL, "predicted", groups)
     return _score_columns(scores, groups.columns, "accuracy", "f1")
 
 
@@ -240,11 +234,12 @@ def knn_choose_k(
     split = _load_split(spark, root, seed)
     model = fit_model(split.where(_IS_TRAIN), max_k)
     found = score_players(model, split.where(F.col("split") == VALIDATION))
+    voters = F.slice("labels", 1, F.col("k"))
     votes = found.select(
         LABEL,
         F.col("neighbours.label").alias("labels"),
         F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k"),
-    ).withColumn("predicted", majority_vote(F.slice("labels", 1, F.col("k")))["label"])
+    ).withColumn("predicted", binary_vote(voters, F.size(voters)))
     groups = local_frame(spark, zip(range(1, max_k + 1)), "k int")
     return _score_columns(binary_scores(votes, LABEL, "predicted", groups), ["k"], "accuracy", "f1")
 
@@ -280,8 +275,8 @@ def score_next_window(spark: SparkSession, root: str, *, output: str | None = No
     """Who moves in the season after the data ends, by a saved model of all labelled players."""
     folder = output_folder(spark, root, output)
     model, upcoming = _next_window(spark, root)
-    save_knn_model(model, f"{folder}/model")
-    scored = score_players(load_knn_model(spark, f"{folder}/model"), upcoming)
+    models.save_knn_model(model, f"{folder}/model")
+    scored = score_players(models.load_knn_model(spark, f"{folder}/model"), upcoming)
     farthest = F.array_max("neighbours.distance").alias("third_distance")
     predictions = materialize(
         scored.select("player_id", "for_season", farthest, "positive_votes", "predicted")
@@ -323,8 +318,7 @@ def weighted_transfer_classifier(
         class_size = F.when(F.col(LABEL) == 1, balance.n_positive).otherwise(balance.n_negative)
         weighted = train.withColumn("weight", balance.n_rows / 2 / class_size)
         learner = LogisticRegression(labelCol=LABEL, weightCol="weight", regParam=0.01, maxIter=30)
-        learner.fit(weighted).write().overwrite().save(f"{folder}/model")
-        model = LogisticRegressionModel.load(f"{folder}/model")
+        model = models.store_ml_model(spark, learner.fit(weighted), f"{folder}/model")
         scored = model.transform(players).withColumn("score", vector_to_array("probability")[1])
     else:
         logger.warning("the train players are all of one class, so there is nothing to learn")

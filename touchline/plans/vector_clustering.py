@@ -40,7 +40,7 @@ def _parse_once(lines: DataFrame, width: int) -> DataFrame:
 
 def _quarantine(parsed: DataFrame, folder: str, strict: bool = False) -> None:
     bad = vector_files.bad_lines(parsed)
-    bad.write.mode("overwrite").parquet(folder)
+    storage.write_parquet(bad, folder)
     n_bad, first = bad.agg(F.count("*"), F.min("line_no")).first()
     if n_bad:
         message = f"{n_bad} bad lines, the first of them line {first}, set aside in {folder}"
@@ -75,10 +75,11 @@ def kmeans_seed_centres(
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
     """Well-spread starting centres by k-means++, with the cost left after each choice."""
-    points = _points(spark, source, width)
-    seeds = kmeans.kmeans_seeds(points, k, seed)
-    costs = kmeans.seeding_costs(points, [chosen.centre for chosen in seeds])
-    rows = [(cluster, *seeds[cluster], costs[cluster]) for cluster in range(k)]
+    with kmeans.packed(_points(spark, source, width)) as cached:
+        seeds = cached.seeds(k, seed)
+        centres = [chosen.centre for chosen in seeds]
+        so_far = cached.measure([centres[: cluster + 1] for cluster in range(k)])
+    rows = [(cluster, *seeds[cluster], so_far[cluster].within_ss.sum()) for cluster in range(k)]
     schema = """cluster_id int, line_no bigint, centroid array<double>, squared_distance double,
         cost double"""
     return local_frame(spark, rows, schema)
@@ -120,7 +121,7 @@ def kmeans_vector_file(
     )
     run_concurrently(
         spark,
-        lambda: assignments.write.mode("overwrite").parquet(f"{folder}/assignments"),
+        lambda: storage.write_parquet(assignments, f"{folder}/assignments"),
         lambda: save_clustering(spark, run, f"{folder}/model"),
     )
     return spark.read.schema(assignments.schema).parquet(f"{folder}/assignments")

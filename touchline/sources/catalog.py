@@ -19,14 +19,19 @@ class MissingTableError(FileNotFoundError):
     """A table that a job needs is not under the root folder."""
 
 
+def parquet_path(root: str, name: str) -> str:
+    """Where a table lies if it is stored as Parquet, in one file or a folder of them."""
+    return f"{root}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet``, or else the CSV files in ``<root>/<name>/``.
 
     CSV columns get their declared types, or those in ``schema``, so jobs run on either layout.
     """
-    folder = f"{root}/{name}"
-    if storage.exists(spark, f"{folder}.parquet"):
-        return spark.read.parquet(f"{folder}.parquet")
+    parquet, folder = parquet_path(root, name), f"{root}/{name}"
+    if storage.exists(spark, parquet):
+        return spark.read.parquet(parquet)
     if storage.exists(spark, folder):
         return read_csv_table(spark, folder, schema or SCHEMAS.get(name))
     raise MissingTableError(f"table {name} not found under {root}")

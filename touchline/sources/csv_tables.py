@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
-from touchline.functions.sql_text import quoted
+from touchline.functions.parsing import NUMBER_PATTERN
+from touchline.functions.sql_text import quoted, string
+from touchline.sources.storage import replaceable
 
 # The fields that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
-# The types that a column without a declared one may get, narrowest first.
-INFERRED_TYPES = ("bigint", "double", "boolean")
+# The types that a column without a declared one may get, narrowest first, with their values.
+INFERRED_TYPES = {
+    "bigint": "[+-]?[0-9]{1,18}",
+    "double": NUMBER_PATTERN,
+    "boolean": "(?i:true|false)",
+}
 
 _DIALECT = {
     "header": True,
@@ -18,12 +24,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": True}
-WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+WRITE_OPTIONS = {
+    **_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A reader cannot split a part, so parts are kept to the size of one task.
+    "maxRecordsPerFile": 500_000,
+}
 
 
 def write_csv_table(df: DataFrame, folder: str) -> None:
     """Write ``df`` as a folder of CSV parts, each with a header, replacing older output."""
-    df.write.options(**WRITE_OPTIONS).mode("overwrite").csv(folder)
+    df.write.options(**WRITE_OPTIONS).csv(replaceable(df.sparkSession, folder), "overwrite")
+
+
+def store_as_csv(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table of numbers as CSV, and return the written copy with the same schema."""
+    write_csv_table(df, folder)
+    return df.sparkSession.read.csv(folder, df.schema, header=True, mode="FAILFAST")
 
 
 def read_csv_table(
@@ -36,7 +53,8 @@ def read_csv_table(
     """Read a CSV file, or a folder of parts with the same header.
 
     Declared types are matched to the header by name, and columns without one stay text. A value
-    that does not fit its type is an error. Without a schema, the types are inferred from all rows.
+    that does not fit its type is an error, unless the session has ANSI mode switched off. Without
+    a schema, the types are inferred from all rows.
 
     A file that may hold quoted line breaks is read by one task. Pass ``multiline=False`` to let
     Spark split large files that have none.
@@ -58,13 +76,9 @@ def _typed(name: str, data_type: DataType) -> Column:
     field = value = quoted(name)
     if isinstance(data_type, IntegralType):
         # Tools that hold a column with gaps as floats export the id 12 as 12.0.
-        value = f"if(endswith({field}, '.0'), left({field}, length({field}) - 2), {field})"
-    if not isinstance(data_type, StringType):
-        kind = data_type.simpleString()
-        complaint = f"raise_error(concat('not a valid {kind}: ', {field}))"
-        value = f"coalesce(try_cast({value} AS {kind}), {complaint})"
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"CASE WHEN {field} NOT IN ({tokens}) THEN {value} END")
+        value = f"if(endswith({field}, '.0'), substring_index({field}, '.', 1), {field})"
+    tokens = ", ".join(map(string, MISSING_TOKENS))
+    return F.expr(f"if(array_contains(array({tokens}), {field}), NULL, {value})").cast(data_type)
 
 
 def _infer_schema(fields: DataFrame) -> StructType:
@@ -72,14 +86,11 @@ def _infer_schema(fields: DataFrame) -> StructType:
     text = apply_schema(fields, StructType())
 
     def narrowest(name: str) -> Column:
-        value = F.col(quoted(name))
-        fits = {
-            "bigint": value.rlike(r"\A[+-]?[0-9]{1,18}\z"),
-            "double": value.rlike(r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"),
-            "boolean": value.rlike(r"\A(?i:true|false)\z"),
-        }
-        choices = [F.when(F.bool_and(fits[kind]), kind) for kind in INFERRED_TYPES]
-        return F.coalesce(*choices, F.lit("string"))
+        fitting = [
+            F.when(F.bool_and(F.col(quoted(name)).rlike(rf"\A{pattern}\z")), kind)
+            for kind, pattern in INFERRED_TYPES.items()
+        ]
+        return F.coalesce(*fitting, F.lit("string"))
 
     kinds = text.agg(*map(narrowest, text.columns)).first()
     return StructType(

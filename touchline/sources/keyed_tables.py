@@ -48,10 +48,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace the rows of the keys in ``rows``. Versions must not fall from call to call."""
         changes = rows.select(StructType.fromDDL(self.schema).names)
-        changes.write.parquet(f"{self.folder}/{version:010d}-{_CHANGES}", "overwrite")
+        storage.write_parquet(changes, f"{self.folder}/{version:010d}-{_CHANGES}")
         if len(self._live_folders(version + 1)) > self.compact_every:
-            whole = self.read(version + 1)
-            whole.write.parquet(f"{self.folder}/{version:010d}-{_WHOLE}", "overwrite")
+            storage.write_parquet(self.read(version + 1), f"{self.folder}/{version:010d}-{_WHOLE}")
 
     def _live_folders(self, before: int | None) -> list[str]:
         """The complete versions, newest first, back to the latest that holds the whole table."""

@@ -1,14 +1,17 @@
 """Saved models: Parquet for the points, JSON for the few numbers that go with them."""
 
 from dataclasses import asdict
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.kmeans import KMeansRun
 from touchline.operators.scaling import Scaler
 from touchline.sources import storage
 
+Fitted = TypeVar("Fitted", bound=Model)
+
 
 class KnnModel(NamedTuple):
     """A nearest-neighbour classifier: its scaled training points, ``k`` and their scaler."""
@@ -31,7 +34,7 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
 def save_knn_model(model: KnnModel, folder: str) -> None:
     """Save a classifier, replacing an older one."""
     spark = model.points.sparkSession
-    model.points.write.parquet(f"{folder}/points", "overwrite")
+    storage.write_parquet(model.points, f"{folder}/points")
     save_scaler(spark, model.scaler, folder)
     storage.write_json(spark, f"{folder}/parameters.json", {"k": model.k})
 
@@ -44,7 +47,7 @@ def load_knn_model(spark: SparkSession, folder: str) -> KnnModel:
 
 def save_clustering(spark: SparkSession, run: KMeansRun, folder: str) -> None:
     """Save the final centres and how the run ended, and the history of centres and shifts."""
-    run.history(spark).coalesce(1).write.parquet(f"{folder}/history", "overwrite")
+    storage.write_parquet(run.history(spark).coalesce(1), f"{folder}/history")
     outcome = {"centres": run.centres, "iterations": run.iterations, "converged": run.converged}
     storage.write_json(spark, f"{folder}/centres.json", outcome)
 
@@ -52,3 +55,9 @@ def save_clustering(spark: SparkSession, run: KMeansRun, folder: str) -> None:
 def load_centres(spark: SparkSession, folder: str) -> list[list[float]]:
     """The final centres saved by :func:`save_clustering`, in order of their cluster ids."""
     return storage.read_json(spark, f"{folder}/centres.json")["centres"]
+
+
+def store_ml_model(spark: SparkSession, model: Fitted, folder: str) -> Fitted:
+    """Save an MLlib model, replacing an older one, and return the saved copy."""
+    model.write().overwrite().save(storage.replaceable(spark, folder))
+    return type(model).load(folder)

@@ -1,13 +1,17 @@
 """Paths and small metadata files on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.runtime import shared_folder
 
+# What Spark leaves in a folder: markers, part files, partitions, and the two halves of a model.
+_SPARK_OUTPUT = re.compile(r"[_.].*|part-\d+.*|\w+=.*|data|metadata")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path`` and the path qualified by it."""
@@ -35,6 +39,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` if it holds nothing but earlier output. Anything else there is an error."""
+    foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"will not replace {folder}, which holds other files: {foreign[:5]}")
+    return folder
+
+
+def write_parquet(df: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write ``df`` as Parquet, replacing earlier output."""
+    df.write.parquet(replaceable(df.sparkSession, folder), "overwrite", list(partition_by))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a small value, such as the parameters of a model."""
     file_system, location = _resolve(spark, path)

@@ -8,18 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import DECIMAL_PATTERN
+from touchline.functions.parsing import NUMBER_PATTERN
 from touchline.functions.text import strip_whitespace
 from touchline.operators.columns import evaluate_once
 from touchline.operators.ranking import number_rows
 from touchline.sources import storage
+from touchline.sources.catalog import parquet_path
 
 LINES_TABLE = "vector_lines"
 LINES_SCHEMA = "line_no bigint, line_text string"
 OK, WRONG_WIDTH, BAD_NUMBER = "ok", "wrong_width", "bad_number"
 
-# A decimal number with an optional exponent, and spaces around it.
-_FIELD_PATTERN = rf" *+{DECIMAL_PATTERN}(?:[eE][+-]?+[0-9]++)?+ *+"
+_FIELD_PATTERN = f" *+{NUMBER_PATTERN} *+"
 
 
 class BadLineError(ValueError):
@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
 
     Text lines are numbered from 1, through all files of a folder in the order of their names.
     """
-    table = f"{source}/{LINES_TABLE}.parquet"
+    table = parquet_path(source, LINES_TABLE)
     if storage.exists(spark, table):
         return spark.read.parquet(table)
     placed = spark.read.text(source, lineSep="\n").select(
@@ -78,7 +78,8 @@ def write_vectors(df: DataFrame, key: str, names: Sequence[str], folder: str) ->
 
     The key travels in the line, since a line's position means nothing across part files.
     """
-    df.select(key, *names).write.mode("overwrite").csv(folder, sep="\t")
+    target = storage.replaceable(df.sparkSession, folder)
+    df.select(key, *names).write.csv(target, "overwrite", sep="\t")
 
 
 def read_keyed_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.runtime import local_frame
 from touchline.sources import csv_tables, storage
-from touchline.sources.catalog import load_table
+from touchline.sources.catalog import load_table, parquet_path
 from touchline.sources.schemas import SCHEMAS
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
@@ -21,7 +22,7 @@ def read_arrivals(
     schema: StructType | str,
     *,
     file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet or CSV files that arrive in a folder, as a stream with a declared schema."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -35,23 +36,30 @@ def read_arrivals(
     return csv_tables.apply_schema(fields.csv(folder), declared)
 
 
-def replay(table: DataFrame, schema: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of equal batches, to backfill a streaming job with history.
+def replay(
+    table: DataFrame, path: str, schema: str, folder: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A stored table as a stream of several batches, to backfill the job that runs in ``folder``.
 
-    The rows are laid out unchanged in ``<folder>/arrivals``, once. Files that are put there later
-    are picked up by the next run of the job.
+    If ``path`` is a folder of enough Parquet files, they are streamed where they are, and files
+    added later reach the job's next run. Any other table is first copied into one file per batch.
     """
-    spark, arrivals = table.sparkSession, f"{folder}/arrivals"
-    if not storage.is_complete(spark, arrivals):
-        n_files = batches * max(1, table.rdd.getNumPartitions())
-        table.repartition(n_files).write.parquet(arrivals, "overwrite")
-    n_files = sum(name.endswith(".parquet") for name in storage.list_names(spark, arrivals))
-    return read_arrivals(spark, arrivals, schema, files_per_batch=math.ceil(n_files / batches))
+    spark, copy = table.sparkSession, f"{folder}/arrivals"
+
+    def n_files(location: str) -> int:
+        return sum(name.endswith(".parquet") for name in storage.list_names(spark, location))
+
+    if n_files(path) < batches and not has_started(spark, folder):
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+        writer.parquet(storage.replaceable(spark, copy), "overwrite")
+    source = copy if storage.is_complete(spark, copy) else path
+    files_per_batch = min(math.ceil(n_files(source) / batches), FILES_PER_BATCH)
+    return read_arrivals(spark, source, schema, files_per_batch=files_per_batch)
 
 
 def replay_table(spark: SparkSession, root: str, name: str, folder: str) -> DataFrame:
     """Replay one of the raw tables under ``root`` with its declared schema."""
-    return replay(load_table(spark, root, name), SCHEMAS[name], folder)
+    return replay(load_table(spark, root, name), parquet_path(root, name), SCHEMAS[name], folder)
 
 
 def has_started(spark: SparkSession, folder: str) -> bool:
@@ -82,7 +90,7 @@ def drain(
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
     """Add a batch to an append-only table, replacing an earlier attempt at the same batch."""
-    rows.write.parquet(f"{folder}/batch_id={batch_id}", "overwrite", list(partition_by))
+    storage.write_parquet(rows, f"{folder}/batch_id={batch_id}", *partition_by)
 
 
 def read_batches(

@@ -65,10 +65,11 @@ def keep_latest_values(snapshot: DataFrame, valuations: DataFrame, folder: str)
             .withColumn("change", F.lit(UNCHANGED) if version == SNAPSHOT_VERSION else change)
             .select("player_id", "valuation.*", "change")
         )
+        unusable = raw.where(~is_usable_valuation())
         run_concurrently(
             spark,
             lambda: table.upsert(winners, version),
-            lambda: append_batch(raw.where(~is_usable_valuation()), f"{folder}/quarantine", version),
+            lambda: append_batch(unusable, f"{folder}/quarantine", version),
         )
 
     if not has_started(spark, folder):

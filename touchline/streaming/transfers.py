@@ -42,7 +42,7 @@ def ingest_transfers(transfers: DataFrame, folder: str) -> DataFrame:
         dated = season_from_date(batch, "transfer_date")
         touched = [row.season_id for row in distinct_values(dated, "season_id").collect()]
         landed = read_batches(spark, target, LANDED_SCHEMA, before=batch_id)
-        new = dated.subtract(filter_seasons(landed, "season_id", only=touched))
+        new = dated.distinct().subtract(filter_seasons(landed, "season_id", only=touched))
         append_batch(new.hint("rebalance", "season_id"), target, batch_id, "season_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from touchline.plans.vector_clustering import kmeans_warm_start
 from touchline.registry import job
 from touchline.runtime import run_concurrently
 from touchline.sources import vector_files
+from touchline.sources.catalog import parquet_path
 from touchline.sources.models import load_centres
 from touchline.sources.storage import output_folder
 from touchline.streaming.arrivals import append_batch, drain, read_batches, replay
@@ -41,5 +42,6 @@ def stream_nearest_centroid(
     if model is None:
         kmeans_warm_start(spark, source, output=f"{folder}/clustering")
         model = f"{folder}/clustering/model"
-    lines = replay(vector_files.read_lines(spark, source), vector_files.LINES_SCHEMA, folder)
+    table = parquet_path(source, vector_files.LINES_TABLE)
+    lines = replay(vector_files.read_lines(spark, source), table, vector_files.LINES_SCHEMA, folder)
     return assign_arriving_lines(lines, model, folder)

@@ -79,6 +79,13 @@ def test_output_may_not_replace_the_input(spark, tmp_path, output):
         storage.output_folder(spark, f"{tmp_path}/data/raw", f"file:{tmp_path}/{output}")
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_jobs_give_the_same_result_on_csv_tables(spark, small, tmp_path):
     write_catalog(spark, load_catalog(spark, small, model_tables.TIERS.tables), str(tmp_path))
     for job in (careers.career_features, citizenship.dual_citizenship_pairs):
@@ -97,6 +104,8 @@ def test_teammate_columns_are_found_under_their_aliases(spark, tmp_path, caplog)
         pairs = teammates.teammate_nationality_pairs(spark, str(tmp_path))
     assert rows(pairs) == [("A", "A", "A | A", 1, 2), ("A", "B", "A | B", 2, 1)]
     assert "A | B (2)" in caplog.text
+    deduplicated = teammates.teammate_nationality_pairs(spark, str(tmp_path), dedupe=True)
+    assert column(deduplicated, "n") == [1, 1]
     (tmp_path / name / f"{name}.csv").write_text("playerId,mate\n1,2\n")
     with pytest.raises(MissingColumnError, match="no column for teammate"):
         teammates.teammate_nationality_pairs(spark, str(tmp_path))

@@ -37,12 +37,12 @@ def flag_existence(df: DataFrame, events: DataFrame, keys: Sequence[str], flag:
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """The keys with far more rows than one task should get, from a sketch of fixed size."""
+    """The keys, null among them, that have too many rows for one task, from a fixed-size sketch."""
     n_rows, commonest = df.selectExpr(
         "count(*)", f"approx_top_k({quoted(key)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
     ).first()
     threshold = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
-    return [value for value, count in commonest if count >= threshold and value is not None]
+    return [value for value, count in commonest if count >= threshold]
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -54,9 +54,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     hot = hot_keys(facts, key)
     if not hot:
         return facts.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
     crowded = facts.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
-    return facts.where(~is_hot | F.isnull(key)).join(lookup, key, how).unionByName(crowded)
+    return facts.where(~is_hot).join(lookup, key, how).unionByName(crowded)
 
 
 def label_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:

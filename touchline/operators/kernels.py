@@ -6,10 +6,12 @@ need NumPy and PyArrow but no installed copy of the library.
 """
 
 import sys
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,6 +24,9 @@ TILE_VALUES = 2**18
 ROUNDING = 1e-13
 # Distances are ranked in steps of this size, so that rounding noise does not break a tie.
 DISTANCE_STEP = 1e-10
+PIVOT_ITERATIONS = 6
+# A split that leaves more than this share of a cell in one child is lopsided.
+LOPSIDED_SHARE = 0.75
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -114,7 +119,7 @@ def first_arrivals(centres: np.ndarray, salt: int, blocks: Batches) -> Batches:
 
 def _uniform(ids: np.ndarray, salt: int) -> np.ndarray:
     """A draw between 0 and 1 for each id: that output of the SplitMix64 sequence of ``salt``."""
-    state = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)
+    state = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
     return (((state ^ (state >> 31)) >> 12) + 0.5) / 2**52
@@ -132,31 +137,14 @@ def distance_sums(ids: np.ndarray, probes: np.ndarray, members: Batches) -> Batc
             yield pa.record_batch({"id": ids, "to_no": np.full(len(ids), group), "total": totals})
 
 
-def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The index of the pivot nearest to each point."""
-    nearest = np.empty(len(points), dtype=np.int64)
-    for part, squares in squared_distance_tiles(points, pivots):
-        nearest[part] = squares.argmin(axis=1)
-    return nearest
-
-
-def place_in_cells(pivots: np.ndarray, batches: Batches) -> Batches:
-    """Add to each point the ``cell`` of its nearest pivot and its ``pivot_distance``."""
-    for batch in batches:
-        points = to_matrix(batch["features"])
-        cells = nearest_pivots(points, pivots)
-        distances = np.sqrt(_squared_lengths(points - pivots[cells]))
-        yield batch.append_column("cell", cells).append_column("pivot_distance", distances)
-
-
-def search_block(k: int, exclude_self: bool, carried: Sequence[str], group: pa.Table) -> pa.Table:
-    """The queries of a group with their ``neighbours`` among its candidates.
+def search_cell(
+    k: int, exclude_self: bool, carried: Sequence[str], queries: pa.Table, candidates: pa.Table
+) -> pa.Table:
+    """The queries with their ``neighbours`` among the candidates.
 
     Only candidates within a query's ``radius`` count. Once it has ``k``, its radius shrinks to the
     farthest of them.
     """
-    is_query = group["is_query"].to_numpy()
-    queries, candidates = group.filter(is_query), group.filter(~is_query)
     rows, columns, distances = _closest_pairs(queries, candidates, k, exclude_self)
     chosen = candidates.select(["id", *carried]).take(columns)
     entries = pa.StructArray.from_arrays(
@@ -220,26 +208,76 @@ def _shortlist(squares: np.ndarray, radii: np.ndarray, errors: np.ndarray, k: in
     return np.flatnonzero(inside)
 
 
-def add_reachable_cells(
-    pivots: np.ndarray, extents: np.ndarray, reach: float, queries: pa.Table
-) -> pa.Table:
-    """Add to queries from one cell the ``cells`` that may hold a point within ``reach * radius``.
+def _nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    nearest, origin = np.empty(len(points), dtype=np.int64), np.median(pivots, axis=0)
+    for part, squares in squared_distance_tiles(points - origin, pivots - origin):
+        nearest[part] = squares.argmin(axis=1)
+    return nearest
+
+
+def fit_pivots(min_size: int, sample: pa.Table) -> pa.Table:
+    """The pivots of one cell: k-means centres that each draw ``min_size`` points of its sample.
+
+    A pivot that draws most of the sample gets a ``twin`` that takes a random half of its points,
+    so that a split makes progress even where the geometry offers none. Any other is its own twin.
+    """
+    points = to_matrix(sample.sort_by("draw")["features"])
+    pivots = points[: sample["n_children"][0].as_py()]
+    for _ in range(PIVOT_ITERATIONS):
+        _, nearest = np.unique(_nearest_pivots(points, pivots), return_inverse=True)
+        sums = np.column_stack([np.bincount(nearest, coordinate) for coordinate in points.T])
+        pivots = sums / np.bincount(nearest)[:, None]
+    sizes = np.bincount(_nearest_pivots(points, pivots), minlength=len(pivots))
+    pivots = pivots[sizes >= min(min_size, sizes.max())]
+    sizes = np.bincount(_nearest_pivots(points, pivots))
+    cell = sample["cell"][0].as_py()
+    rows = [
+        {"cell": cell, "child": f"{cell}/{number}", "twin": f"{cell}/{number}", "features": pivot}
+        for number, pivot in enumerate(pivots.tolist())
+    ]
+    if sizes.max() > LOPSIDED_SHARE * len(points):
+        greedy = rows[sizes.argmax()]
+        rows.append({**greedy, "child": f"{cell}/{len(rows)}"})
+        greedy["twin"] = rows[-1]["child"]
+    return pa.Table.from_pylist(rows)
+
+
+def place_points(points: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Move the points of one ``cell`` into the child of the nearest pivot, or into its twin."""
+    vectors, pivots = to_matrix(points["features"]), pivots.sort_by("child")
+    nearest = pivots.take(_nearest_pivots(vectors, to_matrix(pivots["features"])))
+    heads = _uniform(points["id"].to_numpy(), zlib.crc32(points["cell"][0].as_buffer())) < 0.5
+    distances = np.sqrt(_squared_lengths(vectors - to_matrix(nearest["features"])))
+    return (
+        points.drop_columns(["cell", "pivot_distance"])
+        .append_column("cell", pc.if_else(heads, nearest["child"], nearest["twin"]))
+        .append_column("pivot_distance", [distances])
+    )
+
+
+def reachable_children(reach: float, queries: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Add to each query the children ``reached``, which may hold a point in ``reach * radius``.
 
-    A cell is out of reach if the plane halfway to its pivot is, or the ball of radius ``extents``
-    around its pivot, which holds all its points.
+    A child is out of reach if the plane halfway between its pivot and the query's nearest is, or
+    if the ball of radius ``extent`` around its pivot is, which holds all its points.
     """
-    counts, cells = [np.zeros(1, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-    if len(queries):
-        home = pivots[queries["cell"][0].as_py()]
-        points, others = to_matrix(queries["features"]) - home, pivots - home
-        radii = reach * queries["radius"].to_numpy()[:, None] + 2 * DISTANCE_STEP
-        gaps = np.sqrt(_squared_lengths(others)) + DISTANCE_STEP
-        misplacement = 4 * ROUNDING * np.square(np.sqrt(_squared_lengths(pivots)) + extents)
-        for part, squares in squared_distance_tiles(points, others):
-            lead = squares - _squared_lengths(points[part])[:, None]
-            reachable = lead <= 2 * gaps * radii[part] + misplacement
-            reachable &= squares <= np.square(radii[part] + extents)
-            counts.append(reachable.sum(axis=1))
-            cells.append(np.flatnonzero(reachable) % len(pivots))
-    lists = pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(cells))
-    return queries.append_column("cells", lists)
+    centres, extents = to_matrix(pivots["features"]), pivots["extent"].to_numpy()
+    origin = np.median(centres, axis=0)
+    points, centres = to_matrix(queries["features"]) - origin, centres - origin
+    radii = reach * queries["radius"].to_numpy()[:, None] + 2 * DISTANCE_STEP
+    lengths = _squared_lengths(centres)
+    estimates = np.vstack([tile for _, tile in squared_distance_tiles(centres, centres)])
+    gaps = np.sqrt(np.abs(estimates) + 2 * ROUNDING * (lengths + lengths[:, None])) + DISTANCE_STEP
+    # Rounding may have placed a point on the wrong side of a plane, by at most this much.
+    slack = 4 * ROUNDING * np.square(np.sqrt(lengths) + extents)
+    counts, children = [[0]], []
+    for part, squares in squared_distance_tiles(points, centres):
+        nearest = squares.argmin(axis=1)
+        lead = squares - _squared_lengths(points[part] - centres[nearest])[:, None]
+        reachable = lead <= 2 * radii[part] * gaps[nearest] + slack
+        reachable &= squares <= np.square(radii[part] + extents)
+        counts.append(reachable.sum(axis=1))
+        children.append(np.flatnonzero(reachable) % len(centres))
+    entries = pivots.select(["child", "is_leaf"]).take(np.concatenate(children)).to_struct_array()
+    reached = pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), entries.combine_chunks())
+    return queries.append_column("reached", reached)

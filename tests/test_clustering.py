@@ -17,7 +17,7 @@ from touchline.operators import cluster_quality, kmeans
 from touchline.plans import careers, tiers, vector_clustering
 from touchline.sources import storage
 from touchline.sources.csv_tables import read_csv_table
-from touchline.sources.models import load_centres
+from touchline.sources.models import load_clustering
 
 
 def grouped(spark, vectors, groups):
@@ -113,7 +113,7 @@ def test_a_stopped_warm_start_resumes_where_it_was(spark, result, small, tmp_pat
     assert scans[4] == scans[3] and len(scans) == len(expected) + 1
     assert set(final.iterations) == {len(expected) - 1}
     assert np.stack(final.centroid) == pytest.approx(expected[-1])
-    assert np.array(load_centres(spark, f"{tmp_path}/model")) == pytest.approx(expected[-1])
+    assert np.allclose(load_clustering(spark, f"{tmp_path}/model").centres, expected[-1])
     squares = distances(expected[-1], lines.to_numpy()) ** 2
     assert (final.n_points == np.bincount(squares.argmin(axis=0))).all()
     assert final.within_ss.sum() == pytest.approx(squares.min(axis=0).sum())
@@ -176,6 +176,14 @@ def test_the_tier_job_writes_every_stage(spark, result, tiny, tmp_path):
     assert curve.converged.tolist() == [False] * (len(curve) - 1) + [True]
 
 
+def test_reports_can_describe_a_saved_clustering(spark, small, tmp_path):
+    saved = tiers.player_tiers(spark, small, output=str(tmp_path), max_iterations=2, seed=7)
+    summary = tiers.tier_summary(spark, small, model=f"{tmp_path}/model")
+    sizes = saved.groupBy("player_label").agg(F.count("*").alias("n_players"))
+    assert_same_table(summary.select(sizes.columns), sizes)
+    assert tiers.tier_convergence(spark, small, model=f"{tmp_path}/model").count() == 2
+
+
 def test_components_and_the_scatter_sample(spark, result, small):
     vectors = career_vectors(result, small)
     _, singular, directions = np.linalg.svd(vectors - vectors.mean(), full_matrices=False)

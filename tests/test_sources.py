@@ -1,6 +1,7 @@
 """Round trips through CSV and vector files. All odd text is made up for the tests."""
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,7 +17,9 @@ from touchline.sources.csv_tables import MISSING_TOKENS, read_csv_table, write_c
 
 
 def test_text_comes_back_unchanged_except_for_missing_tokens(spark, tmp_path):
-    values = [*AWKWARD_TEXT, *MISSING_TOKENS, '"', '""', '\\"', "#x", "x\\", "\r", "\n", "a", None]
+    special = "\"',\\#\r\n\t\0 a"
+    mixtures = ["".join(mixture) for n in (1, 2, 3) for mixture in product(special, repeat=n)]
+    values = [*AWKWARD_TEXT, *MISSING_TOKENS, *mixtures, None]
     table = local_frame(spark, [(x, x) for x in values], "a string, b string")
     write_csv_table(table.repartition(3), str(tmp_path / "t"))
     expected = [(None, None) if x in MISSING_TOKENS else (x, x) for x in values]

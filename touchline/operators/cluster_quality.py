@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
 from touchline.functions.vectors import mean_vector, squared_distance, squared_distances
-from touchline.operators import kernels
+from touchline.kernels.clusters import distance_sums
+from touchline.kernels.matrices import to_matrix
 from touchline.operators.cooccurrence import square_grid
 from touchline.operators.ranking import number_rows
 from touchline.operators.sampling import sample_by_key
@@ -115,9 +116,7 @@ def silhouette(
     # Members are dealt out in runs of one group, so that a task reports on few groups.
     run = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / MEMBERS_PER_TASK))
     cores = points.sparkSession.sparkContext.defaultParallelism
-    measure = partial(
-        kernels.distance_sums, sample["draw_no"].to_numpy(), kernels.to_matrix(sample["features"])
-    )
+    measure = partial(distance_sums, sample["draw_no"].to_numpy(), to_matrix(sample["features"]))
     totals = (
         members.join(groups, "group")
         .repartition(min(math.ceil(n / MEMBERS_PER_TASK), 4 * cores), "group_no", run)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
 from touchline.functions.vectors import Vector, squared_distances
-from touchline.operators import kernels
-from touchline.runtime import local_frame
+from touchline.kernels.clusters import cluster_sums, first_arrivals, pack_points
+from touchline.runtime import cached, local_frame
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -120,7 +120,7 @@ class PackedPoints:
         salts, centres = random.Random(seed), []
         while True:
             arrivals = self._blocks.mapInArrow(
-                partial(kernels.first_arrivals, np.array(centres), salts.getrandbits(64)),
+                partial(first_arrivals, np.array(centres), salts.getrandbits(64)),
                 "wait double, id bigint, rate double, features array<double>",
             )
             first = arrivals.orderBy("wait", "id").first()
@@ -141,7 +141,7 @@ class PackedPoints:
         matrices = [np.array(centres, dtype=float) for centres in centre_sets]
         totals = np.zeros((sum(map(len, matrices)), matrices[0].shape[1] + 2))
         sums = self._blocks.mapInArrow(
-            partial(kernels.cluster_sums, matrices), "slot bigint, sums array<double>"
+            partial(cluster_sums, matrices), "slot bigint, sums array<double>"
         )
         if self._n_tasks > MAX_FETCHED_TASKS:
             added = ", ".join(f"sum(sums[{column}])" for column in range(totals.shape[1]))
@@ -168,11 +168,8 @@ class PackedPoints:
 def packed(points: DataFrame) -> Iterator[PackedPoints]:
     """Cache the points for the duration of a ``with`` block."""
     vectors = points.selectExpr("bigint(id) AS id", "features")
-    blocks = vectors.mapInArrow(kernels.pack_points, "ids binary, coordinates binary").persist()
-    try:
+    with cached(vectors.mapInArrow(pack_points, "ids binary, coordinates binary")) as blocks:
         yield PackedPoints(blocks)
-    finally:
-        blocks.unpersist()
 
 
 def first_distinct_vectors(points: DataFrame, k: int) -> list[list[float]]:
@@ -204,11 +201,11 @@ def kmeans(
     """
     if k < 1 or (start is not None and len(start) != k):
         raise ValueError("k must be positive, and the number of starting centres if there are any")
-    with packed(points) as cached:
+    with packed(points) as blocks:
         if start is None:
-            start = [chosen.centre for chosen in cached.seeds(k, seed)]
+            start = [chosen.centre for chosen in blocks.seeds(k, seed)]
         run = KMeansRun([Step([list(centre) for centre in start])], max_iterations, tolerance)
-        cached.iterate([run])
+        blocks.iterate([run])
     return run
 
 

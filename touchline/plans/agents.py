@@ -1,4 +1,8 @@
-"""Which agents represent the players of which clubs."""
+"""Which agents represent the players of which clubs.
+
+A player counts once for every row that lists their current club in a league. Names are compared
+with their white space tidied and their case kept, so clubs that share a name are one club here.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +87,10 @@ def agent_club_top_pairs(
 
 @job
 def agent_club_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The players of every agent at every club, overall and in each featured league."""
+    """The players of every agent at every club, overall and in each featured league.
+
+    This is the whole agent-by-club matrix in long form, without its empty cells.
+    """
 
     def within(league: str) -> Column:
         return F.sum(F.when(F.col(LEAGUE) == league, F.col("n")).otherwise(0))
@@ -94,7 +101,10 @@ def agent_club_counts(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def agent_club_top_matrix(spark: SparkSession, root: str, *, n: int = TOP_PAIRS) -> DataFrame:
-    """A heat map of all counts between the agents and the clubs that occur in the top pairs."""
+    """A heat map of all counts between the agents and the clubs that occur in the top pairs.
+
+    One row per cell. Both axes are in the order in which they first appear among the top pairs.
+    """
     matrix = cooccurrence.top_axes_matrix(_pair_counts(_pairings(spark, root)), n)
     cells = matrix.select("a", "b", "a_order", "b_order", "n")
     return cells.toDF(AGENT, CLUB, "agent_order", "club_order", "n")
@@ -108,7 +118,10 @@ def agent_club_league_matrices(
     leagues: tuple[str, ...] = tuple(FEATURED_LEAGUES.values()),
     n: int = TOP_PAIRS,
 ) -> DataFrame:
-    """For each chosen league, a heat map that shows only its top agent and club pairs."""
+    """For each chosen league, a heat map that shows only its top agent and club pairs.
+
+    Every other cell is 0, whatever its true count.
+    """
     counts = _pair_counts(filter_competition(_pairings(spark, root), *leagues), LEAGUE)
     matrix = cooccurrence.top_pairs_matrix(counts, n, by=[LEAGUE])
     return matrix.select(LEAGUE, "a", "b", "n").withColumnsRenamed(_AXES)
@@ -125,7 +138,10 @@ def agent_club_top_pairs_per_league(
 
 @job
 def club_agent_concentration(spark: SparkSession, root: str) -> DataFrame:
-    """How far each club relies on its biggest agent, and on its biggest three."""
+    """How far each club relies on its biggest agent, and on its biggest three.
+
+    One row per ``club_id``. Unlike in the pair reports, each represented player counts just once.
+    """
     in_league = load_table(spark, root, "team_details").where(collapse_whitespace(LEAGUE) != "")
     clients = clients_per_club(load_table(spark, root, "player_profiles")).join(
         in_league, "club_id", "left_semi"
@@ -152,7 +168,11 @@ def club_agent_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def agent_communities(spark: SparkSession, root: str) -> DataFrame:
-    """Communities of agents and the clubs that they work with, across leagues."""
+    """Communities of agents and the clubs that they work with, across leagues.
+
+    One row per agent and per club, with the ``weight`` of its pairings. ``community`` is an
+    arbitrary label, and ``modularity`` scores the whole partition: 0 is no better than chance.
+    """
     nodes, modularity = bipartite_communities(_pair_counts(_pairings(spark, root)))
     return nodes.select(
         F.when(F.col("side") == "a", "agent").otherwise("club").alias("node_type"),

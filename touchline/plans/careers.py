@@ -24,10 +24,11 @@ from touchline.plans.model_tables import (
     TIERS,
     TRANSFERS,
     load_model_tables,
+    prepare_model_table,
 )
 from touchline.registry import job
 from touchline.runtime import materialize
-from touchline.sources.catalog import Tables, load_table
+from touchline.sources.catalog import Tables, load_catalog
 from touchline.sources.csv_tables import write_csv_table
 from touchline.sources.schemas import NATIONAL_MEASURES, PERFORMANCE_MEASURES
 from touchline.sources.storage import output_folder
@@ -106,15 +107,20 @@ def active_players(careers: DataFrame) -> ActivePlayers:
 
 def load_active_players(spark: SparkSession, root: str, *attributes: str) -> ActivePlayers:
     """The active players under ``root``, with the listed columns of their raw profiles."""
-    profiles = load_table(spark, root, PROFILES).select("player_id", *attributes)
-    tables = load_model_tables(spark, root, TIERS, [PERFORMANCES, NATIONAL])
+    raw = load_catalog(spark, root, [PROFILES, PERFORMANCES, NATIONAL])
+    profiles = raw.pop(PROFILES).select("player_id", *attributes)
+    tables = {name: prepare_model_table(table, name, TIERS) for name, table in raw.items()}
     careers = with_career_totals(profiles, tables).select(*profiles.columns, *CAREER_VECTOR)
     return active_players(materialize(careers))
 
 
 @job
 def career_features(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
-    """One row per player: the last three moves, twelve club totals and two national totals."""
+    """One row per player: the last three moves, twelve club totals and two national totals.
+
+    Every profile has a row, with null for moves that it lacks and 0 for totals. Seasons after 2026
+    do not count. The table is also written as CSV.
+    """
     folder = output_folder(spark, root, output)
     tables = load_model_tables(spark, root, TIERS, TIERS.tables)
     features = materialize(build_career_features(tables))
@@ -126,7 +132,11 @@ def career_features(spark: SparkSession, root: str, *, output: str | None = None
 def scaled_career_vectors(
     spark: SparkSession, root: str, *, output: str | None = None
 ) -> DataFrame:
-    """The standardised career vector of every active player, also written as a vector file."""
+    """The standardised career vector of every active player, also written as a vector file.
+
+    A player is active if the ten totals add up to more than 0. Standardising keeps minutes played,
+    which run into the thousands, from outweighing everything else in a distance.
+    """
     folder = output_folder(spark, root, output)
     scaled = load_active_players(spark, root).scaled()
     write_vectors(scaled, "player_id", CAREER_VECTOR, f"{folder}/career_vectors")
@@ -141,7 +151,10 @@ def scaled_feature_summary(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def career_pca_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Every active player on the first two principal components of the career vectors."""
+    """Every active player on the first two principal components of the career vectors.
+
+    Each row also carries the share of the variance that the two components keep.
+    """
     points = load_active_players(spark, root).points()
     pca = fit_pca(points, len(CAREER_VECTOR))
     ratios = [

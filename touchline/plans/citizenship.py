@@ -1,4 +1,8 @@
-"""Dual citizenship among capped players, and the national teams that they choose."""
+"""Dual citizenship among capped players, and the national teams that they choose.
+
+A player is capped after one match for a national team. One with several citizenships counts once
+for every pair of them, and a pair's first country is the one that sorts first.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +63,20 @@ def dual_citizenship_pairs(spark: SparkSession, root: str, *, n: int = TOP_PAIRS
 
 @job
 def dual_citizenship_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The full country-by-country table of dual citizenships among capped players."""
+    """The full country-by-country table of dual citizenships among capped players.
+
+    One row per cell, in both directions, with the diagonal and the empty cells as 0.
+    """
     matrix = cooccurrence.symmetric_matrix(_pair_counts(spark, root))
     return matrix.select("a", "b", "n").toDF("row_country", "col_country", "n_players")
 
 
 @job
 def dual_citizenship_top_matrix(spark: SparkSession, root: str, *, n: int = TOP_PAIRS) -> DataFrame:
-    """A symmetric heat map that shows only the top citizenship pairs."""
+    """A symmetric heat map that shows only the top citizenship pairs.
+
+    Every other cell is 0, whatever its true count. The axes are in order of name.
+    """
     matrix = cooccurrence.top_pairs_symmetric(_pair_counts(spark, root), n)
     cells = matrix.select("a", "b", "a_order", "b_order", "n")
     return cells.toDF("row_country", "col_country", "row_order", "col_order", "n_players")
@@ -74,7 +84,10 @@ def dual_citizenship_top_matrix(spark: SparkSession, root: str, *, n: int = TOP_
 
 @job
 def dual_citizen_team_choice(spark: SparkSession, root: str) -> DataFrame:
-    """For each pair of citizenships, which of the two national teams its holders played for."""
+    """For each pair of citizenships, which of the two national teams its holders played for.
+
+    Players whose teams are not in the team table count as having played for neither.
+    """
     team_countries = (
         load_table(spark, root, "team_details")
         .select("club_id", strip_whitespace("country_name"))
@@ -109,7 +122,10 @@ def dual_citizen_team_choice(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def national_team_appearances(spark: SparkSession, root: str) -> DataFrame:
-    """Each international record with its team, and whether the player was born elsewhere."""
+    """Each international record with its team, and whether the player was born elsewhere.
+
+    Records of unknown teams are left out, and a team that is listed twice repeats its records.
+    """
     births = load_table(spark, root, "player_profiles").select(
         "player_id", collapsed_or_null("country_of_birth").alias("country_of_birth")
     )

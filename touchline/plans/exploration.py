@@ -72,7 +72,10 @@ def _profile_numbers(
 def missing_profile(
     spark: SparkSession, root: str, *, tables: tuple[str, ...] = TABLE_NAMES
 ) -> DataFrame:
-    """The missing and the blank values of every column of every raw table."""
+    """The missing and the blank values of every column of every raw table.
+
+    Null and NaN are missing. Text that is only white space is blank, and is counted apart.
+    """
     loaded = load_catalog(spark, root, tables)
     profiles = {name: profiling.missing_profile(table) for name, table in loaded.items()}
     return stack_named(profiles, "table_name")
@@ -80,19 +83,28 @@ def missing_profile(
 
 @job
 def numeric_histograms(spark: SparkSession, root: str, *, bins: int = 20) -> DataFrame:
-    """The distribution of heights, fees, values, injuries and performance measures."""
+    """The distribution of heights, fees, values, injuries and performance measures.
+
+    One row per variable and equal-width bin between its least and greatest value.
+    """
     return _profile_numbers(spark, root, lambda df, names: profiling.histograms(df, names, bins))
 
 
 @job
 def distribution_shape(spark: SparkSession, root: str) -> DataFrame:
-    """The centre, spread and skew of heights, fees, values, injuries and performance measures."""
+    """The centre, spread and skew of heights, fees, values, injuries and performance measures.
+
+    The median is exact, the deviation is the sample one and the skewness the population one.
+    """
     return _profile_numbers(spark, root, profiling.distribution_shape)
 
 
 @job
 def category_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """The counts and shares of positions, birth countries, transfer types and competitions."""
+    """The counts and shares of positions, birth countries, transfer types and competitions.
+
+    Null and blank values form the category ``(missing)``, so each variable's shares add up to 1.
+    """
     return stack_tables(
         profiling.category_frequencies(table, CATEGORY_VARIABLES[name])
         for name, table in load_catalog(spark, root, CATEGORY_VARIABLES).items()
@@ -101,7 +113,10 @@ def category_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def performance_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """The correlation of every two performance measures, over the rows that have both."""
+    """The correlation of every two performance measures, over the rows that have both.
+
+    One row per ordered pair. The coefficient is null where either measure is constant.
+    """
     performances = load_table(spark, root, "player_performances")
     matrix = correlation.correlation_matrix(performances, PERFORMANCE_MEASURES)
     return matrix.withColumnsRenamed({"a": "measure_a", "b": "measure_b"})
@@ -109,7 +124,10 @@ def performance_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def performance_pair_density(spark: SparkSession, root: str, *, bins: int = 10) -> DataFrame:
-    """The joint distribution of every two performance measures on a grid, from all rows."""
+    """The joint distribution of every two performance measures on a grid, from all rows.
+
+    This is a pair plot without sampling: one row per pair of measures and non-empty cell.
+    """
     performances = load_table(spark, root, "player_performances")
     density = profiling.pair_density(performances, PERFORMANCE_MEASURES, bins)
     return density.withColumnsRenamed({"a": "measure_a", "b": "measure_b"})
@@ -119,7 +137,10 @@ def performance_pair_density(spark: SparkSession, root: str, *, bins: int = 10)
 def performance_row_sample(
     spark: SparkSession, root: str, *, n: int = 5000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable uniform sample of performance rows, for pair plots."""
+    """A repeatable uniform sample of performance rows, for pair plots.
+
+    It has exactly ``n`` rows, or all if there are fewer. Each copy of a repeated row can be drawn.
+    """
     rows = load_table(spark, root, "player_performances").select(
         "player_id", "season_name", "competition_id", "team_id", *PERFORMANCE_MEASURES
     )
@@ -129,7 +150,10 @@ def performance_row_sample(
 
 @job
 def fee_value_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """How closely transfer fees follow market values, overall and per season."""
+    """How closely transfer fees follow market values, overall and per season.
+
+    Transfers with both amounts count, free ones included; undated ones only in the row ``all``.
+    """
     valued = load_table(spark, root, "transfer_history").dropna(subset=["value_at_transfer"])
     priced = evaluate_once(valued, fee=parse_number("transfer_fee")).dropna(subset=["fee"])
     season = season_of_day(parse_day("transfer_date")).cast("string")
@@ -154,7 +178,11 @@ def fee_value_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def join_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """For each link between tables, the rows that a join would lose or multiply."""
+    """For each link between tables, the rows that a join would lose or multiply.
+
+    Orphans are ids that match nothing. ``n_joined_rows`` above the matched rows means that the
+    target repeats a key, and ``max_rows_per_id`` shows the hottest key.
+    """
     tables = load_catalog(spark, root, {name for link in LINKS for name in link[::2]})
     return stack_tables(
         audit_link(tables[name], column, tables[target], key).select(
@@ -170,7 +198,7 @@ def approx_distinct_players(
 ) -> DataFrame:
     """About how many different players and teams each competition covers.
 
-    The counts are exact up to ``2 ** precision_bits`` and off by about 1% beyond the default.
+    The counts are exact up to ``2 ** precision_bits``. Beyond that, the default is off by about 1%.
     """
 
     def distinct(name: str) -> Column:

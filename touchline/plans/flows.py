@@ -86,7 +86,10 @@ def age_group(age: Column) -> Column:
 def league_flows(
     spark: SparkSession, root: str, *, horizons: tuple[int, ...] = HORIZONS
 ) -> DataFrame:
-    """The number of transfers from league to league over the last 5, 10 and 15 seasons."""
+    """The number of transfers from league to league over the last 5, 10 and 15 seasons.
+
+    One row per horizon and directed path that has any. A club counts for the league it is in now.
+    """
     per_horizon = [
         F.expr(f"struct({horizon} AS horizon, count_if(seasons_ago < {horizon}) AS n)")
         for horizon in horizons
@@ -114,7 +117,10 @@ def top_corridors(
 def flows_by_position(
     spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
 ) -> DataFrame:
-    """The recent league-to-league transfers by the player's main position."""
+    """The recent league-to-league transfers by the player's main position.
+
+    Players without a position or a profile count as ``unknown``, so no transfer is lost.
+    """
     recent = _recent_moves(spark, root, n_seasons)
     moves = lookup_join(recent, _positions(spark, root), "player_id", "left")
     return _count_paths(moves.fillna({"main_position": UNKNOWN}), "main_position")
@@ -149,7 +155,10 @@ def midfield_league_matrix(
     n_seasons: int = BREAKDOWN_SEASONS,
     n: int = TOP_LEAGUES,
 ) -> DataFrame:
-    """A heat map of the recent transfers of one position between its most active leagues."""
+    """A heat map of the recent transfers of one position between its most active leagues.
+
+    Leagues are ranked by their departures plus arrivals. One row per cell, empty ones included.
+    """
     players = _positions(spark, root).where(F.col("main_position") == position)
     moves = lookup_join(_recent_moves(spark, root, n_seasons), players, "player_id")
     paths = cooccurrence.count_pairs(moves, *PATH)
@@ -162,7 +171,10 @@ def midfield_league_matrix(
 def flows_by_age(
     spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
 ) -> DataFrame:
-    """The recent league-to-league transfers by the player's age on the day of the move."""
+    """The recent league-to-league transfers by the player's age on the day of the move.
+
+    Players without a usable birth date count as ``unknown``, so no transfer is lost.
+    """
     births = load_table(spark, root, "player_profiles").select(
         "player_id", parse_day("date_of_birth").alias("born")
     )

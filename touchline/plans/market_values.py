@@ -127,7 +127,11 @@ def value_examples(tables: Tables) -> DataFrame:
 
 @job
 def season_market_values(spark: SparkSession, root: str) -> DataFrame:
-    """The market value that each player had at the end of every season they played."""
+    """The market value that each player had at the end of every season they played.
+
+    It is the latest valuation up to 30 June, however old, and null if there is none. Of two for the
+    same day, the one recorded later is a correction and wins.
+    """
     performances, valuations = load_catalog(spark, root, [PERFORMANCES, VALUATIONS]).values()
     played = season_from_label(performances, "season_name").select(*_KEYS).distinct()
     return season_end_values(played, valuations)
@@ -137,7 +141,11 @@ def season_market_values(spark: SparkSession, root: str) -> DataFrame:
 def market_value_regression(
     spark: SparkSession, root: str, *, output: str | None = None, test_season: int = 2025
 ) -> DataFrame:
-    """Market values of the test season, estimated by a ridge regression on the seasons before."""
+    """Market values of the test season, estimated by a ridge regression on the seasons before.
+
+    The model learns the logarithm of the value from form, career, injuries, age, position and
+    competition. Writes the model, and its test error beside that of a constant guess.
+    """
     folder = output_folder(spark, root, output)
     tables = load_catalog(spark, root, [PERFORMANCES, VALUATIONS, PROFILES, INJURIES])
     examples = materialize(value_examples(tables))

@@ -103,7 +103,11 @@ def _write_counted(raw: DataFrame, name: str, scope: ModelScope, folder: str) ->
 
 @job
 def prepare_model_tables(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
-    """Write the input tables of both models, and account for every row kept or dropped."""
+    """Write the input tables of both models, and account for every row kept or dropped.
+
+    One row per model and table. An absent table is skipped with a warning; an absent column is an
+    error.
+    """
     folder = output_folder(spark, root, output)
     raw = load_catalog(spark, root, MODEL_COLUMNS, strict=False)
     work = [

@@ -81,7 +81,10 @@ def teammate_nationality_pairs(
 
 @job
 def teammate_nationality_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The full symmetric table of how often each two birth countries meet as teammates."""
+    """The full symmetric table of how often each two birth countries meet as teammates.
+
+    One row per cell, empty ones included. A link within a country counts once, on the diagonal.
+    """
     matrix = cooccurrence.symmetric_matrix(_pair_counts(spark, root))
     return matrix.select("a", "b", "n").toDF("row_country", "col_country", "n")
 
@@ -90,7 +93,10 @@ def teammate_nationality_matrix(spark: SparkSession, root: str) -> DataFrame:
 def teammate_top_countries_matrix(
     spark: SparkSession, root: str, *, n: int = TOP_COUNTRIES
 ) -> DataFrame:
-    """A heat map of the birth countries with the most teammate links."""
+    """A heat map of the birth countries with the most teammate links.
+
+    Countries are ranked by ``row_endpoints``, to which a link within a country adds two.
+    """
     return _ranked_cells(cooccurrence.top_members_matrix(_pair_counts(spark, root), n))
 
 
@@ -98,5 +104,8 @@ def teammate_top_countries_matrix(
 def teammate_cross_country_matrix(
     spark: SparkSession, root: str, *, n: int = TOP_COUNTRIES
 ) -> DataFrame:
-    """A heat map of the birth countries with the most links to teammates born elsewhere."""
+    """A heat map of the birth countries with the most links to teammates born elsewhere.
+
+    Links within a country, which would dwarf the rest, are removed before the ranking.
+    """
     return _ranked_cells(cooccurrence.cross_members_matrix(_pair_counts(spark, root), n))

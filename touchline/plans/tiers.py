@@ -1,6 +1,7 @@
 """Five tiers of players, found by clustering their careers, and the reports on them.
 
-All jobs here cluster in the same way, so on the same input and seed they describe the same tiers.
+A report describes the tiers of the ``model`` that ``player_tiers`` saved. Without one, it clusters
+anew in the same way, so on the same input and seed all jobs here describe the same tiers.
 """
 
 from itertools import islice
@@ -26,9 +27,9 @@ from touchline.plans.careers import (
 from touchline.plans.model_tables import TIERS, load_model_tables
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small, local_frame, materialize, run_concurrently
+from touchline.sources import models
 from touchline.sources.catalog import write_catalog
 from touchline.sources.csv_tables import write_csv_table
-from touchline.sources.models import save_clustering
 from touchline.sources.storage import output_folder
 
 # The names of the tiers, best first.
@@ -93,8 +94,13 @@ def rank_tiers(means: DataFrame) -> DataFrame:
     return ranked.withColumn("player_label", label)
 
 
-def _tiering(spark: SparkSession, root: str, seed: int) -> Tiering:
-    return cluster_players(load_active_players(spark, root), seed)
+def _tiering(spark: SparkSession, root: str, seed: int, model: str | None) -> Tiering:
+    players = load_active_players(spark, root)
+    if model is None:
+        return cluster_players(players, seed)
+    run = models.load_clustering(spark, model)
+    as_fitted = players._replace(scaler=models.load_scaler(spark, model))
+    return Tiering(run, kmeans.assign_nearest(as_fitted.with_features(), run.centres))
 
 
 @job
@@ -109,20 +115,24 @@ def player_tiers(
 ) -> DataFrame:
     """Every active player's tier, from Elite to Low Impact.
 
-    Writes the prepared tables, the career features, the clustering and the report.
+    The standardised careers are clustered by k-means, and the clusters are named in order of their
+    mean output. Writes the prepared tables, the career features, the model and the report. Fewer
+    than five different careers are an error.
     """
     folder = output_folder(spark, root, output)
     tables = load_model_tables(spark, root, TIERS, TIERS.tables)
 
     def categorize(careers: DataFrame) -> DataFrame:
-        tiering = cluster_players(active_players(careers), seed, max_iterations, tolerance)
+        players = active_players(careers)
+        tiering = cluster_players(players, seed, max_iterations, tolerance)
         labels = tiering.tiers().select("cluster_id", "player_label")
         report = tiering.players.join(labels, "cluster_id", "left").select(
             "player_id", "player_slug", "cluster_id", "player_label", *REPORTED_TOTALS
         )
         run_concurrently(
             spark,
-            lambda: save_clustering(spark, tiering.run, f"{folder}/model"),
+            lambda: models.save_scaler(spark, players.scaler, f"{folder}/model"),
+            lambda: models.save_clustering(spark, tiering.run, f"{folder}/model"),
             lambda: write_csv_table(report, f"{folder}/player_categories"),
         )
         return report
@@ -138,9 +148,14 @@ def player_tiers(
 
 
 @job
-def tier_summary(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The size, share, mean career totals and ranking score of each tier."""
-    tiers = _tiering(spark, root, seed).tiers()
+def tier_summary(
+    spark: SparkSession, root: str, *, model: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The size, share, mean career totals and ranking score of each tier.
+
+    Always five rows; a tier whose cluster ended up empty has no players and no means.
+    """
+    tiers = _tiering(spark, root, seed, model).tiers()
     sizes = aggregates.label_distribution(tiers, "player_label", TIER_LABELS, weight="n")
     means = [F.col(name).alias(f"mean_{name.removesuffix('_total')}") for name in RANKING_TOTALS]
     return sizes.toDF("player_label", "tier_rank", "n_players", "percent").join(
@@ -149,9 +164,14 @@ def tier_summary(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) ->
 
 
 @job
-def tier_centroid_profile(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The standardised centre of each tier on each feature: the signature of its archetype."""
-    tiering = _tiering(spark, root, seed)
+def tier_centroid_profile(
+    spark: SparkSession, root: str, *, model: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The standardised centre of each tier on each feature: the signature of its archetype.
+
+    One row per tier and feature, in standard deviations from the average active player.
+    """
+    tiering = _tiering(spark, root, seed, model)
     named = F.map_from_arrays(F.lit(list(CAREER_VECTOR)), "features")
     return (
         tiering.centres()
@@ -162,18 +182,26 @@ def tier_centroid_profile(spark: SparkSession, root: str, *, seed: int = DEFAULT
 
 
 @job
-def tier_convergence(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def tier_convergence(
+    spark: SparkSession, root: str, *, model: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The convergence curve of the tier clustering: the farthest move of a centre per iteration."""
-    run = _tiering(spark, root, seed).run
+    run = _tiering(spark, root, seed, model).run
     shifts = [max(step.shifts) for step in run.steps[1:]]
     rows = [(i, shift, shift < run.tolerance) for i, shift in enumerate(shifts, start=1)]
     return local_frame(spark, rows, "iteration int, max_shift double, converged boolean")
 
 
 @job
-def tier_quality_metrics(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The sampled silhouette and the Davies-Bouldin and Calinski-Harabasz scores of the tiers."""
-    tiering = _tiering(spark, root, seed)
+def tier_quality_metrics(
+    spark: SparkSession, root: str, *, model: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How well separated the tiers are, in one row of three scores.
+
+    Higher is better for the silhouette, which is measured within a sample of 10,000 players, and
+    for Calinski-Harabasz; lower is better for Davies-Bouldin. Those two use all players.
+    """
+    tiering = _tiering(spark, root, seed, model)
     players = materialize(tiering.players.select("id", "features", "cluster_id"))
     sampled, exact = run_concurrently(
         spark,
@@ -188,13 +216,19 @@ def tier_quality_metrics(spark: SparkSession, root: str, *, seed: int = DEFAULT_
 
 @job
 def tier_scatter_sample(
-    spark: SparkSession, root: str, *, n: int = 5000, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    model: str | None = None,
+    n: int = 5000,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """A map of the tiers: a sample of players, and the tier centres, in two dimensions."""
-    players = load_active_players(spark, root)
-    tiering, pca = run_concurrently(
-        spark, lambda: cluster_players(players, seed), lambda: fit_pca(players.points(), _WIDTH)
-    )
+    """A map of the tiers: a sample of players, and the tier centres, in two dimensions.
+
+    The tiers and the principal components come from all players; only the dots are sampled.
+    """
+    tiering = _tiering(spark, root, seed, model)
+    pca = fit_pca(tiering.players, _WIDTH)
     sample = sample_by_key(tiering.players, n, "player_id", seed, "scatter").selectExpr(
         "'player' AS kind", "draw_no AS point_no", "player_id", "cluster_id", "features"
     )
@@ -210,10 +244,11 @@ def tier_scatter_sample(
 def kmeans_choose_k(
     spark: SparkSession, root: str, *, max_k: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The clusters, and the share of variance they explain, for each k from 2 up.
+    """The clusters for each k from 2 up, to show whether five tiers suit the data.
 
-    The seeds for one k are the first of the seeds for the next, and all runs share their scans,
-    so this takes about as many passes as a single clustering.
+    ``explained_share`` is the part of the variance that a k accounts for. The seeds for one k are
+    the first of the seeds for the next, and all runs share their scans, so this takes about as many
+    passes as a single clustering.
     """
     with kmeans.packed(load_active_players(spark, root).points()) as cached:
         seeds = [chosen.centre for chosen in islice(cached.draw_seeds(seed), max_k)]

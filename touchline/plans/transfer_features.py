@@ -133,7 +133,12 @@ def season_totals(tables: Tables) -> DataFrame:
 def transfer_features(
     spark: SparkSession, root: str, *, output: str | None = None, feature_end: int | None = None
 ) -> DataFrame:
-    """The training table of the transfer model: 30 trailing features and who moved."""
+    """The training table of the transfer model: 30 trailing features and who moved.
+
+    The label is a transfer in the latest season that has any. The features sum performances and
+    injuries over the three and the six seasons before it, and the national record. The table is
+    also written as CSV.
+    """
     folder = output_folder(spark, root, output)
     features = materialize(labelled_features(*load_prediction_task(spark, root, feature_end)))
     write_csv_table(features, f"{folder}/transfer_features")
@@ -144,7 +149,10 @@ def transfer_features(
 def transfer_features_by_season(
     spark: SparkSession, root: str, *, single_seasons: tuple[int, ...] = (2025,)
 ) -> DataFrame:
-    """A second training table: trailing and single-season sums, without the national record."""
+    """A second training table: trailing and single-season sums, without the national record.
+
+    All of its features are dated, so none can know about the target season.
+    """
     tables = load_model_tables(spark, root, PREDICTION, SEASONAL_TABLES)
     target, end = anchor_seasons(tables[TRANSFERS])
     if all(_lookback(tables[name], end).isEmpty() for name in (PERFORMANCES, INJURIES)):
@@ -178,7 +186,10 @@ def transfer_class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Every performance and injury measure per player and season, over all competitions."""
+    """Every performance and injury measure per player and season, over all competitions.
+
+    A player-season that is in only one of the two tables has 0 for the measures of the other.
+    """
     return season_totals(load_model_tables(spark, root, PREDICTION, [PERFORMANCES, INJURIES]))
 
 
@@ -209,6 +220,9 @@ def rolling_season_features(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def minmax_transfer_features(spark: SparkSession, root: str) -> DataFrame:
-    """The training table with each of the 30 features scaled to the range from 0 to 1."""
+    """The training table with each of the 30 features scaled to the range from 0 to 1.
+
+    It is the alternative to standardising, for learners that need bounded input.
+    """
     features = materialize(labelled_features(*load_prediction_task(spark, root)))
     return minmax_scale(features, FEATURES)

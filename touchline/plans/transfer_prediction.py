@@ -1,105 +1,56 @@
-"""Predicting who moves, from the transfers of the players with the most similar recent record.
-
-Features are standardised by the training rows alone, so nothing about a held-out player reaches
-the model. Most players stay, so read every accuracy beside its F1 and the baseline scores.
-"""
+"""Training the transfer models and predicting with them."""
 
 import logging
-from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
-from touchline.operators import classification
 from touchline.operators.aggregates import class_balance
-from touchline.operators.classification import CONFUSION_CELLS, binary_scores, binary_vote
-from touchline.operators.columns import stack_named, stack_tables
-from touchline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from touchline.operators.classification import binary_scores
+from touchline.operators.columns import stack_tables
+from touchline.operators.neighbours import APPROXIMATE_REACH
 from touchline.operators.ranking import number_rows
-from touchline.operators.sampling import TEST, TRAIN, VALIDATION, limit_splits, stratified_split
-from touchline.operators.scaling import Scaler, fit_standard_scaler
-from touchline.plans.model_tables import PREDICTION, PROFILES, TRANSFERS, load_model_tables
+from touchline.operators.sampling import TRAIN
+from touchline.operators.scaling import fit_standard_scaler
+from touchline.plans.model_tables import PREDICTION, PROFILES, load_model_tables
 from touchline.plans.transfer_features import (
     FEATURES,
     LABEL,
-    flag_movers,
     labelled_features,
     load_prediction_task,
     trailing_features,
 )
+from touchline.plans.transfer_model import (
+    HELD_OUT,
+    N_NEIGHBOURS,
+    as_points,
+    fit_model,
+    held_out_splits,
+    in_splits,
+    load_split_players,
+    score_players,
+    score_subset,
+    split_players,
+)
 from touchline.registry import job
-from touchline.runtime import local_frame, materialize, run_concurrently
+from touchline.runtime import materialize, run_concurrently
 from touchline.sources import models
 from touchline.sources.catalog import write_catalog
 from touchline.sources.csv_tables import store_as_csv, write_csv_table
-from touchline.sources.models import KnnModel
 from touchline.sources.storage import output_folder, write_json
 
 logger = logging.getLogger(__name__)
 
-N_NEIGHBOURS = 3
-CLASS_NAMES = {0: "No Transfer", 1: "Transfer"}
-HELD_OUT = (VALIDATION, TEST)
-# The number of players that the quick model draws from each split.
-SUBSET_SIZES = {TRAIN: 1000, VALIDATION: 200, TEST: 100}
-
-_IS_TRAIN = f"split = '{TRAIN}'"
-
-
-def split_players(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The feature table with each player's ``split``."""
-    return stratified_split(features, LABEL, "player_id", seed)
-
-
-def as_points(features: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace the feature columns by the scaled vector ``features``, and add the point ``id``."""
-    points = features.withColumns({"id": F.col("player_id"), "features": scaler.vector()})
-    return points.drop(*scaler.names)
-
-
-def fit_model(train: DataFrame, k: int = N_NEIGHBOURS, scaler: Scaler | None = None) -> KnnModel:
-    """A classifier of labelled feature rows, scaled by ``scaler`` or by their own statistics."""
-    scaler = scaler or fit_standard_scaler(train, FEATURES)
-    points = as_points(train, scaler).select("id", "features", F.col(LABEL).alias("label"))
-    return KnnModel(points, k, scaler)
-
-
-def score_players(model: KnnModel, features: DataFrame, reach: float = 1.0) -> DataFrame:
-    """Replace the features by ``neighbours``, ``positive_votes`` and ``predicted``."""
-    queries = as_points(features, model.scaler)
-    found = nearest_neighbours(queries, model.points, model.k, reach=reach)
-    labels = F.col("neighbours.label")
-    votes = classification.positive_votes(labels)
-    return found.withColumns({"positive_votes": votes, "predicted": binary_vote(labels, model.k)})
-
-
-def _load_split(spark: SparkSession, root: str, seed: int) -> DataFrame:
-    return split_players(labelled_features(*load_prediction_task(spark, root)), seed)
-
-
-def _score_held_out(model: KnnModel, split: DataFrame) -> DataFrame:
-    return score_players(model, split.where(f"NOT {_IS_TRAIN}")).drop("neighbours")
-
-
-def _score_subset(split: DataFrame, scaler: Scaler, seed: int) -> DataFrame:
-    """The drawn players of each split, the held-out ones with the quick model's predictions."""
-    drawn = materialize(limit_splits(split, SUBSET_SIZES, "player_id", seed))
-    train = drawn.where(_IS_TRAIN)
-    scored = _score_held_out(fit_model(train, scaler=scaler), drawn)
-    return stack_tables([scored, train.drop(*FEATURES)])
-
-
-def _held_out_splits(spark: SparkSession) -> DataFrame:
-    return local_frame(spark, zip(HELD_OUT), "split string")
+LOGISTIC_SETTINGS = {"regParam": 0.01, "maxIter": 30}
 
 
 def _report_scores(predictions: DataFrame, folder: str) -> None:
     """Log the scores on the held-out players and write them next to the predictions."""
     spark = predictions.sparkSession
-    scores = binary_scores(predictions, LABEL, "predicted", _held_out_splits(spark)).collect()
+    scores = binary_scores(predictions, LABEL, "predicted", held_out_splits(spark)).collect()
     write_json(spark, f"{folder}/scores.json", [row.asDict() for row in scores])
     for row in scores:
         logger.info(
@@ -107,15 +58,14 @@ def _report_scores(predictions: DataFrame, folder: str) -> None:
         )
 
 
-def _score_columns(scores: DataFrame, keys: list[str], *ratios: str) -> DataFrame:
-    return scores.select(*keys, F.col("n").alias("n_players"), *CONFUSION_CELLS, *ratios)
-
-
 @job
 def stratified_player_split(
     spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The labelled players split 70/20/10 into train, validation and test within each class."""
+    """The labelled players split 70/20/10 into train, validation and test.
+
+    Movers and stayers are split separately, so that all three sets have the same class shares.
+    """
     labels = labelled_features(*load_prediction_task(spark, root)).select("player_id", LABEL)
     return split_players(labels, seed)
 
@@ -124,13 +74,17 @@ def stratified_player_split(
 def labelled_transfer_points(
     spark: SparkSession, root: str, *, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The stored feature table as numbered, standardised and labelled vectors per split."""
+    """The feature table as standardised, labelled vectors, ready for any classifier.
+
+    ``point_id`` numbers the players of each split from 0. Writes the feature table, and the train
+    players' means and deviations for scaling later rows.
+    """
     folder = output_folder(spark, root, output)
     features = labelled_features(*load_prediction_task(spark, root))
-    split = split_players(store_as_csv(features, f"{folder}/transfer_features"), seed)
-    scaler = fit_standard_scaler(split.where(_IS_TRAIN), FEATURES)
+    players = split_players(store_as_csv(features, f"{folder}/transfer_features"), seed)
+    scaler = fit_standard_scaler(in_splits(players, TRAIN), FEATURES)
     models.save_scaler(spark, scaler, f"{folder}/model")
-    numbered = number_rows(as_points(split, scaler), ["player_id"], "point_id", by=["split"])
+    numbered = number_rows(as_points(players, scaler), ["player_id"], "point_id", by=["split"])
     return numbered.selectExpr("player_id", "split", "point_id", f"{LABEL} AS label", "features")
 
 
@@ -147,8 +101,9 @@ def predict_transfers(
 ) -> DataFrame:
     """Train the nearest-neighbour model and predict the validation and test players with it.
 
-    Writes the prepared tables, the features, the model, the predictions and their scores. With
-    ``scale_on_all``, the held-out players count in the means and deviations too.
+    One row per player; train players have no votes or prediction. Writes the prepared tables, the
+    features, the model, the predictions and their scores. With ``scale_on_all``, the held-out
+    players count in the means and deviations too.
     """
     folder = output_folder(spark, root, output)
     tables, seasons = load_prediction_task(spark, root, feature_end)
@@ -159,12 +114,12 @@ def predict_transfers(
 
     def train_and_predict() -> DataFrame:
         features = store_as_csv(labelled_features(tables, seasons), f"{folder}/transfer_features")
-        split = split_players(features, seed)
-        train = split.where(_IS_TRAIN)
-        scaler = fit_standard_scaler(split if scale_on_all else train, FEATURES)
+        players = split_players(features, seed)
+        train = in_splits(players, TRAIN)
+        scaler = fit_standard_scaler(players if scale_on_all else train, FEATURES)
         models.save_knn_model(fit_model(train, k, scaler), f"{folder}/model")
-        scored = _score_held_out(models.load_knn_model(spark, f"{folder}/model"), split)
-        everyone = stack_tables([scored, train.drop(*FEATURES)])
+        model = models.load_knn_model(spark, f"{folder}/model")
+        everyone = stack_tables([score_players(model, in_splits(players, *HELD_OUT)), train])
         return materialize(
             everyone.select("player_id", "split", LABEL, "positive_votes", "predicted")
         )
@@ -182,104 +137,55 @@ def predict_transfers(
 def predict_transfers_subset(
     spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The quick model: 1,000 drawn train players predict 200 validation and 100 test players."""
-    split = _load_split(spark, root, seed)
-    scored = _score_subset(split, fit_standard_scaler(split.where(_IS_TRAIN), FEATURES), seed)
-    return scored.select("split", "draw_no", "player_id", LABEL, "predicted")
+    """The quick model: 1,000 drawn train players predict 200 validation and 100 test players.
 
+    The splits and the scaling are those of all players. ``draw_no`` numbers each split's draws.
+    """
+    players = load_split_players(spark, root, seed)
+    scored = score_subset(players, fit_standard_scaler(in_splits(players, TRAIN), FEATURES), seed)
+    return scored.select("split", "draw_no", "player_id", LABEL, "predicted")
 
-@job
-def transfer_model_scores(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The full and the quick model side by side: confusion counts, accuracy and F1."""
-    split = _load_split(spark, root, seed)
-    model = fit_model(split.where(_IS_TRAIN))
-    full, subset = run_concurrently(
-        spark,
-        lambda: _score_held_out(model, split),
-        lambda: _score_subset(split, model.scaler, seed),
-    )
-    predictions = {"full": full, "subset": subset}
-    groups = local_frame(spark, product(predictions, HELD_OUT), "model string, split string")
-    scores = binary_scores(stack_named(predictions, "model"), LABEL, "predicted", groups)
-    return _score_columns(scores, groups.columns, "accuracy", "f1")
 
+def _next_window(
+    spark: SparkSession, root: str, saved: str | None
+) -> tuple[models.KnnModel, DataFrame]:
+    """The saved model or one of all labelled players, and the features one season further on."""
+    tables, seasons = load_prediction_task(spark, root)
 
-@job
-def transfer_confusion_matrix(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The model's heat map of true against predicted class, for validation and test players."""
-    split = _load_split(spark, root, seed)
-    scored = _score_held_out(fit_model(split.where(_IS_TRAIN)), split)
-    return classification.confusion_matrix(
-        scored, LABEL, "predicted", list(CLASS_NAMES), _held_out_splits(spark)
-    )
+    def model() -> models.KnnModel:
+        if saved is not None:
+            return models.load_knn_model(spark, saved)
+        return fit_model(materialize(labelled_features(tables, seasons)))
 
+    def upcoming() -> DataFrame:
+        features = trailing_features(tables, seasons.target)
+        return materialize(features.withColumn("for_season", F.lit(seasons.target + 1)))
 
-@job
-def transfer_classification_report(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The model's precision, recall and F1 per class on the test players, with averages."""
-    split = _load_split(spark, root, seed)
-    scored = score_players(fit_model(split.where(_IS_TRAIN)), split.where(F.col("split") == TEST))
-    return classification.classification_report(scored, LABEL, "predicted", CLASS_NAMES)
+    return tuple(run_concurrently(spark, model, upcoming))
 
 
-@job
-def knn_choose_k(
-    spark: SparkSession, root: str, *, max_k: int = 15, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The model's validation scores for every number of neighbours, from a single search."""
-    split = _load_split(spark, root, seed)
-    model = fit_model(split.where(_IS_TRAIN), max_k)
-    found = score_players(model, split.where(F.col("split") == VALIDATION))
-    voters = F.slice("labels", 1, F.col("k"))
-    votes = found.select(
-        LABEL,
-        F.col("neighbours.label").alias("labels"),
-        F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k"),
-    ).withColumn("predicted", binary_vote(voters, F.size(voters)))
-    groups = local_frame(spark, zip(range(1, max_k + 1)), "k int")
-    return _score_columns(binary_scores(votes, LABEL, "predicted", groups), ["k"], "accuracy", "f1")
+def _farthest_distance() -> Column:
+    return F.array_max("neighbours.distance").alias("third_distance")
 
 
 @job
-def transfer_baseline_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The scores of three rules to beat: nobody moves, everybody does, recent movers do."""
-    tables, seasons = load_prediction_task(spark, root)
-    labels = labelled_features(tables, seasons)
-    players = flag_movers(labels, tables[TRANSFERS], seasons.feature_end, "moved_before")
-    baselines = ["never", "always", "moved_before"]
-    guesses = players.withColumns({"never": F.lit(0), "always": F.lit(1)}).unpivot(
-        LABEL, baselines, "baseline", "predicted"
-    )
-    groups = local_frame(spark, zip(baselines), "baseline string")
-    scores = binary_scores(guesses, LABEL, "predicted", groups)
-    return _score_columns(scores, ["baseline"], "accuracy", "precision", "recall", "f1")
-
-
-def _next_window(spark: SparkSession, root: str) -> tuple[KnnModel, DataFrame]:
-    """The model of all labelled players, and the players' features one season further on."""
-    tables, seasons = load_prediction_task(spark, root)
-    upcoming = trailing_features(tables, seasons.target)
-    return run_concurrently(
-        spark,
-        lambda: fit_model(materialize(labelled_features(tables, seasons))),
-        lambda: materialize(upcoming.withColumn("for_season", F.lit(seasons.target + 1))),
-    )
-
+def score_next_window(
+    spark: SparkSession, root: str, *, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Who moves in the season after the data ends.
 
-@job
-def score_next_window(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
-    """Who moves in the season after the data ends, by a saved model of all labelled players."""
+    A model of all labelled players is trained and saved, unless ``model`` names a saved one. A
+    large ``third_distance`` marks a player for whom it knows no close precedent.
+    """
     folder = output_folder(spark, root, output)
-    model, upcoming = _next_window(spark, root)
-    models.save_knn_model(model, f"{folder}/model")
-    scored = score_players(models.load_knn_model(spark, f"{folder}/model"), upcoming)
-    farthest = F.array_max("neighbours.distance").alias("third_distance")
+    classifier, upcoming = _next_window(spark, root, model)
+    if model is None:
+        models.save_knn_model(classifier, f"{folder}/model")
+        classifier = models.load_knn_model(spark, f"{folder}/model")
     predictions = materialize(
-        scored.select("player_id", "for_season", farthest, "positive_votes", "predicted")
+        score_players(classifier, upcoming).select(
+            "player_id", "for_season", _farthest_distance(), "positive_votes", "predicted"
+        )
     )
     write_csv_table(predictions, f"{folder}/predictions")
     return predictions
@@ -287,16 +193,19 @@ def score_next_window(spark: SparkSession, root: str, *, output: str | None = No
 
 @job
 def approx_next_window_scores(
-    spark: SparkSession, root: str, *, reach: float = APPROXIMATE_REACH
+    spark: SparkSession, root: str, *, model: str | None = None, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Next season's predictions from approximate neighbours, with the neighbours behind them."""
+    """Next season's predictions from a cheaper search, with the neighbours behind each.
+
+    Nearly all neighbours are the exact ones, and none is more than ``1 / reach`` times as far away.
+    """
     neighbours = [
         F.get("neighbours.id", place).alias(f"neighbour_{place + 1}")
         for place in range(N_NEIGHBOURS)
     ]
-    farthest = F.array_max("neighbours.distance").alias("third_distance")
-    scored = score_players(*_next_window(spark, root), reach)
-    return scored.select("player_id", *neighbours, farthest, "positive_votes", "predicted")
+    return score_players(*_next_window(spark, root, model), reach).select(
+        "player_id", *neighbours, _farthest_distance(), "positive_votes", "predicted"
+    )
 
 
 @job
@@ -305,20 +214,21 @@ def weighted_transfer_classifier(
 ) -> DataFrame:
     """A logistic regression that weights both classes equally, to find more of the rare movers.
 
-    The features are counts with long tails, so the model sees them on a logarithmic scale.
+    Every player gets a ``score`` from 0 to 1. The features are counts with long tails, so the
+    model sees them on a logarithmic scale. Writes the model and its held-out scores.
     """
     folder = output_folder(spark, root, output)
     damped = F.expr(f"array({', '.join(f'asinh({name})' for name in FEATURES)})")
-    players = _load_split(spark, root, seed).select(
+    players = load_split_players(spark, root, seed).select(
         "player_id", "split", LABEL, array_to_vector(damped).alias("features")
     )
-    train = players.where(_IS_TRAIN)
+    train = in_splits(players, TRAIN)
     balance = class_balance(train, LABEL).first()
     if balance.n_positive and balance.n_negative:
         class_size = F.when(F.col(LABEL) == 1, balance.n_positive).otherwise(balance.n_negative)
         weighted = train.withColumn("weight", balance.n_rows / 2 / class_size)
-        learner = LogisticRegression(labelCol=LABEL, weightCol="weight", regParam=0.01, maxIter=30)
-        model = models.store_ml_model(spark, learner.fit(weighted), f"{folder}/model")
+        learner = LogisticRegression(labelCol=LABEL, weightCol="weight", **LOGISTIC_SETTINGS)
+        model = models.store_ml_model(spark, learner.fit(weighted), f"{folder}/weighted_model")
         scored = model.transform(players).withColumn("score", vector_to_array("probability")[1])
     else:
         logger.warning("the train players are all of one class, so there is nothing to learn")

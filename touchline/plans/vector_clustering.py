@@ -31,13 +31,6 @@ def _points(spark: SparkSession, source: str, width: int) -> DataFrame:
     return materialize(vector_files.good_points(parsed))
 
 
-def _parse_once(lines: DataFrame, width: int) -> DataFrame:
-    """Parse the lines into a checkpoint that keeps the text of the bad ones only."""
-    parsed = vector_files.parse_lines(lines, width)
-    text_if_bad = F.when(F.col("status") != vector_files.OK, F.col("line_text"))
-    return materialize(parsed.withColumn("line_text", text_if_bad))
-
-
 def _quarantine(parsed: DataFrame, folder: str, strict: bool = False) -> None:
     bad = vector_files.bad_lines(parsed)
     storage.write_parquet(bad, folder)
@@ -58,9 +51,12 @@ def read_vector_file(
     width: int = VECTOR_WIDTH,
     strict: bool = False,
 ) -> DataFrame:
-    """Validate every line of a vector file and set the bad ones aside, or fail if ``strict``."""
+    """Validate every line of a vector file and set the bad ones aside, or fail if ``strict``.
+
+    One row per line that is not blank, with the status ``ok``, ``wrong_width`` or ``bad_number``.
+    """
     folder = storage.output_folder(spark, source, output)
-    parsed = _parse_once(vector_files.read_lines(spark, source), width)
+    parsed = materialize(vector_files.parse_lines(vector_files.read_lines(spark, source), width))
     _quarantine(parsed, f"{folder}/quarantine", strict)
     return parsed.select("line_no", "status", "n_fields", "features")
 
@@ -74,7 +70,10 @@ def kmeans_seed_centres(
     seed: int = DEFAULT_SEED,
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """Well-spread starting centres by k-means++, with the cost left after each choice."""
+    """Well-spread starting centres by k-means++, with the cost left after each choice.
+
+    The ``cost`` is the total squared distance from the points to their nearest centre so far.
+    """
     with kmeans.packed(_points(spark, source, width)) as cached:
         seeds = cached.seeds(k, seed)
         centres = [chosen.centre for chosen in seeds]
@@ -104,7 +103,7 @@ def kmeans_vector_file(
     """
     folder = storage.output_folder(spark, source, output)
     read = vector_files.read_keyed_lines if keyed else vector_files.read_lines
-    parsed = _parse_once(read(spark, source), width)
+    parsed = materialize(vector_files.parse_lines(read(spark, source), width))
     points = vector_files.good_points(parsed)
     _, run = run_concurrently(
         spark,
@@ -138,7 +137,10 @@ def kmeans_centroid_history(
     seed: int = DEFAULT_SEED,
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """The centres after each iteration of the clustering, and how far they moved."""
+    """The centres after each iteration of the clustering, and how far they moved.
+
+    Iteration 0 holds the seeds, and ``max_shift`` traces the convergence.
+    """
     points = _points(spark, source, width)
     run = kmeans.kmeans(points, k, max_iterations=max_iterations, tolerance=tolerance, seed=seed)
     return run.history(spark)

@@ -6,7 +6,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.kmeans import KMeansRun
+from touchline.operators.kmeans import KMeansRun, Step
 from touchline.operators.scaling import Scaler
 from touchline.sources import storage
 
@@ -46,15 +46,16 @@ def load_knn_model(spark: SparkSession, folder: str) -> KnnModel:
 
 
 def save_clustering(spark: SparkSession, run: KMeansRun, folder: str) -> None:
-    """Save the final centres and how the run ended, and the history of centres and shifts."""
+    """Save a run with its final centres and how it ended, and its history also as a table."""
     storage.write_parquet(run.history(spark).coalesce(1), f"{folder}/history")
     outcome = {"centres": run.centres, "iterations": run.iterations, "converged": run.converged}
-    storage.write_json(spark, f"{folder}/centres.json", outcome)
+    storage.write_json(spark, f"{folder}/centres.json", {**outcome, "run": asdict(run)})
 
 
-def load_centres(spark: SparkSession, folder: str) -> list[list[float]]:
-    """The final centres saved by :func:`save_clustering`, in order of their cluster ids."""
-    return storage.read_json(spark, f"{folder}/centres.json")["centres"]
+def load_clustering(spark: SparkSession, folder: str) -> KMeansRun:
+    """Load a run saved by :func:`save_clustering`."""
+    saved = storage.read_json(spark, f"{folder}/centres.json")["run"]
+    return KMeansRun([Step(*step) for step in saved.pop("steps")], **saved)
 
 
 def store_ml_model(spark: SparkSession, model: Fitted, folder: str) -> Fitted:

@@ -45,7 +45,10 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, width: int) -> DataFrame:
-    """Drop blank lines and add ``status``, ``n_fields`` and, for good lines, ``features``."""
+    """Drop blank lines and add ``status`` and ``n_fields``.
+
+    A good line trades its ``line_text`` for ``features``; a bad one keeps it for the quarantine.
+    """
     stripped = evaluate_once(lines, _text=strip_whitespace("line_text")).where("_text != ''")
     well_formed = F.col("_text").rlike(
         rf"\A{_FIELD_PATTERN}(?:\t{_FIELD_PATTERN}){{{width - 1}}}\z"
@@ -59,6 +62,7 @@ def parse_lines(lines: DataFrame, width: int) -> DataFrame:
         "status": F.when(finite, OK).when(n_fields == width, BAD_NUMBER).otherwise(WRONG_WIDTH),
         "n_fields": n_fields,
         "features": F.when(finite, F.col("_numbers")),
+        "line_text": F.when(finite, None).otherwise(F.col("line_text")),
     }
     return evaluate_once(stripped, _numbers=numbers).withColumns(verdicts).drop("_text", "_numbers")
 

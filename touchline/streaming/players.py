@@ -80,7 +80,10 @@ def keep_latest_values(snapshot: DataFrame, valuations: DataFrame, folder: str)
 
 @job
 def stream_career_totals(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
-    """Stream the performances into a table of career totals."""
+    """Stream the performances into a table of career totals.
+
+    A total stays null until the player has a value for that measure.
+    """
     folder = output_folder(spark, root, output)
     return keep_career_totals(replay_table(spark, root, PERFORMANCES, folder), folder)
 
@@ -89,7 +92,11 @@ def stream_career_totals(spark: SparkSession, root: str, *, output: str | None =
 def merge_latest_market_values(
     spark: SparkSession, root: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge the valuation history, in batches, into the snapshot of latest market values."""
+    """Merge the valuation history, in batches, into the snapshot of latest market values.
+
+    ``change`` tells whether a player's row was inserted, updated or is still the snapshot's. Rows
+    without a real date or a value are quarantined.
+    """
     folder = output_folder(spark, root, output)
     snapshot = load_table(spark, root, "player_latest_market_value")
     return keep_latest_values(snapshot, replay_table(spark, root, VALUATIONS, folder), folder)

@@ -90,7 +90,10 @@ def keep_last_moves(transfers: DataFrame, folder: str) -> DataFrame:
 def stream_transfer_ingest(
     spark: SparkSession, root: str, *, output: str | None = None
 ) -> DataFrame:
-    """Stream the transfers into a table laid out by season, once each."""
+    """Stream the transfers into a table laid out by season, once each.
+
+    Rows that are equal in every column are one transfer. Rows without a real date are quarantined.
+    """
     folder = output_folder(spark, root, output)
     return ingest_transfers(replay_table(spark, root, TRANSFERS, folder), folder)
 

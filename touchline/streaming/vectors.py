@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.kmeans import assign_nearest
 from touchline.plans.vector_clustering import kmeans_warm_start
 from touchline.registry import job
-from touchline.runtime import run_concurrently
+from touchline.runtime import cached, run_concurrently
 from touchline.sources import vector_files
 from touchline.sources.catalog import parquet_path
-from touchline.sources.models import load_centres
+from touchline.sources.models import load_clustering
 from touchline.sources.storage import output_folder
 from touchline.streaming.arrivals import append_batch, drain, read_batches, replay
 
@@ -17,17 +17,21 @@ ASSIGNMENTS_SCHEMA = "line_no bigint, cluster_id int, distance double"
 
 def assign_arriving_lines(lines: DataFrame, model: str, folder: str) -> DataFrame:
     """Append the nearest saved centre of each line to a table, and set bad lines aside."""
-    spark, target = lines.sparkSession, f"{folder}/assignments"
-    centres = load_centres(spark, model)
+    spark, target, quarantine = lines.sparkSession, f"{folder}/assignments", f"{folder}/quarantine"
+    centres = load_clustering(spark, model).centres
 
-    def write_batch(parsed: DataFrame, batch_id: int) -> None:
+    def assign(parsed: DataFrame, batch_id: int) -> None:
         assigned = assign_nearest(vector_files.good_points(parsed), centres)
         rows = assigned.selectExpr("id AS line_no", "cluster_id", "distance")
-        run_concurrently(
-            spark,
-            lambda: append_batch(rows, target, batch_id),
-            lambda: append_batch(vector_files.bad_lines(parsed), f"{folder}/quarantine", batch_id),
-        )
+        append_batch(rows, target, batch_id)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as parsed:
+            run_concurrently(
+                spark,
+                lambda: assign(parsed, batch_id),
+                lambda: append_batch(vector_files.bad_lines(parsed), quarantine, batch_id),
+            )
 
     drain(vector_files.parse_lines(lines, width=len(centres[0])), write_batch, folder)
     return read_batches(spark, target, ASSIGNMENTS_SCHEMA)

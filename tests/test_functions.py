@@ -81,6 +81,11 @@ def test_names_and_strings_survive_quoting(spark):
     assert column(result, odd) == [odd]
 
 
+def test_the_log_scale_is_finite_for_large_negative_counts(spark):
+    scale = {0.0: 0.0, 1e15: pytest.approx(34.538776), -1e15: pytest.approx(-34.538776)}
+    check(spark, lambda _: vectors.log_scale("x"), scale, "double")
+
+
 @pytest.mark.parametrize("width", [3, vectors.MAX_UNROLLED_TERMS + 1])
 def test_squared_distances_of_short_and_long_vectors(spark, width):
     matrix, centres = np.random.default_rng(0).normal(size=(2, 4, width))

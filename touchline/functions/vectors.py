@@ -62,3 +62,8 @@ def mean_vector(vector: str, width: int) -> Column:
     elements = [f"{quoted(vector)}[{i}]" for i in range(width)]
     means = [f"least(greatest(avg({x}), min({x})), max({x}))" for x in elements]
     return F.expr(f"array({', '.join(means)})")
+
+
+def log_scale(name: str) -> Column:
+    """A long-tailed count on a logarithmic scale that keeps 0 at 0 and takes any sign."""
+    return F.expr(f"signum({quoted(name)}) * log1p(abs({quoted(name)}))")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.parsing import nan_to_null, parse_day
 from touchline.functions.seasons import season_of_day
 from touchline.functions.text import stripped_or_null
+from touchline.functions.vectors import log_scale
 from touchline.operators import aggregates
 from touchline.operators.columns import evaluate_once, fill_zero
 from touchline.operators.joins import as_of_periods, merge_left
@@ -111,7 +112,7 @@ def value_examples(tables: Tables) -> DataFrame:
     past_peak = F.when(age.between(*PLAUSIBLE_AGES), age - PEAK_AGE).otherwise(0)
     counts = [*FORM_MEASURES, *(f"career_{name}" for name in FORM_MEASURES), *INJURY_MEASURES]
     numbers = {
-        **{name: F.asinh(name) for name in counts},
+        **{name: log_scale(name) for name in counts},
         "past_peak": past_peak,
         "off_peak": F.abs(past_peak),
         "off_peak_squared": past_peak * past_peak,

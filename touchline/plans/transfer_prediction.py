@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
+from touchline.functions.vectors import log_scale
 from touchline.operators.aggregates import class_balance
 from touchline.operators.classification import binary_scores
 from touchline.operators.columns import stack_tables
@@ -218,7 +219,7 @@ def weighted_transfer_classifier(
     model sees them on a logarithmic scale. Writes the model and its held-out scores.
     """
     folder = output_folder(spark, root, output)
-    damped = F.expr(f"array({', '.join(f'asinh({name})' for name in FEATURES)})")
+    damped = F.array(*map(log_scale, FEATURES))
     players = load_split_players(spark, root, seed).select(
         "player_id", "split", LABEL, array_to_vector(damped).alias("features")
     )

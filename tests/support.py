@@ -79,7 +79,7 @@ def as_points(spark: SparkSession, vectors: Sequence, ids: Sequence | None = Non
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Euclidean distance from every row of ``left`` to every row of ``right``."""
-    return np.array([np.sqrt(np.square(right - row).sum(axis=1)) for row in left])
+    return np.sqrt([np.einsum("ij,ij->i", gap, gap) for gap in (right - row for row in left)])
 
 
 def brute_force_neighbours(
@@ -89,7 +89,8 @@ def brute_force_neighbours(
     chosen, lengths = [], []
     for row, query in enumerate(queries):
         (away,) = distances([query], candidates)
-        order = np.lexsort((ids, away.round(10)))
+        close = np.flatnonzero(away <= np.sort(away)[: k + 1][-1] + 1e-6)
+        order = close[np.lexsort((ids[close], away[close].round(10)))]
         best = (order[order != row] if exclude_self else order)[:k]
         chosen.append(best)
         lengths.append(away[best])

@@ -36,3 +36,8 @@ def test_a_result_is_printed_or_saved_as_a_matrix(spark, small, tmp_path, capsys
     assert matrix.shape == (4, 4) and (matrix.to_numpy() == matrix.to_numpy().T).all()
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(command)
+
+
+def test_a_missing_table_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="league_flows: table transfer_history not found"):
+        cli.main(["league_flows", str(tmp_path)])

@@ -15,10 +15,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from touchline import plans, streaming
+from touchline.operators.columns import MissingColumnError
 from touchline.operators.cooccurrence import pivot_matrix
 from touchline.registry import JOBS
 from touchline.session import build_session
+from touchline.sources.catalog import MissingTableError
 from touchline.sources.csv_tables import WRITE_OPTIONS
+from touchline.sources.vector_files import BadLineError
+
+OPTION_HELP = {
+    "output": "the folder for what the job writes; without it, a new one in the shared folder",
+    "model": "the folder of a saved model to use instead of fitting one",
+    "seed": "the seed of the random draws",
+    "tables": "the tables to work on",
+    "strict": "fail on an absent table or a bad line instead of warning",
+    "dedupe": "count repeated rows once",
+    "n": "the length of the top list, or the size of the sample",
+    "k": "the number of clusters or neighbours",
+    "width": "the number of values in a vector",
+    "tolerance": "stop once every centre moves less than this",
+    "reach": "the share of the search radius to explore; 1 is exact",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -75,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                help=f"{OPTION_HELP.get(parameter.name, '')} (default: %(default)s)",
                 **_option_settings(parameter),
             )
     return parser
@@ -89,7 +106,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     function = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _job_options(function)}
-    result = function(build_session(arguments.master), arguments.input, **options)
+    try:
+        result = function(build_session(arguments.master), arguments.input, **options)
+    except (MissingTableError, MissingColumnError, BadLineError, FileExistsError) as error:
+        raise SystemExit(f"{arguments.job}: {error}") from error
     if arguments.pivot:
         result = pivot_matrix(result, *arguments.pivot)
     if arguments.save is None:

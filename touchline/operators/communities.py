@@ -1,10 +1,11 @@
 """Communities of a weighted bipartite graph, by merging while modularity rises.
 
 Each ``a`` node first joins the ``b`` node of its heaviest edge. Then, level by level, communities
-merge into the larger neighbour with which they gain most, and the graph is contracted. Many merges
+merge into the larger neighbour with which they gain most, and the graph is condensed. Many merges
 happen at once, but a host admits its applicants in order and only while each one still adds to
-modularity, so no level makes the partition worse. Merges follow edges, so a community never spans
-two connected components.
+modularity. Last, the nodes of each side choose their community anew, which frees those that a hub
+captured at the start. No step makes the partition worse, and all follow edges, so a community
+never spans two connected components.
 """
 
 from typing import NamedTuple
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import top_rows
-from touchline.runtime import materialize
+from touchline.runtime import broadcast_if_small, materialize
 
 # Merging ends with the first level that adds less than this to modularity.
-MIN_GAIN = 1e-3
+MIN_GAIN = 0.005
 # A host admits at most this many communities per level; the others apply again at the next.
 ADMISSIONS_PER_LEVEL = 1000
 
@@ -28,82 +29,112 @@ class Communities(NamedTuple):
     modularity: float | None
 
 
+class _Standing(NamedTuple):
+    """The ``volume`` of each ``community``, the sum of those volumes, and the modularity."""
+
+    volumes: DataFrame
+    total: float | None
+    modularity: float | None
+
+
 def bipartite_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> Communities:
     """Partition the nodes of the edges ``(a, b, n)``. The result does not depend on row order."""
-    edges = materialize(edges)
+    edges = materialize(edges.withColumn("b_community", F.xxhash64("b")))
     heaviest = top_rows(edges, 1, [F.desc("n"), "b"], by=["a"])
-    homes = heaviest.select("a", F.xxhash64("b").alias("home"))
-    ends = edges.join(homes, "a").withColumn("away", F.xxhash64("b"))
-    links = _contract(
-        ends.selectExpr("stack(2, home, away, away, home) AS (source, target)", "n AS weight")
-    )
-    total, modularity = _measure(links)
-
-    levels: list[DataFrame] = []
-    while total:
-        levels.append(materialize(_choose_merges(links, total)))
-        links = _contract(_follow(_follow(links, "source", levels[-1]), "target", levels[-1]))
-        before, (_, modularity) = modularity, _measure(links)
-        if modularity - before < min_gain:
-            break
+    edges = edges.join(heaviest.selectExpr("a", "b_community AS a_community"), "a")
+    edges, standing = _merge_by_levels(edges, min_gain)
+    for side, other in ("ab", "ba") if standing.total else ():
+        moved = materialize(_choose_anew(edges, standing, side, other))
+        after = _measure(_links(moved))
+        if after.modularity > standing.modularity:
+            edges, standing = moved, after
 
-    nodes = (
-        ends.selectExpr("stack(2, 'a', a, home, 'b', b, away) AS (side, node, community)", "n")
-        .groupBy("side", "node", "community")
-        .agg(F.sum("n").alias("weight"))
-    )
-    for merges in levels:
-        nodes = _follow(nodes, "community", merges)
-    return Communities(nodes, modularity)
+    ends = "stack(2, 'a', a, a_community, 'b', b, b_community) AS (side, node, community)"
+    nodes = edges.selectExpr(ends, "n").groupBy("side", "node", "community")
+    return Communities(nodes.agg(F.sum("n").alias("weight")), standing.modularity)
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """The weight between communities, in both directions, with inner edges counted twice."""
-    return materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+def _links(edges: DataFrame) -> DataFrame:
+    """Each edge as a link between its ends' communities, once in each direction."""
+    ends = "stack(2, a_community, b_community, b_community, a_community) AS (community, neighbour)"
+    return edges.selectExpr(ends, "n")
 
 
-def _volumes(links: DataFrame) -> DataFrame:
-    return links.groupBy("source").agg(
-        F.sum("weight").cast("double").alias("volume"),
-        F.expr("sum(if(source = target, weight, 0))").alias("inner"),
-    )
+def _condense(links: DataFrame) -> DataFrame:
+    return materialize(links.groupBy("community", "neighbour").agg(F.sum("n").alias("n")))
 
 
-def _measure(links: DataFrame) -> tuple[float | None, float | None]:
-    """The total volume of the graph and the modularity of its communities."""
-    modularity = "sum(inner) / sum(volume) - sum(volume * volume) / power(sum(volume), 2)"
-    return tuple(_volumes(links).selectExpr("sum(volume)", modularity).first())
+def _measure(links: DataFrame) -> _Standing:
+    """Score a partition. The sums are exact, so that their order cannot sway a comparison."""
+    volumes = broadcast_if_small(
+        links.groupBy("community").agg(
+            F.expr("sum(n) AS volume"), F.expr("sum(if(community = neighbour, n, 0)) AS inside")
+        )
+    )
+    total, inside, squares = volumes.selectExpr(
+        "sum(volume)", "sum(inside)", "sum(cast(volume AS decimal(19)) * volume)"
+    ).first()
+    modularity = inside / total - int(squares) / total**2 if total else None
+    return _Standing(volumes.selectExpr("community", "double(volume) AS volume"), total, modularity)
+
+
+def _merge_by_levels(edges: DataFrame, min_gain: float) -> tuple[DataFrame, _Standing]:
+    """Merge on the condensed graph, and relabel the edges once at the end."""
+    links = _condense(_links(edges))
+    standing = _measure(links)
+    fates = standing.volumes.selectExpr("community AS origin", "community")
+    while standing.total:
+        merges = broadcast_if_small(_choose_merges(links, standing))
+        fates = _follow(fates, merges, "community")
+        links = _condense(_follow(links, merges, "community", "neighbour"))
+        before, standing = standing, _measure(links)
+        if standing.modularity - before.modularity < min_gain:
+            break
+    relabelled = _follow(edges, broadcast_if_small(fates), "a_community", "b_community")
+    return materialize(relabelled), standing
 
 
-def _choose_merges(links: DataFrame, total: float) -> DataFrame:
-    """The ``source`` communities that join a ``target`` at this level. No target is a source."""
-    volumes = _volumes(links).select("source", "volume")
+def _choose_merges(links: DataFrame, standing: _Standing) -> DataFrame:
+    """Each ``community`` that joins a ``host`` at this level. A host does not move itself."""
+    volumes, total, _ = standing
     options = (
-        links.join(volumes, "source")
-        .join(volumes.toDF("target", "host_volume"), "target")
-        .where("(volume, source) < (host_volume, target)")
-        .withColumn("gain", F.col("weight") - F.col("volume") * F.col("host_volume") / total)
+        links.withColumnRenamed("neighbour", "host")
+        .join(volumes, "community")
+        .join(volumes.toDF("host", "host_volume"), "host")
+        .where("(volume, community) < (host_volume, host)")
+        .withColumn("gain", F.col("n") - F.col("volume") * F.col("host_volume") / total)
         .where("gain > 0")
     )
-    applications = materialize(top_rows(options, 1, [F.desc("gain"), "target"], by=["source"]))
-    hosts = applications.select(F.col("target").alias("source")).distinct()
-    closest_first = [F.desc(F.col("weight") / F.col("volume")), "source"]
+    applications = top_rows(options, 1, [F.desc("gain"), "host"], by=["community"])
+    hosts = applications.selectExpr("host AS community").distinct()
     queue = top_rows(
-        applications.join(hosts, "source", "left_anti"),
+        applications.join(hosts, "community", "left_anti"),
         ADMISSIONS_PER_LEVEL,
-        closest_first,
-        by=["target"],
+        [F.desc(F.col("n") / F.col("volume")), "community"],
+        by=["host"],
     )
-    ahead = F.sum("volume").over(Window.partitionBy("target").orderBy("rank")) - F.col("volume")
-    expected_weight = F.col("volume") * (F.col("host_volume") + ahead) / total
-    admitted = queue.withColumn("gain", F.col("weight") - expected_weight).where("gain > 0")
-    return admitted.select("source", "target")
-
-
-def _follow(df: DataFrame, community: str, merges: DataFrame) -> DataFrame:
-    """Replace the communities in a column by those that they joined."""
-    return (
-        df.join(merges.toDF(community, "_host"), community, "left")
-        .withColumn(community, F.coalesce("_host", community))
-        .drop("_host")
+    ahead = F.sum("volume").over(Window.partitionBy("host").orderBy("rank")) - F.col("volume")
+    gain_on_arrival = F.col("n") - F.col("volume") * (F.col("host_volume") + ahead) / total
+    return queue.withColumn("gain", gain_on_arrival).where("gain > 0").select("community", "host")
+
+
+def _follow(df: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Replace the communities in the columns by those that they moved to."""
+    for column in columns:
+        moved = df.join(moves.toDF(column, "_to"), column, "left")
+        df = moved.withColumn(column, F.coalesce("_to", column)).select(df.columns)
+    return df
+
+
+def _choose_anew(edges: DataFrame, standing: _Standing, side: str, other: str) -> DataFrame:
+    """Move every node of one side to the community of its neighbours in which it adds most."""
+    own = f"{side}_community"
+    ties = edges.groupBy(side, own, F.col(f"{other}_community").alias("community")).agg(
+        F.sum("n").alias("n")
     )
+    degrees = ties.groupBy(side).agg(F.sum("n").alias("degree"))
+    others_volume = F.expr(f"volume - if(community = {own}, degree, 0)")
+    gain = F.col("n") - F.col("degree") * others_volume / standing.total
+    options = ties.join(standing.volumes, "community").join(degrees, side)
+    best = top_rows(options, 1, [F.desc(gain), "community"], by=[side])
+    return edges.drop(own).join(best.select(side, F.col("community").alias(own)), side)

@@ -13,7 +13,9 @@ from touchline.operators.columns import evaluate_once
 from touchline.operators.communities import bipartite_communities
 from touchline.operators.ranking import top_rows, top_rows_with_share
 from touchline.registry import job
-from touchline.sources.catalog import load_table
+from touchline.runtime import broadcast_if_small
+from touchline.sources.catalog import load_tables
+from touchline.sources.schemas import PROFILES, TEAMS
 
 TOP_PAIRS = 30
 # The leagues that get a heat map of their own, by the name of their count column.
@@ -47,7 +49,7 @@ def join_agents_clubs(profiles: DataFrame, teams: DataFrame, *, dedupe: bool = F
     pairings = F.col("players") if dedupe else F.col("players") * F.col("listings")
     return (
         clients_per_club(profiles)
-        .join(listings, "club_id")
+        .join(broadcast_if_small(listings), "club_id")
         .select(LEAGUE, AGENT, CLUB, pairings.alias("n"))
     )
 
@@ -58,8 +60,7 @@ def filter_competition(df: DataFrame, *names: str) -> DataFrame:
 
 
 def _pairings(spark: SparkSession, root: str, dedupe: bool = False) -> DataFrame:
-    profiles = load_table(spark, root, "player_profiles")
-    return join_agents_clubs(profiles, load_table(spark, root, "team_details"), dedupe=dedupe)
+    return join_agents_clubs(*load_tables(spark, root, PROFILES, TEAMS), dedupe=dedupe)
 
 
 def _pair_counts(pairings: DataFrame, *by: str) -> DataFrame:
@@ -142,10 +143,9 @@ def club_agent_concentration(spark: SparkSession, root: str) -> DataFrame:
 
     One row per ``club_id``. Unlike in the pair reports, each represented player counts just once.
     """
-    in_league = load_table(spark, root, "team_details").where(collapse_whitespace(LEAGUE) != "")
-    clients = clients_per_club(load_table(spark, root, "player_profiles")).join(
-        in_league, "club_id", "left_semi"
-    )
+    profiles, teams = load_tables(spark, root, PROFILES, TEAMS)
+    in_league = teams.where(collapse_whitespace(LEAGUE) != "").select("club_id").distinct()
+    clients = clients_per_club(profiles).join(broadcast_if_small(in_league), "club_id")
     squads = clients.groupBy("club_id").agg(
         F.sum("players").alias("n_players"), F.count("*").alias("n_agents")
     )

@@ -6,31 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import aggregates
-from touchline.operators.columns import (
-    affix_columns,
-    assemble_features,
-    fill_zero,
-    filter_active,
-)
+from touchline.operators.columns import affix_columns, assemble_features, fill_zero, filter_active
 from touchline.operators.joins import merge_left
 from touchline.operators.pca import fit_pca
 from touchline.operators.profiling import describe_features
 from touchline.operators.ranking import spread_ranks, top_rows
 from touchline.operators.scaling import Scaler, fit_standard_scaler
-from touchline.plans.model_tables import (
+from touchline.plans.model_tables import TIERS, load_model_tables, prepare_model_table
+from touchline.registry import job
+from touchline.runtime import materialize
+from touchline.sources.catalog import Tables, load_catalog
+from touchline.sources.csv_tables import write_csv_table
+from touchline.sources.schemas import (
     NATIONAL,
+    NATIONAL_MEASURES,
     PERFORMANCES,
+    PERFORMANCE_MEASURES,
     PROFILES,
-    TIERS,
     TRANSFERS,
-    load_model_tables,
-    prepare_model_table,
 )
-from touchline.registry import job
-from touchline.runtime import materialize
-from touchline.sources.catalog import Tables, load_catalog
-from touchline.sources.csv_tables import write_csv_table
-from touchline.sources.schemas import NATIONAL_MEASURES, PERFORMANCE_MEASURES
 from touchline.sources.storage import output_folder
 from touchline.sources.vector_files import write_vectors
 

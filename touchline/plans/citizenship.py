@@ -12,7 +12,8 @@ from touchline.operators import cooccurrence
 from touchline.operators.joins import lookup_join
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small
-from touchline.sources.catalog import load_table
+from touchline.sources.catalog import load_tables
+from touchline.sources.schemas import NATIONAL, PROFILES, TEAMS
 
 TOP_PAIRS = 30
 # Two spaces join the countries of a citizenship field. The cleaner collapses them into one, so
@@ -47,10 +48,8 @@ def join_national_teams(national: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    holders = capped_players(
-        _citizenships(load_table(spark, root, "player_profiles")),
-        load_table(spark, root, "player_national_performances"),
-    )
+    profiles, national = load_tables(spark, root, PROFILES, NATIONAL)
+    holders = capped_players(_citizenships(profiles), national)
     return cooccurrence.count_pairs(cooccurrence.item_pairs(holders, "countries"), "a", "b")
 
 
@@ -88,21 +87,16 @@ def dual_citizen_team_choice(spark: SparkSession, root: str) -> DataFrame:
 
     Players whose teams are not in the team table count as having played for neither.
     """
-    team_countries = (
-        load_table(spark, root, "team_details")
-        .select("club_id", strip_whitespace("country_name"))
-        .toDF("team_id", "country")
-        .distinct()
-    )
+    profiles, national, teams = load_tables(spark, root, PROFILES, NATIONAL, TEAMS)
+    countries = teams.select("club_id", strip_whitespace("country_name")).toDF("team_id", "country")
+    # However many records a player has, the set cannot outgrow the list of countries.
     represented = (
-        _caps(load_table(spark, root, "player_national_performances"))
-        .join(broadcast_if_small(team_countries), "team_id", "left")
+        _caps(national)
+        .join(broadcast_if_small(countries.distinct()), "team_id", "left")
         .groupBy("player_id")
         .agg(F.collect_set("country").alias("represented"))
     )
-    holders = _citizenships(load_table(spark, root, "player_profiles")).join(
-        represented, "player_id"
-    )
+    holders = _citizenships(profiles).join(represented, "player_id")
 
     def plays_for(country: str) -> Column:
         return F.array_contains("represented", F.col(country))
@@ -126,12 +120,12 @@ def national_team_appearances(spark: SparkSession, root: str) -> DataFrame:
 
     Records of unknown teams are left out, and a team that is listed twice repeats its records.
     """
-    births = load_table(spark, root, "player_profiles").select(
+    profiles, national, teams = load_tables(spark, root, PROFILES, NATIONAL, TEAMS)
+    births = profiles.select(
         "player_id", collapsed_or_null("country_of_birth").alias("country_of_birth")
     )
-    national = load_table(spark, root, "player_national_performances")
     records = lookup_join(national, births, "player_id", "left")
-    return join_national_teams(records, load_table(spark, root, "team_details")).select(
+    return join_national_teams(records, teams).select(
         "player_id",
         "team_id",
         "team_name",

@@ -22,35 +22,47 @@ from touchline.operators.sampling import sample_rows
 from touchline.registry import job
 from touchline.runtime import local_frame, map_concurrently
 from touchline.sources.catalog import load_catalog, load_table
-from touchline.sources.schemas import INJURY_MEASURES, PERFORMANCE_MEASURES, TABLE_NAMES
+from touchline.sources.schemas import (
+    INJURIES,
+    INJURY_MEASURES,
+    NATIONAL,
+    PERFORMANCES,
+    PERFORMANCE_MEASURES,
+    PROFILES,
+    TABLE_NAMES,
+    TEAMMATES,
+    TEAMS,
+    TRANSFERS,
+    VALUATIONS,
+)
 
 NUMERIC_VARIABLES = {
-    "player_profiles": ("height",),
-    "transfer_history": ("transfer_fee", "value_at_transfer"),
-    "player_market_value": ("market_value",),
-    "player_injuries": INJURY_MEASURES,
-    "player_performances": PERFORMANCE_MEASURES,
+    PROFILES: ("height",),
+    TRANSFERS: ("transfer_fee", "value_at_transfer"),
+    VALUATIONS: ("market_value",),
+    INJURIES: INJURY_MEASURES,
+    PERFORMANCES: PERFORMANCE_MEASURES,
 }
 CATEGORY_VARIABLES = {
-    "player_profiles": ("position", "main_position", "foot", "is_eu", "country_of_birth"),
-    "transfer_history": ("transfer_type",),
-    "player_performances": ("competition_name",),
+    PROFILES: ("position", "main_position", "foot", "is_eu", "country_of_birth"),
+    TRANSFERS: ("transfer_type",),
+    PERFORMANCES: ("competition_name",),
 }
 
-_PLAYER = ("player_profiles", "player_id")
-_CLUB = ("team_details", "club_id")
+_PLAYER = (PROFILES, "player_id")
+_CLUB = (TEAMS, "club_id")
 # Each referring table and column, with the table and key that it refers to.
 LINKS = (
-    ("player_performances", "player_id", *_PLAYER),
-    ("transfer_history", "player_id", *_PLAYER),
-    ("player_injuries", "player_id", *_PLAYER),
-    ("player_national_performances", "player_id", *_PLAYER),
-    ("player_teammates_played_with", "player_id", *_PLAYER),
-    ("player_teammates_played_with", "teammate_player_id", *_PLAYER),
-    ("player_profiles", "current_club_id", *_CLUB),
-    ("transfer_history", "from_team_id", *_CLUB),
-    ("transfer_history", "to_team_id", *_CLUB),
-    ("player_national_performances", "team_id", *_CLUB),
+    (PERFORMANCES, "player_id", *_PLAYER),
+    (TRANSFERS, "player_id", *_PLAYER),
+    (INJURIES, "player_id", *_PLAYER),
+    (NATIONAL, "player_id", *_PLAYER),
+    (TEAMMATES, "player_id", *_PLAYER),
+    (TEAMMATES, "teammate_player_id", *_PLAYER),
+    (PROFILES, "current_club_id", *_CLUB),
+    (TRANSFERS, "from_team_id", *_CLUB),
+    (TRANSFERS, "to_team_id", *_CLUB),
+    (NATIONAL, "team_id", *_CLUB),
 )
 
 ALL_SEASONS = "all"
@@ -117,7 +129,7 @@ def performance_correlations(spark: SparkSession, root: str) -> DataFrame:
 
     One row per ordered pair. The coefficient is null where either measure is constant.
     """
-    performances = load_table(spark, root, "player_performances")
+    performances = load_table(spark, root, PERFORMANCES)
     matrix = correlation.correlation_matrix(performances, PERFORMANCE_MEASURES)
     return matrix.withColumnsRenamed({"a": "measure_a", "b": "measure_b"})
 
@@ -128,7 +140,7 @@ def performance_pair_density(spark: SparkSession, root: str, *, bins: int = 10)
 
     This is a pair plot without sampling: one row per pair of measures and non-empty cell.
     """
-    performances = load_table(spark, root, "player_performances")
+    performances = load_table(spark, root, PERFORMANCES)
     density = profiling.pair_density(performances, PERFORMANCE_MEASURES, bins)
     return density.withColumnsRenamed({"a": "measure_a", "b": "measure_b"})
 
@@ -141,7 +153,7 @@ def performance_row_sample(
 
     It has exactly ``n`` rows, or all if there are fewer. Each copy of a repeated row can be drawn.
     """
-    rows = load_table(spark, root, "player_performances").select(
+    rows = load_table(spark, root, PERFORMANCES).select(
         "player_id", "season_name", "competition_id", "team_id", *PERFORMANCE_MEASURES
     )
     sample = sample_rows(map_columns(rows, PERFORMANCE_MEASURES, nan_to_null), n, seed)
@@ -154,7 +166,7 @@ def fee_value_correlation(spark: SparkSession, root: str) -> DataFrame:
 
     Transfers with both amounts count, free ones included; undated ones only in the row ``all``.
     """
-    valued = load_table(spark, root, "transfer_history").dropna(subset=["value_at_transfer"])
+    valued = load_table(spark, root, TRANSFERS).dropna(subset=["value_at_transfer"])
     priced = evaluate_once(valued, fee=parse_number("transfer_fee")).dropna(subset=["fee"])
     season = season_of_day(parse_day("transfer_date")).cast("string")
     per_season = (
@@ -205,7 +217,7 @@ def approx_distinct_players(
         return F.theta_sketch_estimate(F.theta_sketch_agg(name, precision_bits))
 
     return (
-        load_table(spark, root, "player_performances")
+        load_table(spark, root, PERFORMANCES)
         .where(F.col("competition_id").isNotNull())
         .groupBy("competition_id")
         .agg(

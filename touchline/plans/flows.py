@@ -18,7 +18,8 @@ from touchline.operators.seasons import season_from_date
 from touchline.plans.model_tables import LAST_SEASON
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small, run_concurrently
-from touchline.sources.catalog import load_catalog, load_table
+from touchline.sources.catalog import load_table, load_tables
+from touchline.sources.schemas import PROFILES, TEAMS, TEAM_CHILDREN, TEAM_SEASONS, TRANSFERS
 
 HORIZONS = (5, 10, 15)
 BREAKDOWN_SEASONS = 10
@@ -56,11 +57,11 @@ def latest_season(transfers: DataFrame) -> int:
 
 def _recent_moves(spark: SparkSession, root: str, n_seasons: int) -> DataFrame:
     """The moves between leagues of the latest seasons, with ``seasons_ago`` counting from 0."""
-    transfers = load_table(spark, root, "transfer_history")
+    transfers = load_table(spark, root, TRANSFERS)
     latest, leagues = run_concurrently(
         spark,
         lambda: latest_season(transfers),
-        lambda: team_leagues(load_table(spark, root, "team_details")),
+        lambda: team_leagues(load_table(spark, root, TEAMS)),
     )
     recent = season_from_date(transfers, "transfer_date", latest - n_seasons + 1, latest)
     return with_leagues(recent, leagues).withColumn("seasons_ago", latest - F.col("season_id"))
@@ -72,7 +73,7 @@ def _count_paths(moves: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _positions(spark: SparkSession, root: str) -> DataFrame:
     position = stripped_or_null("main_position").alias("main_position")
-    return load_table(spark, root, "player_profiles").select("player_id", position)
+    return load_table(spark, root, PROFILES).select("player_id", position)
 
 
 def age_group(age: Column) -> Column:
@@ -175,7 +176,7 @@ def flows_by_age(
 
     Players without a usable birth date count as ``unknown``, so no transfer is lost.
     """
-    births = load_table(spark, root, "player_profiles").select(
+    births = load_table(spark, root, PROFILES).select(
         "player_id", parse_day("date_of_birth").alias("born")
     )
     moves = lookup_join(_recent_moves(spark, root, n_seasons), births, "player_id", "left")
@@ -190,10 +191,9 @@ def league_flows_at_the_time(spark: SparkSession, root: str) -> DataFrame:
     A youth or reserve side stands for its parent club, and ``n_internal`` counts the moves between
     two sides of the same club.
     """
-    names = ["transfer_history", "team_children", "team_competitions_seasons"]
-    transfers, children, memberships = load_catalog(spark, root, names).values()
+    transfers, children, seasons = load_tables(spark, root, TRANSFERS, TEAM_CHILDREN, TEAM_SEASONS)
     parents = children.groupBy("child_team_id").agg(F.min("parent_team_id"))
-    leagues = memberships.groupBy("club_id", "season_year").agg(
+    leagues = seasons.groupBy("club_id", "season_year").agg(
         F.min(collapsed_or_null("competition_name"))
     )
     parents, leagues = (broadcast_if_small(lookup.dropna()) for lookup in (parents, leagues))
@@ -220,10 +220,10 @@ def corridor_association_rules(
 
     A basket is the set of other leagues to which one league sent players in one season.
     """
-    transfers = load_table(spark, root, "transfer_history")
+    transfers = load_table(spark, root, TRANSFERS)
     moves = with_leagues(
         season_from_date(transfers, "transfer_date", last=LAST_SEASON),
-        team_leagues(load_table(spark, root, "team_details")),
+        team_leagues(load_table(spark, root, TEAMS)),
     )
     abroad = moves.where(F.col("from_league") != F.col("to_league"))
     basket = ["from_league", "season_id"]

@@ -15,23 +15,16 @@ from touchline.operators import aggregates
 from touchline.operators.columns import evaluate_once, fill_zero
 from touchline.operators.joins import as_of_periods, merge_left
 from touchline.operators.seasons import filter_seasons, season_from_label
-from touchline.plans.model_tables import (
-    FIRST_SEASON,
-    INJURIES,
-    LAST_SEASON,
-    PERFORMANCES,
-    PROFILES,
-)
+from touchline.plans.model_tables import FIRST_SEASON, LAST_SEASON
 from touchline.registry import job
 from touchline.runtime import materialize
-from touchline.sources.catalog import Tables, load_catalog
+from touchline.sources.catalog import Tables, load_catalog, load_tables
 from touchline.sources.models import store_ml_model
-from touchline.sources.schemas import INJURY_MEASURES
+from touchline.sources.schemas import INJURIES, INJURY_MEASURES, PERFORMANCES, PROFILES, VALUATIONS
 from touchline.sources.storage import output_folder, write_json
 
 logger = logging.getLogger(__name__)
 
-VALUATIONS = "player_market_value"
 # A playing season ends on 30 June.
 SEASON_END_MONTH = 6
 # Of two valuations of a player, the greater in this order is the more recent word.
@@ -133,7 +126,7 @@ def season_market_values(spark: SparkSession, root: str) -> DataFrame:
     It is the latest valuation up to 30 June, however old, and null if there is none. Of two for the
     same day, the one recorded later is a correction and wins.
     """
-    performances, valuations = load_catalog(spark, root, [PERFORMANCES, VALUATIONS]).values()
+    performances, valuations = load_tables(spark, root, PERFORMANCES, VALUATIONS)
     played = season_from_label(performances, "season_name").select(*_KEYS).distinct()
     return season_end_values(played, valuations)
 

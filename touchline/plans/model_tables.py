@@ -17,15 +17,18 @@ from touchline.registry import job
 from touchline.runtime import local_frame, map_concurrently
 from touchline.sources.catalog import load_catalog, write_catalog
 from touchline.sources.csv_tables import write_csv_table
-from touchline.sources.schemas import INJURY_MEASURES, NATIONAL_MEASURES, PERFORMANCE_MEASURES
+from touchline.sources.schemas import (
+    INJURIES,
+    INJURY_MEASURES,
+    NATIONAL,
+    NATIONAL_MEASURES,
+    PERFORMANCES,
+    PERFORMANCE_MEASURES,
+    PROFILES,
+    TRANSFERS,
+)
 from touchline.sources.storage import output_folder
 
-PROFILES = "player_profiles"
-TRANSFERS = "transfer_history"
-PERFORMANCES = "player_performances"
-NATIONAL = "player_national_performances"
-INJURIES = "player_injuries"
-
 # The seasons that the analyses cover. Later rows are agreed moves that have not happened yet.
 FIRST_SEASON = 2015
 LAST_SEASON = 2026

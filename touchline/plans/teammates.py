@@ -15,6 +15,7 @@ from touchline.operators.joins import label_edges
 from touchline.operators.ranking import number_rows
 from touchline.registry import job
 from touchline.sources.catalog import load_table
+from touchline.sources.schemas import PROFILES, TEAMMATES
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +50,8 @@ def _pair_counts(spark: SparkSession, root: str, dedupe: bool = False) -> DataFr
     ids = {*PROFILE_ALIASES["player"], *TEAMMATE_ALIASES["player"], *TEAMMATE_ALIASES["teammate"]}
     id_types = ", ".join(f"{name} bigint" for name in ids)
     return country_pair_counts(
-        load_table(spark, root, "player_teammates_played_with", id_types),
-        load_table(spark, root, "player_profiles", id_types),
+        load_table(spark, root, TEAMMATES, id_types),
+        load_table(spark, root, PROFILES, id_types),
         dedupe=dedupe,
     )
 

@@ -13,7 +13,6 @@ from touchline.functions.draws import DEFAULT_SEED
 from touchline.operators import classification
 from touchline.operators.columns import stack_named
 from touchline.operators.sampling import TEST, TRAIN, VALIDATION
-from touchline.plans.model_tables import TRANSFERS
 from touchline.plans.transfer_features import (
     LABEL,
     flag_movers,
@@ -32,6 +31,7 @@ from touchline.plans.transfer_model import (
 )
 from touchline.registry import job
 from touchline.runtime import local_frame, run_concurrently
+from touchline.sources.schemas import TRANSFERS
 
 CLASS_NAMES = {0: "No Transfer", 1: "Transfer"}
 

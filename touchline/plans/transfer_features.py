@@ -12,21 +12,20 @@ from touchline.operators.columns import affix_columns, fill_zero, stack_tables
 from touchline.operators.joins import flag_existence, merge_outer
 from touchline.operators.scaling import minmax_scale
 from touchline.operators.seasons import filter_seasons
-from touchline.plans.model_tables import (
-    FIRST_SEASON,
+from touchline.plans.model_tables import FIRST_SEASON, LAST_SEASON, PREDICTION, load_model_tables
+from touchline.registry import job
+from touchline.runtime import materialize
+from touchline.sources.catalog import Tables
+from touchline.sources.csv_tables import write_csv_table
+from touchline.sources.schemas import (
     INJURIES,
-    LAST_SEASON,
+    INJURY_MEASURES,
     NATIONAL,
+    NATIONAL_MEASURES,
     PERFORMANCES,
-    PREDICTION,
+    PERFORMANCE_MEASURES,
     TRANSFERS,
-    load_model_tables,
 )
-from touchline.registry import job
-from touchline.runtime import materialize
-from touchline.sources.catalog import Tables
-from touchline.sources.csv_tables import write_csv_table
-from touchline.sources.schemas import INJURY_MEASURES, NATIONAL_MEASURES, PERFORMANCE_MEASURES
 from touchline.sources.storage import output_folder
 
 LABEL = "transferred"

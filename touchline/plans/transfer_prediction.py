@@ -16,7 +16,7 @@ from touchline.operators.neighbours import APPROXIMATE_REACH
 from touchline.operators.ranking import number_rows
 from touchline.operators.sampling import TRAIN
 from touchline.operators.scaling import fit_standard_scaler
-from touchline.plans.model_tables import PREDICTION, PROFILES, load_model_tables
+from touchline.plans.model_tables import PREDICTION, load_model_tables
 from touchline.plans.transfer_features import (
     FEATURES,
     LABEL,
@@ -41,6 +41,7 @@ from touchline.runtime import materialize, run_concurrently
 from touchline.sources import models
 from touchline.sources.catalog import write_catalog
 from touchline.sources.csv_tables import store_as_csv, write_csv_table
+from touchline.sources.schemas import PROFILES
 from touchline.sources.storage import output_folder, write_json
 
 logger = logging.getLogger(__name__)

@@ -65,14 +65,20 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure ``df`` and return a broadcast copy if it is small, or else ``df`` to be shuffled."""
+def broadcast_copy(df: DataFrame) -> DataFrame | None:
+    """A copy of ``df`` that joins by broadcast, or None if it has too many rows or bytes."""
     head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return df
+        return None
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a lookup table now: a broadcast copy if it is small, else a checkpoint to shuffle."""
+    copy = broadcast_copy(df)
+    return materialize(df) if copy is None else copy
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that small ones fill idle cores."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

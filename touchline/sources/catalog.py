@@ -54,6 +54,11 @@ def load_catalog(
     return {name: df for name, df in map_concurrently(spark, load, names) if df is not None}
 
 
+def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Load tables that must all exist, in the order of their names."""
+    return list(load_catalog(spark, root, names).values())
+
+
 def write_catalog(spark: SparkSession, tables: Tables, root: str) -> None:
     """Write each table as CSV into ``<root>/<name>/``, replacing older output."""
     map_concurrently(spark, lambda name: write_csv_table(tables[name], f"{root}/{name}"), tables)

@@ -1,7 +1,19 @@
-"""The declared schemas of the raw football tables."""
+"""The names and declared schemas of the raw football tables."""
+
+PROFILES = "player_profiles"
+PERFORMANCES = "player_performances"
+TRANSFERS = "transfer_history"
+NATIONAL = "player_national_performances"
+INJURIES = "player_injuries"
+TEAMMATES = "player_teammates_played_with"
+VALUATIONS = "player_market_value"
+LATEST_VALUES = "player_latest_market_value"
+TEAMS = "team_details"
+TEAM_SEASONS = "team_competitions_seasons"
+TEAM_CHILDREN = "team_children"
 
 SCHEMAS = {
-    "player_profiles": """
+    PROFILES: """
         player_id bigint, player_slug string, player_name string, player_image_url string,
         date_of_birth string, country_of_birth string, citizenship string, height string,
         is_eu boolean, position string, main_position string, foot string,
@@ -9,33 +21,33 @@ SCHEMAS = {
         player_agent_name string, release_clause double, outfitter string,
         contract_option string, contract_there_expires string, second_club_name string,
         fourth_club_url string, date_of_death string""",
-    "player_performances": """
+    PERFORMANCES: """
         player_id bigint, season_name string, competition_id bigint, competition_name string,
         team_id bigint, team_name string, nb_in_group double, nb_on_pitch double, goals double,
         assists double, own_goals double, yellow_cards double, second_yellow_cards double,
         direct_red_cards double, penalty_goals double, minutes_played double,
         goals_conceded double, clean_sheets double""",
-    "transfer_history": """
+    TRANSFERS: """
         player_id bigint, season_name string, transfer_date string, from_team_id bigint,
         to_team_id bigint, transfer_type string, value_at_transfer double, transfer_fee string""",
-    "player_national_performances": """
+    NATIONAL: """
         player_id bigint, team_id bigint, matches bigint, goals bigint""",
-    "player_injuries": """
+    INJURIES: """
         player_id bigint, season_name string, injury_reason string, from_date string,
         end_date string, days_missed double, games_missed double""",
-    "player_teammates_played_with": """
+    TEAMMATES: """
         player_id bigint, teammate_player_id bigint, minutes_played_with double""",
-    "player_market_value": """
+    VALUATIONS: """
         player_id bigint, valuation_date string, market_value double, recorded_at timestamp_ntz""",
-    "player_latest_market_value": """
+    LATEST_VALUES: """
         player_id bigint, valuation_date string, market_value double, recorded_at timestamp_ntz""",
-    "team_details": """
+    TEAMS: """
         club_id bigint, club_name string, town string, country_name string, season_year bigint,
         competition_id bigint, competition_name string, logo_url string""",
-    "team_competitions_seasons": """
+    TEAM_SEASONS: """
         club_id bigint, season_year bigint, competition_id bigint, competition_name string,
         season_rank string, season_points double""",
-    "team_children": """
+    TEAM_CHILDREN: """
         parent_team_id bigint, child_team_id bigint, child_team_name string""",
 }
 

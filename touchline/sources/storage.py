@@ -15,7 +15,7 @@ _SPARK_OUTPUT = re.compile(r"[_.].*|part-\d+.*|\w+=.*|data|metadata")
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path`` and the path qualified by it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 

@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.aggregates import career_totals
-from touchline.plans.market_values import (
-    VALUATION_ORDER,
-    VALUATIONS,
-    is_usable_valuation,
-    usable_valuations,
-)
-from touchline.plans.model_tables import PERFORMANCES, TIERS, prepare_model_table
+from touchline.plans.market_values import VALUATION_ORDER, is_usable_valuation, usable_valuations
+from touchline.plans.model_tables import TIERS, prepare_model_table
 from touchline.registry import job
 from touchline.runtime import run_concurrently
 from touchline.sources.catalog import load_table
 from touchline.sources.keyed_tables import KeyedTable
-from touchline.sources.schemas import PERFORMANCE_MEASURES
+from touchline.sources.schemas import LATEST_VALUES, PERFORMANCES, PERFORMANCE_MEASURES, VALUATIONS
 from touchline.sources.storage import output_folder
 from touchline.streaming.arrivals import append_batch, drain, has_started, replay_table
 
@@ -98,5 +93,5 @@ def merge_latest_market_values(
     without a real date or a value are quarantined.
     """
     folder = output_folder(spark, root, output)
-    snapshot = load_table(spark, root, "player_latest_market_value")
+    snapshot = load_table(spark, root, LATEST_VALUES)
     return keep_latest_values(snapshot, replay_table(spark, root, VALUATIONS, folder), folder)

@@ -13,11 +13,12 @@ from touchline.operators.aggregates import distinct_values
 from touchline.operators.seasons import filter_seasons, season_from_date
 from touchline.plans.careers import latest_moves
 from touchline.plans.flows import PATH, team_leagues, with_leagues
-from touchline.plans.model_tables import LAST_SEASON, MODEL_COLUMNS, TRANSFERS
+from touchline.plans.model_tables import LAST_SEASON, MODEL_COLUMNS
 from touchline.registry import job
 from touchline.runtime import run_concurrently
 from touchline.sources.catalog import load_table
 from touchline.sources.keyed_tables import KeyedTable
+from touchline.sources.schemas import TEAMS, TRANSFERS
 from touchline.sources.storage import output_folder
 from touchline.streaming.arrivals import append_batch, drain, read_batches, replay_table
 
@@ -102,7 +103,7 @@ def stream_transfer_ingest(
 def stream_league_flows(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
     """Stream the transfers into league-to-league counts per season."""
     folder = output_folder(spark, root, output)
-    teams = load_table(spark, root, "team_details")
+    teams = load_table(spark, root, TEAMS)
     return keep_league_flows(replay_table(spark, root, TRANSFERS, folder), teams, folder)
 
 

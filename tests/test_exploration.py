@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.datasets import write_raw_tables
 from tests.support import assert_same_table, rows
 from touchline.operators import correlation, profiling
 from touchline.plans import exploration
@@ -55,6 +56,12 @@ def test_distinct_counts_are_close(result, medium):
     assert ((found - exact).abs() <= np.maximum(0.05 * exact, 2)).all(axis=None)
 
 
+def test_a_competition_without_known_teams_has_none(spark, tmp_path):
+    facts = [{"player_id": 1, "competition_id": 5}] * 2 + [{"player_id": 2, "team_id": 3}]
+    root = write_raw_tables(spark, tmp_path, player_performances=facts)
+    assert rows(exploration.approx_distinct_players(spark, root)) == [(5, 2, 1, 0)]
+
+
 def test_large_distinct_counts_ignore_order_and_repeats(spark, tmp_path):
     columns = ["id AS player_id", "id DIV 9 AS team_id", "1 AS competition_id"]
     table, estimates = spark.range(300_000).selectExpr(*columns), []

@@ -17,6 +17,7 @@ from touchline.cli import all_jobs
 from touchline.operators import joins, kmeans
 from touchline.plans import agents, careers, citizenship, flows, teammates, transfer_features
 from touchline.plans.model_tables import TIERS, load_model_tables
+from touchline.sources.keyed_tables import KeyedTable
 
 REPORTS = {
     name: job
@@ -61,6 +62,14 @@ def test_career_features_shuffle_each_table_once_and_cut_moves_first(no_broadcas
     assert "row_number(), 3, Partial" in plan
 
 
+def test_a_small_batch_picks_its_keys_before_versions_are_shuffled(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for version in range(2):
+        table.upsert(spark.range(9), version)
+    top_down = plan_of(table.read(keys_of=spark.range(2)))
+    assert top_down.index("Window") < top_down.index("- Exchange") < top_down.index("LeftSemi")
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_joined_without_being_gathered(no_broadcasts, how):
     key = F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id END")

@@ -40,7 +40,7 @@ def squared_distance_tiles(
     right = np.vstack(
         [-2 * columns.T, np.ones(len(columns)), squared_lengths(columns) * (1 - ROUNDING)]
     )
-    step = max(16, TILE_VALUES // len(columns))
+    step = max(64, TILE_VALUES // len(columns))
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
         yield part, left[part] @ right

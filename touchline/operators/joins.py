@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import quoted
 from touchline.operators.columns import stack_tables
-from touchline.runtime import broadcast_if_small
+from touchline.runtime import broadcast_copy, broadcast_if_small
 
 # A key is hot if it has this many rows, and at least one part in MAX_HOT_KEYS of all rows.
 MIN_HOT_ROWS = 10_000
@@ -36,6 +36,17 @@ def flag_existence(df: DataFrame, events: DataFrame, keys: Sequence[str], flag:
     return df.join(seen, list(keys), "left").fillna(0, subset=[flag])
 
 
+def prefilter(df: DataFrame, probe: DataFrame, key: str) -> DataFrame:
+    """Before a join with ``probe``, drop the rows that cannot match, if that takes no shuffle.
+
+    A small batch then moves only its own keys' rows of a large table.
+    """
+    wanted = broadcast_copy(probe.select(key).distinct())
+    if wanted is None:
+        return df
+    return df.join(wanted.toDF("_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def hot_keys(df: DataFrame, key: str) -> list:
     """The keys, null among them, that have too many rows for one task, from a fixed-size sketch."""
     n_rows, commonest = df.selectExpr(

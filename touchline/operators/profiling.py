@@ -66,11 +66,14 @@ def value_profile(df: DataFrame) -> DataFrame:
 
     def cell(name: str) -> str:
         """Numbers keep a slot of their own, which is cheaper than printing them."""
-        column, kind = quoted(name), df.schema[name].dataType
-        whole = column if isinstance(kind, IntegralType) else "NULL"
-        real = f"nanvl({column}, NULL)" if isinstance(kind, (DoubleType, FloatType)) else "NULL"
-        other = column if whole == real else "NULL"
-        return f"struct(bigint({whole}) AS whole, double({real}) AS real, string({other}) AS text)"
+        kind, slots = df.schema[name].dataType, dict.fromkeys(("whole", "real", "text"), "NULL")
+        if isinstance(kind, IntegralType):
+            slots["whole"] = quoted(name)
+        elif isinstance(kind, (DoubleType, FloatType)):
+            slots["real"] = f"nanvl({quoted(name)}, NULL)"
+        else:
+            slots["text"] = quoted(name)
+        return "(bigint({whole}) whole, double({real}) real, string({text}) text)".format(**slots)
 
     present = "whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL"
     counts = (

@@ -42,6 +42,19 @@ def with_label_season(df: DataFrame, label: str, season: str = "season_year") ->
     return evaluate_once(df, **{season: season_of_label(label)}).drop(label)
 
 
+def prune_days(df: DataFrame, day: str, first: int | None, last: int | None) -> DataFrame:
+    """Drop the rows whose unparsed date lies outside the given transfer seasons.
+
+    ISO dates sort like their text. Bounds on the text reach the scan, which can then skip whole
+    files and row groups.
+    """
+    if first is not None:
+        df = df.where(F.col(day) > last_transfer_day(first - 1))
+    if last is not None:
+        df = df.where(F.col(day) <= last_transfer_day(last))
+    return df
+
+
 def season_from_date(
     df: DataFrame,
     day: str,
@@ -49,16 +62,8 @@ def season_from_date(
     last: int | None = None,
     season: str = "season_id",
 ) -> DataFrame:
-    """The rows with a valid date in the given transfer seasons, with the date parsed.
-
-    ISO dates sort like their text, so the bounds are applied to the raw column. That way they
-    reach the scan, which can then skip whole files and row groups.
-    """
-    if first is not None:
-        df = df.where(F.col(day) > last_transfer_day(first - 1))
-    if last is not None:
-        df = df.where(F.col(day) <= last_transfer_day(last))
-    return filter_seasons(with_day_season(df, day, season), season)
+    """The rows with a valid date in the given transfer seasons, with the date parsed."""
+    return filter_seasons(with_day_season(prune_days(df, day, first, last), day, season), season)
 
 
 def season_from_label(

@@ -78,7 +78,10 @@ def _in_seasons(name: str, first: int | None = None, last: int | None = None) ->
 
 def prepare_model_table(raw: DataFrame, name: str, scope: ModelScope) -> DataFrame:
     """One raw table with the model's columns and seasons. An absent column is an error."""
-    return _typed(raw, name).where(_in_seasons(name, scope.first_season, scope.last_season))
+    bounds = scope.first_season, scope.last_season
+    if name == TRANSFERS:
+        raw = seasons.prune_days(select_columns(raw, MODEL_COLUMNS[name]), "transfer_date", *bounds)
+    return _typed(raw, name).where(_in_seasons(name, *bounds))
 
 
 def load_model_tables(

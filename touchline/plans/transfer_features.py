@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import aggregates
@@ -192,6 +192,11 @@ def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
     return season_totals(load_model_tables(spark, root, PREDICTION, [PERFORMANCES, INJURIES]))
 
 
+def _bit(season: str) -> Column:
+    """The bit that stands for a season in a set of seasons."""
+    return F.expr(f"shiftleft(1L, {season} - {FIRST_SEASON})")
+
+
 @job
 def rolling_season_features(spark: SparkSession, root: str) -> DataFrame:
     """Trailing features and the label for every target season with six seasons behind it.
@@ -200,21 +205,24 @@ def rolling_season_features(spark: SparkSession, root: str) -> DataFrame:
     season or later can enter its features.
     """
     tables = load_model_tables(spark, root, PREDICTION, SEASONAL_TABLES)
-    keys = ["player_id", "target_season"]
     season, end = F.col("season_year"), "target_season - 1"
-    handed_on = season_totals(tables).withColumn(
+    # A player has few season totals, so they are brought together before they are multiplied.
+    by_player = season_totals(tables).repartition("player_id")
+    handed_on = by_player.withColumn(
         "target_season", F.explode(F.sequence(season + 1, season + LOOKBACK))
     )
     features = (
         filter_seasons(handed_on, "target_season", FIRST_SEASON + LOOKBACK, LAST_SEASON)
-        .groupBy(*keys)
+        .groupBy("player_id", "target_season")
         .agg(
             *trailing_sums(PERFORMANCE_MEASURES, "season_year", end, PERFORMANCE_WINDOWS),
             *trailing_sums(INJURY_MEASURES, "season_year", end, INJURY_WINDOWS),
         )
     )
-    moves = tables[TRANSFERS].withColumnRenamed("season_id", "target_season")
-    return flag_existence(features, moves, keys, LABEL)
+    moves = tables[TRANSFERS].groupBy("player_id").agg(F.bit_or(_bit("season_id")).alias("moves"))
+    moved = F.coalesce(F.col("moves").bitwiseAND(_bit("target_season")) > 0, F.lit(False))
+    labelled = features.join(moves, "player_id", "left")
+    return labelled.select(*features.columns, moved.cast("int").alias(LABEL))
 
 
 @job

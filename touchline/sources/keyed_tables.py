@@ -30,20 +30,26 @@ class KeyedTable:
     keys: Sequence[str]
     compact_every: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        names = self._live_folders(before)
-        if not names:
-            return local_frame(self.spark, [], self.schema)
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``keys_of`` keeps only the keys that occur in that table. They are picked out before the
+        versions are merged, so for a small batch the rest of the table is scanned but not shuffled.
+        """
         reader = self.spark.read.schema(self.schema)
-        if len(names) == 1:
-            return reader.parquet(f"{self.folder}/{names[0]}")
-        rows = stack_tables(
+        versions = [
             reader.parquet(f"{self.folder}/{name}").withColumn("_age", F.lit(age))
-            for age, name in enumerate(names)
-        )
-        newest = F.min("_age").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_newest", newest).where("_age = _newest").drop("_age", "_newest")
+            for age, name in enumerate(self._live_folders(before))
+        ]
+        if not versions:
+            return local_frame(self.spark, [], self.schema)
+        rows = stack_tables(versions)
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if len(versions) > 1:
+            newest = F.min("_age").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_newest", newest).where("_age = _newest")
+        return rows.select(StructType.fromDDL(self.schema).names)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace the rows of the keys in ``rows``. Versions must not fall from call to call."""

@@ -27,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
+    """Whether :func:`write_parquet` ran to its end in ``folder``."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -47,9 +47,13 @@ def replaceable(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def write_parquet(df: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write ``df`` as Parquet, replacing earlier output."""
-    df.write.parquet(replaceable(df.sparkSession, folder), "overwrite", list(partition_by))
+def write_parquet(df: DataFrame, folder: str, *partition_by: str, rows_per_file: int = 0) -> None:
+    """Write ``df`` as Parquet, replacing earlier output, and mark the folder as complete."""
+    spark, writer = df.sparkSession, df.write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(replaceable(spark, folder), "overwrite", list(partition_by))
+    # Some clusters switch Spark's own marker off.
+    if not is_complete(spark, folder):
+        write_json(spark, f"{folder}/_SUCCESS", {})
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

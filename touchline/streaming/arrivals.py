@@ -50,8 +50,7 @@ def replay(
         return sum(name.endswith(".parquet") for name in storage.list_names(spark, location))
 
     if n_files(path) < batches and not has_started(spark, folder):
-        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-        writer.parquet(storage.replaceable(spark, copy), "overwrite")
+        storage.write_parquet(table, copy, rows_per_file=math.ceil(table.count() / batches))
     source = copy if storage.is_complete(spark, copy) else path
     files_per_batch = min(math.ceil(n_files(source) / batches), FILES_PER_BATCH)
     return read_arrivals(spark, source, schema, files_per_batch=files_per_batch)

@@ -46,7 +46,7 @@ def keep_latest_values(snapshot: DataFrame, valuations: DataFrame, folder: str)
     table = KeyedTable(spark, f"{folder}/latest_values", LATEST_VALUES_SCHEMA, ["player_id"])
 
     def merge(raw: DataFrame, version: int) -> None:
-        stored = table.read(before=version).select(
+        stored = table.read(before=version, keys_of=raw).select(
             "player_id", F.struct(*VALUATION_ORDER).alias("stored"), "change"
         )
         is_new = F.col("change").isNull() | (F.col("change") == INSERTED)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_day
 from touchline.operators.aggregates import distinct_values
+from touchline.operators.joins import prefilter
 from touchline.operators.seasons import filter_seasons, season_from_date
 from touchline.plans.careers import latest_moves
 from touchline.plans.flows import PATH, team_leagues, with_leagues
@@ -34,16 +35,19 @@ MOVES_SCHEMA = """player_id bigint, move_rank int, transfer_date date, from_team
 def ingest_transfers(transfers: DataFrame, folder: str) -> DataFrame:
     """Land each distinct transfer once, by season, and set rows without a usable date aside.
 
-    Repeats are found by comparing a batch with the landed rows of just the seasons that it
-    touches, so the stream keeps no state that grows with history.
+    Repeats are found by comparing a batch with the landed rows of just its own seasons and
+    players, so the stream keeps no state that grows with history.
     """
     spark, target = transfers.sparkSession, f"{folder}/transfers"
 
     def land(batch: DataFrame, batch_id: int) -> None:
         dated = season_from_date(batch, "transfer_date")
-        touched = [row.season_id for row in distinct_values(dated, "season_id").collect()]
-        landed = read_batches(spark, target, LANDED_SCHEMA, before=batch_id)
-        new = dated.distinct().subtract(filter_seasons(landed, "season_id", only=touched))
+        new = dated.distinct()
+        if batch_id:
+            touched = [row.season_id for row in distinct_values(dated, "season_id").collect()]
+            landed = read_batches(spark, target, LANDED_SCHEMA, before=batch_id)
+            rivals = filter_seasons(landed, "season_id", only=touched)
+            new = new.subtract(prefilter(rivals, batch, "player_id"))
         append_batch(new.hint("rebalance", "season_id"), target, batch_id, "season_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -78,8 +82,7 @@ def keep_last_moves(transfers: DataFrame, folder: str) -> DataFrame:
     columns = MODEL_COLUMNS[TRANSFERS]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        movers = distinct_values(batch, "player_id")
-        stored = table.read(before=batch_id).join(movers, "player_id", "left_semi")
+        stored = table.read(before=batch_id, keys_of=batch)
         table.upsert(latest_moves(batch.unionByName(stored.select(*columns))), batch_id)
 
     moves = season_from_date(transfers, "transfer_date", last=LAST_SEASON).select(*columns)

@@ -34,9 +34,13 @@ def run_sql(sql: str, root: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that rounding errors do not disturb."""
-    arrow = table if isinstance(table, pa.Table) else table.toArrow()
+    arrow = _as_arrow(table)
 
     def order(row: tuple) -> tuple:
         exact = [(cell is None, cell) for cell in row if not isinstance(cell, float)]
@@ -54,10 +58,9 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order."""
-    found = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert found.schema.names == wanted.schema.names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in wanted.schema.types]
     assert len(found) == len(wanted)

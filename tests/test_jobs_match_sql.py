@@ -1,5 +1,8 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_table, run_sql, sql_of
@@ -15,12 +18,27 @@ NEED_TRANSFERS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The future result of each selected case. Small jobs leave cores idle, so they overlap."""
+
+    def run(name: str, root: str) -> pa.Table:
+        return JOBS[name](spark, root).toArrow()
+
+    own = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in own]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["small", "messy", "empty"])
-def test_job_matches_its_sql(spark, request, name, tables):
-    job, root = JOBS[name], request.getfixturevalue(tables)
+def test_job_matches_its_sql(outcomes, request, name, tables):
+    outcome = outcomes[name, tables]
     if tables == "empty" and name in NEED_TRANSFERS:
         with pytest.raises(ValueError, match="no transfer"):
-            job(spark, root)
+            outcome.result()
     else:
-        assert_same_table(job(spark, root), run_sql(sql_of(job), root))
+        expected = run_sql(sql_of(JOBS[name]), request.getfixturevalue(tables))
+        assert_same_table(outcome.result(), expected)

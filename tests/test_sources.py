@@ -4,6 +4,7 @@ from datetime import date, datetime
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.datasets import AWKWARD_TEXT, write_raw_tables
@@ -48,6 +49,15 @@ def test_a_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
         read_csv_table(spark, str(tmp_path / "t.csv"), "id bigint").collect()
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_parts_with_different_headers_are_an_error(spark, tmp_path, multiline):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    assert rows(read_csv_table(spark, str(tmp_path), multiline=multiline).select("b")) == [(2,)]
+    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        read_csv_table(spark, str(tmp_path), "a int, b int", multiline=multiline).collect()
+
+
 def test_types_are_inferred_past_missing_tokens(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b,c,d,e\n1,1,True,1,\nN/A,2.5e3,false,x,nan\n")
     loaded = read_csv_table(spark, str(tmp_path / "t.csv"))

@@ -24,7 +24,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": True}
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 WRITE_OPTIONS = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -51,7 +51,7 @@ def read_csv_table(
     *,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of parts with the same header.
+    """Read a CSV file, or a folder of parts, which must all have the same header.
 
     Declared types are matched to the header by name, and columns without one stay text. A value
     that does not fit its type is an error, unless the session has ANSI mode switched off. Without

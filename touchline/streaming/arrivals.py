@@ -32,8 +32,8 @@ def read_arrivals(
     if file_format != "csv":
         raise ValueError(f"arriving files must be parquet or csv, not {file_format}")
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
-    fields = reader.schema(as_text).options(**csv_tables.READ_OPTIONS, enforceSchema=False)
-    return csv_tables.apply_schema(fields.csv(folder), declared)
+    fields = reader.schema(as_text).options(**csv_tables.READ_OPTIONS).csv(folder)
+    return csv_tables.apply_schema(fields, declared)
 
 
 def replay(

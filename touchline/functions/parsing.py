@@ -14,8 +14,8 @@ ISO_DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
-    """A group of the first match of ``pattern``, or null if there is no match."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+    """A group of the first match of ``pattern``, or null if it is absent or empty."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def parse_number(text: Column | str) -> Column:

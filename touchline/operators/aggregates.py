@@ -20,18 +20,23 @@ def _total(measure: str, name: str, condition: str = "true") -> Column:
     return F.expr(f"sum({addend}) AS {quoted(name)}")
 
 
+def sums(measures: Sequence[str]) -> list[Column]:
+    """Aggregates that sum each measure under its own name, 0 where it has no value."""
+    return [_total(measure, measure) for measure in measures]
+
+
 def totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The sum of each measure per key, 0 where it has no value."""
-    return df.groupBy(*keys).agg(*(_total(measure, measure) for measure in measures))
+    return df.groupBy(*keys).agg(*sums(measures))
 
 
 def career_totals(df: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """``n_rows`` and a ``<measure>_total`` per key, which stays null if it never had a value."""
-    sums = [
+    lifetime = [
         F.expr(f"sum(nanvl(double({quoted(measure)}), NULL)) AS {quoted(f'{measure}_total')}")
         for measure in measures
     ]
-    return df.groupBy(key).agg(F.count("*").alias("n_rows"), *sums)
+    return df.groupBy(key).agg(F.count("*").alias("n_rows"), *lifetime)
 
 
 def trailing_sums(

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from touchline.functions.sql_text import double, quoted
 from touchline.runtime import local_frame
 
+# The gaps of a row are packed into the non-sign bits of 64-bit integers.
+FLAGS_PER_WORD = 63
+
 
 def pearson(x: str, y: str) -> Column:
     """An aggregate: the correlation of two columns that are null in the same rows."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(varies, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies & ratio.isNotNull(), F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,10 +67,10 @@ def _sums_per_gap_pattern(df: DataFrame, names: Sequence[str]) -> DataFrame:
     values = [f"nanvl(double({quoted(name)}), NULL)" for name in names]
     means = df.selectExpr(*(f"coalesce(avg({value}), 0)" for value in values)).first()
     columns = [f"x{position}" for position in range(len(names))]
-    gap_bits = [f"if({x} IS NULL, {1 << place % 63}L, 0L)" for place, x in enumerate(columns)]
+    gap_bits = [f"if({x} IS NULL, {1 << i % FLAGS_PER_WORD}L, 0L)" for i, x in enumerate(columns)]
     pattern = {
-        f"gaps{start}": F.expr(" | ".join(gap_bits[start : start + 63]))
-        for start in range(0, len(columns), 63)
+        f"gaps{start}": F.expr(" | ".join(gap_bits[start : start + FLAGS_PER_WORD]))
+        for start in range(0, len(columns), FLAGS_PER_WORD)
     }
     return (
         df.selectExpr(*(f"{value} - {double(mean)}" for value, mean in zip(values, means)))

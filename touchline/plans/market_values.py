@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.draws import DEFAULT_SEED, seeded_uniform
 from touchline.functions.parsing import nan_to_null, parse_day
 from touchline.functions.seasons import season_of_day
 from touchline.functions.text import stripped_or_null
@@ -70,15 +71,12 @@ def _season_records(tables: Tables) -> DataFrame:
         season_from_label(tables[name], "season_name", last=LAST_SEASON)
         for name in (PERFORMANCES, INJURIES)
     )
-    busiest = F.max(F.struct("nb_in_group", "competition_id"))["competition_id"]
-    form = (
-        aggregates.totals(performances, [*_KEYS, "competition_id"], FORM_MEASURES)
-        .repartition("player_id")
-        .groupBy(*_KEYS)
-        .agg(
-            busiest.cast("string").alias("competition"),
-            *(F.sum(name).alias(name) for name in FORM_MEASURES),
-        )
+    # A fixed fraction per competition breaks ties between whole counts, whatever the row order.
+    tie_break = seeded_uniform(DEFAULT_SEED, "competition", "competition_id")
+    call_ups = F.coalesce(nan_to_null("nb_in_group"), F.lit(0.0)) + tie_break
+    form = performances.groupBy(*_KEYS).agg(
+        F.max_by("competition_id", call_ups).cast("string").alias("competition"),
+        *aggregates.sums(FORM_MEASURES),
     )
     so_far = Window.partitionBy("player_id").orderBy("season_year")
     careers = form.withColumns({f"career_{m}": F.sum(m).over(so_far) for m in FORM_MEASURES})

@@ -1,5 +1,6 @@
 """Streams of arriving files, and running a job over all that has arrived."""
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -12,6 +13,8 @@ from touchline.sources import csv_tables, storage
 from touchline.sources.catalog import load_table, parquet_path
 from touchline.sources.schemas import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
@@ -42,14 +45,18 @@ def replay(
     """A stored table as a stream of several batches, to backfill the job that runs in ``folder``.
 
     If ``path`` is a folder of enough Parquet files, they are streamed where they are, and files
-    added later reach the job's next run. Any other table is first copied into one file per batch.
+    added later reach the job's next run. Any other table is copied, once, into one file per batch
+    in ``<folder>/arrivals``, and that is then the place for later files.
     """
     spark, copy = table.sparkSession, f"{folder}/arrivals"
 
     def n_files(location: str) -> int:
         return sum(name.endswith(".parquet") for name in storage.list_names(spark, location))
 
-    if n_files(path) < batches and not has_started(spark, folder):
+    if has_started(spark, folder):
+        if storage.is_complete(spark, copy):
+            logger.warning("resuming from %s; later changes to the table itself are not seen", copy)
+    elif n_files(path) < batches:
         storage.write_parquet(table, copy, rows_per_file=math.ceil(table.count() / batches))
     source = copy if storage.is_complete(spark, copy) else path
     files_per_batch = min(math.ceil(n_files(source) / batches), FILES_PER_BATCH)

@@ -1,3 +1,5 @@
+"""The tests. Assertions in the shared helpers report their values like those in a test."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

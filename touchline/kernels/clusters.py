@@ -48,16 +48,17 @@ def first_arrivals(centres: np.ndarray, salt: int, blocks: Batches) -> Batches:
             yield pa.record_batch({**winner, "features": points.T[first].tolist()})
 
 
-def distance_sums(ids: np.ndarray, probes: np.ndarray, members: Batches) -> Batches:
-    """Per probe and ``group_no`` in a batch: the total distance from the probe to its members."""
+def distance_sums(draw_nos: np.ndarray, probes: np.ndarray, members: Batches) -> Batches:
+    """Per probe and ``group`` in a batch: the ``total`` distance from the probe to its members."""
     for batch in members:
-        groups, vectors = batch["group_no"].to_numpy(), to_matrix(batch["features"])
-        for group in np.unique(groups):
-            own = vectors[groups == group]
-            totals = np.empty(len(ids))
+        groups, vectors = batch["group"].dictionary_encode(), to_matrix(batch["features"])
+        for code, group in enumerate(groups.dictionary):
+            own = vectors[groups.indices.to_numpy() == code]
+            totals = np.empty(len(probes))
             for part, squares in squared_distance_tiles(probes - own[0], own - own[0]):
                 totals[part] = np.sqrt(np.maximum(squares, 0, out=squares), out=squares).sum(axis=1)
-            yield pa.record_batch({"id": ids, "to_no": np.full(len(ids), group), "total": totals})
+            labels = pa.repeat(group, len(probes))
+            yield pa.record_batch({"draw_no": draw_nos, "group": labels, "total": totals})
 
 
 def _unpack(blocks: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
-from touchline.functions.vectors import mean_vector, squared_distance, squared_distances
+from touchline.functions.vectors import Vector, mean_vector, squared_distance, squared_distances
 from touchline.kernels.clusters import distance_sums
 from touchline.kernels.matrices import to_matrix
 from touchline.operators.cooccurrence import square_grid
 from touchline.operators.ranking import number_rows
 from touchline.operators.sampling import sample_by_key
-from touchline.runtime import broadcast_if_small, materialize
+from touchline.runtime import broadcast_if_small
 
 SILHOUETTE_SAMPLE = 10_000
 MEMBERS_PER_TASK = 2_000
@@ -62,29 +62,38 @@ def separation(points: DataFrame, group: str, width: int) -> Separation:
             F.avg(F.sqrt("square")).alias("scatter"),
         )
     )
-    groups = materialize(spreads.join(centres, group))
+    groups = number_rows(spreads.join(centres, group), [group], "a_order", start=1)
     overall = ", ".join(f"sum(size * centre[{i}]) / sum(size)" for i in range(width))
     k, n, within, mean = groups.selectExpr(
         "count(*)", "sum(size)", "sum(within_ss)", f"array({overall})"
     ).first()
     if k < 2:
         return Separation(n or 0, k, within or 0.0, 0.0, None, None)
-    between = groups.agg(F.sum(F.col("size") * squared_distances("centre", [mean])[0])).first()[0]
+    between, davies_bouldin = _compare_groups(groups, k, mean)
     variance_ratio = (between / (k - 1)) / (within / (n - k)) if within else None
-    return Separation(n, k, within, between, variance_ratio, _davies_bouldin(groups, group, width))
-
-
-def _davies_bouldin(groups: DataFrame, group: str, width: int) -> float | None:
-    """The mean over groups of their worst ratio of joint scatter to distance from another group."""
-    summary = F.struct(group, "centre", "scatter").alias("a")
-    pairs = square_grid(groups.select(summary), [F.col("a")[group]]).where("a_order != b_order")
-    gaps = pairs.selectExpr(
-        "a_order", "a.scatter + b.scatter AS scatter", "a.centre AS own", "b.centre AS other"
-    ).withColumn("gap", F.sqrt(squared_distance("own", "other", width)))
-    worst = gaps.groupBy("a_order").agg(
-        F.max(F.try_divide("scatter", "gap")).alias("ratio"), F.min("gap").alias("gap")
+    return Separation(n, k, within, between, variance_ratio, davies_bouldin)
+
+
+def _compare_groups(groups: DataFrame, k: int, mean: Vector) -> tuple[float, float | None]:
+    """The sum of squares between the groups, and the Davies-Bouldin index.
+
+    That is the mean over groups of their worst ratio of joint scatter to distance from another.
+    """
+    axis = groups.select(
+        "a_order",
+        F.struct("centre", "scatter").alias("a"),
+        (F.col("size") * squared_distances("centre", [mean])[0]).alias("between_ss"),
+    )
+    pairs = (
+        square_grid(axis, k)
+        .where("a_order != b_order")
+        .withColumns({"own": F.col("a.centre"), "other": F.col("b.centre")})
+        .withColumn("gap", F.sqrt(squared_distance("own", "other", len(mean))))
+    )
+    worst = pairs.groupBy("a_order", "between_ss").agg(
+        F.expr("max(try_divide(a.scatter + b.scatter, gap)) AS ratio"), F.min("gap").alias("gap")
     )
-    return worst.agg(F.when(F.min("gap") > 0, F.avg("ratio"))).first()[0]
+    return tuple(worst.agg(F.sum("between_ss"), F.when(F.min("gap") > 0, F.avg("ratio"))).first())
 
 
 def silhouette(
@@ -108,7 +117,7 @@ def silhouette(
     if within_sample:
         members = probes
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    groups = broadcast_if_small(number_rows(sizes, ["group"], "group_no"))
+    groups = broadcast_if_small(sizes)
     k, n = groups.agg(F.count("*"), F.sum("size")).first()
     if k < 2:
         return Silhouette(n or 0, k, len(sample), None)
@@ -119,17 +128,17 @@ def silhouette(
     measure = partial(distance_sums, sample["draw_no"].to_numpy(), to_matrix(sample["features"]))
     totals = (
         members.join(groups, "group")
-        .repartition(min(math.ceil(n / MEMBERS_PER_TASK), 4 * cores), "group_no", run)
-        .select("group_no", "features")
-        .sortWithinPartitions("group_no")
-        .mapInArrow(measure, "id int, to_no bigint, total double")
-        .groupBy(F.col("id").alias("draw_no"), F.col("to_no").alias("group_no"))
+        .repartition(min(math.ceil(n / MEMBERS_PER_TASK), 4 * cores), "group", run)
+        .select("group", "features")
+        .sortWithinPartitions("group")
+        .mapInArrow(measure, f"draw_no int, `group` {dict(members.dtypes)['group']}, total double")
+        .groupBy("draw_no", "group")
         .agg(F.sum("total").alias("total"))
     )
     own_groups = F.broadcast(probes.select("draw_no", F.col("group").alias("own_group")))
     scores = (
         totals.join(own_groups, "draw_no")
-        .join(groups, "group_no")
+        .join(groups, "group")
         .groupBy("draw_no")
         .agg(
             F.expr("max(try_divide(total, size - 1)) FILTER (WHERE `group` = own_group) AS a"),

@@ -5,13 +5,12 @@ empty cells included, with ``a_order`` and ``b_order`` numbering the axes from 1
 to the name that sorts first by code point.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ranking import Order, number_rows, top_rows
+from touchline.operators.ranking import number_rows, top_rows
 from touchline.runtime import materialize
 
 CELLS_PER_TASK = 2_000_000
@@ -99,21 +98,20 @@ def cross_members_matrix(pairs: DataFrame, n: int) -> DataFrame:
 def symmetric_matrix(pairs: DataFrame) -> DataFrame:
     """The full symmetric matrix over all values in the unordered pairs, with sorted axes."""
     cells = materialize(mirror(pairs))
-    return _fill(square_grid(cells.select("a").distinct(), ["a"]), cells)
+    axis = number_rows(cells.select("a").distinct(), ["a"], "a_order", start=1)
+    return _fill(square_grid(axis, axis.count()), cells)
 
 
-def square_grid(axis: DataFrame, order: Order) -> DataFrame:
-    """The cells of a square matrix whose rows and columns are the values ``a`` of ``axis``.
+def square_grid(axis: DataFrame, length: int) -> DataFrame:
+    """The cells of a square matrix over an axis of ``length`` rows ``(a, a_order)``.
 
     No parameter bounds the axis, so it stays a table, and the cells are spread over as many tasks
     as their number calls for.
     """
-    numbered = number_rows(axis, order, "a_order", start=1)
-    width = max(numbered.count(), 1)
     return (
-        numbered.repartition(math.ceil(width**2 / CELLS_PER_TASK), "a_order")
-        .withColumn("b_order", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(width))))
-        .join(numbered.toDF("b", "b_order"), "b_order")
+        axis.repartition(1 + length**2 // CELLS_PER_TASK, "a_order")
+        .withColumn("b_order", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(length))))
+        .join(axis.selectExpr("a AS b", "a_order AS b_order"), "b_order")
     )
 
 

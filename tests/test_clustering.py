@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.datasets import write_raw_tables
 from tests.support import (
     as_points,
     assert_same_table,
@@ -17,7 +18,7 @@ from touchline.operators import cluster_quality, kmeans
 from touchline.plans import careers, tiers, vector_clustering
 from touchline.sources import storage
 from touchline.sources.csv_tables import read_csv_table
-from touchline.sources.models import load_clustering
+from touchline.sources.models import load_clustering, save_clustering
 
 
 def grouped(spark, vectors, groups):
@@ -184,6 +185,36 @@ def test_reports_can_describe_a_saved_clustering(spark, small, tmp_path):
     assert tiers.tier_convergence(spark, small, model=f"{tmp_path}/model").count() == 2
 
 
+def test_an_empty_cluster_leaves_the_last_tier_unused(spark, tiny, tmp_path):
+    model = f"{tmp_path}/model"
+    tiers.player_tiers(spark, tiny, output=str(tmp_path))
+    run = load_clustering(spark, model)
+    run.centres[2] = [1e6] * len(careers.CAREER_VECTOR)
+    save_clustering(spark, run, model)
+
+    *used, unused = tiers.tier_summary(spark, tiny, model=model).orderBy("tier_rank").collect()
+    assert all(tier.n_players for tier in used)
+    assert tuple(unused) == ("Low Impact", 5, 0, 0.0, *[None] * 6)
+    assert tiers.tier_centroid_profile(spark, tiny, model=model).count() == 40
+    unlabelled = tiers.tier_scatter_sample(spark, tiny, model=model).where("player_label IS NULL")
+    assert [row[:2] for row in unlabelled.collect()] == [("centre", 2)]
+
+
+def test_few_distinct_careers_limit_the_sweep_and_fail_the_tiers(spark, tmp_path):
+    root = write_raw_tables(
+        spark,
+        tmp_path,
+        player_profiles=[{"player_id": player} for player in range(12)],
+        player_national_performances=[{"player_id": p, "matches": p % 4} for p in range(12)],
+        player_performances=[],
+    )
+    sweep = tiers.kmeans_choose_k(spark, root).toPandas()
+    assert sweep.groupby("k").n_players.sum().to_dict() == {2: 9, 3: 9}
+    assert sweep.explained_share.max() == pytest.approx(1)
+    with pytest.raises(kmeans.TooFewPointsError):
+        tiers.tier_summary(spark, root)
+
+
 def test_components_and_the_scatter_sample(spark, result, small):
     vectors = career_vectors(result, small)
     _, singular, directions = np.linalg.svd(vectors - vectors.mean(), full_matrices=False)

@@ -22,6 +22,7 @@ def test_options_are_read_by_their_annotations():
     assert parsed("league_flows", "--horizons", "2", "4").horizons == [2, 4]
     assert parsed("kmeans_warm_start", "--centres", "[[0, 1]]").centres == [[0, 1]]
     assert parsed("player_tiers", "--tolerance", "1e-3").tolerance == 0.001
+    assert parsed("player_tiers", "--conf", "a=b=c").conf == [("a", "b=c")]
     prediction = parsed("predict_transfers", "--feature-end", "2024", "--scale-on-all")
     assert (prediction.feature_end, prediction.scale_on_all, prediction.k) == (2024, True, 3)
 

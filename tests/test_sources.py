@@ -14,7 +14,12 @@ from touchline.plans import careers, citizenship, model_tables, teammates, vecto
 from touchline.runtime import local_frame
 from touchline.sources import storage, vector_files
 from touchline.sources.catalog import MissingTableError, load_catalog, write_catalog
-from touchline.sources.csv_tables import MISSING_TOKENS, read_csv_table, write_csv_table
+from touchline.sources.csv_tables import (
+    MISSING_TOKENS,
+    MULTILINE_SETTING,
+    read_csv_table,
+    write_csv_table,
+)
 
 
 def test_text_comes_back_unchanged_except_for_missing_tokens(spark, tmp_path):
@@ -51,11 +56,23 @@ def test_a_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_parts_with_different_headers_are_an_error(spark, tmp_path, multiline):
+    session = spark.newSession()
+    session.conf.set(MULTILINE_SETTING, multiline)
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    assert rows(read_csv_table(spark, str(tmp_path), multiline=multiline).select("b")) == [(2,)]
+    assert rows(read_csv_table(session, str(tmp_path)).select("b")) == [(2,)]
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        read_csv_table(spark, str(tmp_path), "a int, b int", multiline=multiline).collect()
+        read_csv_table(session, str(tmp_path), "a int, b int").collect()
+
+
+def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id\n" + "".join(f"{i}\n" for i in range(2000)))
+    splitting = spark.newSession()
+    splitting.conf.set(MULTILINE_SETTING, "false")
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    loaded = read_csv_table(splitting, str(tmp_path), "id bigint")
+    assert loaded.rdd.getNumPartitions() > 1
+    assert_same_table(loaded, spark.range(2000))
 
 
 def test_types_are_inferred_past_missing_tokens(spark, tmp_path):

@@ -64,11 +64,21 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return {"type": json.loads, "metavar": "JSON"}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
 def _common_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("input", help="the folder of the raw tables, or the vector file")
     group = parser.add_argument_group("options of every job")
     group.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    group.add_argument(
+        "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+    )
     group.add_argument("--save", metavar="FOLDER", help="write the result into this new folder")
     group.add_argument("--save-format", choices=("parquet", "csv"), default="parquet")
     group.add_argument("--show", type=int, default=30, metavar="N", help="or print this many rows")
@@ -106,8 +116,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     function = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _job_options(function)}
+    spark = build_session(arguments.master, dict(arguments.conf or ()))
     try:
-        result = function(build_session(arguments.master), arguments.input, **options)
+        result = function(spark, arguments.input, **options)
     except (MissingTableError, MissingColumnError, BadLineError, FileExistsError) as error:
         raise SystemExit(f"{arguments.job}: {error}") from error
     if arguments.pivot:

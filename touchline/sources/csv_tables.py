@@ -16,6 +16,7 @@ INFERRED_TYPES = {
     "double": NUMBER_PATTERN,
     "boolean": "(?i:true|false)",
 }
+MULTILINE_SETTING = "spark.touchline.csv.multiline"
 
 _DIALECT = {
     "header": True,
@@ -45,11 +46,7 @@ def store_as_csv(df: DataFrame, folder: str) -> DataFrame:
 
 
 def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts, which must all have the same header.
 
@@ -57,9 +54,10 @@ def read_csv_table(
     that does not fit its type is an error, unless the session has ANSI mode switched off. Without
     a schema, the types are inferred from all rows.
 
-    A file that may hold quoted line breaks is read by one task. Pass ``multiline=False`` to let
-    Spark split large files that have none.
+    A file that may hold quoted line breaks is read by one task. Where none do, set the session's
+    ``spark.touchline.csv.multiline`` to false, and Spark splits large files among tasks.
     """
+    multiline = spark.conf.get(MULTILINE_SETTING, "true")
     fields = spark.read.options(**{**READ_OPTIONS, "multiLine": multiline}).csv(path)
     return apply_schema(fields, _infer_schema(fields) if schema is None else schema)
 

@@ -10,7 +10,7 @@ from touchline.sources import vector_files
 from touchline.sources.catalog import parquet_path
 from touchline.sources.models import load_clustering
 from touchline.sources.storage import output_folder
-from touchline.streaming.arrivals import append_batch, drain, read_batches, replay
+from touchline.streaming.arrivals import append_batch, drain, has_started, read_batches, replay
 
 ASSIGNMENTS_SCHEMA = "line_no bigint, cluster_id int, distance double"
 
@@ -41,11 +41,15 @@ def assign_arriving_lines(lines: DataFrame, model: str, folder: str) -> DataFram
 def stream_nearest_centroid(
     spark: SparkSession, source: str, *, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Stream a vector file through a saved clustering, by default one fitted on it beforehand."""
+    """Stream a vector file through a saved clustering, by default one fitted on it beforehand.
+
+    The model is not fitted again when the stream resumes, so all lines meet the same centres.
+    """
     folder = output_folder(spark, source, output)
     if model is None:
-        kmeans_warm_start(spark, source, output=f"{folder}/clustering")
         model = f"{folder}/clustering/model"
+        if not has_started(spark, folder):
+            kmeans_warm_start(spark, source, output=f"{folder}/clustering")
     table = parquet_path(source, vector_files.LINES_TABLE)
     lines = replay(vector_files.read_lines(spark, source), table, vector_files.LINES_SCHEMA, folder)
     return assign_arriving_lines(lines, model, folder)

@@ -58,6 +58,20 @@ def test_too_few_distinct_points_are_an_error(spark, choose):
         choose(as_points(spark, [0.0, -0.0, 1, 1, 1]), 3)
 
 
+def test_points_in_one_partition_are_dealt_out_with_the_same_result(spark):
+    vectors = np.random.default_rng(0).normal(size=(400, 2))
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    crowded = as_points(small_blocks, vectors).coalesce(1)
+    with kmeans.packed(crowded) as blocks:
+        assert blocks.n_tasks == min(4, spark.sparkContext.defaultParallelism)
+    dealt, whole = (
+        kmeans.kmeans(points, 3, max_iterations=3).centres
+        for points in (crowded, as_points(spark, vectors).coalesce(1))
+    )
+    assert np.allclose(dealt, whole, rtol=0, atol=1e-12)
+
+
 def test_first_distinct_vectors_look_past_repeats(spark):
     points = as_points(spark, [5] * 7 + [3] * 7 + [5, 9, 1])
     assert kmeans.first_distinct_vectors(points, 3) == [[5], [3], [9]]

@@ -25,6 +25,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def squared_lengths(points: np.ndarray) -> np.ndarray:
+    """The squared Euclidean length of each row."""
     return np.square(points).sum(axis=1)
 
 

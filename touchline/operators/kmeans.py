@@ -27,6 +27,8 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 # With more tasks than this, their sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_TASKS = 256
+# A task with fewer blocks of points than this costs more to start than it saves.
+BLOCKS_PER_TASK = 2
 
 
 class TooFewPointsError(ValueError):
@@ -106,9 +108,9 @@ class KMeansRun:
 class PackedPoints:
     """Points cached as dense blocks, which a task scans several times faster than rows."""
 
-    def __init__(self, blocks: DataFrame) -> None:
+    def __init__(self, blocks: DataFrame, n_tasks: int) -> None:
         self._blocks = blocks
-        self._n_tasks = blocks.rdd.getNumPartitions()
+        self.n_tasks = n_tasks
 
     def draw_seeds(self, seed: int = DEFAULT_SEED) -> Iterator[Seed]:
         """Draw k-means++ centres one by one, until no distinct point is left.
@@ -143,7 +145,7 @@ class PackedPoints:
         sums = self._blocks.mapInArrow(
             partial(cluster_sums, matrices), "slot bigint, sums array<double>"
         )
-        if self._n_tasks > MAX_FETCHED_TASKS:
+        if self.n_tasks > MAX_FETCHED_TASKS:
             added = ", ".join(f"sum(sums[{column}])" for column in range(totals.shape[1]))
             sums = sums.groupBy("slot").agg(F.expr(f"array({added})"))
         for slot, addends in sums.collect():
@@ -166,10 +168,19 @@ class PackedPoints:
 
 @contextmanager
 def packed(points: DataFrame) -> Iterator[PackedPoints]:
-    """Cache the points for the duration of a ``with`` block."""
+    """Cache the points for the duration of a ``with`` block.
+
+    Many points in few partitions are dealt out to more cores first, as they are scanned so often.
+    """
     vectors = points.selectExpr("bigint(id) AS id", "features")
+    cores = points.sparkSession.sparkContext.defaultParallelism
     with cached(vectors.mapInArrow(pack_points, "ids binary, coordinates binary")) as blocks:
-        yield PackedPoints(blocks)
+        n_tasks = blocks.rdd.getNumPartitions()
+        if n_tasks < cores and (more := min(cores, blocks.count() // BLOCKS_PER_TASK)) > n_tasks:
+            with cached(blocks.repartition(more)) as dealt:
+                yield PackedPoints(dealt, more)
+        else:
+            yield PackedPoints(blocks, n_tasks)
 
 
 def first_distinct_vectors(points: DataFrame, k: int) -> list[list[float]]:

@@ -70,6 +70,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.where(~is_hot).join(lookup, key, how).unionByName(crowded)
 
 
+def dimension_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a table that is usually small: by broadcast if it is, else by :func:`lookup_join`."""
+    copy = broadcast_copy(dimension)
+    return lookup_join(facts, dimension, key, how) if copy is None else facts.join(copy, key, how)
+
+
 def label_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Look up both ends of edges ``(source, target)`` in nodes ``(node, label)``.
 

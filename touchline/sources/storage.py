@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +78,22 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/touchline/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the cluster's shared folder, removed at the end of the ``with`` block."""
+    folder = _new_folder(spark)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
     """The folder under which a job that reads ``source`` writes its results.
 
@@ -83,7 +101,7 @@ def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
     hold the source, since a job replaces the results that it wrote there before.
     """
     if output is None:
-        return f"{shared_folder(spark)}/touchline/{uuid.uuid4().hex}"
+        return _new_folder(spark)
     source_path, output_path = (
         _resolve(spark, str(path))[1].toString().rstrip("/") + "/" for path in (source, output)
     )

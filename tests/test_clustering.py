@@ -16,9 +16,11 @@ from tests.support import (
 )
 from touchline.operators import cluster_quality, kmeans
 from touchline.plans import careers, tiers, vector_clustering
+from touchline.runtime import local_frame
 from touchline.sources import storage
 from touchline.sources.csv_tables import read_csv_table
 from touchline.sources.models import load_clustering, save_clustering
+from touchline.streaming.vectors import stream_nearest_centroid
 
 
 def grouped(spark, vectors, groups):
@@ -136,6 +138,58 @@ def test_a_stopped_warm_start_resumes_where_it_was(spark, result, small, tmp_pat
         vector_clustering.kmeans_warm_start(spark, small, output=str(tmp_path), centres=[[0] * 10])
 
 
+def test_saved_progress_is_refused_for_other_points(spark, tmp_path):
+    def run(*values: int):
+        (tmp_path / "points.tsv").write_text("".join(f"{value}\n" for value in values))
+        return vector_clustering.kmeans_warm_start(
+            spark, f"{tmp_path}/points.tsv", output=f"{tmp_path}/out", k=2, width=1
+        )
+
+    assert column(run(0, 10, 2, 12), "centroid") == column(run(0, 10, 12, 2), "centroid")
+    for changed in ([0, 10, 2, 12, 50], [0, 10, 2, 13]):
+        with pytest.raises(ValueError, match="other points"):
+            run(*changed)
+
+
+def test_every_vector_job_reads_the_exported_career_vectors(spark, tiny, tmp_path):
+    ids = sorted(column(careers.scaled_career_vectors(spark, tiny, output=tmp_path), "player_id"))
+
+    def run(job, name: str) -> list:
+        return column(job(spark, f"{tmp_path}/career_vectors", keyed=True, width=0), name)
+
+    assert run(vector_clustering.read_vector_file, "status") == ["ok"] * len(ids)
+    assert set(run(vector_clustering.kmeans_seed_centres, "line_no")) < set(ids)
+    assert sum(run(vector_clustering.kmeans_centroid_history, "n_points")[-5:]) == len(ids)
+    assert sum(run(vector_clustering.kmeans_warm_start, "n_points")) == len(ids)
+    assert sorted(run(vector_clustering.kmeans_vector_file, "line_no")) == ids
+    assert sorted(run(stream_nearest_centroid, "line_no")) == ids
+
+
+def test_a_table_of_any_width_is_exported_and_clustered_from_its_seeds(spark, small, reordered):
+    stored = pd.read_parquet(f"{small}/embeddings.parquet").sort_values("vec_id")
+    points = np.stack(stored.embedding).astype(float)
+    clustered = vector_clustering.kmeans_any_width(spark, small)
+    found = clustered.toPandas().sort_values("vec_id", ignore_index=True)
+    seeds = found.dropna().sort_values("seed_of")
+    final = distances(plain_kmeans(points, points[seeds.index])[-1], points)
+    assert set(found.width) == {64} and seeds.seed_of.tolist() == list(range(5))
+    assert (found.cluster_id == final.argmin(axis=0)).all()
+    assert np.allclose(found.distance, final.min(axis=0), rtol=0, atol=1e-12)
+    assert_same_table(vector_clustering.kmeans_any_width(spark, reordered), clustered)
+
+
+def test_the_smallest_of_the_commonest_usable_widths_is_taken(spark, tmp_path):
+    unusable = [None, [], [1.0, 2.0, None], [None, 1.0, 2.0], [1.0, np.nan, 2.0], [np.inf] * 3]
+    vectors = [[0.0, 1e-30], [1e30, 1.0], [1.0] * 3, [2.0] * 3, *unusable]
+    table = local_frame(spark, enumerate(vectors), "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/in/embeddings.parquet")
+    found = vector_clustering.kmeans_any_width(spark, f"{tmp_path}/in", output=tmp_path / "o", k=2)
+    assert sorted(found.select("vec_id", "width").collect()) == [(0, 2), (1, 2)]
+    assert storage.read_json(spark, f"{tmp_path}/o/summary.json")["lines_left_out"] == 8
+    with pytest.raises(kmeans.TooFewPointsError, match="only 2"):
+        vector_clustering.kmeans_any_width(spark, f"{tmp_path}/o/vectors")
+
+
 def test_a_run_reports_that_it_hit_the_limit(spark, small, tmp_path):
     vector_clustering.kmeans_vector_file(spark, small, output=str(tmp_path), k=3, max_iterations=1)
     outcome = storage.read_json(spark, f"{tmp_path}/model/centres.json")

@@ -17,6 +17,7 @@ from touchline.cli import all_jobs
 from touchline.operators import joins, kmeans
 from touchline.plans import agents, careers, citizenship, flows, teammates, transfer_features
 from touchline.plans.model_tables import TIERS, load_model_tables
+from touchline.sources import scratch
 from touchline.sources.keyed_tables import KeyedTable
 
 REPORTS = {
@@ -89,6 +90,18 @@ def test_only_small_tables_are_broadcast(no_broadcasts, plan_of):
     assert ["Broadcast" in plan for plan in plans] == [True, False, False]
 
 
+def test_scratch_tables_go_at_the_end_and_settled_results_stay(spark):
+    before = spark.conf.get(scratch.SHUFFLE_CLEANUP)
+    with scratch.scratch_tables(spark) as tables:
+        saved = tables.save(spark.range(100).groupBy(F.expr("id % 2 AS odd")).count())
+        folder = Path(saved.inputFiles()[0].removeprefix("file://")).parents[1]
+        settled = scratch.settle(saved)
+        assert folder.is_dir()
+    assert not folder.exists() and folder.parent.is_dir()
+    assert sorted(settled.collect()) == [(0, 50), (1, 50)]
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == before
+
+
 def fake_session(master: str, setting: str | None, chosen: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append

@@ -12,14 +12,19 @@ from tests.support import assert_same_table, column, rows
 from touchline.operators.columns import MissingColumnError
 from touchline.plans import careers, citizenship, model_tables, teammates, vector_clustering
 from touchline.runtime import local_frame
-from touchline.sources import storage, vector_files
+from touchline.sources import csv_tables, storage, vector_files
 from touchline.sources.catalog import MissingTableError, load_catalog, write_catalog
-from touchline.sources.csv_tables import (
-    MISSING_TOKENS,
-    MULTILINE_SETTING,
-    read_csv_table,
-    write_csv_table,
-)
+from touchline.sources.csv_tables import MISSING_TOKENS, read_csv_table, write_csv_table
+from touchline.streaming import arrivals
+
+MALFORMED_RECORDS = {
+    "unclosed quote": '5,"open,x',
+    "unclosed quote in the last field": '5,x,"open',
+    "two unclosed quotes": '5,x,"open\n6,x,y\n7,x,"again',
+    "extra field": "5,x,y,z",
+    "missing field": "5,x",
+}
+READ_ERRORS = (csv_tables.MalformedCsvError, PySparkException, Py4JJavaError)
 
 
 def test_text_comes_back_unchanged_except_for_missing_tokens(spark, tmp_path):
@@ -56,19 +61,53 @@ def test_a_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_parts_with_different_headers_are_an_error(spark, tmp_path, multiline):
-    session = spark.newSession()
-    session.conf.set(MULTILINE_SETTING, multiline)
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    assert rows(read_csv_table(session, str(tmp_path)).select("b")) == [(2,)]
+    (tmp_path / "1.csv").write_text('a,b\n"1\n",2\n' if multiline else "a,b\n1,2\n")
+    assert rows(read_csv_table(spark, str(tmp_path)).select("b")) == [(2,)]
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        read_csv_table(session, str(tmp_path), "a int, b int").collect()
+        read_csv_table(spark, str(tmp_path), "a int, b int").collect()
+
+
+def streamed(spark, folder, schema: str, *names: str) -> list:
+    found, stream = [], arrivals.read_arrivals(spark, f"{folder}/in", schema, file_format="csv")
+    arrivals.drain(stream.select(*names), lambda df, _: found.extend(df.collect()), f"{folder}/out")
+    return found
+
+
+@pytest.mark.parametrize("fault", MALFORMED_RECORDS)
+def test_a_malformed_record_is_an_error_whatever_is_selected(spark, tmp_path, fault):
+    good, schema = [f"{i},x,y" for i in range(500)], "id bigint, a string, b string"
+    (tmp_path / "in").mkdir()
+    lines = ["id,a,b", *good, MALFORMED_RECORDS[fault], *good, ""]
+    (tmp_path / "in" / "t.csv").write_text("\n".join(lines))
+    for read in (
+        lambda: read_csv_table(spark, f"{tmp_path}/in", schema).select("id").collect(),
+        lambda: read_csv_table(spark, f"{tmp_path}/in", schema).count(),
+        lambda: streamed(spark, tmp_path, schema, "id"),
+    ):
+        with pytest.raises(READ_ERRORS, match="never closed|FAILED_READ_FILE"):
+            read()
+
+
+def test_quotes_inside_fields_and_quoted_line_breaks_are_no_error(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "t.csv").write_text('a,b\n6\'1",plain\n"x, ""y""","two\nlines"\n')
+    expected = [("6'1\"", "plain"), ('x, "y"', "two\nlines")]
+    assert read_csv_table(spark, f"{tmp_path}/in").collect() == expected
+    assert streamed(spark, tmp_path, "a string, b string", "a", "b") == expected
+
+
+def test_a_large_file_with_line_breaks_is_parsed_once_and_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "MAX_UNSPLIT_BYTES", 1000)
+    (tmp_path / "t.csv").write_text("id,note\n" + "".join(f'{i},"a\nb"\n' for i in range(500)))
+    loaded = read_csv_table(spark, str(tmp_path), "id bigint")
+    assert loaded.rdd.getNumPartitions() > 1 and not loaded.inputFiles()
+    assert sorted(loaded.collect()) == [(i, "a\nb") for i in range(500)]
 
 
-def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+def test_a_file_without_quoted_line_breaks_is_split(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id\n" + "".join(f"{i}\n" for i in range(2000)))
     splitting = spark.newSession()
-    splitting.conf.set(MULTILINE_SETTING, "false")
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     loaded = read_csv_table(splitting, str(tmp_path), "id bigint")
     assert loaded.rdd.getNumPartitions() > 1

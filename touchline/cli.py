@@ -10,7 +10,7 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +20,19 @@ from touchline.operators.cooccurrence import pivot_matrix
 from touchline.registry import JOBS
 from touchline.session import build_session
 from touchline.sources.catalog import MissingTableError
-from touchline.sources.csv_tables import WRITE_OPTIONS
+from touchline.sources.csv_tables import WRITE_OPTIONS, MalformedCsvError
 from touchline.sources.vector_files import BadLineError
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+# What is wrong with the input is told in one line, without a traceback.
+INPUT_ERRORS = (
+    MissingTableError,
+    MissingColumnError,
+    MalformedCsvError,
+    BadLineError,
+    FileExistsError,
+)
 OPTION_HELP = {
     "output": "the folder for what the job writes; without it, a new one in the shared folder",
     "model": "the folder of a saved model to use instead of fitting one",
@@ -32,7 +42,14 @@ OPTION_HELP = {
     "dedupe": "count repeated rows once",
     "n": "the length of the top list, or the size of the sample",
     "k": "the number of clusters or neighbours",
-    "width": "the number of values in a vector",
+    "width": "the number of values in a vector; 0 takes the commonest in the file",
+    "keyed": "each line starts with an integer id",
+    "first_season": "the first season to count, named by the year in which it ends",
+    "last_season": "the last season to count",
+    "rules": "cleaning rules by table name, or under * for every table",
+    "date_layouts": "further layouts of dates, such as dd/MM/yyyy",
+    "min_gain": "stop merging once a level adds less than this to modularity",
+    "cell_size": "the number of vectors in a cell of the neighbour search",
     "tolerance": "stop once every centre moves less than this",
     "reach": "the share of the search radius to explore; 1 is exact",
 }
@@ -88,12 +105,12 @@ def _common_options() -> argparse.ArgumentParser:
     return parser
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="touchline", description="Football analytics on Spark.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for :func:`all_jobs`."""
+    parser = argparse.ArgumentParser(prog="touchline", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     common = _common_options()
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(
             name, parents=[common], help=description.splitlines()[0], description=description
@@ -108,18 +125,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and save its result or print the first rows."""
-    arguments = build_parser().parse_args(argv)
+    jobs = jobs or all_jobs()
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
 
-    function = JOBS[arguments.job]
+    function = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _job_options(function)}
     spark = build_session(arguments.master, dict(arguments.conf or ()))
     try:
         result = function(spark, arguments.input, **options)
-    except (MissingTableError, MissingColumnError, BadLineError, FileExistsError) as error:
+    except INPUT_ERRORS as error:
         raise SystemExit(f"{arguments.job}: {error}") from error
     if arguments.pivot:
         result = pivot_matrix(result, *arguments.pivot)

@@ -1,7 +1,9 @@
 """Stand-alone k-means on a file of vectors.
 
 ``source`` is a text file, a folder of text files, or a folder that holds the table
-``vector_lines``. Blank lines are skipped, and the vectors are clustered as they are, unscaled.
+``vector_lines``. Blank lines are skipped, and the vectors are clustered as they are, unscaled. With
+``keyed``, each line starts with an id, which then takes the place of its line number. A ``width``
+of 0 stands for the commonest one in the file.
 """
 
 import json
@@ -16,8 +18,9 @@ from touchline.functions.vectors import Vector
 from touchline.operators import kmeans
 from touchline.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansRun, Step
 from touchline.registry import job
-from touchline.runtime import local_frame, materialize, run_concurrently
+from touchline.runtime import local_frame, run_concurrently
 from touchline.sources import storage, vector_files
+from touchline.sources.catalog import load_table, parquet_path
 from touchline.sources.models import save_clustering
 
 logger = logging.getLogger(__name__)
@@ -26,20 +29,10 @@ N_CLUSTERS = 5
 VECTOR_WIDTH = 10
 
 
-def _points(spark: SparkSession, source: str, width: int) -> DataFrame:
-    parsed = vector_files.parse_lines(vector_files.read_lines(spark, source), width)
-    return materialize(vector_files.good_points(parsed))
-
-
-def _quarantine(parsed: DataFrame, folder: str, strict: bool = False) -> None:
-    bad = vector_files.bad_lines(parsed)
-    storage.write_parquet(bad, folder)
-    n_bad, first = bad.agg(F.count("*"), F.min("line_no")).first()
-    if n_bad:
-        message = f"{n_bad} bad lines, the first of them line {first}, set aside in {folder}"
-        if strict:
-            raise vector_files.BadLineError(message)
-        logger.warning(message)
+def _points(spark: SparkSession, source: str, width: int, keyed: bool) -> DataFrame:
+    vectors = vector_files.load_vectors(spark, source, width, keyed)
+    vectors.report()
+    return vector_files.good_points(vectors.lines)
 
 
 @job
@@ -49,6 +42,7 @@ def read_vector_file(
     *,
     output: str | None = None,
     width: int = VECTOR_WIDTH,
+    keyed: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Validate every line of a vector file and set the bad ones aside, or fail if ``strict``.
@@ -56,9 +50,9 @@ def read_vector_file(
     One row per line that is not blank, with the status ``ok``, ``wrong_width`` or ``bad_number``.
     """
     folder = storage.output_folder(spark, source, output)
-    parsed = materialize(vector_files.parse_lines(vector_files.read_lines(spark, source), width))
-    _quarantine(parsed, f"{folder}/quarantine", strict)
-    return parsed.select("line_no", "status", "n_fields", "features")
+    vectors = vector_files.load_vectors(spark, source, width, keyed)
+    vectors.report(f"{folder}/quarantine", strict)
+    return vectors.lines.select("line_no", "status", "n_fields", "features")
 
 
 @job
@@ -69,12 +63,13 @@ def kmeans_seed_centres(
     k: int = N_CLUSTERS,
     seed: int = DEFAULT_SEED,
     width: int = VECTOR_WIDTH,
+    keyed: bool = False,
 ) -> DataFrame:
     """Well-spread starting centres by k-means++, with the cost left after each choice.
 
     The ``cost`` is the total squared distance from the points to their nearest centre so far.
     """
-    with kmeans.packed(_points(spark, source, width)) as cached:
+    with kmeans.packed(_points(spark, source, width, keyed)) as cached:
         seeds = cached.seeds(k, seed)
         centres = [chosen.centre for chosen in seeds]
         so_far = cached.measure([centres[: cluster + 1] for cluster in range(k)])
@@ -97,17 +92,13 @@ def kmeans_vector_file(
     width: int = VECTOR_WIDTH,
     keyed: bool = False,
 ) -> DataFrame:
-    """Cluster a vector file, and write the assignments, centres, history and bad lines.
-
-    With ``keyed``, each line starts with an id, which then takes the place of its line number.
-    """
+    """Cluster a vector file, and write the assignments, centres, history and bad lines."""
     folder = storage.output_folder(spark, source, output)
-    read = vector_files.read_keyed_lines if keyed else vector_files.read_lines
-    parsed = materialize(vector_files.parse_lines(read(spark, source), width))
-    points = vector_files.good_points(parsed)
+    vectors = vector_files.load_vectors(spark, source, width, keyed)
+    points = vector_files.good_points(vectors.lines)
     _, run = run_concurrently(
         spark,
-        lambda: _quarantine(parsed, f"{folder}/quarantine"),
+        lambda: vectors.report(f"{folder}/quarantine"),
         lambda: kmeans.kmeans(
             points, k, max_iterations=max_iterations, tolerance=tolerance, seed=seed
         ),
@@ -126,6 +117,48 @@ def kmeans_vector_file(
     return spark.read.schema(assignments.schema).parquet(f"{folder}/assignments")
 
 
+@job
+def kmeans_any_width(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    table: str = "embeddings",
+    k: int = N_CLUSTERS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Cluster a file of ids and vectors without being told how many dimensions it has.
+
+    If ``source`` holds a Parquet ``table`` of ``vec_id`` and ``embedding``, that is first exported
+    as such a file. Lines of another width than the commonest are set aside. ``seed_of`` marks the
+    points from which the clusters started. Writes the model, and the number of lines left out.
+    """
+    folder = storage.output_folder(spark, source, output)
+    if storage.exists(spark, parquet_path(source, table)):
+        exported, source = load_table(spark, source, table), f"{folder}/vectors"
+        vector_files.write_array_vectors(exported, "vec_id", "embedding", source)
+    vectors = vector_files.load_vectors(spark, source, vector_files.ANY_WIDTH, keyed=True)
+    summary = {"width": vectors.width, "lines_left_out": vectors.report(f"{folder}/quarantine")}
+    storage.write_json(spark, f"{folder}/summary.json", summary)
+
+    points = vector_files.good_points(vectors.lines)
+    with kmeans.packed(points) as cached:
+        seeds = cached.seeds(k, seed)
+        run = KMeansRun([Step([chosen.centre for chosen in seeds])], max_iterations, tolerance)
+        cached.iterate([run])
+    save_clustering(spark, run, f"{folder}/model")
+    seed_of = [F.when(F.col("id") == chosen.id, cluster) for cluster, chosen in enumerate(seeds)]
+    return kmeans.assign_nearest(points, run.centres).select(
+        F.col("id").alias("vec_id"),
+        F.lit(vectors.width).alias("width"),
+        F.coalesce(*seed_of).alias("seed_of"),
+        "cluster_id",
+        "distance",
+    )
+
+
 @job
 def kmeans_centroid_history(
     spark: SparkSession,
@@ -136,12 +169,13 @@ def kmeans_centroid_history(
     tolerance: float = TOLERANCE,
     seed: int = DEFAULT_SEED,
     width: int = VECTOR_WIDTH,
+    keyed: bool = False,
 ) -> DataFrame:
     """The centres after each iteration of the clustering, and how far they moved.
 
     Iteration 0 holds the seeds, and ``max_shift`` traces the convergence.
     """
-    points = _points(spark, source, width)
+    points = _points(spark, source, width, keyed)
     run = kmeans.kmeans(points, k, max_iterations=max_iterations, tolerance=tolerance, seed=seed)
     return run.history(spark)
 
@@ -157,6 +191,13 @@ def _saved_steps(spark: SparkSession, folder: str) -> list[Step]:
     return steps
 
 
+def _fingerprint(points: DataFrame) -> dict[str, int]:
+    """The number of points and the sum of their hashes, which no order of the lines changes."""
+    hashes = F.xxhash64("features").cast("decimal(28)")
+    n_points, checksum = points.agg(F.count("*"), F.sum(hashes)).first()
+    return {"n_points": n_points, "checksum": int(checksum or 0)}
+
+
 def _step_path(folder: str, iteration: int) -> str:
     return f"{folder}/iteration-{iteration:04d}.json"
 
@@ -172,21 +213,28 @@ def kmeans_warm_start(
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
     width: int = VECTOR_WIDTH,
+    keyed: bool = False,
 ) -> DataFrame:
     """K-means from given centres, by default the first ``k`` distinct vectors.
 
-    The centres are saved after every iteration. Run again with the same ``output`` and starting
-    centres, the job goes on from the last saved iteration.
+    The centres are saved after every iteration. Run again with the same ``output``, the job goes on
+    from the last saved iteration. If the points or the starting centres have changed since, that
+    progress is of no use, and the job asks for another ``output``.
     """
     folder = storage.output_folder(spark, source, output)
     progress = f"{folder}/progress"
-    points = _points(spark, source, width)
+    points = _points(spark, source, width, keyed)
     if centres is None:
         centres = kmeans.first_distinct_vectors(points, k)
     start = Step([list(map(float, centre)) for centre in centres])
-    steps = _saved_steps(spark, progress) or [start]
+    steps, fingerprint = _saved_steps(spark, progress), _fingerprint(points)
+    if not steps:
+        steps = [start]
+        storage.write_json(spark, f"{progress}/points.json", fingerprint)
     if steps[0] != start:
-        raise ValueError(f"{progress} holds a run that started from other centres")
+        raise ValueError(f"{progress} holds a run from other centres; choose another output")
+    if storage.read_json(spark, f"{progress}/points.json") != fingerprint:
+        raise ValueError(f"{progress} holds a run on other points; choose another output")
 
     def save_step(run: KMeansRun) -> None:
         storage.write_json(spark, _step_path(progress, run.iterations), run.steps[-1]._asdict())

@@ -1,6 +1,5 @@
 """Helpers for running on a cluster: durable checkpoints, checked broadcasts, concurrent actions."""
 
-import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.session import single_machine_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,21 +29,22 @@ _checkpoint_setup = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. On a cluster it is an
-    error, because the files on one machine's disk are lost with the machine.
+    Only a session on a single machine can do without that setting.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="touchline-")
+        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        folder = named or single_machine_folder(context.master)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -1,9 +1,13 @@
 """A Spark session for the command line and the tests. The jobs accept any session."""
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Keeps a stream's state, such as a row for every player, off the executors' heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -25,3 +31,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def single_machine_folder(master: str) -> str:
+    """A temporary stand-in for the shared folder, for a session that runs in one process.
+
+    On a cluster this is an error, because the files on one machine's disk are lost with it.
+    """
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="touchline-")

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.runtime import map_concurrently
+from touchline.runtime import map_concurrently, materialize
 from touchline.sources import storage
 from touchline.sources.csv_tables import read_csv_table, write_csv_table
 from touchline.sources.schemas import SCHEMAS, TABLE_NAMES
@@ -24,17 +24,29 @@ def parquet_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """A table's path and format: ``<root>/<name>.parquet``, or else CSV in ``<root>/<name>/``."""
+    for path, file_format in ((parquet_path(root, name), "parquet"), (f"{root}/{name}", "csv")):
+        if storage.exists(spark, path):
+            return path, file_format
+    raise MissingTableError(f"table {name} not found under {root}")
+
+
 def load_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet``, or else the CSV files in ``<root>/<name>/``.
+    """Read a table from where :func:`locate_table` finds it.
 
     CSV columns get their declared types, or those in ``schema``, so jobs run on either layout.
     """
-    parquet, folder = parquet_path(root, name), f"{root}/{name}"
-    if storage.exists(spark, parquet):
-        return spark.read.parquet(parquet)
-    if storage.exists(spark, folder):
-        return read_csv_table(spark, folder, schema or SCHEMAS.get(name))
-    raise MissingTableError(f"table {name} not found under {root}")
+    path, file_format = locate_table(spark, root, name)
+    if file_format == "parquet":
+        return spark.read.parquet(path)
+    return read_csv_table(spark, path, schema or SCHEMAS.get(name))
+
+
+def parsed_once(table: DataFrame, root: str, name: str) -> DataFrame:
+    """For a job of several passes: a checkpoint of a loaded CSV table, or a Parquet one as is."""
+    _, file_format = locate_table(table.sparkSession, root, name)
+    return materialize(table) if file_format == "csv" else table
 
 
 def load_catalog(

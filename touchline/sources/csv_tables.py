@@ -1,11 +1,19 @@
-"""CSV tables with a header, in a dialect that keeps padding, quotes and line breaks."""
+"""CSV tables with a header, in a dialect that keeps padding, quotes and line breaks.
+
+Reading is strict. A record with too many or too few fields, or a quote that is never closed, is an
+error whichever columns a job asks for.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from touchline.functions.parsing import NUMBER_PATTERN
 from touchline.functions.sql_text import quoted, string
+from touchline.runtime import materialize
 from touchline.sources.storage import replaceable
 
 # The fields that stand for a missing value.
@@ -16,7 +24,8 @@ INFERRED_TYPES = {
     "double": NUMBER_PATTERN,
     "boolean": "(?i:true|false)",
 }
-MULTILINE_SETTING = "spark.touchline.csv.multiline"
+# A larger file that cannot be split is parsed once, and its rows are dealt out to more tasks.
+MAX_UNSPLIT_BYTES = 2**27
 
 _DIALECT = {
     "header": True,
@@ -25,13 +34,26 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {
+    **_DIALECT,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # A parser that skips the unwanted columns cannot count a record's fields.
+    "columnPruning": False,
+}
 WRITE_OPTIONS = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    # A reader cannot split a part, so parts are kept to the size of one task.
+    # A part with quoted line breaks cannot be split, so parts are kept to the size of one task.
     "maxRecordsPerFile": 500_000,
 }
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+
+class MalformedCsvError(ValueError):
+    """A CSV file has a quote that is never closed."""
 
 
 def write_csv_table(df: DataFrame, folder: str) -> None:
@@ -45,23 +67,74 @@ def store_as_csv(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.csv(folder, df.schema, header=True, mode="FAILFAST")
 
 
+def _unsplittable_sizes(spark: SparkSession, path: str | list[str]) -> tuple[int, int]:
+    """The greatest and the total size of the files in which a record runs over several lines.
+
+    Such a record is opened and closed by lines with an odd number of quotes. The parser would let
+    the end of a file close it, so it is an error here if the last of those lines opens one.
+    """
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    odd_lines = spark.read.text(path).where(line.contains('"') & (n_quotes % 2 == 1))
+    role = F.struct(
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id(),
+        (~line.rlike(_WHOLE_RECORD)).alias("opens"),
+        F.concat(F.lit('"'), line).rlike(_WHOLE_RECORD).alias("closes"),
+    )
+    largest, total, unclosed = (
+        odd_lines.select("_metadata.file_path", "_metadata.file_size", role.alias("role"))
+        .groupBy("file_path", "file_size")
+        .agg(
+            F.bool_or("role.opens").alias("multiline"),
+            F.max("role").alias("last"),
+            F.count("*").alias("n"),
+        )
+        .where("multiline")
+        .selectExpr(
+            "max(file_size)",
+            "sum(file_size)",
+            "min(file_path) FILTER (WHERE last.opens AND (NOT last.closes OR n % 2 = 1))",
+        )
+        .first()
+    )
+    if unclosed:
+        raise MalformedCsvError(f"{unclosed} has a quote that is never closed")
+    return largest or 0, total or 0
+
+
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read a CSV file, or a folder of parts, which must all have the same header.
+    """Read CSV files, or a folder of parts, which must all have the same header.
 
     Declared types are matched to the header by name, and columns without one stay text. A value
     that does not fit its type is an error, unless the session has ANSI mode switched off. Without
     a schema, the types are inferred from all rows.
 
-    A file that may hold quoted line breaks is read by one task. Where none do, set the session's
-    ``spark.touchline.csv.multiline`` to false, and Spark splits large files among tasks.
+    A quick scan looks for quoted line breaks. Without any, large files are split among tasks.
     """
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
-    fields = spark.read.options(**{**READ_OPTIONS, "multiLine": multiline}).csv(path)
+    largest, total = _unsplittable_sizes(spark, path)
+    fields = spark.read.options(**READ_OPTIONS, multiLine=largest > 0).csv(path)
+    if largest > MAX_UNSPLIT_BYTES:
+        n_tasks = max(math.ceil(total / MAX_UNSPLIT_BYTES), fields.rdd.getNumPartitions())
+        fields = materialize(fields.repartition(n_tasks))
     return apply_schema(fields, _infer_schema(fields) if schema is None else schema)
 
 
+def read_csv_stream(reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+    """Read the CSV files that arrive in a folder, each by one task.
+
+    An unclosed quote in a last field leaves the number of fields right. It shows in that the value
+    has swallowed a line with the commas of a whole record, which is therefore an error too.
+    """
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    fields = reader.schema(as_text).options(**READ_OPTIONS, multiLine=True).csv(folder)
+    swallowed = F.col(quoted(schema.names[-1])).rlike(rf"\n(?:[^,]*+,){{{len(schema) - 1}}}")
+    failure = F.raise_error(f"a file in {folder} has a quote that is never closed")
+    return apply_schema(fields.where(F.when(swallowed, failure).otherwise(True)), schema)
+
+
 def apply_schema(fields: DataFrame, schema: StructType | str) -> DataFrame:
     """Turn raw CSV fields into typed columns, with the missing tokens as null."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

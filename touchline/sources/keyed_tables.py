@@ -1,71 +1,134 @@
-"""A Parquet table that takes upserts, for the streaming jobs to keep current.
+"""Parquet tables that the streaming jobs keep current, at a cost that follows what a batch changes.
 
-An upsert writes only the changed rows, into a folder named after its version, and a reader takes
-each key from the latest version that has it. Writing a version again replaces it, so a batch that
-is repeated after a stop changes nothing. Every few versions hold the whole table, which bounds
-what a reader has to merge. Older folders are never read again and can be expired.
+Rows are laid out in buckets by a hash of their keys. A batch writes only its own rows, into a
+folder named after its version, and looks only into the buckets of its own keys. Writing a version
+again replaces it, so a batch that is repeated after a stop changes nothing. A bucket that has
+gathered too many folders is rewritten as one. Each version ends with an index of the folders in
+use; the others are never read again and can be expired.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.columns import stack_tables
-from touchline.runtime import local_frame
+from touchline.runtime import local_frame, shuffle_partitions
 from touchline.sources import storage
 
-_CHANGES, _WHOLE = "changes", "whole"
+BUCKET = "key_bucket"
+
+
+@dataclass
+class _Index:
+    """The number of buckets, and for each one's path the version folders that hold its rows."""
+
+    n_buckets: int
+    folders: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """The table in ``folder``. A key may have several rows; an upsert replaces all of them."""
+class BucketedTable:
+    """The table in ``folder``, to which rows are appended.
+
+    Attributes:
+        partition_by: integer columns without nulls, each value of which gets its own buckets.
+        n_buckets: fixed by the first write; by default the session's shuffle partitions.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    partition_by: Sequence[str] = ()
+    n_buckets: int | None = None
     compact_every: int = 16
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        ``keys_of`` keeps only the keys that occur in that table. They are picked out before the
-        versions are merged, so for a small batch the rest of the table is scanned but not shuffled.
+        ``keys_of`` keeps only the keys that occur in that table, and reads only their buckets.
         """
-        reader = self.spark.read.schema(self.schema)
-        versions = [
-            reader.parquet(f"{self.folder}/{name}").withColumn("_age", F.lit(age))
-            for age, name in enumerate(self._live_folders(before))
+        index = self._index(before)
+        if keys_of is None or not index.folders:
+            return self._resolve(self._scan(index, index.folders))
+        touched = self._bucketed(keys_of, index).select(*self._levels).distinct().collect()
+        paths = ["/".join(map("{}={}".format, self._levels, values)) for values in touched]
+        key = F.struct(*self.keys)
+        wanted = keys_of.select(key.alias("_wanted")).distinct()
+        return self._resolve(self._scan(index, paths).join(wanted, key == F.col("_wanted"), "semi"))
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows``. Versions must not fall from call to call."""
+        index = self._index(before=version)
+        changes, whole = f"{version:010d}-changes", f"{version:010d}-whole"
+        for path in self._write(rows, index, changes):
+            index.folders.setdefault(path, []).append(changes)
+        crowded = [path for path, names in index.folders.items() if len(names) > self.compact_every]
+        if crowded:
+            self._write(self._resolve(self._scan(index, crowded)), index, whole)
+            index.folders.update({path: [whole] for path in crowded})
+        storage.write_json(self.spark, f"{self.folder}/{changes}/_index.json", asdict(index))
+
+    @property
+    def _levels(self) -> list[str]:
+        return [*self.partition_by, BUCKET]
+
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        """The table's rows, given all stored ones with the ``_folder`` of each."""
+        return stored.drop("_folder")
+
+    def _bucketed(self, rows: DataFrame, index: _Index) -> DataFrame:
+        types = StructType.fromDDL(self.schema)
+        hashed = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in self.keys))
+        return rows.withColumn(BUCKET, F.pmod(hashed, F.lit(index.n_buckets)))
+
+    def _write(self, rows: DataFrame, index: _Index, name: str) -> list[str]:
+        """Write one version folder, and return the paths of the buckets that got rows."""
+        bucketed = self._bucketed(rows.select(StructType.fromDDL(self.schema).names), index)
+        target = f"{self.folder}/{name}"
+        storage.write_parquet(bucketed.hint("rebalance", *self._levels), target, *self._levels)
+        return storage.list_partitions(self.spark, target, self._levels)
+
+    def _scan(self, index: _Index, buckets: Iterable[str]) -> DataFrame:
+        paths = [
+            f"{self.folder}/{name}/{bucket}"
+            for bucket in buckets
+            for name in index.folders.get(bucket, ())
         ]
-        if not versions:
-            return local_frame(self.spark, [], self.schema)
-        rows = stack_tables(versions)
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(versions) > 1:
-            newest = F.min("_age").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where("_age = _newest")
-        return rows.select(StructType.fromDDL(self.schema).names)
+        if not paths:
+            return local_frame(self.spark, [], f"{self.schema}, _folder string")
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        path = F.col("_metadata.file_path")
+        from_path = {
+            name: F.regexp_extract(path, rf".*/{name}=(-?\d+)/", 1).cast(rows.schema[name].dataType)
+            for name in self.partition_by
+        }
+        folder = F.element_at(F.split(path, "/"), -2 - len(self._levels))
+        return rows.withColumns({**from_path, "_folder": folder})
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Replace the rows of the keys in ``rows``. Versions must not fall from call to call."""
-        changes = rows.select(StructType.fromDDL(self.schema).names)
-        storage.write_parquet(changes, f"{self.folder}/{version:010d}-{_CHANGES}")
-        if len(self._live_folders(version + 1)) > self.compact_every:
-            storage.write_parquet(self.read(version + 1), f"{self.folder}/{version:010d}-{_WHOLE}")
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The complete versions, newest first, back to the latest that holds the whole table."""
-        live = []
+    def _index(self, before: int | None) -> _Index:
+        """The index of the latest version that was written to its end."""
         for name in reversed(storage.list_names(self.spark, self.folder)):
-            version, _, kind = name.partition("-")
+            version, path = name.partition("-")[0], f"{self.folder}/{name}/_index.json"
             wanted = version.isdigit() and (before is None or int(version) < before)
-            if wanted and storage.is_complete(self.spark, f"{self.folder}/{name}"):
-                live.append(name)
-                if kind == _WHOLE:
-                    break
-        return live
+            if wanted and storage.exists(self.spark, path):
+                with suppress(json.JSONDecodeError):
+                    return _Index(**storage.read_json(self.spark, path))
+        return _Index(self.n_buckets or shuffle_partitions(self.spark), {})
+
+
+class KeyedTable(BucketedTable):
+    """A table that takes upserts: a reader takes each key from the latest version that has it."""
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Replace all rows of the keys in ``rows``. Versions must not fall from call to call."""
+        self.append(rows, version)
+
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        newest = F.max("_folder").over(Window.partitionBy(*self.keys))
+        latest = stored.withColumn("_newest", newest).where("_folder = _newest")
+        return latest.drop("_folder", "_newest")

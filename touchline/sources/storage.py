@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder at ``path`` is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`write_parquet` ran to its end in ``folder``."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -41,6 +47,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_partitions(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """The paths, such as ``a=1/b=2``, of the partitions in a folder laid out by ``columns``."""
+    file_system, pattern = _resolve(spark, "/".join([folder, *(f"{name}=*" for name in columns)]))
+    found = (status.getPath().toString() for status in file_system.globStatus(pattern))
+    return sorted("/".join(path.split("/")[-len(columns) :]) for path in found)
+
+
+def count_data_files(spark: SparkSession, path: str, at_most: int) -> int:
+    """The number of files at or below ``path`` that are not hidden. Counting stops at a limit."""
+    file_system, location = _resolve(spark, path)
+    files, count = file_system.listFiles(location, True), 0
+    while count < at_most and files.hasNext():
+        count += not files.next().getPath().getName().startswith(("_", "."))
+    return count
+
+
 def replaceable(spark: SparkSession, folder: str) -> str:
     """Return ``folder`` if it holds nothing but earlier output. Anything else there is an error."""
     foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]

@@ -3,18 +3,25 @@
 Lines are rows of ``line_no`` and ``line_text``, whether they come from a text file or a table.
 """
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import NUMBER_PATTERN
 from touchline.functions.text import strip_whitespace
 from touchline.operators.columns import evaluate_once
 from touchline.operators.ranking import number_rows
+from touchline.runtime import materialize
 from touchline.sources import storage
 from touchline.sources.catalog import parquet_path
 
+logger = logging.getLogger(__name__)
+
+# In place of a width: take the commonest one in the file.
+ANY_WIDTH = 0
 LINES_TABLE = "vector_lines"
 LINES_SCHEMA = "line_no bigint, line_text string"
 OK, WRONG_WIDTH, BAD_NUMBER = "ok", "wrong_width", "bad_number"
@@ -26,24 +33,74 @@ class BadLineError(ValueError):
     """A line of a vector file is not a vector."""
 
 
+class VectorFile(NamedTuple):
+    """The checkpointed result of :func:`parse_lines`, and the width that the lines were held to."""
+
+    lines: DataFrame
+    width: int
+
+    def report(self, quarantine: str | None = None, strict: bool = False) -> int:
+        """Log and return the number of bad lines, and write them to a folder if one is given."""
+        bad = bad_lines(self.lines)
+        if quarantine:
+            storage.write_parquet(bad, quarantine)
+        n_bad, first = bad.agg(F.count("*"), F.min("line_no")).first()
+        if n_bad:
+            fate = f"set aside in {quarantine}" if quarantine else "left out"
+            message = f"{n_bad} bad lines, the first of them line {first}, {fate}"
+            if strict:
+                raise BadLineError(message)
+            logger.warning(message)
+        return n_bad
+
+
+def load_vectors(spark: SparkSession, source: str, width: int, keyed: bool = False) -> VectorFile:
+    """Read and validate a vector file. With ``keyed``, a line's first field is its id."""
+    lines = read_keyed_lines(spark, source) if keyed else read_lines(spark, source)
+    if width == ANY_WIDTH:
+        width = commonest_width(lines)
+    return VectorFile(materialize(parse_lines(lines, width)), width)
+
+
+def has_lines_table(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is a folder that holds the table ``vector_lines``."""
+    return storage.exists(spark, parquet_path(source, LINES_TABLE))
+
+
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of the table ``vector_lines`` under ``source``, or of the text at ``source``.
+    """The lines of the table ``vector_lines`` under ``source``, or of the text at ``source``."""
+    if has_lines_table(spark, source):
+        return spark.read.parquet(parquet_path(source, LINES_TABLE))
+    return read_text_lines(spark, source)
 
-    Text lines are numbered from 1, through all files of a folder in the order of their names.
-    """
-    table = parquet_path(source, LINES_TABLE)
-    if storage.exists(spark, table):
-        return spark.read.parquet(table)
+
+def read_text_lines(spark: SparkSession, source: str | list[str], start: int = 1) -> DataFrame:
+    """The lines of text files, numbered through all of them in the order of their names."""
     placed = spark.read.text(source, lineSep="\n").select(
         F.col("value").alias("line_text"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
     )
-    numbered = number_rows(placed, placed.columns[1:], "line_no", start=1)
+    numbered = number_rows(placed, placed.columns[1:], "line_no", start=start)
     return numbered.select("line_no", "line_text")
 
 
+def _all_finite(numbers: Column | str) -> Column:
+    """A well-formed number such as 1e999 can still be too large for a double."""
+    return F.greatest(F.array_max(numbers), -F.array_min(numbers)) < float("inf")
+
+
+def commonest_width(lines: DataFrame) -> int:
+    """The width of most lines that hold only finite numbers: the smallest on a tie, 1 if none."""
+    text = strip_whitespace("line_text")
+    numeric = lines.where(text.rlike(rf"\A{_FIELD_PATTERN}(?:\t{_FIELD_PATTERN})*+\z"))
+    vectors = evaluate_once(numeric, numbers=F.split(text, "\t").cast("array<double>"))
+    widths = vectors.where(_all_finite("numbers")).groupBy(F.size("numbers").alias("width")).count()
+    commonest = widths.orderBy(F.desc("count"), "width").first()
+    return commonest.width if commonest else 1
+
+
 def parse_lines(lines: DataFrame, width: int) -> DataFrame:
     """Drop blank lines and add ``status`` and ``n_fields``.
 
@@ -55,8 +112,7 @@ def parse_lines(lines: DataFrame, width: int) -> DataFrame:
     )
     fields = F.split("_text", "\t")
     numbers = F.when(well_formed, fields.cast("array<double>"))
-    # A well-formed number such as 1e999 can still be too large for a double.
-    finite = F.greatest(F.array_max("_numbers"), -F.array_min("_numbers")) < float("inf")
+    finite = _all_finite("_numbers")
     n_fields = F.when(F.col("_numbers").isNotNull(), width).otherwise(F.size(fields))
     verdicts = {
         "status": F.when(finite, OK).when(n_fields == width, BAD_NUMBER).otherwise(WRONG_WIDTH),
@@ -86,7 +142,17 @@ def write_vectors(df: DataFrame, key: str, names: Sequence[str], folder: str) ->
     df.select(key, *names).write.csv(target, "overwrite", sep="\t")
 
 
-def read_keyed_lines(spark: SparkSession, source: str) -> DataFrame:
+def write_array_vectors(df: DataFrame, key: str, array: str, folder: str) -> None:
+    """Like :func:`write_vectors`, for an array column of any width.
+
+    A null element, or an array without any, is written as NaN, so that a reader reports its line.
+    """
+    values = F.array_join(F.col(array).cast("array<double>").cast("array<string>"), "\t", "NaN")
+    line = F.concat_ws("\t", key, F.when(values != "", values).otherwise("NaN"))
+    df.select(line).write.mode("overwrite").text(storage.replaceable(df.sparkSession, folder))
+
+
+def read_keyed_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """The lines written by :func:`write_vectors`, with the key of each as its ``line_no``."""
     parts = F.split("value", "\t", limit=2)
     return (

@@ -1,23 +1,28 @@
-"""Streams of arriving files, and running a job over all that has arrived."""
+"""Streams of arriving files, and running a job over all that has arrived.
+
+Spark remembers files by their paths, so new rows must arrive as new files.
+"""
 
-import logging
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from touchline.runtime import local_frame
 from touchline.sources import csv_tables, storage
-from touchline.sources.catalog import load_table, parquet_path
+from touchline.sources.catalog import locate_table
 from touchline.sources.schemas import SCHEMAS
 
-logger = logging.getLogger(__name__)
-
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+# Reads newly arrived files, given their paths and the rows that were staged before them.
+FileReader = Callable[[list[str], DataFrame], DataFrame]
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -31,41 +36,71 @@ def read_arrivals(
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
-        return reader.schema(declared).parquet(folder)
+        return reader.schema(declared).parquet(folder).select(declared.names)
     if file_format != "csv":
         raise ValueError(f"arriving files must be parquet or csv, not {file_format}")
-    as_text = StructType([StructField(name, StringType()) for name in declared.names])
-    fields = reader.schema(as_text).options(**csv_tables.READ_OPTIONS).csv(folder)
-    return csv_tables.apply_schema(fields, declared)
+    return csv_tables.read_csv_stream(reader, folder, declared)
+
+
+def _files_per_batch(spark: SparkSession, path: str) -> int:
+    n_files = storage.count_data_files(spark, path, REPLAY_BATCHES * FILES_PER_BATCH)
+    return max(math.ceil(n_files / REPLAY_BATCHES), 1)
 
 
-def replay(
-    table: DataFrame, path: str, schema: str, folder: str, batches: int = REPLAY_BATCHES
+def stage_files(
+    spark: SparkSession, path: str, read: FileReader, schema: str, folder: str
 ) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill the job that runs in ``folder``.
+    """Cut the files at ``path`` that no earlier run has seen into parts, and stream all parts.
 
-    If ``path`` is a folder of enough Parquet files, they are streamed where they are, and files
-    added later reach the job's next run. Any other table is copied, once, into one file per batch
-    in ``<folder>/arrivals``, and that is then the place for later files.
+    The files are themselves a stream with a checkpoint, so each one is staged exactly once.
     """
-    spark, copy = table.sparkSession, f"{folder}/arrivals"
+    parts = f"{folder}/arrivals/parts"
+    parent, _, name = path.rstrip("/").rpartition("/")
+    # A stream can watch a single file only through a pattern.
+    watched = f"{parent or '.'}/{{{name}}}"
+    files = spark.readStream.load(
+        watched,
+        "binaryFile",
+        _FILE_SCHEMA,
+        maxFilesPerTrigger=FILES_PER_BATCH,
+        recursiveFileLookup=True,
+    )
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(row.path for row in batch.collect())
+        earlier = read_batches(spark, parts, schema, before=batch_id)
+        rows = read(paths, earlier).select(earlier.columns) if paths else earlier.limit(0)
+        part_size = math.ceil(rows.count() / REPLAY_BATCHES)
+        storage.write_parquet(rows, f"{parts}/batch_id={batch_id}", rows_per_file=part_size)
+
+    drain(files.select("path"), stage, f"{folder}/arrivals")
+    per_batch = _files_per_batch(spark, parts)
+    return read_arrivals(spark, f"{parts}/*", schema, files_per_batch=per_batch)
 
-    def n_files(location: str) -> int:
-        return sum(name.endswith(".parquet") for name in storage.list_names(spark, location))
 
-    if has_started(spark, folder):
-        if storage.is_complete(spark, copy):
-            logger.warning("resuming from %s; later changes to the table itself are not seen", copy)
-    elif n_files(path) < batches:
-        storage.write_parquet(table, copy, rows_per_file=math.ceil(table.count() / batches))
-    source = copy if storage.is_complete(spark, copy) else path
-    files_per_batch = min(math.ceil(n_files(source) / batches), FILES_PER_BATCH)
-    return read_arrivals(spark, source, schema, files_per_batch=files_per_batch)
+def replay_table(
+    spark: SparkSession, root: str, name: str, folder: str, schema: str | None = None
+) -> DataFrame:
+    """A table under ``root`` as a stream of several batches, for the job that runs in ``folder``.
+
+    The table's own location is always watched, so every later file reaches the job's next run. If
+    it starts with too few files for several batches, its files go through :func:`stage_files`.
+    """
+    (path, file_format), schema = locate_table(spark, root, name), schema or SCHEMAS[name]
+    if not has_started(spark, f"{folder}/arrivals") and (
+        has_started(spark, folder)
+        or storage.count_data_files(spark, path, REPLAY_BATCHES) in (0, REPLAY_BATCHES)
+    ):
+        options = {"file_format": file_format, "files_per_batch": _files_per_batch(spark, path)}
+        return read_arrivals(spark, path, schema, **options)
 
+    def read(paths: list[str], _: DataFrame) -> DataFrame:
+        if file_format == "csv":
+            return csv_tables.read_csv_table(spark, paths, schema)
+        base = path if storage.is_folder(spark, path) else root
+        return spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
-def replay_table(spark: SparkSession, root: str, name: str, folder: str) -> DataFrame:
-    """Replay one of the raw tables under ``root`` with its declared schema."""
-    return replay(load_table(spark, root, name), parquet_path(root, name), SCHEMAS[name], folder)
+    return stage_files(spark, path, read, schema, folder)
 
 
 def has_started(spark: SparkSession, folder: str) -> bool:
@@ -94,9 +129,9 @@ def drain(
     query.awaitTermination()
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add a batch to an append-only table, replacing an earlier attempt at the same batch."""
-    storage.write_parquet(rows, f"{folder}/batch_id={batch_id}", *partition_by)
+    storage.write_parquet(rows, f"{folder}/batch_id={batch_id}")
 
 
 def read_batches(

@@ -5,23 +5,23 @@ its own folder, processes what has arrived, and returns the stored table. The jo
 subject backfills that table from the stored transfer history.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_day
-from touchline.operators.aggregates import distinct_values
-from touchline.operators.joins import prefilter
-from touchline.operators.seasons import filter_seasons, season_from_date
+from touchline.operators.seasons import season_from_date
 from touchline.plans.careers import latest_moves
 from touchline.plans.flows import PATH, team_leagues, with_leagues
 from touchline.plans.model_tables import LAST_SEASON, MODEL_COLUMNS
 from touchline.registry import job
-from touchline.runtime import run_concurrently
+from touchline.runtime import run_concurrently, shuffle_partitions
 from touchline.sources.catalog import load_table
-from touchline.sources.keyed_tables import KeyedTable
+from touchline.sources.keyed_tables import BucketedTable, KeyedTable
 from touchline.sources.schemas import TEAMS, TRANSFERS
 from touchline.sources.storage import output_folder
-from touchline.streaming.arrivals import append_batch, drain, read_batches, replay_table
+from touchline.streaming.arrivals import append_batch, drain, replay_table
 
 LANDED_SCHEMA = """player_id bigint, season_name string, transfer_date date, from_team_id bigint,
     to_team_id bigint, transfer_type string, value_at_transfer double, transfer_fee string,
@@ -30,25 +30,29 @@ FLOWS_SCHEMA = """season_id int, from_league string, to_league string, n bigint,
     last_transfer_date date"""
 MOVES_SCHEMA = """player_id bigint, move_rank int, transfer_date date, from_team_id bigint,
     to_team_id bigint"""
+# A history has about this many seasons, among which the landed table's buckets are shared.
+TYPICAL_SEASONS = 32
 
 
 def ingest_transfers(transfers: DataFrame, folder: str) -> DataFrame:
     """Land each distinct transfer once, by season, and set rows without a usable date aside.
 
-    Repeats are found by comparing a batch with the landed rows of just its own seasons and
-    players, so the stream keeps no state that grows with history.
+    Repeats are found by comparing a batch with just the buckets in which its own rows would lie, so
+    the stream keeps no state that grows with history.
     """
-    spark, target = transfers.sparkSession, f"{folder}/transfers"
+    spark = transfers.sparkSession
+    table = BucketedTable(
+        spark,
+        f"{folder}/transfers",
+        LANDED_SCHEMA,
+        keys=["player_id", "transfer_date"],
+        partition_by=["season_id"],
+        n_buckets=math.ceil(shuffle_partitions(spark) / TYPICAL_SEASONS),
+    )
 
     def land(batch: DataFrame, batch_id: int) -> None:
         dated = season_from_date(batch, "transfer_date")
-        new = dated.distinct()
-        if batch_id:
-            touched = [row.season_id for row in distinct_values(dated, "season_id").collect()]
-            landed = read_batches(spark, target, LANDED_SCHEMA, before=batch_id)
-            rivals = filter_seasons(landed, "season_id", only=touched)
-            new = new.subtract(prefilter(rivals, batch, "player_id"))
-        append_batch(new.hint("rebalance", "season_id"), target, batch_id, "season_id")
+        table.append(dated.distinct().subtract(table.read(batch_id, keys_of=dated)), batch_id)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         undated = batch.where(parse_day("transfer_date").isNull())
@@ -59,7 +63,7 @@ def ingest_transfers(transfers: DataFrame, folder: str) -> DataFrame:
         )
 
     drain(transfers, write_batch, folder)
-    return read_batches(spark, target, LANDED_SCHEMA)
+    return table.read()
 
 
 def keep_league_flows(transfers: DataFrame, teams: DataFrame, folder: str) -> DataFrame:

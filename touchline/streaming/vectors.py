@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.kmeans import assign_nearest
-from touchline.plans.vector_clustering import kmeans_warm_start
+from touchline.plans.vector_clustering import VECTOR_WIDTH, kmeans_warm_start
 from touchline.registry import job
 from touchline.runtime import cached, run_concurrently
 from touchline.sources import vector_files
-from touchline.sources.catalog import parquet_path
 from touchline.sources.models import load_clustering
 from touchline.sources.storage import output_folder
-from touchline.streaming.arrivals import append_batch, drain, has_started, read_batches, replay
+from touchline.sources.vector_files import LINES_SCHEMA, LINES_TABLE
+from touchline.streaming.arrivals import (
+    append_batch,
+    drain,
+    has_started,
+    read_batches,
+    replay_table,
+    stage_files,
+)
 
 ASSIGNMENTS_SCHEMA = "line_no bigint, cluster_id int, distance double"
 
@@ -37,19 +44,38 @@ def assign_arriving_lines(lines: DataFrame, model: str, folder: str) -> DataFram
     return read_batches(spark, target, ASSIGNMENTS_SCHEMA)
 
 
+def _arriving_lines(spark: SparkSession, source: str, keyed: bool, folder: str) -> DataFrame:
+    """The lines of a table or of text files. A later file's numbers follow the earlier ones."""
+    if vector_files.has_lines_table(spark, source):
+        return replay_table(spark, source, LINES_TABLE, folder, LINES_SCHEMA)
+
+    def read(paths: list[str], earlier: DataFrame) -> DataFrame:
+        if keyed:
+            return vector_files.read_keyed_lines(spark, paths)
+        return vector_files.read_text_lines(spark, paths, start=earlier.count() + 1)
+
+    return stage_files(spark, source, read, LINES_SCHEMA, folder)
+
+
 @job
 def stream_nearest_centroid(
-    spark: SparkSession, source: str, *, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    model: str | None = None,
+    width: int = VECTOR_WIDTH,
+    keyed: bool = False,
 ) -> DataFrame:
     """Stream a vector file through a saved clustering, by default one fitted on it beforehand.
 
-    The model is not fitted again when the stream resumes, so all lines meet the same centres.
+    The model is not fitted again when the stream resumes, so all lines meet the same centres. A
+    saved model brings its own width.
     """
     folder = output_folder(spark, source, output)
     if model is None:
         model = f"{folder}/clustering/model"
         if not has_started(spark, folder):
-            kmeans_warm_start(spark, source, output=f"{folder}/clustering")
-    table = parquet_path(source, vector_files.LINES_TABLE)
-    lines = replay(vector_files.read_lines(spark, source), table, vector_files.LINES_SCHEMA, folder)
-    return assign_arriving_lines(lines, model, folder)
+            fitted = f"{folder}/clustering"
+            kmeans_warm_start(spark, source, output=fitted, width=width, keyed=keyed)
+    return assign_arriving_lines(_arriving_lines(spark, source, keyed, folder), model, folder)

@@ -10,16 +10,16 @@ never spans two connected components.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ranking import top_rows
-from touchline.runtime import broadcast_if_small, materialize
+from touchline.operators.joins import Dimension
+from touchline.operators.ranking import running_totals, top_rows
+from touchline.runtime import materialize
+from touchline.sources.scratch import scratch_tables
 
-# Merging ends with the first level that adds less than this to modularity.
+# Merging ends with the first level that adds no more than this to modularity.
 MIN_GAIN = 0.005
-# A host admits at most this many communities per level; the others apply again at the next.
-ADMISSIONS_PER_LEVEL = 1000
 
 
 class Communities(NamedTuple):
@@ -32,7 +32,7 @@ class Communities(NamedTuple):
 class _Standing(NamedTuple):
     """The ``volume`` of each ``community``, the sum of those volumes, and the modularity."""
 
-    volumes: DataFrame
+    volumes: Dimension
     total: float | None
     modularity: float | None
 
@@ -61,67 +61,68 @@ def _links(edges: DataFrame) -> DataFrame:
 
 
 def _condense(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("community", "neighbour").agg(F.sum("n").alias("n")))
+    return links.groupBy("community", "neighbour").agg(F.sum("n").alias("n"))
 
 
 def _measure(links: DataFrame) -> _Standing:
     """Score a partition. The sums are exact, so that their order cannot sway a comparison."""
-    volumes = broadcast_if_small(
+    volumes = Dimension.of(
         links.groupBy("community").agg(
             F.expr("sum(n) AS volume"), F.expr("sum(if(community = neighbour, n, 0)) AS inside")
         )
     )
-    total, inside, squares = volumes.selectExpr(
+    total, inside, squares = volumes.table.selectExpr(
         "sum(volume)", "sum(inside)", "sum(cast(volume AS decimal(19)) * volume)"
     ).first()
     modularity = inside / total - int(squares) / total**2 if total else None
-    return _Standing(volumes.selectExpr("community", "double(volume) AS volume"), total, modularity)
+    as_doubles = volumes.table.selectExpr("community", "double(volume) AS volume")
+    return _Standing(volumes._replace(table=as_doubles), total, modularity)
 
 
 def _merge_by_levels(edges: DataFrame, min_gain: float) -> tuple[DataFrame, _Standing]:
     """Merge on the condensed graph, and relabel the edges once at the end."""
-    links = _condense(_links(edges))
-    standing = _measure(links)
-    fates = standing.volumes.selectExpr("community AS origin", "community")
-    while standing.total:
-        merges = broadcast_if_small(_choose_merges(links, standing))
-        fates = _follow(fates, merges, "community")
-        links = _condense(_follow(links, merges, "community", "neighbour"))
-        before, standing = standing, _measure(links)
-        if standing.modularity - before.modularity < min_gain:
-            break
-    relabelled = _follow(edges, broadcast_if_small(fates), "a_community", "b_community")
+    with scratch_tables(edges.sparkSession) as scratch:
+        links = scratch.save(_condense(_links(edges)))
+        standing = _measure(links)
+        fates = standing.volumes.table.selectExpr("community AS origin", "community")
+        while standing.total:
+            merges = Dimension.of(_choose_merges(links, standing))
+            fates = scratch.save(_follow(fates, merges, "community"))
+            links = scratch.save(_condense(_follow(links, merges, "community", "neighbour")))
+            before, standing = standing, _measure(links)
+            if standing.modularity - before.modularity <= min_gain:
+                break
+        relabelled = _follow(edges, Dimension.of(fates), "a_community", "b_community")
     return materialize(relabelled), standing
 
 
 def _choose_merges(links: DataFrame, standing: _Standing) -> DataFrame:
     """Each ``community`` that joins a ``host`` at this level. A host does not move itself."""
     volumes, total, _ = standing
+    applicants = volumes.join(links.withColumnRenamed("neighbour", "host"), "community", "volume")
     options = (
-        links.withColumnRenamed("neighbour", "host")
-        .join(volumes, "community")
-        .join(volumes.toDF("host", "host_volume"), "host")
+        volumes.join(applicants, "host", "host_volume")
         .where("(volume, community) < (host_volume, host)")
         .withColumn("gain", F.col("n") - F.col("volume") * F.col("host_volume") / total)
         .where("gain > 0")
     )
     applications = top_rows(options, 1, [F.desc("gain"), "host"], by=["community"])
     hosts = applications.selectExpr("host AS community").distinct()
-    queue = top_rows(
+    queue = running_totals(
         applications.join(hosts, "community", "left_anti"),
-        ADMISSIONS_PER_LEVEL,
         [F.desc(F.col("n") / F.col("volume")), "community"],
+        "volume",
+        "ahead",
         by=["host"],
     )
-    ahead = F.sum("volume").over(Window.partitionBy("host").orderBy("rank")) - F.col("volume")
-    gain_on_arrival = F.col("n") - F.col("volume") * (F.col("host_volume") + ahead) / total
-    return queue.withColumn("gain", gain_on_arrival).where("gain > 0").select("community", "host")
+    gain_on_arrival = F.col("n") - F.col("volume") * (F.col("host_volume") + F.col("ahead")) / total
+    return queue.where(gain_on_arrival > 0).select("community", "host")
 
 
-def _follow(df: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+def _follow(df: DataFrame, moves: Dimension, *columns: str) -> DataFrame:
     """Replace the communities in the columns by those that they moved to."""
     for column in columns:
-        moved = df.join(moves.toDF(column, "_to"), column, "left")
+        moved = moves.join(df, column, "_to", how="left")
         df = moved.withColumn(column, F.coalesce("_to", column)).select(df.columns)
     return df
 
@@ -135,6 +136,6 @@ def _choose_anew(edges: DataFrame, standing: _Standing, side: str, other: str) -
     degrees = ties.groupBy(side).agg(F.sum("n").alias("degree"))
     others_volume = F.expr(f"volume - if(community = {own}, degree, 0)")
     gain = F.col("n") - F.col("degree") * others_volume / standing.total
-    options = ties.join(standing.volumes, "community").join(degrees, side)
+    options = standing.volumes.join(ties, "community", "volume").join(degrees, side)
     best = top_rows(options, 1, [F.desc(gain), "community"], by=[side])
     return edges.drop(own).join(best.select(side, F.col("community").alias(own)), side)

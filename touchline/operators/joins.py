@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.sql_text import quoted
 from touchline.operators.columns import stack_tables
-from touchline.runtime import broadcast_copy, broadcast_if_small
+from touchline.runtime import broadcast_copy, broadcast_if_small, materialize
 
 # A key is hot if it has this many rows, and at least one part in MAX_HOT_KEYS of all rows.
 MIN_HOT_ROWS = 10_000
@@ -36,17 +37,6 @@ def flag_existence(df: DataFrame, events: DataFrame, keys: Sequence[str], flag:
     return df.join(seen, list(keys), "left").fillna(0, subset=[flag])
 
 
-def prefilter(df: DataFrame, probe: DataFrame, key: str) -> DataFrame:
-    """Before a join with ``probe``, drop the rows that cannot match, if that takes no shuffle.
-
-    A small batch then moves only its own keys' rows of a large table.
-    """
-    wanted = broadcast_copy(probe.select(key).distinct())
-    if wanted is None:
-        return df
-    return df.join(wanted.toDF("_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
-
-
 def hot_keys(df: DataFrame, key: str) -> list:
     """The keys, null among them, that have too many rows for one task, from a fixed-size sketch."""
     n_rows, commonest = df.selectExpr(
@@ -70,6 +60,26 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.where(~is_hot).join(lookup, key, how).unionByName(crowded)
 
 
+class Dimension(NamedTuple):
+    """A computed lookup table for several joins: a broadcast copy if small, else a checkpoint."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Dimension":
+        """Compute ``table``, whose first column is its key."""
+        copy = broadcast_copy(table)
+        return cls(materialize(table), False) if copy is None else cls(copy, True)
+
+    def join(self, facts: DataFrame, key: str, *values: str, how: str = "inner") -> DataFrame:
+        """Join to ``facts`` under these column names. Hot keys are isolated, except in streams."""
+        renamed = self.table.toDF(key, *values)
+        if self.is_small or facts.isStreaming:
+            return facts.join(renamed, key, how)
+        return lookup_join(facts, renamed, key, how)
+
+
 def dimension_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:

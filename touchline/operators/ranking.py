@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.runtime import broadcast_if_small, materialize
@@ -71,6 +71,31 @@ def number_rows(
     )
 
 
+def running_totals(
+    df: DataFrame, order: Order, amount: str, name: str, *, by: Sequence[str]
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows that come before each one in its group.
+
+    As in :func:`number_rows`, a large group is summed in ranges by many tasks.
+    """
+    piece = F.struct(F.spark_partition_id().alias("_range"), *by)
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_piece", piece))
+
+    def sum_before(column: str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    ranges = Window.partitionBy(*(F.col("_piece")[key] for key in by)).orderBy("_piece._range")
+    pieces = ranged.groupBy("_piece").agg(F.sum(amount).alias("total"))
+    shifts = pieces.select("_piece", sum_before("total", ranges).alias("_shift"))
+    return (
+        ranged.withColumn(name, sum_before(amount, Window.partitionBy("_piece").orderBy(*order)))
+        .join(shifts, "_piece")
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("_piece", "_shift")
+    )
+
+
 def spread_ranks(
     ranked: DataFrame, key: str, rank: str, n: int, values: Sequence[str], prefix: str
 ) -> DataFrame:

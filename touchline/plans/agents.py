@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.text import collapse_whitespace
 from touchline.operators import cooccurrence
 from touchline.operators.columns import evaluate_once
-from touchline.operators.communities import bipartite_communities
+from touchline.operators.communities import MIN_GAIN, bipartite_communities
 from touchline.operators.ranking import top_rows, top_rows_with_share
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small
@@ -167,13 +167,14 @@ def club_agent_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def agent_communities(spark: SparkSession, root: str) -> DataFrame:
+def agent_communities(spark: SparkSession, root: str, *, min_gain: float = MIN_GAIN) -> DataFrame:
     """Communities of agents and the clubs that they work with, across leagues.
 
     One row per agent and per club, with the ``weight`` of its pairings. ``community`` is an
     arbitrary label, and ``modularity`` scores the whole partition: 0 is no better than chance.
+    Merging stops once a level adds no more than ``min_gain`` to it; 0 merges while anything gains.
     """
-    nodes, modularity = bipartite_communities(_pair_counts(_pairings(spark, root)))
+    nodes, modularity = bipartite_communities(_pair_counts(_pairings(spark, root)), min_gain)
     return nodes.select(
         F.when(F.col("side") == "a", "agent").otherwise("club").alias("node_type"),
         F.col("node").alias("node_name"),

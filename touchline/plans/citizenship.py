@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import collapsed_or_null, split_items, strip_whitespace
 from touchline.operators import cooccurrence
-from touchline.operators.joins import lookup_join
+from touchline.operators.joins import dimension_join, lookup_join
 from touchline.registry import job
-from touchline.runtime import broadcast_if_small
 from touchline.sources.catalog import load_tables
 from touchline.sources.schemas import NATIONAL, PROFILES, TEAMS
 
@@ -44,7 +43,7 @@ def join_national_teams(national: DataFrame, teams: DataFrame) -> DataFrame:
         collapsed_or_null("club_name").alias("team_name"),
         collapsed_or_null("country_name").alias("team_country"),
     )
-    return national.join(broadcast_if_small(sides), "team_id")
+    return dimension_join(national, sides, "team_id")
 
 
 def _pair_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +90,7 @@ def dual_citizen_team_choice(spark: SparkSession, root: str) -> DataFrame:
     countries = teams.select("club_id", strip_whitespace("country_name")).toDF("team_id", "country")
     # However many records a player has, the set cannot outgrow the list of countries.
     represented = (
-        _caps(national)
-        .join(broadcast_if_small(countries.distinct()), "team_id", "left")
+        dimension_join(_caps(national), countries.distinct(), "team_id", "left")
         .groupBy("player_id")
         .agg(F.collect_set("country").alias("represented"))
     )

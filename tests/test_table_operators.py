@@ -142,6 +142,30 @@ def test_each_copy_of_a_repeated_row_is_its_own_candidate(spark):
     assert rows(sampling.sample_rows(table.repartition(5), 3000)) == rows(sample)
 
 
+def test_the_rows_that_a_sample_sorts_do_not_grow_with_the_table(spark, monkeypatch):
+    unnarrowed = rows(sampling.sample_rows(spark.range(20_000), 50))
+    monkeypatch.setattr(sampling, "FIRST_BITS", 4)
+    monkeypatch.setattr(sampling, "MAX_CELLS", 800)
+    in_cells, searched = sampling._in_cells, []
+
+    def noting(*arguments):
+        searched.append(in_cells(*arguments))
+        return searched[-1]
+
+    monkeypatch.setattr(sampling, "_in_cells", noting)
+    for n_rows in (2_000_000, 20_000):
+        sample = rows(sampling.sample_rows(spark.range(n_rows), 50))
+        assert len(sample) == 50 and searched[-1].count() <= (sampling.SORTED_PER_DRAW + 1) * 50
+    assert sample == unnarrowed
+
+
+def test_running_totals_run_through_the_ranges_of_a_large_group(spark):
+    table = spark.range(3000).selectExpr("id", "nullif(id % 10 = 0, true) AS g", "id % 7 AS x")
+    found = ranking.running_totals(table, ["id"], "x", "before", by=["g"]).toPandas()
+    found = found.sort_values("id")
+    assert (found.before == found.groupby("g", dropna=False).x.cumsum() - found.x).all()
+
+
 def test_a_sample_larger_than_the_table_is_the_table(spark):
     table = local_frame(spark, zip([1, 1, None, 2]), "x int")
     assert_same_table(sampling.sample_rows(table, 10).drop("draw_no"), table)

@@ -5,16 +5,22 @@ import random
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED, seeded_hash, seeded_uniform
 from touchline.operators.columns import stack_tables
 from touchline.operators.ranking import number_rows, top_rows
-from touchline.runtime import local_frame
+from touchline.runtime import broadcast_if_small, local_frame
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-ROW_BUCKETS = 2**16
+# The search for sampled rows starts with this many bits of their hashes, and ends once it has no
+# more than this many rows to sort for each one drawn. A pass fetches the sizes of a bounded number
+# of cells.
+FIRST_BITS = 16
+SORTED_PER_DRAW = 16
+MAX_CELLS = 2**20
+HASH_BITS = 63
 
 
 def sample_by_key(
@@ -38,56 +44,92 @@ def _smallest_draws(
     return drawn.withColumn("draw_no", F.col("draw_no") - 1)
 
 
+def _cell(n_bits: int) -> Column:
+    return F.shiftright("_hash", HASH_BITS - n_bits)
+
+
+def _in_cells(rows: DataFrame, cells: np.ndarray, n_bits: int) -> DataFrame:
+    """The rows whose hash starts like one of the ``cells``."""
+    listed = local_frame(rows.sparkSession, zip(np.unique(cells).tolist()), "_cell bigint")
+    return rows.withColumn("_cell", _cell(n_bits)).join(F.broadcast(listed), "_cell", "left_semi")
+
+
+def _locate_draws(rows: DataFrame, n: int, seed: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Draw positions in the order of ``_hash``, and narrow down the cells in which they lie.
+
+    Returns the number of leading bits that make a cell, and each draw's cell and offset in it.
+    """
+    n_bits, step, cells, offsets = FIRST_BITS, FIRST_BITS, None, None
+    while True:
+        searched = rows if cells is None else _in_cells(rows, cells, n_bits - step)
+        counted = searched.groupBy(_cell(n_bits).alias("cell")).agg(
+            F.count("*").alias("size"), (F.min("_hash") < F.max("_hash")).alias("mixed")
+        )
+        finer, sizes, mixed = (c.to_numpy() for c in counted.toArrow().sort_by("cell").columns)
+        starts = sizes.cumsum() - sizes
+        if cells is None:
+            total = int(sizes.sum())
+            positions = np.array(random.Random(seed).sample(range(total), min(n, total)), np.int64)
+        else:
+            positions = starts[np.searchsorted(finer, cells << step)] + offsets
+        holders = np.searchsorted(starts, positions, side="right") - 1
+        cells, offsets, held = finer[holders], positions - starts[holders], np.unique(holders)
+        # A cell with a single hash holds copies of one row, which are counted and not sorted.
+        if sizes[held][mixed[held]].sum() <= SORTED_PER_DRAW * n:
+            return n_bits, cells, offsets
+        step = min(max(int(math.log2(MAX_CELLS / len(held))), 1), HASH_BITS - n_bits)
+        n_bits += step
+
+
 def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``min(n, rows)`` rows of a table without a key, drawn uniformly, with ``draw_no`` from 0.
 
     Each copy of a repeated row is a candidate of its own, so the row's hash cannot be its draw.
-    Instead, positions are drawn in an order that depends only on the content: by hash bucket, then
-    by value. The bucket sizes tell which buckets hold those positions, and only they are sorted.
+    Instead, positions are drawn in an order that depends only on the content: by hash, then by
+    value. Counts of ever longer prefixes of the hash close in on those positions, so the rows that
+    are shuffled and sorted follow ``n`` and not the size of the table.
     """
-    rows = df.withColumn(
-        "_bucket", F.pmod(seeded_hash(seed, "rows", *df.columns), F.lit(ROW_BUCKETS))
-    )
-    sizes = rows.groupBy("_bucket").count().toArrow().sort_by("_bucket")
-    buckets, counts = sizes["_bucket"].to_numpy(), sizes["count"].to_numpy()
-    total, ends = int(counts.sum()), counts.cumsum()
-    positions = np.array(random.Random(seed).sample(range(total), min(n, total)), dtype=np.int64)
-    holders = np.searchsorted(ends, positions, side="right")
-    offsets = positions - (ends - counts)[holders]
-    wanted = F.broadcast(
-        local_frame(
-            df.sparkSession,
-            zip(range(len(positions)), buckets[holders].tolist(), offsets.tolist()),
-            "draw_no int, _bucket bigint, _offset bigint",
-        )
+    rows = df.withColumn("_hash", F.shiftrightunsigned(seeded_hash(seed, "rows", *df.columns), 1))
+    n_bits, cells, offsets = _locate_draws(rows, n, seed)
+    wanted = local_frame(
+        df.sparkSession,
+        zip(range(len(cells)), cells.tolist(), offsets.tolist()),
+        "draw_no int, _cell bigint, _offset bigint",
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy(*df.columns)
-    spans = (
-        rows.join(wanted, "_bucket", "left_semi")
-        .groupBy("_bucket", *df.columns)
+    in_cell = Window.partitionBy("_cell").orderBy("_hash", *df.columns)
+    return (
+        _in_cells(rows, cells, n_bits)
+        .groupBy("_cell", "_hash", *df.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn(
-            "_end", F.sum("_copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        .withColumn("_end", F.sum("_copies").over(in_cell))
+        .join(F.broadcast(wanted), "_cell")
+        .where("_offset >= _end - _copies AND _offset < _end")
+        .select("draw_no", *df.columns)
     )
-    drawn = spans.join(wanted, "_bucket").where("_offset >= _end - _copies AND _offset < _end")
-    return drawn.select("draw_no", *df.columns)
 
 
 def stratified_split(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a column ``split`` that divides each class 70/20/10 into train, validation and test.
 
     Of a class of n rows, exactly h = ceil(3n / 10) are held out, and ceil(h / 3) of them are test.
+    Only the unique keys are sorted, to find the two draws at which each class is cut. The table
+    itself is read again and compared with those.
     """
-    order = [seeded_hash(seed, "split", key), key]
-    shuffled = number_rows(df, order, "_turn", by=[label], size="_class_size")
-    n_held_out = F.expr("(3 * _class_size + 9) DIV 10")
+    group = F.struct(label)
+    draw = F.struct(seeded_hash(seed, "split", key).alias("hash"), F.col(key).alias("key"))
+    draws = df.select(group.alias("_class"), draw.alias("draw"))
+    turns = number_rows(draws, ["draw"], "turn", by=["_class"], start=1, size="size")
+    cuts = turns.groupBy("_class").agg(
+        F.expr("max(draw) FILTER (WHERE turn = (size + 9) DIV 10) AS _last_test"),
+        F.expr("max(draw) FILTER (WHERE turn = (3 * size + 9) DIV 10) AS _last_held_out"),
+    )
     split = (
-        F.when(3 * F.col("_turn") < n_held_out, TEST)
-        .when(F.col("_turn") < n_held_out, VALIDATION)
+        F.when(draw <= F.col("_last_test"), TEST)
+        .when(draw <= F.col("_last_held_out"), VALIDATION)
         .otherwise(TRAIN)
     )
-    return shuffled.select(*df.columns, split.alias("split"))
+    cut = df.join(broadcast_if_small(cuts), group == F.col("_class"))
+    return cut.select(*df.columns, split.alias("split"))
 
 
 def limit_splits(

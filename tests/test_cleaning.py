@@ -1,11 +1,13 @@
 """The cleaner and its single steps. The dirty values are made up for the tests."""
 
+import json
 from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.datasets import write_raw_tables
 from tests.support import assert_same_table, column, rows
 from touchline.operators import column_types, columns, imputation
 from touchline.operators.cleaning import LINK_KEYWORDS, CleaningRules, clean_table, plan_cleaning
@@ -113,6 +115,72 @@ def test_dates_may_come_in_further_formats(spark):
     assert column(parsed, "end_date") == [date(2020, 3, 1), date(2020, 3, 2), None]
 
 
+def test_a_date_must_fit_its_layout_exactly(spark):
+    good = {"14/07/2018": date(2018, 7, 14), "Aug 3, 2022": date(2022, 8, 3)}
+    good["Feb 09, 2020"] = date(2020, 2, 9)
+    bad = ["4/07/2018", "31/06/2018", "14/07/0000", "AUG 3, 2022", "August 3, 2022", "Aug 3, 2022 "]
+    table = local_frame(spark, zip([*good, *bad]), "end_date string")
+    parsed = column_types.parse_dates(table, formats=cleaning.TUNED_DATE_LAYOUTS)
+    assert column(parsed, "end_date") == [*good.values(), *[None] * len(bad)]
+
+
+def test_each_table_is_cleaned_by_its_own_rules(spark, tmp_path):
+    feet = ["left", " right", "right", " ", None, "left", "right", "both"]
+    root = write_raw_tables(
+        spark,
+        tmp_path / "raw",
+        player_profiles=[
+            {"player_id": n, "foot": foot, "release_clause": None if n else 5.0}
+            | {"date_of_birth": ["1970-01-02", "04/01/1970", "Jan 9, 1970", "soon"][n % 4]}
+            for n, foot in enumerate(feet)
+        ],
+        player_performances=[
+            {"player_id": n, "season_name": " 24/25", "minutes_played": None if n else 90.0}
+            for n in range(3)
+        ],
+        transfer_history=[{"player_id": n, "value_at_transfer": float(n)} for n in range(1001)],
+        player_injuries=[
+            {"player_id": 1, "days_missed": days, "games_missed": games}
+            for days, games in ((10.0, 2.0), (None, None), (10.0, None))
+        ],
+    )
+    profile = cleaning.clean_tables_by_rules(spark, root, output=f"{tmp_path}/out").collect()
+    found = {f"{row.table_name}.{row.column_name}": row[2:] for row in profile}
+    expected = {
+        "player_profiles.player_id": (8, 0, None, None, None, None),
+        "player_profiles.foot": (8, 0, None, None, None, 37),
+        "player_profiles.foot_was_missing": (8, 0, 0.25, 0, 1, None),
+        "player_profiles.release_clause": (8, 0, 5, 5, 5, None),
+        "player_profiles.date_of_birth": (8, 2, 4, 1, 8, None),
+        "player_profiles.outfitter": (8, 8, None, None, None, 0),
+        "player_performances.season_name": (3, 0, None, None, None, 15),
+        "player_performances.minutes_played_was_missing": (3, 0, 2 / 3, 0, 1, None),
+        "transfer_history.value_at_transfer": (1001, 0, 500, 1, 999, None),
+        "player_injuries.days_missed": (3, 0, 10, 10, 10, None),
+        "player_injuries.games_missed": (3, 0, 2, 2, 2, None),
+    }
+    assert {name: found[name] for name in expected} == expected
+    dropped = json.loads((tmp_path / "out" / "dropped_columns.json").read_text())
+    assert {"team_name", "minutes_played"} < set(dropped["player_performances"])
+    assert not {f"{table}.{name}" for table in dropped for name in dropped[table]} & set(found)
+    assert read_csv_table(spark, f"{tmp_path}/out/player_injuries").count() == 3
+
+
+def test_the_baseline_cleaner_takes_rules_and_date_layouts(spark, tmp_path):
+    injuries = [{"player_id": 1, "season_name": "24/25", "from_date": "1.2.2020"}]
+    report = cleaning.clean_all_tables(
+        spark,
+        write_raw_tables(spark, tmp_path, player_injuries=injuries),
+        tables=("player_injuries",),
+        rules={"*": {"drop": ["end_date"]}, "player_injuries": {"text": ["season_name"]}},
+        date_layouts=("d.M.yyyy",),
+    )
+    found = {row.column_name: row[2:5] for row in report.collect()}
+    assert found["season_name"] == ("kept", "other", 0)
+    assert found["from_date"] == ("kept", "date", 0)
+    assert found["end_date"] == ("dropped_name", None, None)
+
+
 def test_columns_may_have_awkward_names(spark):
     table = local_frame(spark, [("1", " a"), ("3", None)], "`fee (m.)` string, `a.b` string")
     cleaned = clean_table(table, CleaningRules(treat_text_nulls=True))

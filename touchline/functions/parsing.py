@@ -1,5 +1,8 @@
 """Numbers and dates out of text. Text that does not parse gives null, never an error."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,17 @@ NOT_NUMERIC_PATTERN = r"[^0-9.+-]+"
 # A whole value of the form yyyy-MM-dd. The calendar has no year 0.
 ISO_DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What each field of a date layout must look like. Spark's parser alone would ignore the case.
+LAYOUT_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMMM": "[A-Z][a-z]+",
+    "MMM": "[A-Z][a-z]{2}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+}
+
 
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
     """A group of the first match of ``pattern``, or null if it is absent or empty."""
@@ -27,9 +41,22 @@ def parse_number(text: Column | str) -> Column:
     return first_match(bare, rf"\A{DECIMAL_PATTERN}\z").cast("double")
 
 
-def parse_day(text: Column | str) -> Column:
-    """The date of a text that is exactly a real ``yyyy-MM-dd`` day."""
-    return F.when(F.regexp_like(text, F.lit(ISO_DAY_PATTERN)), F.try_to_date(text))
+def _layout_pattern(layout: str) -> str:
+    """A pattern for whole texts in a layout. Other letters than its date fields match anything."""
+
+    def part(token: re.Match) -> str:
+        return LAYOUT_FIELDS.get(token[0], ".*?") if token["field"] else re.escape(token[0])
+
+    return r"\A" + re.sub(r"(?P<field>'[^']*'|([A-Za-z])\2*)|.", part, layout) + r"\z"
+
+
+def parse_day(text: Column | str, layouts: Sequence[str] = ()) -> Column:
+    """The date of a text that is exactly a real day, as ``yyyy-MM-dd`` or in one of ``layouts``."""
+    days = [F.when(F.regexp_like(text, F.lit(ISO_DAY_PATTERN)), F.try_to_date(text))]
+    for layout in layouts:
+        fits = F.regexp_like(text, F.lit(_layout_pattern(layout)))
+        days.append(F.when(fits, F.try_to_date(text, layout)))
+    return F.coalesce(*days) if layouts else days[0]
 
 
 def nan_to_null(number: Column | str) -> Column:

@@ -51,12 +51,8 @@ def parse_dates(
 
     A value is read as ``yyyy-MM-dd`` or else by the first of ``formats`` that fits it.
     """
-
-    def parse(text: Column) -> Column:
-        return F.coalesce(parse_day(text), *(F.try_to_date(text, layout) for layout in formats))
-
     chosen = filter(is_date_named, text_columns(df)) if names is None else names
-    return map_columns(df, chosen, parse)
+    return map_columns(df, chosen, lambda text: parse_day(text, formats))
 
 
 def type_evidence(df: DataFrame, numeric_share: float = NUMERIC_SHARE) -> DataFrame:

@@ -61,6 +61,26 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def column_summary(df: DataFrame, measured: Sequence[str]) -> DataFrame:
+    """Per column: ``n_rows``, ``n_null``, and for text the ``n_chars`` of all values.
+
+    The ``measured`` columns also get ``mean``, ``min`` and ``max``, dates as days since 1970-01-01.
+    """
+
+    def summary(name: str, kind: str) -> str:
+        column = quoted(name)
+        as_number = f"unix_date({column})" if kind == "date" else column
+        number = as_number if name in measured else "NULL"
+        n_chars = f"coalesce(sum(length({column})), 0)" if kind == "string" else "NULL"
+        return f"""struct({string(name)} AS column_name, count(*) AS n_rows,
+            count(*) - count({column}) AS n_null, avg(double({number})) AS mean,
+            min(double({number})) AS min, max(double({number})) AS max,
+            bigint({n_chars}) AS n_chars)"""
+
+    summaries = ", ".join(summary(name, kind) for name, kind in df.dtypes)
+    return df.selectExpr(f"array({summaries}) AS summaries").select(F.inline("summaries"))
+
+
 def value_profile(df: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_missing``, exact ``n_distinct`` and, for text, ``n_chars``."""
 

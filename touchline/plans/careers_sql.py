@@ -1,8 +1,14 @@
 """The career tables in DuckDB SQL."""
 
-from touchline.plans.careers import CAREER_VECTOR
-from touchline.plans.shared_sql import DATED_TRANSFERS, collapsed, each, seasonal, total
-from touchline.sources.schemas import PERFORMANCE_MEASURES
+from touchline.plans.shared_sql import (
+    CAREER_VECTOR,
+    DATED_TRANSFERS,
+    PERFORMANCE_MEASURES,
+    collapsed,
+    each,
+    seasonal,
+    total,
+)
 
 LAST_MOVES = f"""
 SELECT player_id,

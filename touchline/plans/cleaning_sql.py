@@ -1,7 +1,15 @@
 """The loading, typing and cleaning jobs in DuckDB SQL."""
 
-from touchline.plans.shared_sql import collapsed, day, each, number, union_all, value
-from touchline.sources.schemas import PERFORMANCE_MEASURES, SCHEMAS
+from touchline.plans.shared_sql import (
+    PERFORMANCE_MEASURES,
+    collapsed,
+    day,
+    each,
+    number,
+    union_all,
+    value,
+)
+from touchline.sources.schemas import SCHEMAS
 
 ALL_COLUMNS = [
     (table, *column.split()) for table, schema in SCHEMAS.items() for column in schema.split(",")

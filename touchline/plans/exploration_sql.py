@@ -1,8 +1,8 @@
 """The exploration reports in DuckDB SQL."""
 
 from touchline.plans.cleaning_sql import ALL_COLUMNS
-from touchline.plans.exploration import CATEGORY_VARIABLES, LINKS, NUMERIC_VARIABLES
 from touchline.plans.shared_sql import (
+    PERFORMANCE_MEASURES,
     collapsed,
     day,
     each,
@@ -11,7 +11,31 @@ from touchline.plans.shared_sql import (
     union_all,
     value,
 )
-from touchline.sources.schemas import PERFORMANCE_MEASURES
+
+NUMERIC_VARIABLES = {
+    "player_profiles": ("height",),
+    "transfer_history": ("transfer_fee", "value_at_transfer"),
+    "player_market_value": ("market_value",),
+    "player_injuries": ("days_missed", "games_missed"),
+    "player_performances": PERFORMANCE_MEASURES,
+}
+CATEGORY_VARIABLES = {
+    "player_profiles": ("position", "main_position", "foot", "is_eu", "country_of_birth"),
+    "transfer_history": ("transfer_type",),
+    "player_performances": ("competition_name",),
+}
+LINKS = (
+    ("player_performances", "player_id", "player_profiles", "player_id"),
+    ("transfer_history", "player_id", "player_profiles", "player_id"),
+    ("player_injuries", "player_id", "player_profiles", "player_id"),
+    ("player_national_performances", "player_id", "player_profiles", "player_id"),
+    ("player_teammates_played_with", "player_id", "player_profiles", "player_id"),
+    ("player_teammates_played_with", "teammate_player_id", "player_profiles", "player_id"),
+    ("player_profiles", "current_club_id", "team_details", "club_id"),
+    ("transfer_history", "from_team_id", "team_details", "club_id"),
+    ("transfer_history", "to_team_id", "team_details", "club_id"),
+    ("player_national_performances", "team_id", "team_details", "club_id"),
+)
 
 MISSING_PROFILE = union_all(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,

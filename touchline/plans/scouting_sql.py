@@ -1,8 +1,7 @@
 """The scouting reports in DuckDB SQL, by brute force."""
 
-from touchline.plans.careers import CAREER_VECTOR
 from touchline.plans.careers_sql import SCALED_CAREER_VECTORS
-from touchline.plans.shared_sql import each, stripped
+from touchline.plans.shared_sql import CAREER_VECTOR, each, stripped
 
 _POINTS = f"""points AS MATERIALIZED (
     SELECT player_id, [{each("@", CAREER_VECTOR)}] AS v,

@@ -2,6 +2,18 @@
 
 from collections.abc import Iterable
 
+# The columns are listed here again, so that a wrong list in a job does not pass its own test.
+PERFORMANCE_MEASURES = tuple(
+    """nb_in_group nb_on_pitch goals assists own_goals yellow_cards second_yellow_cards
+    direct_red_cards penalty_goals minutes_played goals_conceded clean_sheets""".split()
+)
+INJURY_MEASURES = ("days_missed", "games_missed")
+CAREER_VECTOR = tuple(
+    f"{name}_total"
+    for name in """nb_on_pitch minutes_played goals assists penalty_goals clean_sheets
+    goals_conceded yellow_cards national_matches national_goals""".split()
+)
+
 SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
 

@@ -1,8 +1,20 @@
 """The training tables of transfer prediction in DuckDB SQL."""
 
-from touchline.plans.shared_sql import DATED_TRANSFERS, each, seasonal, total
-from touchline.plans.transfer_features import FEATURES
-from touchline.sources.schemas import INJURY_MEASURES, PERFORMANCE_MEASURES
+from touchline.plans.shared_sql import (
+    DATED_TRANSFERS,
+    INJURY_MEASURES,
+    PERFORMANCE_MEASURES,
+    each,
+    seasonal,
+    total,
+)
+
+FEATURES = (
+    *(f"{name}_{years}yr" for years in (3, 6) for name in PERFORMANCE_MEASURES),
+    *(f"{name}_inj_{years}yr" for years in (3, 6) for name in INJURY_MEASURES),
+    "matches_nat",
+    "goals_nat",
+)
 
 TASK = f"""moves AS (FROM {DATED_TRANSFERS} WHERE season_id BETWEEN 2015 AND 2026),
 anchors AS (

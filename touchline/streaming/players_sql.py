@@ -1,8 +1,7 @@
 """The final tables of the per-player streams in DuckDB SQL."""
 
 from touchline.plans.market_values_sql import MOST_RECENT_FIRST, usable
-from touchline.plans.shared_sql import each, seasonal, value
-from touchline.sources.schemas import PERFORMANCE_MEASURES
+from touchline.plans.shared_sql import PERFORMANCE_MEASURES, each, seasonal, value
 
 STREAM_CAREER_TOTALS = f"""
 SELECT player_id, count(*) AS n_rows,

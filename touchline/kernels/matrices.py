@@ -21,7 +21,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     if (widths != widths[:1]).any() or not np.isfinite(values).all():
         raise ValueError("vectors must have the same length and hold only finite numbers")
-    return values.reshape(len(vectors), widths.max(initial=0))
+    return values.astype(np.float64, copy=False).reshape(len(vectors), widths.max(initial=0))
 
 
 def squared_lengths(points: np.ndarray) -> np.ndarray:

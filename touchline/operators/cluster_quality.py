@@ -7,7 +7,7 @@ import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
@@ -15,7 +15,6 @@ from touchline.functions.vectors import Vector, mean_vector, squared_distance, s
 from touchline.kernels.clusters import distance_sums
 from touchline.kernels.matrices import to_matrix
 from touchline.operators.cooccurrence import square_grid
-from touchline.operators.ranking import number_rows
 from touchline.operators.sampling import sample_by_key
 from touchline.runtime import broadcast_if_small
 
@@ -62,7 +61,9 @@ def separation(points: DataFrame, group: str, width: int) -> Separation:
             F.avg(F.sqrt("square")).alias("scatter"),
         )
     )
-    groups = number_rows(spreads.join(centres, group), [group], "a_order", start=1)
+    # Every group is compared with every other, so there are few enough to number in one task.
+    order = F.row_number().over(Window.orderBy(group)).cast("long")
+    groups = broadcast_if_small(spreads.join(centres, group).withColumn("a_order", order))
     overall = ", ".join(f"sum(size * centre[{i}]) / sum(size)" for i in range(width))
     k, n, within, mean = groups.selectExpr(
         "count(*)", "sum(size)", "sum(within_ss)", f"array({overall})"

@@ -12,7 +12,7 @@ from touchline.operators.pca import fit_pca
 from touchline.operators.profiling import describe_features
 from touchline.operators.ranking import spread_ranks, top_rows
 from touchline.operators.scaling import Scaler, fit_standard_scaler
-from touchline.plans.model_tables import TIERS, load_model_tables, prepare_model_table
+from touchline.plans.model_tables import LAST_SEASON, TIERS, load_model_tables, prepare_model_table
 from touchline.registry import job
 from touchline.runtime import materialize
 from touchline.sources.catalog import Tables, load_catalog
@@ -99,24 +99,29 @@ def active_players(careers: DataFrame) -> ActivePlayers:
     return ActivePlayers(active, fit_standard_scaler(active, CAREER_VECTOR))
 
 
-def load_active_players(spark: SparkSession, root: str, *attributes: str) -> ActivePlayers:
+def load_active_players(
+    spark: SparkSession, root: str, *attributes: str, last_season: int = LAST_SEASON
+) -> ActivePlayers:
     """The active players under ``root``, with the listed columns of their raw profiles."""
     raw = load_catalog(spark, root, [PROFILES, PERFORMANCES, NATIONAL])
     profiles = raw.pop(PROFILES).select("player_id", *attributes)
-    tables = {name: prepare_model_table(table, name, TIERS) for name, table in raw.items()}
+    scope = TIERS.between(None, last_season)
+    tables = {name: prepare_model_table(table, name, scope) for name, table in raw.items()}
     careers = with_career_totals(profiles, tables).select(*profiles.columns, *CAREER_VECTOR)
     return active_players(materialize(careers))
 
 
 @job
-def career_features(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+def career_features(
+    spark: SparkSession, root: str, *, output: str | None = None, last_season: int = LAST_SEASON
+) -> DataFrame:
     """One row per player: the last three moves, twelve club totals and two national totals.
 
-    Every profile has a row, with null for moves that it lacks and 0 for totals. Seasons after 2026
-    do not count. The table is also written as CSV.
+    Every profile has a row, with null for moves that it lacks and 0 for totals. Seasons after
+    ``last_season`` do not count. The table is also written as CSV.
     """
     folder = output_folder(spark, root, output)
-    tables = load_model_tables(spark, root, TIERS, TIERS.tables)
+    tables = load_model_tables(spark, root, TIERS.between(None, last_season), TIERS.tables)
     features = materialize(build_career_features(tables))
     write_csv_table(features, f"{folder}/career_features")
     return features
@@ -124,7 +129,7 @@ def career_features(spark: SparkSession, root: str, *, output: str | None = None
 
 @job
 def scaled_career_vectors(
-    spark: SparkSession, root: str, *, output: str | None = None
+    spark: SparkSession, root: str, *, output: str | None = None, last_season: int = LAST_SEASON
 ) -> DataFrame:
     """The standardised career vector of every active player, also written as a vector file.
 
@@ -132,7 +137,7 @@ def scaled_career_vectors(
     which run into the thousands, from outweighing everything else in a distance.
     """
     folder = output_folder(spark, root, output)
-    scaled = load_active_players(spark, root).scaled()
+    scaled = load_active_players(spark, root, last_season=last_season).scaled()
     write_vectors(scaled, "player_id", CAREER_VECTOR, f"{folder}/career_vectors")
     return scaled
 

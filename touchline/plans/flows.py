@@ -12,7 +12,7 @@ from touchline.functions.seasons import completed_years
 from touchline.functions.text import collapsed_or_null, stripped_or_null
 from touchline.operators import cooccurrence
 from touchline.operators.association_rules import association_rules
-from touchline.operators.joins import lookup_join
+from touchline.operators.joins import Dimension, lookup_join
 from touchline.operators.ranking import top_rows, top_rows_with_share
 from touchline.operators.seasons import season_from_date
 from touchline.plans.model_tables import LAST_SEASON
@@ -32,35 +32,34 @@ PATH = ("from_league", "to_league")
 _ENDS = ("from", "to")
 
 
-def team_leagues(teams: DataFrame) -> DataFrame:
+def team_leagues(teams: DataFrame) -> Dimension:
     """Each ``team_id`` with its ``league``: the latest one listed, the first by name on a tie."""
     listed = teams.withColumn("league", collapsed_or_null("competition_name")).dropna(
         subset=["league"]
     )
     latest = top_rows(listed, 1, [F.desc_nulls_last("season_year"), "league"], by=["club_id"])
-    return broadcast_if_small(latest.select(F.col("club_id").alias("team_id"), "league"))
+    return Dimension.of(latest.select(F.col("club_id").alias("team_id"), "league"))
 
 
-def with_leagues(transfers: DataFrame, leagues: DataFrame) -> DataFrame:
+def with_leagues(transfers: DataFrame, leagues: Dimension) -> DataFrame:
     """The transfers whose teams both have a league, with ``from_league`` and ``to_league``."""
     for end in _ENDS:
-        team = f"{end}_team_id"
-        transfers = transfers.join(leagues.toDF(team, f"{end}_league"), team)
+        transfers = leagues.join(transfers, f"{end}_team_id", f"{end}_league")
     return transfers
 
 
-def latest_season(transfers: DataFrame) -> int:
+def latest_season(transfers: DataFrame, last: int = LAST_SEASON) -> int:
     """The latest season with a transfer, not counting moves agreed for the future."""
-    dated = season_from_date(transfers, "transfer_date", last=LAST_SEASON)
-    return dated.agg(F.max("season_id")).first()[0] or LAST_SEASON
+    dated = season_from_date(transfers, "transfer_date", last=last)
+    return dated.agg(F.max("season_id")).first()[0] or last
 
 
-def _recent_moves(spark: SparkSession, root: str, n_seasons: int) -> DataFrame:
+def _recent_moves(spark: SparkSession, root: str, n_seasons: int, last: int) -> DataFrame:
     """The moves between leagues of the latest seasons, with ``seasons_ago`` counting from 0."""
     transfers = load_table(spark, root, TRANSFERS)
     latest, leagues = run_concurrently(
         spark,
-        lambda: latest_season(transfers),
+        lambda: latest_season(transfers, last),
         lambda: team_leagues(load_table(spark, root, TEAMS)),
     )
     recent = season_from_date(transfers, "transfer_date", latest - n_seasons + 1, latest)
@@ -85,7 +84,11 @@ def age_group(age: Column) -> Column:
 
 @job
 def league_flows(
-    spark: SparkSession, root: str, *, horizons: tuple[int, ...] = HORIZONS
+    spark: SparkSession,
+    root: str,
+    *,
+    horizons: tuple[int, ...] = HORIZONS,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The number of transfers from league to league over the last 5, 10 and 15 seasons.
 
@@ -96,7 +99,7 @@ def league_flows(
         for horizon in horizons
     ]
     return (
-        _recent_moves(spark, root, max(horizons))
+        _recent_moves(spark, root, max(horizons), last_season)
         .groupBy(*PATH)
         .agg(F.array(*per_horizon).alias("counts"))
         .select(*PATH, F.inline("counts"))
@@ -107,35 +110,47 @@ def league_flows(
 
 @job
 def top_corridors(
-    spark: SparkSession, root: str, *, horizons: tuple[int, ...] = HORIZONS, n: int = 30
+    spark: SparkSession,
+    root: str,
+    *,
+    horizons: tuple[int, ...] = HORIZONS,
+    n: int = 30,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The busiest league-to-league paths of each horizon, with their share of its transfers."""
-    flows = league_flows(spark, root, horizons=horizons)
+    flows = league_flows(spark, root, horizons=horizons, last_season=last_season)
     return top_rows_with_share(flows, n, PATH, "path_rank", "share", by=["horizon"])
 
 
 @job
 def flows_by_position(
-    spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
+    spark: SparkSession,
+    root: str,
+    *,
+    n_seasons: int = BREAKDOWN_SEASONS,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The recent league-to-league transfers by the player's main position.
 
     Players without a position or a profile count as ``unknown``, so no transfer is lost.
     """
-    recent = _recent_moves(spark, root, n_seasons)
+    recent = _recent_moves(spark, root, n_seasons, last_season)
     moves = lookup_join(recent, _positions(spark, root), "player_id", "left")
     return _count_paths(moves.fillna({"main_position": UNKNOWN}), "main_position")
 
 
 @job
 def league_position_balance(
-    spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
+    spark: SparkSession,
+    root: str,
+    *,
+    n_seasons: int = BREAKDOWN_SEASONS,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Per league and position: recent moves within the league, into it and out of it."""
     is_internal = F.col("from_league") == F.col("to_league")
-    ends = flows_by_position(spark, root, n_seasons=n_seasons).withColumn(
-        "league", F.explode(F.array_distinct(F.array(*PATH)))
-    )
+    flows = flows_by_position(spark, root, n_seasons=n_seasons, last_season=last_season)
+    ends = flows.withColumn("league", F.explode(F.array_distinct(F.array(*PATH))))
 
     def moves(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
@@ -155,13 +170,15 @@ def midfield_league_matrix(
     position: str = "Midfield",
     n_seasons: int = BREAKDOWN_SEASONS,
     n: int = TOP_LEAGUES,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """A heat map of the recent transfers of one position between its most active leagues.
 
     Leagues are ranked by their departures plus arrivals. One row per cell, empty ones included.
     """
     players = _positions(spark, root).where(F.col("main_position") == position)
-    moves = lookup_join(_recent_moves(spark, root, n_seasons), players, "player_id")
+    recent = _recent_moves(spark, root, n_seasons, last_season)
+    moves = lookup_join(recent, players, "player_id")
     paths = cooccurrence.count_pairs(moves, *PATH)
     matrix = cooccurrence.top_members_matrix(paths, n, directed=True)
     cells = matrix.select("a", "b", "a_order", "b_order", "n")
@@ -170,7 +187,11 @@ def midfield_league_matrix(
 
 @job
 def flows_by_age(
-    spark: SparkSession, root: str, *, n_seasons: int = BREAKDOWN_SEASONS
+    spark: SparkSession,
+    root: str,
+    *,
+    n_seasons: int = BREAKDOWN_SEASONS,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The recent league-to-league transfers by the player's age on the day of the move.
 
@@ -179,7 +200,8 @@ def flows_by_age(
     births = load_table(spark, root, PROFILES).select(
         "player_id", parse_day("date_of_birth").alias("born")
     )
-    moves = lookup_join(_recent_moves(spark, root, n_seasons), births, "player_id", "left")
+    recent = _recent_moves(spark, root, n_seasons, last_season)
+    moves = lookup_join(recent, births, "player_id", "left")
     aged = moves.withColumn("age", completed_years("born", "transfer_date"))
     return _count_paths(aged, age_group(F.col("age")).alias("age_group"))
 
@@ -214,7 +236,12 @@ def league_flows_at_the_time(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def corridor_association_rules(
-    spark: SparkSession, root: str, *, min_support: float = 0.002, min_confidence: float = 0.3
+    spark: SparkSession,
+    root: str,
+    *,
+    min_support: float = 0.002,
+    min_confidence: float = 0.3,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Rules of the form: a league that sells to these leagues in a season also sells to that one.
 
@@ -222,7 +249,7 @@ def corridor_association_rules(
     """
     transfers = load_table(spark, root, TRANSFERS)
     moves = with_leagues(
-        season_from_date(transfers, "transfer_date", last=LAST_SEASON),
+        season_from_date(transfers, "transfer_date", last=last_season),
         team_leagues(load_table(spark, root, TEAMS)),
     )
     abroad = moves.where(F.col("from_league") != F.col("to_league"))

@@ -29,7 +29,7 @@ from touchline.sources.schemas import (
 )
 from touchline.sources.storage import output_folder
 
-# The seasons that the analyses cover. Later rows are agreed moves that have not happened yet.
+# The seasons that the jobs cover by default. Later rows are moves that are agreed for the future.
 FIRST_SEASON = 2015
 LAST_SEASON = 2026
 
@@ -51,6 +51,10 @@ class ModelScope(NamedTuple):
     first_season: int | None
     last_season: int
 
+    def between(self, first: int | None, last: int) -> "ModelScope":
+        """The same tables over other seasons."""
+        return self._replace(first_season=first, last_season=last)
+
 
 TIERS = ModelScope("tiers", (PROFILES, TRANSFERS, PERFORMANCES, NATIONAL), None, LAST_SEASON)
 PREDICTION = ModelScope("prediction", tuple(MODEL_COLUMNS), FIRST_SEASON, LAST_SEASON)
@@ -108,17 +112,25 @@ def _write_counted(raw: DataFrame, name: str, scope: ModelScope, folder: str) ->
 
 
 @job
-def prepare_model_tables(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+def prepare_model_tables(
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """Write the input tables of both models, and account for every row kept or dropped.
 
     One row per model and table. An absent table is skipped with a warning; an absent column is an
-    error.
+    error. Careers have no first season, so ``first_season`` bounds only the prediction model.
     """
     folder = output_folder(spark, root, output)
     raw = load_catalog(spark, root, MODEL_COLUMNS, strict=False)
+    scopes = PREDICTION.between(first_season, last_season), TIERS.between(None, last_season)
     work = [
         (raw[name], name, scope, folder)
-        for scope in (PREDICTION, TIERS)
+        for scope in scopes
         for name in scope.tables
         if name in raw
     ]
@@ -138,15 +150,21 @@ def _prepare_one(
 
 @job
 def prepare_transfer_seasons(
-    spark: SparkSession, root: str, *, output: str | None = None
+    spark: SparkSession, root: str, *, output: str | None = None, last_season: int = LAST_SEASON
 ) -> DataFrame:
     """Every transfer with a valid date and its season, as the tier model reads them."""
-    return _prepare_one(spark, root, output, TRANSFERS, TIERS)
+    return _prepare_one(spark, root, output, TRANSFERS, TIERS.between(None, last_season))
 
 
 @job
 def prepare_performance_seasons(
-    spark: SparkSession, root: str, *, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
-    """The performances of 2015 to 2026 by season year, as the prediction model reads them."""
-    return _prepare_one(spark, root, output, PERFORMANCES, PREDICTION)
+    """The recent performances by season year, as the prediction model reads them."""
+    scope = PREDICTION.between(first_season, last_season)
+    return _prepare_one(spark, root, output, PERFORMANCES, scope)

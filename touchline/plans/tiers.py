@@ -7,7 +7,7 @@ anew in the same way, so on the same input and seed all jobs here describe the s
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
@@ -17,6 +17,7 @@ from touchline.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansRun, Ste
 from touchline.operators.pca import fit_pca
 from touchline.operators.ranking import top_rows
 from touchline.operators.sampling import sample_by_key
+from touchline.operators.scaling import Scaler
 from touchline.plans.careers import (
     CAREER_VECTOR,
     ActivePlayers,
@@ -24,13 +25,13 @@ from touchline.plans.careers import (
     build_career_features,
     load_active_players,
 )
-from touchline.plans.model_tables import TIERS, load_model_tables
+from touchline.plans.model_tables import LAST_SEASON, TIERS, load_model_tables
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small, local_frame, materialize, run_concurrently
 from touchline.sources import models
 from touchline.sources.catalog import write_catalog
 from touchline.sources.csv_tables import write_csv_table
-from touchline.sources.storage import output_folder
+from touchline.sources.storage import output_folder, read_json, write_json
 
 # The names of the tiers, best first.
 TIER_LABELS = ("Elite", "Star", "Reliable Player", "Squad Player", "Low Impact")
@@ -58,12 +59,43 @@ class Tiering(NamedTuple):
         means = aggregates.group_means(self.players, "cluster_id", RANKING_TOTALS)
         return broadcast_if_small(rank_tiers(means))
 
+    def labels(self) -> list[str | None]:
+        """The tier of each cluster, None for an empty one."""
+        named = dict(self.tiers().select("cluster_id", "player_label").collect())
+        return [named.get(cluster) for cluster in range(len(self.run.centres))]
+
     def centres(self) -> DataFrame:
         """The final centre ``features`` of each ``cluster_id``."""
         schema = "cluster_id int, features array<double>"
         return local_frame(self.players.sparkSession, enumerate(self.run.centres), schema)
 
 
+class TierModel(NamedTuple):
+    """All that places a career in a tier. ``labels`` names the clusters that have players."""
+
+    scaler: Scaler
+    run: KMeansRun
+    labels: list[str | None]
+    last_season: int
+
+    def label(self) -> Column:
+        """The tier of a row's ``cluster_id``."""
+        return F.lit(self.labels)[F.col("cluster_id")].alias("player_label")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model, replacing an older one."""
+        models.save_scaler(spark, self.scaler, folder)
+        models.save_clustering(spark, self.run, folder)
+        naming = {"labels": self.labels, "last_season": self.last_season}
+        write_json(spark, f"{folder}/tiers.json", naming)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TierModel":
+        """Load a model saved by :meth:`save`."""
+        scaler, run = models.load_scaler(spark, folder), models.load_clustering(spark, folder)
+        return cls(scaler, run, **read_json(spark, f"{folder}/tiers.json"))
+
+
 def cluster_players(
     players: ActivePlayers,
     seed: int = DEFAULT_SEED,
@@ -94,13 +126,14 @@ def rank_tiers(means: DataFrame) -> DataFrame:
     return ranked.withColumn("player_label", label)
 
 
-def _tiering(spark: SparkSession, root: str, seed: int, model: str | None) -> Tiering:
-    players = load_active_players(spark, root)
+def load_tiering(spark: SparkSession, root: str, seed: int, model: str | None) -> Tiering:
+    """The players under ``root`` in the clusters of a saved model, or else of a new one."""
     if model is None:
-        return cluster_players(players, seed)
-    run = models.load_clustering(spark, model)
-    as_fitted = players._replace(scaler=models.load_scaler(spark, model))
-    return Tiering(run, kmeans.assign_nearest(as_fitted.with_features(), run.centres))
+        return cluster_players(load_active_players(spark, root), seed)
+    saved = TierModel.load(spark, model)
+    players = load_active_players(spark, root, last_season=saved.last_season)
+    as_fitted = players._replace(scaler=saved.scaler)
+    return Tiering(saved.run, kmeans.assign_nearest(as_fitted.with_features(), saved.run.centres))
 
 
 @job
@@ -112,6 +145,7 @@ def player_tiers(
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
     seed: int = DEFAULT_SEED,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Every active player's tier, from Elite to Low Impact.
 
@@ -120,19 +154,18 @@ def player_tiers(
     than five different careers are an error.
     """
     folder = output_folder(spark, root, output)
-    tables = load_model_tables(spark, root, TIERS, TIERS.tables)
+    tables = load_model_tables(spark, root, TIERS.between(None, last_season), TIERS.tables)
 
     def categorize(careers: DataFrame) -> DataFrame:
         players = active_players(careers)
         tiering = cluster_players(players, seed, max_iterations, tolerance)
-        labels = tiering.tiers().select("cluster_id", "player_label")
-        report = tiering.players.join(labels, "cluster_id", "left").select(
-            "player_id", "player_slug", "cluster_id", "player_label", *REPORTED_TOTALS
+        model = TierModel(players.scaler, tiering.run, tiering.labels(), last_season)
+        report = tiering.players.select(
+            "player_id", "player_slug", "cluster_id", model.label(), *REPORTED_TOTALS
         )
         run_concurrently(
             spark,
-            lambda: models.save_scaler(spark, players.scaler, f"{folder}/model"),
-            lambda: models.save_clustering(spark, tiering.run, f"{folder}/model"),
+            lambda: model.save(spark, f"{folder}/model"),
             lambda: write_csv_table(report, f"{folder}/player_categories"),
         )
         return report
@@ -155,7 +188,7 @@ def tier_summary(
 
     Always five rows; a tier whose cluster ended up empty has no players and no means.
     """
-    tiers = _tiering(spark, root, seed, model).tiers()
+    tiers = load_tiering(spark, root, seed, model).tiers()
     sizes = aggregates.label_distribution(tiers, "player_label", TIER_LABELS, weight="n")
     means = [F.col(name).alias(f"mean_{name.removesuffix('_total')}") for name in RANKING_TOTALS]
     return sizes.toDF("player_label", "tier_rank", "n_players", "percent").join(
@@ -171,7 +204,7 @@ def tier_centroid_profile(
 
     One row per tier and feature, in standard deviations from the average active player.
     """
-    tiering = _tiering(spark, root, seed, model)
+    tiering = load_tiering(spark, root, seed, model)
     named = F.map_from_arrays(F.lit(list(CAREER_VECTOR)), "features")
     return (
         tiering.centres()
@@ -186,7 +219,7 @@ def tier_convergence(
     spark: SparkSession, root: str, *, model: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The convergence curve of the tier clustering: the farthest move of a centre per iteration."""
-    run = _tiering(spark, root, seed, model).run
+    run = load_tiering(spark, root, seed, model).run
     shifts = [max(step.shifts) for step in run.steps[1:]]
     rows = [(i, shift, shift < run.tolerance) for i, shift in enumerate(shifts, start=1)]
     return local_frame(spark, rows, "iteration int, max_shift double, converged boolean")
@@ -201,7 +234,7 @@ def tier_quality_metrics(
     Higher is better for the silhouette, which is measured within a sample of 10,000 players, and
     for Calinski-Harabasz; lower is better for Davies-Bouldin. Those two use all players.
     """
-    tiering = _tiering(spark, root, seed, model)
+    tiering = load_tiering(spark, root, seed, model)
     players = materialize(tiering.players.select("id", "features", "cluster_id"))
     sampled, exact = run_concurrently(
         spark,
@@ -227,7 +260,7 @@ def tier_scatter_sample(
 
     The tiers and the principal components come from all players; only the dots are sampled.
     """
-    tiering = _tiering(spark, root, seed, model)
+    tiering = load_tiering(spark, root, seed, model)
     pca = fit_pca(tiering.players, _WIDTH)
     sample = sample_by_key(tiering.players, n, "player_id", seed, "scatter").selectExpr(
         "'player' AS kind", "draw_no AS point_no", "player_id", "cluster_id", "features"

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
 from touchline.operators import classification
-from touchline.operators.columns import stack_named
+from touchline.operators.columns import stack_named, stack_tables
 from touchline.operators.sampling import TEST, TRAIN, VALIDATION
+from touchline.operators.scaling import fit_standard_scaler
+from touchline.plans.model_tables import FIRST_SEASON, LAST_SEASON
 from touchline.plans.transfer_features import (
     LABEL,
+    LOOKBACK,
     flag_movers,
     labelled_features,
     load_prediction_task,
+    rolling_season_features,
 )
 from touchline.plans.transfer_model import (
+    CLASS_NAMES,
     HELD_OUT,
     N_NEIGHBOURS,
     fit_model,
@@ -30,10 +35,11 @@ from touchline.plans.transfer_model import (
     score_subset,
 )
 from touchline.registry import job
-from touchline.runtime import local_frame, run_concurrently
+from touchline.runtime import local_frame, map_concurrently, materialize, run_concurrently
 from touchline.sources.schemas import TRANSFERS
 
-CLASS_NAMES = {0: "No Transfer", 1: "Transfer"}
+# The first test season that has a whole look-back behind the season before it.
+FIRST_TEST_SEASON = FIRST_SEASON + LOOKBACK + 1
 
 
 def _predict(players: DataFrame, *splits: str, k: int = N_NEIGHBOURS) -> DataFrame:
@@ -80,13 +86,19 @@ def transfer_confusion_matrix(
 
 @job
 def transfer_classification_report(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED, subset: bool = False
 ) -> DataFrame:
     """The model's precision, recall and F1 for each class of test players.
 
-    Three more rows hold the accuracy and the plain and the support-weighted average.
+    Three more rows hold the accuracy and the plain and the support-weighted average. With
+    ``subset``, the report is that of the quick model on its drawn test players.
     """
-    scored = _predict(load_split_players(spark, root, seed), TEST)
+    players = load_split_players(spark, root, seed)
+    if subset:
+        scaler = fit_model(in_splits(players, TRAIN)).scaler
+        scored = in_splits(score_subset(players, scaler, seed), TEST)
+    else:
+        scored = _predict(players, TEST)
     return classification.classification_report(scored, LABEL, "predicted", CLASS_NAMES)
 
 
@@ -123,3 +135,44 @@ def transfer_baseline_scores(spark: SparkSession, root: str) -> DataFrame:
     )
     groups = local_frame(spark, zip(baselines), "baseline string")
     return _scores(guesses, groups, "accuracy", "precision", "recall", "f1")
+
+
+@job
+def transfer_backtest(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_TEST_SEASON,
+    last_season: int = LAST_SEASON,
+    k: int = N_NEIGHBOURS,
+) -> DataFrame:
+    """Train the model on each season and test it on the next, to show whether it holds over time.
+
+    One row per test season for which both seasons have players. Each model sees only the rolling
+    features and labels of the season before. ``baseline_accuracy`` is that of predicting no move.
+    """
+    rolling = materialize(
+        rolling_season_features(
+            spark, root, first_season=first_season - 1 - LOOKBACK, last_season=last_season
+        )
+    )
+    features = rolling.drop("player_id", "target_season", LABEL).columns
+    sizes = dict(rolling.groupBy("target_season").count().collect())
+    tested = [season for season in sorted(sizes) if season - 1 in sizes]
+
+    def predict(season: int) -> DataFrame:
+        train, test = (rolling.where(F.col("target_season") == s) for s in (season - 1, season))
+        model = fit_model(train, k, fit_standard_scaler(train, features))
+        return score_players(model, test).select("target_season", LABEL, "predicted")
+
+    nothing = local_frame(spark, [], f"target_season int, {LABEL} int, predicted int")
+    predictions = stack_tables([nothing, *map_concurrently(spark, predict, tested)])
+    seasons = local_frame(
+        spark, [(s, sizes[s - 1]) for s in tested], "target_season int, n_train bigint"
+    )
+    scores = _scores(predictions, seasons.drop("n_train"), "accuracy", "f1")
+    return (
+        seasons.join(scores, "target_season")
+        .withColumn("baseline_accuracy", F.expr("(tn + fp) / n_players"))
+        .withColumnRenamed("target_season", "test_season")
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import aggregates
@@ -12,7 +12,13 @@ from touchline.operators.columns import affix_columns, fill_zero, stack_tables
 from touchline.operators.joins import flag_existence, merge_outer
 from touchline.operators.scaling import minmax_scale
 from touchline.operators.seasons import filter_seasons
-from touchline.plans.model_tables import FIRST_SEASON, LAST_SEASON, PREDICTION, load_model_tables
+from touchline.plans.model_tables import (
+    FIRST_SEASON,
+    LAST_SEASON,
+    PREDICTION,
+    ModelScope,
+    load_model_tables,
+)
 from touchline.registry import job
 from touchline.runtime import materialize
 from touchline.sources.catalog import Tables
@@ -57,7 +63,7 @@ def anchor_seasons(transfers: DataFrame) -> AnchorSeasons:
     distinct = aggregates.distinct_values(transfers, "season_id")
     latest = [row.season_id for row in distinct.orderBy(F.desc("season_id")).take(2)]
     if not latest:
-        raise ValueError(f"no transfer falls in the seasons {FIRST_SEASON} to {LAST_SEASON}")
+        raise ValueError("no transfer falls in the chosen seasons")
     return AnchorSeasons(latest[0], latest[1] if len(latest) > 1 else latest[0] - 1)
 
 
@@ -106,13 +112,13 @@ def labelled_features(tables: Tables, seasons: AnchorSeasons) -> DataFrame:
 
 
 def load_prediction_task(
-    spark: SparkSession, root: str, feature_end: int | None = None
+    spark: SparkSession, root: str, feature_end: int | None = None, scope: ModelScope = PREDICTION
 ) -> tuple[Tables, AnchorSeasons]:
     """The prepared tables that the features are made from, and their anchor seasons.
 
     ``feature_end`` moves the last feature season, to predict further ahead.
     """
-    tables = load_model_tables(spark, root, PREDICTION, FEATURE_TABLES)
+    tables = load_model_tables(spark, root, scope, FEATURE_TABLES)
     seasons = anchor_seasons(tables[TRANSFERS])
     if feature_end is None:
         return tables, seasons
@@ -130,7 +136,13 @@ def season_totals(tables: Tables) -> DataFrame:
 
 @job
 def transfer_features(
-    spark: SparkSession, root: str, *, output: str | None = None, feature_end: int | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    feature_end: int | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The training table of the transfer model: 30 trailing features and who moved.
 
@@ -139,20 +151,28 @@ def transfer_features(
     also written as CSV.
     """
     folder = output_folder(spark, root, output)
-    features = materialize(labelled_features(*load_prediction_task(spark, root, feature_end)))
+    scope = PREDICTION.between(first_season, last_season)
+    tables, seasons = load_prediction_task(spark, root, feature_end, scope)
+    features = materialize(labelled_features(tables, seasons))
     write_csv_table(features, f"{folder}/transfer_features")
     return features
 
 
 @job
 def transfer_features_by_season(
-    spark: SparkSession, root: str, *, single_seasons: tuple[int, ...] = (2025,)
+    spark: SparkSession,
+    root: str,
+    *,
+    single_seasons: tuple[int, ...] = (2025,),
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """A second training table: trailing and single-season sums, without the national record.
 
     All of its features are dated, so none can know about the target season.
     """
-    tables = load_model_tables(spark, root, PREDICTION, SEASONAL_TABLES)
+    scope = PREDICTION.between(first_season, last_season)
+    tables = load_model_tables(spark, root, scope, SEASONAL_TABLES)
     target, end = anchor_seasons(tables[TRANSFERS])
     if all(_lookback(tables[name], end).isEmpty() for name in (PERFORMANCES, INJURIES)):
         raise ValueError(f"no performance or injury falls in the {LOOKBACK} seasons up to {end}")
@@ -184,27 +204,36 @@ def transfer_class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
+def player_season_totals(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """Every performance and injury measure per player and season, over all competitions.
 
     A player-season that is in only one of the two tables has 0 for the measures of the other.
     """
-    return season_totals(load_model_tables(spark, root, PREDICTION, [PERFORMANCES, INJURIES]))
-
-
-def _bit(season: str) -> Column:
-    """The bit that stands for a season in a set of seasons."""
-    return F.expr(f"shiftleft(1L, {season} - {FIRST_SEASON})")
+    scope = PREDICTION.between(first_season, last_season)
+    return season_totals(load_model_tables(spark, root, scope, [PERFORMANCES, INJURIES]))
 
 
 @job
-def rolling_season_features(spark: SparkSession, root: str) -> DataFrame:
+def rolling_season_features(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """Trailing features and the label for every target season with six seasons behind it.
 
     Each season total is handed to the six target seasons that follow it, so nothing from a target
     season or later can enter its features.
     """
-    tables = load_model_tables(spark, root, PREDICTION, SEASONAL_TABLES)
+    scope = PREDICTION.between(first_season, last_season)
+    tables = load_model_tables(spark, root, scope, SEASONAL_TABLES)
     season, end = F.col("season_year"), "target_season - 1"
     # A player has few season totals, so they are brought together before they are multiplied.
     by_player = season_totals(tables).repartition("player_id")
@@ -212,15 +241,15 @@ def rolling_season_features(spark: SparkSession, root: str) -> DataFrame:
         "target_season", F.explode(F.sequence(season + 1, season + LOOKBACK))
     )
     features = (
-        filter_seasons(handed_on, "target_season", FIRST_SEASON + LOOKBACK, LAST_SEASON)
+        filter_seasons(handed_on, "target_season", first_season + LOOKBACK, last_season)
         .groupBy("player_id", "target_season")
         .agg(
             *trailing_sums(PERFORMANCE_MEASURES, "season_year", end, PERFORMANCE_WINDOWS),
             *trailing_sums(INJURY_MEASURES, "season_year", end, INJURY_WINDOWS),
         )
     )
-    moves = tables[TRANSFERS].groupBy("player_id").agg(F.bit_or(_bit("season_id")).alias("moves"))
-    moved = F.coalesce(F.col("moves").bitwiseAND(_bit("target_season")) > 0, F.lit(False))
+    moves = tables[TRANSFERS].groupBy("player_id").agg(F.collect_set("season_id").alias("moves"))
+    moved = F.coalesce(F.array_contains("moves", F.col("target_season")), F.lit(False))
     labelled = features.join(moves, "player_id", "left")
     return labelled.select(*features.columns, moved.cast("int").alias(LABEL))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED
+from touchline.operators.cells import CELL_SIZE
 from touchline.operators.classification import binary_vote, positive_votes
 from touchline.operators.columns import stack_tables
 from touchline.operators.neighbours import nearest_neighbours
@@ -23,6 +24,7 @@ from touchline.runtime import local_frame, materialize
 from touchline.sources.models import KnnModel
 
 N_NEIGHBOURS = 3
+CLASS_NAMES = {0: "No Transfer", 1: "Transfer"}
 HELD_OUT = (VALIDATION, TEST)
 # The number of players that the quick model draws from each split.
 SUBSET_SIZES = {TRAIN: 1000, VALIDATION: 200, TEST: 100}
@@ -30,7 +32,7 @@ SUBSET_SIZES = {TRAIN: 1000, VALIDATION: 200, TEST: 100}
 
 def split_players(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The feature table, checkpointed, with each player's ``split``."""
-    return stratified_split(features, LABEL, "player_id", seed)
+    return stratified_split(materialize(features), LABEL, "player_id", seed)
 
 
 def load_split_players(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -61,12 +63,15 @@ def fit_model(train: DataFrame, k: int = N_NEIGHBOURS, scaler: Scaler | None = N
     return KnnModel(points, k, scaler)
 
 
-def score_players(model: KnnModel, features: DataFrame, reach: float = 1.0) -> DataFrame:
+def score_players(
+    model: KnnModel, features: DataFrame, reach: float = 1.0, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """Replace the features by ``neighbours``, ``positive_votes`` and ``predicted``."""
     queries = as_points(features, model.scaler)
     labels = F.col("neighbours.label")
     outcome = {"positive_votes": positive_votes(labels), "predicted": binary_vote(labels, model.k)}
-    return nearest_neighbours(queries, model.points, model.k, reach=reach).withColumns(outcome)
+    found = nearest_neighbours(queries, model.points, model.k, reach=reach, cell_size=cell_size)
+    return found.withColumns(outcome)
 
 
 def score_subset(players: DataFrame, scaler: Scaler, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -74,4 +79,4 @@ def score_subset(players: DataFrame, scaler: Scaler, seed: int = DEFAULT_SEED) -
     drawn = materialize(limit_splits(players, SUBSET_SIZES, "player_id", seed))
     train = in_splits(drawn, TRAIN)
     scored = score_players(fit_model(train, scaler=scaler), in_splits(drawn, *HELD_OUT))
-    return stack_tables([scored.fillna({"predicted": 0}), train.drop(*FEATURES)])
+    return stack_tables([scored, train.drop(*FEATURES)])

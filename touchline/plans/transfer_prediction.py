@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from touchline.functions.draws import DEFAULT_SEED
 from touchline.functions.vectors import log_scale
 from touchline.operators.aggregates import class_balance
-from touchline.operators.classification import binary_scores
+from touchline.operators.cells import CELL_SIZE
+from touchline.operators.classification import binary_scores, classification_report
 from touchline.operators.columns import stack_tables
 from touchline.operators.neighbours import APPROXIMATE_REACH
 from touchline.operators.ranking import number_rows
-from touchline.operators.sampling import TRAIN
+from touchline.operators.sampling import TEST, TRAIN
 from touchline.operators.scaling import fit_standard_scaler
-from touchline.plans.model_tables import PREDICTION, load_model_tables
+from touchline.plans.model_tables import (
+    FIRST_SEASON,
+    LAST_SEASON,
+    PREDICTION,
+    ModelScope,
+    load_model_tables,
+)
 from touchline.plans.transfer_features import (
     FEATURES,
     LABEL,
@@ -25,6 +32,7 @@ from touchline.plans.transfer_features import (
     trailing_features,
 )
 from touchline.plans.transfer_model import (
+    CLASS_NAMES,
     HELD_OUT,
     N_NEIGHBOURS,
     as_points,
@@ -37,7 +45,7 @@ from touchline.plans.transfer_model import (
     split_players,
 )
 from touchline.registry import job
-from touchline.runtime import materialize, run_concurrently
+from touchline.runtime import broadcast_if_small, materialize, run_concurrently
 from touchline.sources import models
 from touchline.sources.catalog import write_catalog
 from touchline.sources.csv_tables import store_as_csv, write_csv_table
@@ -100,6 +108,8 @@ def predict_transfers(
     seed: int = DEFAULT_SEED,
     feature_end: int | None = None,
     scale_on_all: bool = False,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Train the nearest-neighbour model and predict the validation and test players with it.
 
@@ -108,10 +118,11 @@ def predict_transfers(
     players count in the means and deviations too.
     """
     folder = output_folder(spark, root, output)
-    tables, seasons = load_prediction_task(spark, root, feature_end)
+    scope = PREDICTION.between(first_season, last_season)
+    tables, seasons = load_prediction_task(spark, root, feature_end, scope)
 
     def write_prepared() -> None:
-        profiles = load_model_tables(spark, root, PREDICTION, [PROFILES], strict=False)
+        profiles = load_model_tables(spark, root, scope, [PROFILES], strict=False)
         write_catalog(spark, {**profiles, **tables}, f"{folder}/prepared")
 
     def train_and_predict() -> DataFrame:
@@ -137,22 +148,29 @@ def predict_transfers(
 
 @job
 def predict_transfers_subset(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """The quick model: 1,000 drawn train players predict 200 validation and 100 test players.
 
     The splits and the scaling are those of all players. ``draw_no`` numbers each split's draws.
+    The scores of each class of test players are logged, and written to ``test_report.json``.
     """
+    folder = output_folder(spark, root, output)
     players = load_split_players(spark, root, seed)
     scored = score_subset(players, fit_standard_scaler(in_splits(players, TRAIN), FEATURES), seed)
-    return scored.select("split", "draw_no", "player_id", LABEL, "predicted")
+    drawn = broadcast_if_small(scored.select("split", "draw_no", "player_id", LABEL, "predicted"))
+    report = classification_report(in_splits(drawn, TEST), LABEL, "predicted", CLASS_NAMES)
+    lines = [line.asDict() for line in report.collect()]
+    write_json(spark, f"{folder}/test_report.json", lines)
+    logger.info("scores of the test players: %s", lines)
+    return drawn
 
 
-def _next_window(
-    spark: SparkSession, root: str, saved: str | None
+def next_window(
+    spark: SparkSession, root: str, saved: str | None, scope: ModelScope = PREDICTION
 ) -> tuple[models.KnnModel, DataFrame]:
     """The saved model or one of all labelled players, and the features one season further on."""
-    tables, seasons = load_prediction_task(spark, root)
+    tables, seasons = load_prediction_task(spark, root, scope=scope)
 
     def model() -> models.KnnModel:
         if saved is not None:
@@ -172,7 +190,13 @@ def _farthest_distance() -> Column:
 
 @job
 def score_next_window(
-    spark: SparkSession, root: str, *, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    model: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """Who moves in the season after the data ends.
 
@@ -180,7 +204,8 @@ def score_next_window(
     large ``third_distance`` marks a player for whom it knows no close precedent.
     """
     folder = output_folder(spark, root, output)
-    classifier, upcoming = _next_window(spark, root, model)
+    scope = PREDICTION.between(first_season, last_season)
+    classifier, upcoming = next_window(spark, root, model, scope)
     if model is None:
         models.save_knn_model(classifier, f"{folder}/model")
         classifier = models.load_knn_model(spark, f"{folder}/model")
@@ -195,7 +220,12 @@ def score_next_window(
 
 @job
 def approx_next_window_scores(
-    spark: SparkSession, root: str, *, model: str | None = None, reach: float = APPROXIMATE_REACH
+    spark: SparkSession,
+    root: str,
+    *,
+    model: str | None = None,
+    reach: float = APPROXIMATE_REACH,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Next season's predictions from a cheaper search, with the neighbours behind each.
 
@@ -205,7 +235,7 @@ def approx_next_window_scores(
         F.get("neighbours.id", place).alias(f"neighbour_{place + 1}")
         for place in range(N_NEIGHBOURS)
     ]
-    return score_players(*_next_window(spark, root, model), reach).select(
+    return score_players(*next_window(spark, root, model), reach, cell_size).select(
         "player_id", *neighbours, _farthest_distance(), "positive_votes", "predicted"
     )
 

@@ -70,3 +70,9 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tiny, name,
     n_repeated = full["doc_id"].to_pylist().count(7)
     expected = {"minhash_near_dedup": 1, "suffix_array_dedup": 0, "benchmark_decontamination": 2}
     assert n_repeated == expected[name] if name in expected else n_repeated % 2 == 0
+
+
+def test_without_labels_the_classifier_rejects_nothing(spark, tiny, caplog):
+    docs = local_frame(spark, [(-1, "### $$$", None, None, None)], DOCUMENTS)
+    assert corpus_pipeline.keep_good_documents(spark, docs, tiny).count() == 1
+    assert "keeping all" in caplog.text

@@ -51,8 +51,8 @@ def share_of(count: Column, fraction: float) -> Column:
     return F.ceil(count * fraction - 1e-9).cast("int")
 
 
-def row_key(identifier: Column | str, text: Column | str) -> Column:
+def row_key(identifier: str, text: Column | str) -> Column:
     """128 bits that stand for a row's id and text, also where ids are null or used twice."""
-    label = or_empty(F.coalesce(identifier).cast("string"))
+    label = or_empty(F.col(identifier).cast("string"))
     digest = F.sha2(F.concat(label, F.lit(":"), or_empty(text)), 256)
     return F.unhex(F.substring(digest, 1, 32))

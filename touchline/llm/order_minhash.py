@@ -1,5 +1,6 @@
 """Order MinHash sketches (Marcais et al. 2019), and the alignment that verifies a collision."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,8 @@ from touchline.llm.tokens import mix, shingle_hashes, tagged
 
 # The most hash values that one text holds at a time.
 MAX_CELLS = 2**20
+# A band of this many diagonals costs hardly more than a narrower one.
+CHEAP_BAND = 512
 
 
 def _label_occurrences(kmers: np.ndarray) -> np.ndarray:
@@ -51,6 +54,26 @@ def sketch_texts(texts: Texts, shingle: int, n_sketches: int, n_minima: int, see
     return lists(bounds_of(n_sketches * (np.diff(bounds) > 0)), flat)
 
 
+def _match_masks(longer: list[int], shorter: list[int], above: int, below: int) -> Iterator[int]:
+    """For each item of ``shorter``, a bit for every row of its band where ``longer`` has it."""
+    # For each item in the band: some row, and a bit for each of its places from that row on.
+    places: dict[int, tuple[int, int]] = {}
+    for column in range(-below, len(shorter)):
+        top, bottom = column - above, column + below
+        if top > 0:
+            origin, bits = places[longer[top - 1]]
+            if origin + bits.bit_length() <= top:
+                del places[longer[top - 1]]
+        if bottom < len(longer):
+            origin, bits = places.get(longer[bottom], (bottom, 0))
+            if origin < top:
+                origin, bits = top, bits >> (top - origin)
+            places[longer[bottom]] = origin, bits | (1 << (bottom - origin))
+        if column >= 0:
+            origin, bits = places.get(shorter[column], (top, 0))
+            yield bits << (origin - top) if origin >= top else bits >> (top - origin)
+
+
 def within_edits(longer: list[int], shorter: list[int], limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
 
@@ -62,23 +85,10 @@ def within_edits(longer: list[int], shorter: list[int], limit: int) -> bool:
     if distance > limit:
         return False
     above = (limit - distance) // 2
-    band, last_diagonal = (2 << (distance + 2 * above)) - 1, 1 << (above + distance)
-    bottom = band.bit_length() - 1
+    below = above + distance
+    band, last_diagonal = (2 << (above + below)) - 1, 1 << below
     rises, falls = band >> above << above, (1 << above) - 1
-
-    # For each item in the band, the row at which it last entered and its bits at that moment.
-    entered: dict[int, tuple[int, int]] = {}
-    for row in range(len(longer) + above):
-        if row < len(longer):
-            since, bits = entered.get(longer[row], (row, 0))
-            entered[longer[row]] = row, (bits >> (row - since)) | (1 << bottom)
-        if row > bottom and entered[longer[row - bottom - 1]][0] < row - bottom:
-            del entered[longer[row - bottom - 1]]
-        column = row - (bottom - above)
-        if column < 0:
-            continue
-        since, bits = entered.get(shorter[column], (row, 0))
-        equal = bits >> (row - since)
+    for equal in _match_masks(longer, shorter, above, below):
         free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         if not free & last_diagonal:
             distance += 1
@@ -90,9 +100,13 @@ def within_edits(longer: list[int], shorter: list[int], limit: int) -> bool:
 
 
 def is_similar(left: list[int], right: list[int], similarity: float) -> bool:
-    """Whether one less the edit distance over the greater length is at least ``similarity``."""
+    """Whether one less the edit distance over the greater length is at least ``similarity``.
+
+    Every item that the other sequence lacks costs an edit. Long sequences first try a band that is
+    not much wider than those need.
+    """
     shorter, longer = sorted((left, right), key=len)
     limit = int(len(longer) * (1 - similarity) + 1e-9)
-    known = set(shorter)
-    n_foreign = len(longer) - sum(map(known.__contains__, longer))
-    return n_foreign <= limit and within_edits(longer, shorter, limit)
+    n_foreign = len(longer) - sum(map(set(shorter).__contains__, longer))
+    limits = sorted({min(2 * n_foreign + CHEAP_BAND, limit), limit})
+    return n_foreign <= limit and any(within_edits(longer, shorter, edits) for edits in limits)

@@ -92,10 +92,11 @@ class ClassDensity:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The densities of poor and of good documents."""
+    """The densities of poor and of good documents, which differ only if it has seen both."""
 
     poor: ClassDensity
     good: ClassDensity
+    saw_both_classes: bool
 
     def probability(self, statistics: np.ndarray) -> np.ndarray:
         """The chance that each row belongs to a good document."""
@@ -129,7 +130,7 @@ def _regularised(moments: list[Row], pooling: float, shrinkage: float) -> Qualit
         factor = np.linalg.cholesky(shrunk + MIN_VARIANCE * np.eye(width))
         return ClassDensity(np.log((n + 1) / (n_all + 2)), mean, factor)
 
-    return QualityModel(density(0), density(1))
+    return QualityModel(density(0), density(1), len(classes) == 2)
 
 
 def fit_quality_model(

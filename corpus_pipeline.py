@@ -5,6 +5,8 @@ the other tables. All but the last return the columns that they were given, what
 the last adds to them. No documents in gives no documents out, and a null text is an empty text.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,19 @@ from touchline.llm.suffix_dedup import remove_repeated_bytes
 from touchline.sources import storage
 from touchline.sources.catalog import load_table
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier to the documents that have ``labels``, and drop those it rejects.
 
-    Repeated rows stay or go together. If no document has a label, every score is 0.5 and all go.
+    Repeated rows stay or go together. Without labelled examples of both kinds there is no ground
+    to reject anything, so all documents stay and a warning is logged.
     """
     model = fit_quality_model(docs, load_table(spark, sf_dir, "labels"))
+    if not model.saw_both_classes:
+        logger.warning("no examples of both good and poor documents; keeping all of them")
+        return docs
     return keeping_columns(
         docs, ["text"], lambda df: score_quality(df, model).where("predicted = 1")
     )
@@ -84,10 +92,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is kept in ``<output>/<stage name>``."""
+    """Apply all stages to ``documents``. Each writes a new folder ``<output>/<stage name>``."""
     folder = storage.output_folder(spark, sf_dir, output)
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        storage.write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

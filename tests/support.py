@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.datasets import TABLES
 from touchline.runtime import local_frame
 
 
@@ -26,11 +25,10 @@ def sql_of(job: Callable) -> str | None:
 def run_sql(sql: str, root: str) -> pa.Table:
     """Run a statement in DuckDB over the tables under ``root``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(root) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(root).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -56,7 +56,7 @@ def test_document_frequencies_cover_all_rows_and_weights_are_sparse(model, small
 
 def test_the_temperature_brings_a_timid_model_s_scores_up_to_its_accuracy(spark, small):
     docs, is_new = load_table(spark, small, "documents"), F.col("doc_id") % 4 == 0
-    timid = fit_language_model(docs.where(~is_new), ftrl=Ftrl(alpha=0.05, epochs=1))
+    timid = fit_language_model(docs.where(~is_new), ftrl=Ftrl(alpha=0.02, epochs=1))
 
     def gap(fitted):
         is_right = (F.col("lang_pred") == F.col("lang")).cast("int")

@@ -172,7 +172,7 @@ def fit_quality_model(
     return _regularised(sorted(moments.collect()), pooling, shrinkage)
 
 
-def _judge(texts: Texts, model: QualityModel, threshold: float) -> pa.Array:
+def _score(texts: Texts, model: QualityModel, threshold: float) -> pa.Array:
     scores = model.probability(document_statistics(texts))
     return records(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
@@ -185,5 +185,5 @@ def score_quality(
     Each text is scored alone and whole, so repeated rows score alike. A null text is scored as an
     empty one, which has statistics like any other.
     """
-    judge = text_udf(_judge, "score double, predicted int", model=model, threshold=threshold)
-    return with_fields(docs, judge(utf8(text_column)))
+    score = text_udf(_score, "score double, predicted int", model=model, threshold=threshold)
+    return with_fields(docs, score(utf8(text_column)))

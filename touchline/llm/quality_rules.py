@@ -131,12 +131,12 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the counts of :func:`text_counts`, the names of the ``failed_rules``, and ``kept``.
 
-    Each row is judged alone, so repeated rows get the same verdict. A null or empty text has all
+    Each row is judged alone, so repeated rows get the same result. A null or empty text has all
     counts zero. A value exactly on a bound passes. The default stop words cover four languages;
     for others, supply their words or leave that rule out.
     """
 
-    def verdict(counts: Column) -> Column:
+    def decision(counts: Column) -> Column:
         broken = F.array(*(F.when(rule.broken_by(counts), rule.name) for rule in rules))
         return let(
             F.array_compact(broken.cast("array<string>")),
@@ -145,4 +145,4 @@ def apply_quality_rules(
             ),
         )
 
-    return with_fields(docs, let(text_counts(text_column, stop_words), verdict))
+    return with_fields(docs, let(text_counts(text_column, stop_words), decision))

@@ -1,8 +1,8 @@
 """Intermediate tables of a job with many steps, in the folder that all executors share.
 
 A saved step survives the loss of any executor, ends the lineage, and tells the planner its true
-size. Its shuffle files are released at once, so the job needs the disk of its largest step and
-not that of all steps together.
+size. Its shuffle files are released at once, so executors need local disk for the largest step
+and not for all steps together.
 """
 
 import itertools

@@ -107,14 +107,31 @@ def test_groups_equal_those_from_all_pairs(spark):
     assert [found[doc_id] for doc_id in (2, 3, 5, 7, 8, 15)] == [1, 3, 5, 6, 8, 10]
 
 
-def test_large_groups_and_common_passages_cost_a_linear_number_of_alignments(spark, monkeypatch):
-    links, tried = near_dedup._links, []
+@pytest.fixture
+def tried(monkeypatch) -> list[int]:
+    """The number of pairs that each step of a test aligns."""
+    links, counts = near_dedup._links, []
 
     def counting(pairs, *others):
-        tried.append(pairs.count())
+        counts.append(pairs.count())
         return links(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_links", counting)
+    return counts
+
+
+def test_texts_just_outside_a_large_group_do_not_meet_all_of_it(spark, tried):
+    base, rng = prose(1, 154), random.Random(8)
+    rows = [(n, edited(base, [n % 154], str(n))) for n in range(600)]
+    for pair in range(100):
+        shared, *own = np.split(np.array(rng.sample(range(4, 150, 5), 12)), [2, 7])
+        for n, places in enumerate(own, start=1000 + 2 * pair):
+            rows.append((n, edited(edited(base, shared, f"p{pair}"), places, str(n))))
+    assert groups_of(spark, rows) == {n: n if n >= 1000 else 0 for n, _ in rows}
+    assert sum(tried) < 10 * len(rows)
+
+
+def test_large_groups_and_common_passages_cost_few_alignments(spark, monkeypatch, tried):
     monkeypatch.setattr("touchline.operators.joins.MIN_HOT_ROWS", 500)
     rows = [(n, prose(1, 80)) for n in range(1000)]
     rows += [(n, edited(prose(2, 80), [n % 80], str(n))) for n in range(1000, 2000)]

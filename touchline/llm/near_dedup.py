@@ -8,8 +8,11 @@ enough. The groups are the connected components of all such links, found without
    This empties the large buckets that a common line or passage makes.
 3. Each bucket's members are aligned with its most typical one, which links most real groups at
    once.
-4. Members that are still outside their bucket's largest component are aligned with ever more of the
-   others, until they join it or have met them all. So no bucket is capped and no link is lost.
+4. A large bucket that still spans several components is broken up by its members' rarest shingles.
+   Similar texts always share one of those, while a text that is just too far from all others shares
+   few.
+5. Members outside their bucket's largest component are aligned with ever more of the others, until
+   they join it or have met them all. So no bucket is capped and no link is lost.
 """
 
 from dataclasses import dataclass
@@ -79,7 +82,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _linkable(sequences: DataFrame, threshold: float) -> DataFrame:
-    """The nodes that share enough shingles with others, and the share that is theirs alone."""
+    """The nodes that share enough shingles with others. ``oddness`` ranks them by the rest."""
+    oddness = F.struct((F.col("n_own") / F.col("length")).alias("own_share"), "tie_break")
     own = (
         sequences.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -89,14 +93,44 @@ def _linkable(sequences: DataFrame, threshold: float) -> DataFrame:
         .agg(F.sum("n").alias("n_own"))
     )
     return (
-        sequences.select("node", F.size("shingles").alias("length"))
+        sequences.selectExpr("node", "size(shingles) AS length", "xxhash64(shingles) AS tie_break")
         .join(own, "node", "left")
         .fillna(0, ["n_own"])
         .where(F.col("length") - F.col("n_own") >= share_of(F.col("length"), threshold))
-        .select("node", (F.col("n_own") / F.col("length")).alias("oddness"))
+        .select("node", oddness.alias("oddness"))
     )
 
 
+def _rare_shingle_buckets(sequences: DataFrame, threshold: float) -> DataFrame:
+    """A ``bucket`` for each of a node's rarest shingles: one more than a similar text may lack."""
+    length = F.size("shingles")
+    shingles = sequences.select(
+        "node",
+        (length - share_of(length, threshold)).alias("may_lack"),
+        F.explode("shingles").alias("bucket"),
+    )
+    rarity = Window.partitionBy("node").orderBy("count", "bucket")
+    return (
+        lookup_join(shingles, shingles.groupBy("bucket").count(), "bucket")
+        .withColumn("n_rarer", F.row_number().over(rarity) - 1)
+        .where("n_rarer <= may_lack AND count > 1")
+        .select("bucket", "node")
+        .distinct()
+    )
+
+
+def _without_large_buckets(
+    members: DataFrame, sequences: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Replace the large buckets by others, in which every similar pair of their members meets."""
+    is_large = F.col("size") > PARTNER_GROWTH
+    if members.where(is_large).isEmpty():
+        return members
+    crowded = scratch.save(sequences.join(members.where(is_large), "node", "left_semi"))
+    small = members.where(~is_large).select("bucket", "node")
+    return small.union(_rare_shingle_buckets(crowded, threshold))
+
+
 def _open_buckets(placed: DataFrame) -> DataFrame:
     """The members of buckets that span several components, each with a summary of its bucket."""
     largest = F.min(F.struct((-F.col("n")).alias("minus_n"), "typical", "component"))
@@ -165,6 +199,8 @@ def _components(
     sequences = scratch.save(sequences.join(labels, "node", "left_semi"))
     n_partners = 0
     while not members.isEmpty():
+        if n_partners == PARTNER_GROWTH:
+            members = _without_large_buckets(members, sequences, similarity.threshold, scratch)
         placed = scratch.save(members.select("bucket", "node").join(labels, "node"))
         members = scratch.save(_open_buckets(placed))
         if members.isEmpty():

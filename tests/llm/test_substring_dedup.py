@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm import corpus
@@ -54,14 +55,15 @@ def test_twelve_shared_words_stay_and_thirteen_go_with_their_spacing_kept(spark)
 def test_a_task_sends_a_hot_window_once():
     batch = pa.record_batch({"id": np.arange(5000), "text": [prose(1, 13).encode()] * 5000})
     sent = pa.Table.from_batches(substring_dedup._deal_windows(iter([batch]), 13, 50))
-    assert sent["ids"].drop_null().to_pylist() == [[0]]
-    assert np.bincount(sent["bucket"]).max() < 150
+    counted, repeats = (sent.filter(pc.field("repeated") == flag) for flag in (False, True))
+    assert counted["ids"].to_pylist() == [[0]]
+    assert max(map(len, repeats["ids"])) < 150
 
 
 def test_a_bucket_folds_its_batches_as_they_arrive():
-    def arriving(ids, hashes):
-        return pa.record_batch({"id": pa.nulls(1, pa.int64()), "ids": [ids], "hashes": [hashes]})
-
-    batches = [arriving([5, 6], [70, 80]), arriving([2, 9], [70, 80]), arriving([1], [70])]
-    repeats = pa.Table.from_batches(substring_dedup._count_bucket(iter(batches))).to_pydict()
-    assert dict(zip(repeats["id"], repeats["hashes"])) == {5: [70], 9: [80], 2: [70]}
+    batches = [
+        substring_dedup._pack(np.zeros(len(ids)), np.array(ids), np.array(hashes), repeated=False)
+        for ids, hashes in [([5, 6], [70, 80]), ([2, 9], [70, 80]), ([1], [70])]
+    ]
+    (repeats,) = substring_dedup._by_document(substring_dedup._count_bucket(iter(batches), 1))
+    assert repeats.to_pydict() == {"id": [2, 5, 9], "hashes": [[70], [70], [80]]}

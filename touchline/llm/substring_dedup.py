@@ -3,7 +3,8 @@
 Every window of every document is hashed and shuffled to a bucket, which finds the smallest id that
 has it. All other documents with that window are told its hash, and cut it out.
 
-- A row per window would shuffle over four times the input, so windows travel as arrays.
+- A row per window would shuffle over four times the input, so windows travel as arrays, both
+  to their buckets and back to their documents.
 - Each task first keeps one entry per window of its own. A passage in a third of all documents thus
   reaches its bucket once per million windows scanned, and the bucket folds those as they arrive.
 - A second, independent hash picks the bucket, and buckets have a fixed size. The chance that a
@@ -16,7 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import (
@@ -34,18 +36,21 @@ from touchline.llm.batches import (
 from touchline.llm.expressions import utf8
 from touchline.llm.frames import attach
 from touchline.llm.tokens import MIX_A, VERBATIM, Words, mix, rolling_hashes, tagged
+from touchline.runtime import shuffle_partitions
 from touchline.sources.scratch import settle
 
 BUCKET_BYTES = 2**22
 WINDOWS_PER_FOLD = 2**20
 
-# A row holds either windows to count, with their `ids`, or the `id` that must drop them.
-_SHUFFLED = "bucket bigint, id bigint, ids array<bigint>, hashes array<bigint>"
+# Entries of a document id and a window's hash, packed for the group `bucket`. Either they are still
+# to be counted there, or they are known to be `repeated`, and that is where their documents collect
+# them.
+_PACKED = "bucket int, repeated boolean, ids array<bigint>, hashes array<bigint>"
 _RESULT = f"n_words bigint, n_removed bigint, removed_spans {SPANS}, kept_text string"
 
 
-def _fold(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
-    """One entry with the smallest id for each hash, and the hashes that each larger id repeats."""
+def _fold(ids: np.ndarray, hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The place of one entry with the smallest id for each hash, and the entries of larger ids."""
     codes, distinct = pd.factorize(hashes)
     smallest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(smallest, codes, ids)
@@ -53,10 +58,14 @@ def _fold(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, pa.RecordBat
     earliest = np.empty(len(distinct), np.int64)
     earliest[codes[~later]] = np.flatnonzero(~later)
 
-    repeats = pd.DataFrame({"id": ids[later], "hash": hashes[later]}).drop_duplicates()
-    repeaters, bounds, order = _group(repeats["id"].to_numpy())
-    repeated = lists(bounds, repeats["hash"].to_numpy()[order])
-    return earliest, pa.record_batch({"id": repeaters, "hashes": repeated})
+    ids, hashes = _distinct(ids[later], hashes[later])
+    homes = mix(ids.view(np.uint64)) % np.uint64(n_buckets)
+    return earliest, _pack(homes, ids, hashes, repeated=True)
+
+
+def _distinct(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first = ~pd.DataFrame({"id": ids, "hash": hashes}).duplicated().to_numpy()
+    return ids[first], hashes[first]
 
 
 def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,6 +75,29 @@ def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, np.append(firsts, len(keys)), order
 
 
+def _pack(
+    buckets: np.ndarray, ids: np.ndarray, hashes: np.ndarray, repeated: bool
+) -> pa.RecordBatch:
+    """The entries as one row per bucket."""
+    targets, bounds, order = _group(buckets.astype(np.int32))
+    return pa.record_batch(
+        {
+            "bucket": targets,
+            "repeated": np.full(len(targets), repeated),
+            "ids": lists(bounds, ids[order]),
+            "hashes": lists(bounds, hashes[order]),
+        }
+    )
+
+
+def _appended(ids: np.ndarray, hashes: np.ndarray, rows: pa.RecordBatch) -> list[np.ndarray]:
+    """The given entries, followed by those of some packed rows."""
+    return [
+        np.concatenate([so_far, rows[name].flatten().to_numpy()])
+        for so_far, name in ((ids, "ids"), (hashes, "hashes"))
+    ]
+
+
 def _hash_windows(
     batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
 ) -> Iterator[np.ndarray]:
@@ -90,43 +122,33 @@ def _hash_windows(
 def _deal_windows(
     batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each bucket's windows into a row. Repeats found on the way are spread by document."""
+    """Send each window's earliest entry to its bucket, along with the repeats found on the way."""
     for buckets, hashes, ids in _hash_windows(batches, window, n_buckets):
-        earliest, repeats = _fold(hashes, ids)
-        targets, bounds, order = _group(buckets[earliest])
-        sent = earliest[order]
-        yield pa.record_batch(
-            {
-                "bucket": targets,
-                "id": pa.nulls(len(targets), pa.int64()),
-                "ids": lists(bounds, ids[sent]),
-                "hashes": lists(bounds, hashes[sent]),
-            }
-        )
-        spread = mix(repeats["id"].to_numpy().view(np.uint64)) % np.uint64(n_buckets)
-        yield pa.record_batch(
-            {
-                "bucket": spread.view(np.int64),
-                "id": repeats["id"],
-                "ids": pa.nulls(len(repeats), pa.list_(pa.int64())),
-                "hashes": repeats["hashes"],
-            }
-        )
-
-
-def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest, repeats = _fold(ids, hashes, n_buckets)
+        yield _pack(buckets[earliest], ids[earliest], hashes[earliest], repeated=False)
+        yield repeats
+
+
+def _count_bucket(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
     """The repeats among a bucket's windows. Only one entry per distinct window stays in memory."""
-    hashes = ids = np.empty(0, np.int64)
+    ids = hashes = np.empty(0, np.int64)
     for batch in batches:
-        yield batch.select(["id", "hashes"]).filter(batch["id"].is_valid())
-        arrived = batch["hashes"].filter(batch["id"].is_null()).flatten()
-        hashes = np.concatenate([hashes, arrived.to_numpy()])
-        ids = np.concatenate([ids, batch["ids"].flatten().to_numpy()])
-        earliest, repeats = _fold(hashes, ids)
-        hashes, ids = hashes[earliest], ids[earliest]
+        yield batch.filter(batch["repeated"])
+        ids, hashes = _appended(ids, hashes, batch.filter(pc.invert(batch["repeated"])))
+        earliest, repeats = _fold(ids, hashes, n_buckets)
+        ids, hashes = ids[earliest], hashes[earliest]
         yield repeats
 
 
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document among some repeats, with its distinct hashes."""
+    ids = hashes = np.empty(0, np.int64)
+    for batch in batches:
+        ids, hashes = _distinct(*_appended(ids, hashes, batch))
+    documents, bounds, order = _group(ids)
+    yield pa.record_batch({"id": documents, "hashes": lists(bounds, hashes[order])})
+
+
 def _cut_windows(texts: Texts, repeated: pa.ListArray, window: int) -> pa.Array:
     """Merge the windows with the given hashes into maximal spans, and take those out."""
     words = Words.of(texts, VERBATIM)
@@ -178,14 +200,18 @@ def remove_repeated_windows(
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _deal_windows(batches, window, n_buckets)
 
+    def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_bucket(batches, n_buckets)
+
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        dealt_evenly = packed.repartitionById(shuffle_partitions(docs.sparkSession), "bucket")
+        return dealt_evenly.groupBy("bucket")
+
     # Sorted input makes a retried task send the same rows, even if it read them in another order.
+    windows = texts.sortWithinPartitions("id", "text").mapInArrow(deal_windows, _PACKED)
+    counted = by_bucket(windows).applyInArrow(count_bucket, _PACKED)
     repeats = settle(
-        texts.sortWithinPartitions("id", "text")
-        .mapInArrow(deal_windows, _SHUFFLED)
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "id bigint, hashes array<bigint>")
-        .groupBy("id")
-        .agg(F.flatten(F.collect_set("hashes")))
+        by_bucket(counted).applyInArrow(_by_document, "id bigint, hashes array<bigint>")
     )
     cut = text_udf(_cut_windows, _RESULT, window=window)
     return attach(docs, identifier, repeats, lambda hashes: cut(utf8(text_column), hashes))

@@ -94,7 +94,8 @@ def brute_force_neighbours(
         order = close[np.lexsort((ids[close], away[close].round(10)))]
         best = (order[order != row] if exclude_self else order)[:k]
         chosen.append(best)
-        lengths.append(away[best])
+        # On some processors einsum fuses its operations, and so rounds in a way of its own.
+        lengths.append(np.linalg.norm(candidates[best] - query, axis=1))
     return np.array(chosen), np.array(lengths)
 
 

@@ -38,12 +38,11 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("window", [1, 4])
 def test_texts_of_few_words_over_many_buckets_and_folds(spark, monkeypatch, window):
-    monkeypatch.setattr(substring_dedup, "WINDOWS_PER_FOLD", 50)
     monkeypatch.setattr("touchline.llm.batches.CHUNK_BYTES", 200)
     rng = random.Random(0)
     vocabulary = ["a", "A", "b\n", "é", "longer-than-eight-1", "longer-than-eight-2"]
     rows = [(rng.randrange(90), " ".join(rng.choices(vocabulary, k=n % 30))) for n in range(120)]
-    assert_matches_brute_force(spark, rows, window, bucket_bytes=1000)
+    assert_matches_brute_force(spark, rows, window, bucket_bytes=200)
 
 
 def test_twelve_shared_words_stay_and_thirteen_go_with_their_spacing_kept(spark):
@@ -54,7 +53,7 @@ def test_twelve_shared_words_stay_and_thirteen_go_with_their_spacing_kept(spark)
 
 def test_a_task_sends_a_hot_window_once():
     batch = pa.record_batch({"id": np.arange(5000), "text": [prose(1, 13).encode()] * 5000})
-    sent = pa.Table.from_batches(substring_dedup._deal_windows(iter([batch]), 13, 50))
+    sent = pa.Table.from_batches(substring_dedup._deal_windows(iter([batch]), 13, 50, 10_000))
     counted, repeats = (sent.filter(pc.field("repeated") == flag) for flag in (False, True))
     assert counted["ids"].to_pylist() == [[0]]
     assert max(map(len, repeats["ids"])) < 150
@@ -67,3 +66,8 @@ def test_a_bucket_folds_its_batches_as_they_arrive():
     ]
     (repeats,) = substring_dedup._by_document(substring_dedup._count_bucket(iter(batches), 1))
     assert repeats.to_pydict() == {"id": [2, 5, 9], "hashes": [[70], [70], [80]]}
+
+
+def test_buckets_grow_with_the_corpus_up_to_a_bound():
+    sizes = [substring_dedup._bucket_bytes(n_bytes) for n_bytes in (1, 2**30, 2**43, 2**60)]
+    assert sizes == [2**22, 2**22, 2**24, 2**26]

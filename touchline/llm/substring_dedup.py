@@ -6,9 +6,9 @@ has it. All other documents with that window are told its hash, and cut it out.
 - A row per window would shuffle over four times the input, so windows travel as arrays, both
   to their buckets and back to their documents.
 - Each task first keeps one entry per window of its own. A passage in a third of all documents thus
-  reaches its bucket once per million windows scanned, and the bucket folds those as they arrive.
-- A second, independent hash picks the bucket, and buckets have a fixed size. The chance that a
-  window is mistaken for another is therefore below 1e-13 however large the corpus is.
+  reaches its bucket at most once per million windows, and the bucket folds those as they arrive.
+- A second, independent hash picks the bucket, and buckets have a bounded size. The chance that a
+  window is mistaken for another is therefore about 1e-12 however large the corpus is.
 """
 
 import math
@@ -39,8 +39,11 @@ from touchline.llm.tokens import MIX_A, VERBATIM, Words, mix, rolling_hashes, ta
 from touchline.runtime import shuffle_partitions
 from touchline.sources.scratch import settle
 
-BUCKET_BYTES = 2**22
-WINDOWS_PER_FOLD = 2**20
+# A bucket counts the windows of this much text, and a task folds about as many at a time. Both grow
+# with the root of the corpus, so that a task still has several windows to pack for each bucket.
+MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 2**22, 2**26
+BYTES_PER_WINDOW = 4
+WINDOWS_PER_ROW = 8
 
 # Entries of a document id and a window's hash, packed for the group `bucket`. Either they are still
 # to be counted there, or they are known to be `repeated`, and that is where their documents collect
@@ -49,6 +52,11 @@ _PACKED = "bucket int, repeated boolean, ids array<bigint>, hashes array<bigint>
 _RESULT = f"n_words bigint, n_removed bigint, removed_spans {SPANS}, kept_text string"
 
 
+def _bucket_bytes(n_bytes: int) -> int:
+    packing = math.isqrt(WINDOWS_PER_ROW * BYTES_PER_WINDOW * n_bytes)
+    return min(max(packing, MIN_BUCKET_BYTES), MAX_BUCKET_BYTES)
+
+
 def _fold(ids: np.ndarray, hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.RecordBatch]:
     """The place of one entry with the smallest id for each hash, and the entries of larger ids."""
     codes, distinct = pd.factorize(hashes)
@@ -99,7 +107,7 @@ def _appended(ids: np.ndarray, hashes: np.ndarray, rows: pa.RecordBatch) -> list
 
 
 def _hash_windows(
-    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int, fold_size: int
 ) -> Iterator[np.ndarray]:
     """The buckets, hashes and document ids of all windows, about a fold's worth at a time."""
     pending, n_pending = [], 0
@@ -112,7 +120,7 @@ def _hash_windows(
             ids = np.repeat(batch["id"][rows].to_numpy(), counts)
             pending.append(np.stack([buckets.view(np.int64), hashes.view(np.int64), ids]))
             n_pending += len(ids)
-            if n_pending >= WINDOWS_PER_FOLD:
+            if n_pending >= fold_size:
                 entries, pending, n_pending = np.hstack(pending), [], 0
                 yield entries
     if n_pending:
@@ -120,10 +128,10 @@ def _hash_windows(
 
 
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int, fold_size: int
 ) -> Iterator[pa.RecordBatch]:
     """Send each window's earliest entry to its bucket, along with the repeats found on the way."""
-    for buckets, hashes, ids in _hash_windows(batches, window, n_buckets):
+    for buckets, hashes, ids in _hash_windows(batches, window, n_buckets, fold_size):
         earliest, repeats = _fold(ids, hashes, n_buckets)
         yield _pack(buckets[earliest], ids[earliest], hashes[earliest], repeated=False)
         yield repeats
@@ -177,7 +185,7 @@ def remove_repeated_windows(
     window: int = 13,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bucket_bytes: int = BUCKET_BYTES,
+    bucket_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that a document with a smaller id has too.
 
@@ -188,17 +196,18 @@ def remove_repeated_windows(
     A null, empty or shorter text has no window and stays whole. Repeats within one document stay.
     Rows that share an id, repeated rows among them, take nothing from each other. A row with a null
     id is neither earlier nor later than another, so it loses nothing and takes nothing. Ids are
-    integers, and ``bucket_bytes`` is the amount of text whose windows one group counts.
+    integers, and ``bucket_bytes`` overrides the amount of text whose windows one group counts.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     identifier = F.col(id_column).cast("long")
     texts = docs.select(identifier.alias("id"), utf8(text_column).alias("text")).dropna()
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    bucket_bytes = bucket_bytes or _bucket_bytes(n_bytes)
     n_buckets = math.ceil(n_bytes / bucket_bytes)
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _deal_windows(batches, window, n_buckets)
+        return _deal_windows(batches, window, n_buckets, bucket_bytes // BYTES_PER_WINDOW)
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_bucket(batches, n_buckets)

@@ -333,6 +333,43 @@ example(
 example(
     "clean_player_performances", "goals assists goals_was_missing", (4, 2, 1), where="player_id = 3"
 )
+example(
+    "clean_all_tables",
+    "column_name outcome n_missing fill_value low high",
+    ("goals", "kept", 1, 4, 0.05, 9.75),
+    ("own_goals", "dropped_sparse", 6, None, None, None),
+    where="column_name IN ('goals', 'own_goals')",
+    tables=("player_performances",),
+)
+example(
+    "load_csv_catalog",
+    "n_rows n_missing n_distinct n_chars",
+    (5, 1, 3, 15),
+    where="column_name = 'foot'",
+    tables=("player_profiles",),
+)
+example(
+    "stream_career_totals",
+    "player_id n_rows goals_total assists_total own_goals_total",
+    (1, 3, 6, 6, None),
+    (2, 1, 10, 0, None),
+)
+example(
+    "stream_last_moves",
+    "move_rank transfer_date",
+    (1, date(2024, 7, 1)),
+    (2, date(2021, 1, 31)),
+    (3, date(2021, 1, 31)),
+    where="player_id = 2",
+)
+example(
+    "stream_league_flows",
+    "season_id to_league n last_transfer_date",
+    (2021, "West", 2, date(2021, 1, 31)),
+    (2022, "North", 1, date(2021, 2, 28)),
+    (2026, "North", 1, date(2026, 1, 31)),
+    where="from_league = 'East'",
+)
 
 accounts = partial(example, "prepare_model_tables", "*", where="table_name = 'transfer_history'")
 accounts(
@@ -361,6 +398,28 @@ example(
     (2, -sqrt(0.5)),
     (3, -sqrt(0.5)),
 )
+example(
+    "scaled_feature_summary",
+    "n mean std min max",
+    (3, 0, 1.225, -0.707, 1.414),
+    where="feature = 'national_goals_total'",
+)
+# The squared distances are 189/19 between players 1 and 2, 198/19 for 2 and 3, 297/19 for 1 and 3.
+example(
+    "similar_players",
+    "player_id neighbour_id distance",
+    (1, 2, sqrt(189 / 19)),
+    (2, 1, sqrt(189 / 19)),
+    (3, 2, sqrt(198 / 19)),
+    k=1,
+)
+example(
+    "position_separation_indices",
+    "*",
+    ("main_position", 2, 2, 0, 189 / 38, None, 0),
+    ("position", 0, 0, 0, 0, None, None),
+)
+example("position_silhouette", "*", ("main_position", 2, 2, 0), ("position", 0, 0, None))
 example(
     "nearest_position_centroid",
     "player_id nearest_position",
@@ -421,3 +480,17 @@ def outcomes(spark, tmp_path_factory):
 def test_job_gives_the_rows_worked_out_by_hand(outcomes, name):
     expected = sorted(EXAMPLES[name][-1])
     assert sorted(outcomes[name].result()) == [pytest.approx(row) for row in expected]
+
+
+def test_corridor_rules_of_four_seasons(spark, tmp_path):
+    # East sells to North and West in two seasons, to North alone in two, and within itself in one.
+    sales = [(2001, 2), (2001, 3), (2001, 3), (2002, 2), (2002, 3), (2003, 2), (2004, 2), (2005, 1)]
+    moves = table(
+        "player_id transfer_date from_team_id to_team_id",
+        *((1, f"{year}-07-01", 1, buyer) for year, buyer in sales),
+    )
+    root = write_raw_tables(spark, tmp_path, team_details=TEAMS, transfer_history=moves)
+    assert sorted(all_jobs()["corridor_association_rules"](spark, root).collect()) == [
+        ("North", "", "West", 2, 0.5, 0.5, 1),
+        ("West", "", "North", 2, 0.5, 1, 1),
+    ]

@@ -10,28 +10,16 @@ as large as its output. The bitmap has a bounded size. A benchmark that fills it
 join, and changes no result.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import (
-    SPANS,
-    Spans,
-    Texts,
-    covered,
-    lists,
-    records,
-    row_of,
-    span_positions,
-    text_udf,
-)
-from touchline.llm.expressions import let, or_empty, row_key, share_of, utf8, words
+from touchline.llm.batches import Texts, lists, records, row_of, text_udf
+from touchline.llm.expressions import let, or_empty, row_key, share_of, total, utf8, words
 from touchline.llm.frames import attach
-from touchline.llm.tokens import FOLDED, Words, hashed_shingles, rolling_hashes
+from touchline.llm.tokens import FOLDED, Words, hashed_shingles, rolling_hashes, word_count
 from touchline.operators.joins import dimension_join, lookup_join
 from touchline.sources.scratch import scratch_tables, settle
 
@@ -70,17 +58,13 @@ def _bitmap(tokens: DataFrame) -> Broadcast:
 
 def _screen(found: Words, bitmap: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The first words, in text order, and the hashes of the shingles that pass the bitmap."""
-    word_hashes = found.hashes()
-
-    def passing() -> Iterator[np.ndarray]:
-        yield np.empty((2, 0), np.int64)
-        for size in sizes:
-            starts, _ = found.windows(size)
-            tokens = rolling_hashes(word_hashes, starts, size).view(np.int64)
-            known = (bitmap[(tokens >> 6) & (len(bitmap) - 1)] >> (tokens & 63)) & 1 == 1
-            yield np.stack([starts[known], tokens[known]])
-
-    starts, tokens = np.hstack(list(passing()))
+    word_hashes, passing = found.hashes(), [np.empty((2, 0), np.int64)]
+    for size in sizes:
+        starts, _ = found.windows(size)
+        tokens = rolling_hashes(word_hashes, starts, size).view(np.int64)
+        known = (bitmap[(tokens >> 6) & (len(bitmap) - 1)] >> (tokens & 63)) & 1 == 1
+        passing.append(np.stack([starts[known], tokens[known]]))
+    starts, tokens = np.hstack(passing)
     order = np.argsort(starts)
     return starts[order], tokens[order]
 
@@ -141,15 +125,37 @@ def _verified(candidates: DataFrame, window: int, shingle: int) -> DataFrame:
     )
 
 
-def _merge_hits(texts: Texts, hits: pa.ListArray, item_ids: pa.ListArray) -> pa.Array:
-    found = Words.of(texts, FOLDED)
-    spans = Spans.of(covered(*span_positions(hits, found.bounds), found.bounds[-1]), found.bounds)
-    return records(
-        n_words=found.counts,
-        n_hit=spans.sizes(),
-        hit_spans=spans.to_arrow(),
-        item_ids=item_ids,
-        contaminated=spans.sizes() > 0,
+def _merged(matches: DataFrame) -> DataFrame:
+    """For each ``key``, a struct of the maximal ``spans`` of its matches and their ``item_ids``."""
+    in_order = Window.partitionBy("key").orderBy("start", "end", "item_id")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    item_ids = F.array_distinct(F.flatten(F.collect_list("item_ids")))
+    return (
+        matches.distinct()
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("span_no", F.count_if("after_gap").over(in_order))
+        .groupBy("key", "span_no")
+        .agg(
+            F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"),
+            F.collect_set("item_id").alias("item_ids"),
+        )
+        .groupBy("key")
+        .agg(
+            F.struct(
+                F.sort_array(F.collect_list("span")).alias("spans"),
+                F.sort_array(item_ids).alias("item_ids"),
+            )
+        )
+    )
+
+
+def _summary(found: Column) -> Column:
+    spans = F.coalesce(found["spans"], F.array())
+    return F.struct(
+        total(F.transform(spans, lambda span: span["end"] - span["start"])).alias("n_hit"),
+        spans.alias("hit_spans"),
+        F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
+        found.isNotNull().alias("contaminated"),
     )
 
 
@@ -202,21 +208,9 @@ def find_benchmark_overlap(
         probe = text_udf(_known_places, _PLACES, bitmap=bitmap, sizes=sizes, window=window)
         keyed = docs.select(key.alias("key"), text.alias("text"))
         places = scratch.save(keyed.select("key", F.inline(probe("text"))))
-        hits = F.struct(
-            F.collect_set(F.struct("start", "end")).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
         matches = _verified(dimension_join(places, prefixes, "token"), window, shingle)
-        findings = settle(matches.groupBy("key").agg(hits))
+        findings = settle(_merged(matches))
 
-    merge = text_udf(
-        _merge_hits,
-        f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, "
-        "contaminated boolean",
-    )
-    return attach(
-        docs,
-        key,
-        findings,
-        lambda found: merge(text, found["spans"], F.coalesce(found["item_ids"], F.array())),
-    )
+    # With the words counted before the join, a text is shuffled only if the caller selects it.
+    counted = docs.withColumn("n_words", word_count(text_column, FOLDED))
+    return attach(counted, key, findings, _summary)

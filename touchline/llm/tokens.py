@@ -106,10 +106,10 @@ def hashed_shingles(text: Column | str, size: int) -> Column:
     return text_udf(_list_shingles, "array<bigint>", size=size)(utf8(text))
 
 
-def _count_words(texts: Texts) -> pa.Array:
-    return pa.array(Words.of(texts, VERBATIM).counts)
+def _count_words(texts: Texts, translation: bytes) -> pa.Array:
+    return pa.array(Words.of(texts, translation).counts)
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of words between ASCII white space, without building them as strings."""
-    return text_udf(_count_words, "bigint")(utf8(text))
+def word_count(text: Column | str, translation: bytes = VERBATIM) -> Column:
+    """The number of words, without building them as strings."""
+    return text_udf(_count_words, "bigint", translation=translation)(utf8(text))

@@ -76,23 +76,25 @@ def _gather(sections: DataFrame) -> DataFrame:
         return F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
     header = F.concat(F.lit(OPEN), escape("role"), F.lit(BODY))
+    rendered = F.concat(header, escape("text"), F.lit(CLOSE))
+    places = {
+        "index": F.row_number().over(order) - 1,
+        "tokens_before": before(F.col("tokens")),
+        "chars_before": before(F.length(rendered)),
+    }
     turn = F.struct(
-        (F.row_number().over(order) - 1).alias("index"),
+        *places,
+        "tokens",
         "carried",
         (F.col("may_lead") & (F.col("role") == SYSTEM)).alias("is_system"),
         (F.col("role") == ASSISTANT).alias("is_target"),
-        "tokens",
-        before(F.col("tokens")).alias("tokens_before"),
-        before(F.length("rendered")).alias("chars_before"),
         F.length(header).alias("header_chars"),
-        "rendered",
+        rendered.alias("rendered"),
     )
     return (
-        sections.repartition("conv_id", "section")
-        .withColumn("rendered", F.concat(header, escape("text"), F.lit(CLOSE)))
-        .select("conv_id", "section", turn.alias("entry"))
+        sections.withColumns(places)
         .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
 
 

@@ -22,7 +22,7 @@ from touchline.llm.batches import Texts, bounds_of, lists, records, text_udf
 from touchline.llm.expressions import or_empty, utf8
 from touchline.llm.frames import with_fields
 from touchline.llm.ngrams import N_FEATURES, count_ngrams, tf_idf
-from touchline.sources.scratch import scratch_tables
+from touchline.runtime import cached
 
 UNDETERMINED = "und"
 # The training state has N_FEATURES rows of this many columns at most, and is broadcast.
@@ -202,25 +202,29 @@ def fit_language_model(
         "features array<int>, values array<float>",
         idf=docs.sparkSession.sparkContext.broadcast(idf),
     )
-    with scratch_tables(docs.sparkSession) as scratch:
-        examples = scratch.save(
-            labelled.where(seeded_uniform(seed, "language sample", "text") < rate)
-            .distinct()
-            .select(
-                label.alias("label"),
-                seeded_hash(seed, "language order", "text").alias("draw"),
-                F.pmod(seeded_hash(seed, "language shard", "text"), F.lit(n_shards)).alias("shard"),
-                vectorise(utf8("text")).alias("vector"),
-            )
-            .select("label", "draw", "shard", "vector.*")
+    shard = F.pmod(seeded_hash(seed, "language shard", "text"), F.lit(n_shards))
+    sample = (
+        labelled.where(seeded_uniform(seed, "language sample", "text") < rate)
+        .distinct()
+        .withColumn("shard", shard.cast("int"))
+        .repartitionById(n_shards, "shard")
+        .select(
+            "shard",
+            label.alias("label"),
+            seeded_hash(seed, "language order", "text").alias("draw"),
+            vectorise(utf8("text")).alias("vector"),
         )
+        .select("shard", "label", "draw", "vector.*")
+    )
+    with cached(sample) as examples:
+        n_sampled = examples.count()
         calibrates = F.pmod("draw", F.lit(CALIBRATION_PART)) == 0
         weights = _train(examples.where(~calibrates), n_shards, len(sizes), ftrl)
         used = np.flatnonzero(weights.any(axis=1))
         rows[used] = np.arange(1, len(used) + 1)
         model = LanguageModel(tuple(sizes), idf, rows, np.pad(weights[used], ((1, 0), (0, 0))))
         temperature = _best_temperature(
-            examples.where(calibrates), model, n_examples // CALIBRATION_PART
+            examples.where(calibrates), model, n_sampled // CALIBRATION_PART
         )
     return replace(model, temperature=temperature)
 

@@ -120,6 +120,12 @@ def test_the_split_has_exact_sizes_and_follows_only_the_seed(labelled):
     assert rows(sampling.stratified_split(labelled, "label", "id", seed=1)) != rows(split)
 
 
+def test_a_split_is_the_same_when_its_cuts_lie_inside_large_cells(labelled, monkeypatch):
+    in_fine_cells = rows(sampling.stratified_split(labelled, "label", "id"))
+    monkeypatch.setattr(sampling, "FIRST_BITS", 2)
+    assert rows(sampling.stratified_split(labelled, "label", "id")) == in_fine_cells
+
+
 def test_a_small_split_is_taken_whole(labelled):
     split = sampling.stratified_split(labelled, "label", "id")
     drawn = sampling.limit_splits(split, {"train": 5, "test": 50}, "id").select("split", "draw_no")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.draws import DEFAULT_SEED, seeded_hash, seeded_uniform
 from touchline.operators.columns import stack_tables
-from touchline.operators.ranking import number_rows, top_rows
+from touchline.operators.ranking import top_rows
 from touchline.runtime import broadcast_if_small, local_frame
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -112,16 +112,32 @@ def stratified_split(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SE
     """Add a column ``split`` that divides each class 70/20/10 into train, validation and test.
 
     Of a class of n rows, exactly h = ceil(3n / 10) are held out, and ceil(h / 3) of them are test.
-    Only the unique keys are sorted, to find the two draws at which each class is cut. The table
-    itself is read again and compared with those.
+    Each class is cut at two draws of the unique ``key``. Counts per cell of the hash show where
+    those lie, so only the keys of two cells are sorted, and the table itself is never shuffled.
     """
-    group = F.struct(label)
-    draw = F.struct(seeded_hash(seed, "split", key).alias("hash"), F.col(key).alias("key"))
-    draws = df.select(group.alias("_class"), draw.alias("draw"))
-    turns = number_rows(draws, ["draw"], "turn", by=["_class"], start=1, size="size")
-    cuts = turns.groupBy("_class").agg(
-        F.expr("max(draw) FILTER (WHERE turn = (size + 9) DIV 10) AS _last_test"),
-        F.expr("max(draw) FILTER (WHERE turn = (3 * size + 9) DIV 10) AS _last_held_out"),
+    group, hashed = F.struct(label), seeded_hash(seed, "split", key)
+    draw = F.struct(hashed.alias("hash"), F.col(key).alias("key"))
+    cell = F.shiftright(hashed, 64 - FIRST_BITS)
+    draws = df.select(group.alias("_class"), cell.alias("cell"), draw.alias("draw"))
+
+    in_class, in_cell = Window.partitionBy("_class"), Window.partitionBy("_class", "cell")
+    before = F.sum("count").over(in_class.orderBy("cell")) - F.col("count")
+    places = {
+        "test": F.expr("(size + 9) DIV 10 - before"),
+        "held_out": F.expr("(3 * size + 9) DIV 10 - before"),
+    }
+    cut_cells = (
+        draws.groupBy("_class", "cell")
+        .count()
+        .withColumns({"size": F.sum("count").over(in_class), "before": before})
+        .withColumns(places)
+        .where("test BETWEEN 1 AND count OR held_out BETWEEN 1 AND count")
+    )
+    cuts = (
+        draws.join(broadcast_if_small(cut_cells), ["_class", "cell"])
+        .withColumn("turn", F.row_number().over(in_cell.orderBy("draw")))
+        .groupBy("_class")
+        .agg(*(F.expr(f"max(if(turn = {name}, draw, NULL)) AS _last_{name}") for name in places))
     )
     split = (
         F.when(draw <= F.col("_last_test"), TEST)

@@ -29,7 +29,7 @@ from touchline.plans.model_tables import LAST_SEASON, TIERS, load_model_tables
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small, local_frame, materialize, run_concurrently
 from touchline.sources import models
-from touchline.sources.catalog import write_catalog
+from touchline.sources.catalog import all_parsed_once, write_catalog
 from touchline.sources.csv_tables import write_csv_table
 from touchline.sources.storage import output_folder, read_json, write_json
 
@@ -154,7 +154,8 @@ def player_tiers(
     than five different careers are an error.
     """
     folder = output_folder(spark, root, output)
-    tables = load_model_tables(spark, root, TIERS.between(None, last_season), TIERS.tables)
+    scope = TIERS.between(None, last_season)
+    tables = all_parsed_once(spark, load_model_tables(spark, root, scope, scope.tables), root)
 
     def categorize(careers: DataFrame) -> DataFrame:
         players = active_players(careers)

@@ -47,7 +47,7 @@ from touchline.plans.transfer_model import (
 from touchline.registry import job
 from touchline.runtime import broadcast_if_small, materialize, run_concurrently
 from touchline.sources import models
-from touchline.sources.catalog import write_catalog
+from touchline.sources.catalog import all_parsed_once, write_catalog
 from touchline.sources.csv_tables import store_as_csv, write_csv_table
 from touchline.sources.schemas import PROFILES
 from touchline.sources.storage import output_folder, write_json
@@ -120,6 +120,7 @@ def predict_transfers(
     folder = output_folder(spark, root, output)
     scope = PREDICTION.between(first_season, last_season)
     tables, seasons = load_prediction_task(spark, root, feature_end, scope)
+    tables = all_parsed_once(spark, tables, root)
 
     def write_prepared() -> None:
         profiles = load_model_tables(spark, root, scope, [PROFILES], strict=False)

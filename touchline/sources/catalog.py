@@ -49,6 +49,12 @@ def parsed_once(table: DataFrame, root: str, name: str) -> DataFrame:
     return materialize(table) if file_format == "csv" else table
 
 
+def all_parsed_once(spark: SparkSession, tables: Tables, root: str) -> Tables:
+    """Apply :func:`parsed_once` to tables, raw or prepared, under the names they were loaded by."""
+    stored = map_concurrently(spark, lambda name: parsed_once(tables[name], root, name), tables)
+    return dict(zip(tables, stored))
+
+
 def load_catalog(
     spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES, *, strict: bool = True
 ) -> dict[str, DataFrame]:

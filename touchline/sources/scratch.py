@@ -17,33 +17,36 @@ from touchline.runtime import materialize
 from touchline.sources import storage
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch for Python is held outside the heap by both sides, so it gets a quarter of the usual size.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
 
 _switch = threading.Lock()
-_users: Counter[SparkSession] = Counter()
-_own_setting: dict[SparkSession, str] = {}
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str] = {}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files at its end. The last user restores the setting."""
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting during a ``with`` block. Of several threads, the last one restores it."""
+    key = spark, name
     with _switch:
-        if not _users[spark]:
-            _own_setting[spark] = spark.conf.get(SHUFFLE_CLEANUP)
-            spark.conf.set(SHUFFLE_CLEANUP, "true")
-        _users[spark] += 1
+        if not _users[key]:
+            _own_values[key] = spark.conf.get(name)
+            spark.conf.set(name, value)
+        _users[key] += 1
     try:
         yield
     finally:
         with _switch:
-            _users[spark] -= 1
-            if not _users[spark]:
-                del _users[spark]
-                spark.conf.set(SHUFFLE_CLEANUP, _own_setting.pop(spark))
+            _users[key] -= 1
+            if not _users[key]:
+                del _users[key]
+                spark.conf.set(name, _own_values.pop(key))
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint a result that must outlive the scratch tables, and release its shuffle files."""
-    with _releasing_shuffles(df.sparkSession):
+    with _setting(df.sparkSession, SHUFFLE_CLEANUP, "true"):
         return materialize(df.select("*"))
 
 
@@ -56,10 +59,10 @@ class Scratch:
 
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` now and return the stored table."""
-        path = f"{self._folder}/{next(self._numbers)}"
-        with _releasing_shuffles(df.sparkSession):
+        spark, path = df.sparkSession, f"{self._folder}/{next(self._numbers)}"
+        with _setting(spark, SHUFFLE_CLEANUP, "true"), _setting(spark, *ARROW_BATCH_BYTES):
             df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

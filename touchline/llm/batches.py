@@ -137,13 +137,11 @@ def chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
 def text_udf(kernel: Callable[..., pa.Array], returns: str, **settings) -> Callable[..., Column]:
     """An Arrow UDF of a binary column and any others. ``kernel`` gets them chunk by chunk."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [
-                kernel(texts, *(other[rows] for other in columns[1:]), **settings)
-                for rows, texts in chunks(columns[0])
-            ]
-        )
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            column, *others = batch if isinstance(batch, tuple) else [batch]
+            for rows, texts in chunks(column):
+                yield kernel(texts, *(other[rows] for other in others), **settings)
 
     apply.__name__ = kernel.__name__.lstrip("_")
     return F.arrow_udf(apply, returns)

@@ -155,6 +155,30 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_rewritten_table_shows_the_new_rows_and_keeps_the_old(spark, tmp_path):
+    for size in (1, 2, 3):
+        write_csv_table(spark.range(size), f"{tmp_path}/a table")
+    folders = [*sorted((tmp_path / storage.EARLIER / "a table").iterdir()), tmp_path / "a table"]
+    assert [read_csv_table(spark, str(path), "id bigint").count() for path in folders] == [1, 2, 3]
+
+
+def test_a_failed_rewrite_loses_no_rows(spark, tmp_path):
+    storage.write_parquet(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises((PySparkException, Py4JJavaError), match="on purpose"):
+        failing = spark.range(1).selectExpr("bigint(raise_error('on purpose')) AS id")
+        storage.write_parquet(failing, f"{tmp_path}/table")
+    storage.write_parquet(spark.range(1), f"{tmp_path}/table")
+    oldest = min((tmp_path / storage.EARLIER / "table").iterdir())
+    assert [spark.read.parquet(str(p)).count() for p in (oldest, tmp_path / "table")] == [3, 1]
+
+
+def test_a_rewritten_value_keeps_the_old_one(spark, tmp_path):
+    for k in (3, 5):
+        storage.write_json(spark, f"{tmp_path}/k.json", k)
+    (earlier,) = (tmp_path / storage.EARLIER / "k.json").glob("[0-9]*")
+    assert [storage.read_json(spark, str(p)) for p in (earlier, tmp_path / "k.json")] == [3, 5]
+
+
 def test_jobs_give_the_same_result_on_csv_tables(spark, small, tmp_path):
     write_catalog(spark, load_catalog(spark, small, model_tables.TIERS.tables), str(tmp_path))
     for job in (careers.career_features, citizenship.dual_citizenship_pairs):

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructField, S
 from touchline.functions.parsing import NUMBER_PATTERN
 from touchline.functions.sql_text import quoted, string
 from touchline.runtime import materialize
-from touchline.sources.storage import replaceable
+from touchline.sources.storage import make_room
 
 # The fields that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -58,7 +58,7 @@ class MalformedCsvError(ValueError):
 
 def write_csv_table(df: DataFrame, folder: str) -> None:
     """Write ``df`` as a folder of CSV parts, each with a header, replacing older output."""
-    df.write.options(**WRITE_OPTIONS).csv(replaceable(df.sparkSession, folder), "overwrite")
+    df.write.options(**WRITE_OPTIONS).csv(make_room(df.sparkSession, folder))
 
 
 def store_as_csv(df: DataFrame, folder: str) -> DataFrame:

@@ -60,5 +60,5 @@ def load_clustering(spark: SparkSession, folder: str) -> KMeansRun:
 
 def store_ml_model(spark: SparkSession, model: Fitted, folder: str) -> Fitted:
     """Save an MLlib model, replacing an older one, and return the saved copy."""
-    model.write().overwrite().save(storage.replaceable(spark, folder))
+    model.write().save(storage.make_room(spark, folder))
     return type(model).load(folder)

@@ -1,16 +1,26 @@
-"""Paths and small metadata files on any file system that Spark can reach."""
+"""Paths and small metadata files on any file system that Spark can reach.
+
+New output takes the place of older output without deleting it: the older table or file is kept,
+whole and readable, under ``_earlier`` beside the new one.
+"""
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.runtime import shared_folder
 
+logger = logging.getLogger(__name__)
+
+# Readers of tables skip a folder whose name starts with an underscore.
+EARLIER = "_earlier"
 # What Spark leaves in a folder: markers, part files, partitions, and the two halves of a model.
 _SPARK_OUTPUT = re.compile(r"[_.].*|part-\d+.*|\w+=.*|data|metadata")
 
@@ -63,18 +73,30 @@ def count_data_files(spark: SparkSession, path: str, at_most: int) -> int:
     return count
 
 
-def replaceable(spark: SparkSession, folder: str) -> str:
-    """Return ``folder`` if it holds nothing but earlier output. Anything else there is an error."""
+def _keep_earlier(spark: SparkSession, file_system: Any, location: Any) -> None:
+    """Rename what is at ``location``, if anything, to ``_earlier/<name>/<time>`` beside it."""
+    if not file_system.exists(location):
+        return
+    versions = f"{location.getParent().toString()}/{EARLIER}/{location.getName()}"
+    _, kept = _resolve(spark, f"{versions}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+        raise OSError(f"could not keep {location.toString()} as {kept.toString()}")
+    logger.info("kept the earlier output as %s", kept.toString())
+
+
+def make_room(spark: SparkSession, folder: str) -> str:
+    """Return ``folder``, free for a new table. Anything but earlier output there is an error."""
     foreign = [name for name in list_names(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"will not replace {folder}, which holds other files: {foreign[:5]}")
+    _keep_earlier(spark, *_resolve(spark, folder))
     return folder
 
 
 def write_parquet(df: DataFrame, folder: str, *partition_by: str, rows_per_file: int = 0) -> None:
     """Write ``df`` as Parquet, replacing earlier output, and mark the folder as complete."""
     spark, writer = df.sparkSession, df.write.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(replaceable(spark, folder), "overwrite", list(partition_by))
+    writer.parquet(make_room(spark, folder), partitionBy=list(partition_by))
     # Some clusters switch Spark's own marker off.
     if not is_complete(spark, folder):
         write_json(spark, f"{folder}/_SUCCESS", {})
@@ -83,7 +105,8 @@ def write_parquet(df: DataFrame, folder: str, *partition_by: str, rows_per_file:
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a small value, such as the parameters of a model."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    _keep_earlier(spark, file_system, location)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(value).encode())
     finally:

@@ -138,8 +138,7 @@ def write_vectors(df: DataFrame, key: str, names: Sequence[str], folder: str) ->
 
     The key travels in the line, since a line's position means nothing across part files.
     """
-    target = storage.replaceable(df.sparkSession, folder)
-    df.select(key, *names).write.csv(target, "overwrite", sep="\t")
+    df.select(key, *names).write.csv(storage.make_room(df.sparkSession, folder), sep="\t")
 
 
 def write_array_vectors(df: DataFrame, key: str, array: str, folder: str) -> None:
@@ -149,7 +148,7 @@ def write_array_vectors(df: DataFrame, key: str, array: str, folder: str) -> Non
     """
     values = F.array_join(F.col(array).cast("array<double>").cast("array<string>"), "\t", "NaN")
     line = F.concat_ws("\t", key, F.when(values != "", values).otherwise("NaN"))
-    df.select(line).write.mode("overwrite").text(storage.replaceable(df.sparkSession, folder))
+    df.select(line).write.text(storage.make_room(df.sparkSession, folder))
 
 
 def read_keyed_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:

@@ -75,7 +75,7 @@ def stage_files(
 
     drain(files.select("path"), stage, f"{folder}/arrivals")
     per_batch = _files_per_batch(spark, parts)
-    return read_arrivals(spark, f"{parts}/*", schema, files_per_batch=per_batch)
+    return read_arrivals(spark, f"{parts}/batch_id=*", schema, files_per_batch=per_batch)
 
 
 def replay_table(

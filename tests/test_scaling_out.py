@@ -71,6 +71,31 @@ def test_a_small_batch_picks_its_keys_before_versions_are_shuffled(spark, tmp_pa
     assert top_down.index("Window") < top_down.index("- Exchange") < top_down.index("LeftSemi")
 
 
+@pytest.mark.parametrize("nesting", ["{}", "array({})", "struct(binary({}))", "map(1, {})"])
+def test_a_wide_table_is_refused_before_it_is_fetched(spark, monkeypatch, nesting):
+    wide = spark.range(40).selectExpr(nesting.format("repeat(string(id), 1000000)") + " AS value")
+    to_arrow, fetched = type(wide).toArrow, []
+
+    def recording(df):
+        fetched.append(to_arrow(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", recording)
+    assert runtime.broadcast_copy(wide) is None
+    assert 0 < sum(table.nbytes for table in fetched) < 10_000
+
+
+@pytest.mark.parametrize(("n_rows", "width"), [(0, 1), (3, 1), (3, 1000)])
+def test_a_broadcast_copy_equals_its_table(spark, n_rows, width):
+    table = spark.range(n_rows).selectExpr(
+        "nullif(id, 0) AS `a.b`",
+        f"repeat(string(nullif(id, 0)), {width}) AS size",
+        "IF(id > 0, array(struct(id)), NULL) AS row",
+    )
+    copy = runtime.broadcast_copy(table)
+    assert copy.schema == table.schema and copy.collect() == table.collect()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_joined_without_being_gathered(no_broadcasts, how):
     key = F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id END")

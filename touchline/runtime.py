@@ -9,10 +9,10 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from touchline.session import single_machine_folder
 
@@ -22,6 +22,8 @@ Result = TypeVar("Result")
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_CONCURRENT_ACTIONS = 12
+# What a number, or the offset of a value of any length, counts as.
+SLOT_BYTES = 8
 
 _checkpoint_setup = threading.Lock()
 
@@ -67,12 +69,39 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _n_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value of this type takes, with all that is nested in it."""
+    match kind:
+        case StructType():
+            return sum((_n_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case MapType():
+            keys = _n_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _n_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case ArrayType():
+            zero = F.lit(0).cast("long")
+            content = F.aggregate(value, zero, lambda n, item: n + _n_bytes(item, kind.elementType))
+        case StringType() | BinaryType():
+            content = F.octet_length(value).cast("long")
+        case _:
+            return F.lit(SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + SLOT_BYTES
+
+
 def broadcast_copy(df: DataFrame) -> DataFrame | None:
-    """A copy of ``df`` that joins by broadcast, or None if it has too many rows or bytes."""
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    """A copy of ``df`` that joins by broadcast, or None if it has too many rows or bytes.
+
+    The executors measure each row, and send along only those so narrow that a full table of them
+    would fit. Wider rows are fetched in a second pass, once the total is known to be small.
+    """
+    packed = df.select(F.struct("*").alias("row"))
+    sized = packed.withColumn("size", _n_bytes(F.col("row"), df.schema))
+    narrow = f"IF(size <= {MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS}, array(row), NULL) AS sent"
+    head = sized.selectExpr("size", narrow).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head["size"].to_numpy().sum() > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    sent = pa.table({"row": head["sent"].combine_chunks().flatten()}).flatten()
+    rows = sent if sent.num_rows == head.num_rows else df.toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows.rename_columns(df.columns), df.schema))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose, records
 from touchline.llm import near_dedup, reports
 from touchline.llm.components import merge_components
 from touchline.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
-from touchline.llm.order_minhash import sketch, within_edits
+from touchline.llm.order_minhash import banded_distance, distance_from, edits_up_to, sketch
 from touchline.runtime import local_frame
 from touchline.sources.scratch import scratch_tables
 
@@ -57,10 +57,16 @@ def groups_of(spark, rows) -> dict[int, int]:
 @settings(max_examples=400)
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=25)] * 2)
 def test_banded_alignment_agrees_with_the_full_table(left, right):
-    shorter, longer = sorted((left, right), key=len)
     distance = edit_distance(left, right)
-    for limit in range(len(longer) + 2):
-        assert within_edits(longer, shorter, limit) == (distance <= limit)
+    for limit in range(max(len(left), len(right)) + 2):
+        assert banded_distance(left, right, limit) == min(distance, limit + 1)
+        assert edits_up_to(left, right, limit) == min(distance, limit + 1)
+
+
+@given(*[st.lists(st.integers(0, 3), min_size=1, max_size=25)] * 3)
+def test_distances_from_a_leader_differ_by_at_most_the_edits_between(leader, left, right):
+    gap = distance_from(leader, left, 0.8) - distance_from(leader, right, 0.8)
+    assert abs(gap) <= edit_distance(left, right)
 
 
 def test_sketches_feel_order_and_repetition_as_well_as_content():
@@ -140,6 +146,36 @@ def test_large_groups_and_common_passages_cost_few_alignments(spark, monkeypatch
     assert sum(tried) < 20 * 1000
 
 
+def reordered_families(n_each: int) -> list[tuple[int, str]]:
+    """Two families of near copies, with the same two passages in opposite order."""
+    first, second = prose(1, 60), prose(2, 60)
+    bases = f"{first} {second}", f"{second} {first}"
+    return [(n, edited(bases[n % 2], [n // 2 % 120], str(n))) for n in range(2 * n_each)]
+
+
+def test_two_large_families_of_the_same_shingles_do_not_meet_pair_by_pair(spark, tried):
+    rows = reordered_families(500)
+    assert groups_of(spark, rows) == {n: n % 2 for n, _ in rows}
+    assert sum(tried) < 30 * len(rows)
+
+
+def test_rings_end_only_at_gaps_that_no_link_can_cross(spark):
+    def variant(n_changed: int, length: int = 100) -> list[int]:
+        return [-1 - n if n < n_changed else n for n in range(length)]
+
+    # Each shares a bucket with the leader alone. The first and the third are just similar to it.
+    others = [variant(20), variant(21), variant(0, 125), variant(0, 126), variant(100)]
+    texts = enumerate([variant(0), *others])
+    sequences = local_frame(spark, texts, "node bigint, shingles array<bigint>")
+    rows = [(bucket, node, 0) for bucket in range(1, 6) for node in (0, bucket)]
+    members = local_frame(spark, rows, "bucket bigint, node bigint, leader bigint")
+    with scratch_tables(spark) as scratch:
+        rings = near_dedup._rings(members, sequences, Similarity(), scratch).collect()
+    with_leader = {ring for ring, node in rings if node == 0}
+    assert len(rings) == len(rows)
+    assert {node for ring, node in rings if ring in with_leader} == {0, 1, 3}
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (9, edited(ODD_ROWS[-1][1], range(0, 40_000, 50)))]
     found = records(group_near_duplicates(documents(spark, rows)))

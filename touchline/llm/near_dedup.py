@@ -13,8 +13,13 @@ enough. The groups are the connected components of all such links, found without
    few.
 5. Members outside their bucket's largest component are aligned with ever more of the others, until
    they join it or have met them all. So no bucket is capped and no link is lost.
+6. Before that gets costly, a bucket with many such members is split into rings around its most
+   typical one, at gaps that no link can cross. This parts families with the same words in another
+   order.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,7 +32,7 @@ from touchline.llm.batches import text_udf
 from touchline.llm.components import merge_components
 from touchline.llm.expressions import row_key, share_of, utf8
 from touchline.llm.frames import attach, spare_name
-from touchline.llm.order_minhash import is_similar, sketch_texts
+from touchline.llm.order_minhash import distance_from, is_similar, sketch_texts
 from touchline.llm.tokens import hashed_shingles
 from touchline.operators.joins import lookup_join
 from touchline.sources.scratch import Scratch, scratch_tables, settle
@@ -35,6 +40,8 @@ from touchline.sources.scratch import Scratch, scratch_tables, settle
 PARTNER_GROWTH = 16
 # A bucket's pairs are formed in tiles of about this many members on either side.
 TILE = 256
+# Buckets are split into rings again while that leaves less than this share of their members.
+RING_PROGRESS = 0.9
 
 
 @dataclass(frozen=True)
@@ -64,14 +71,21 @@ class Similarity:
 
     def aligns(self, left: str, right: str) -> Column:
         """Whether two arrays of hashed shingles are similar."""
+        return self._aligner(is_similar, "boolean")(left, right)
+
+    def distance(self, leader: str, other: str) -> Column:
+        """How far an array of hashed shingles lies from a leader's."""
+        return self._aligner(distance_from, "bigint")(leader, other)
+
+    def _aligner(self, measure: Callable[..., int], returns: str) -> Callable[[str, str], Column]:
         threshold = self.threshold
 
-        @F.arrow_udf("boolean")
+        @F.arrow_udf(returns)
         def align(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             sides = ((row.values.to_numpy().tolist() for row in side) for side in (lefts, rights))
-            return pa.array([is_similar(*pair, threshold) for pair in zip(*sides)], pa.bool_())
+            return pa.array([measure(*pair, threshold) for pair in zip(*sides)])
 
-        return align(left, right)
+        return align
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -131,8 +145,9 @@ def _without_large_buckets(
     return small.union(_rare_shingle_buckets(crowded, threshold))
 
 
-def _open_buckets(placed: DataFrame) -> DataFrame:
+def _open_buckets(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that span several components, each with a summary of its bucket."""
+    placed = scratch.save(members.select("bucket", "node").join(labels, "node"))
     largest = F.min(F.struct((-F.col("n")).alias("minus_n"), "typical", "component"))
     buckets = (
         placed.groupBy("bucket", "component")
@@ -147,7 +162,66 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
             F.col("largest.typical.node").alias("leader"),
         )
     )
-    return lookup_join(placed, buckets.where("n_outside > 0"), "bucket")
+    return scratch.save(lookup_join(placed, buckets.where("n_outside > 0"), "bucket"))
+
+
+def _with_shingles(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
+    with_left = lookup_join(pairs, sequences.toDF("left_node", "left_shingles"), "left_node")
+    return lookup_join(with_left, sequences.toDF("right_node", "right_shingles"), "right_node")
+
+
+def _rings(
+    members: DataFrame, sequences: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """A new ``bucket`` for each member, by its distance from the leader.
+
+    By the triangle inequality, the distances of two linked texts differ by no more than the edits
+    that the longer one may have. A ring ends at a gap that is too wide for that from either side.
+    """
+    spokes = members.selectExpr("leader AS left_node", "node AS right_node").distinct()
+    length = F.size("right_shingles")
+    measured = _with_shingles(scratch.save(spokes), sequences).select(
+        F.col("left_node").alias("leader"),
+        F.col("right_node").alias("node"),
+        similarity.distance("left_shingles", "right_shingles").alias("distance"),
+        (length - share_of(length, similarity.threshold)).alias("slack"),
+    )
+    placed = scratch.save(
+        members.join(measured, ["leader", "node"]).select(
+            "bucket", "node", "distance", "slack", F.xxhash64("bucket", "distance").alias("circle")
+        )
+    )
+    distance, slack = F.col("distance"), F.col("slack")
+    outwards, inwards = (Window.partitionBy("bucket").orderBy(way) for way in (distance, -distance))
+    is_gap = (F.lag("farthest").over(outwards) < distance) & (
+        F.lag(distance).over(outwards) < F.col("nearest")
+    )
+    rings = (
+        placed.groupBy("bucket", "distance", "circle")
+        .agg(F.max(slack).alias("slack"))
+        .withColumn("nearest", F.min(distance - slack).over(inwards))
+        .withColumn("farthest", F.max(distance + slack).over(outwards))
+        .withColumn("after_gap", is_gap)
+        .withColumn("ring", F.xxhash64("bucket", F.count_if("after_gap").over(outwards)))
+        .select("circle", "ring")
+    )
+    return lookup_join(placed, rings, "circle").selectExpr("ring AS bucket", "node")
+
+
+def _with_families_apart(
+    members: DataFrame,
+    labels: DataFrame,
+    sequences: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
+) -> DataFrame:
+    """Split the open buckets that have many outsiders into rings, for as long as that helps."""
+    is_mixed, n_before = F.col("n_outside") > PARTNER_GROWTH, math.inf
+    while 0 < (n_mixed := members.where(is_mixed).count()) < RING_PROGRESS * n_before:
+        others = members.where(~is_mixed).select("bucket", "node")
+        rings = _rings(members.where(is_mixed), sequences, similarity, scratch)
+        members, n_before = _open_buckets(others.union(rings), labels, scratch), n_mixed
+    return members
 
 
 def _pairs_to_try(members: DataFrame, n_partners: int, seed: int) -> DataFrame:
@@ -184,10 +258,8 @@ def _pairs_to_try(members: DataFrame, n_partners: int, seed: int) -> DataFrame:
 
 def _links(pairs: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
     """The components ``(left, right)`` of the pairs whose texts align."""
-    with_left = lookup_join(pairs, sequences.toDF("left_node", "left_shingles"), "left_node")
-    with_both = lookup_join(with_left, sequences.toDF("right_node", "right_shingles"), "right_node")
-    aligned = with_both.where(similarity.aligns("left_shingles", "right_shingles"))
-    return aligned.select("left", "right")
+    aligned = similarity.aligns("left_shingles", "right_shingles")
+    return _with_shingles(pairs, sequences).where(aligned).select("left", "right")
 
 
 def _components(
@@ -201,8 +273,9 @@ def _components(
     while not members.isEmpty():
         if n_partners == PARTNER_GROWTH:
             members = _without_large_buckets(members, sequences, similarity.threshold, scratch)
-        placed = scratch.save(members.select("bucket", "node").join(labels, "node"))
-        members = scratch.save(_open_buckets(placed))
+        members = _open_buckets(members, labels, scratch)
+        if n_partners > PARTNER_GROWTH:
+            members = _with_families_apart(members, labels, sequences, similarity, scratch)
         if members.isEmpty():
             break
         pairs = scratch.save(_pairs_to_try(members, n_partners, similarity.seed))

@@ -13,6 +13,8 @@ from touchline.llm.tokens import mix, shingle_hashes, tagged
 MAX_CELLS = 2**20
 # A band of this many diagonals costs hardly more than a narrower one.
 CHEAP_BAND = 512
+# Distances from a leader are told apart up to this many times the edits that a link may have.
+LEADER_REACH = 3
 
 
 def _label_occurrences(kmers: np.ndarray) -> np.ndarray:
@@ -74,16 +76,17 @@ def _match_masks(longer: list[int], shorter: list[int], above: int, below: int)
             yield bits << (origin - top) if origin >= top else bits >> (top - origin)
 
 
-def within_edits(longer: list[int], shorter: list[int], limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
+def banded_distance(left: list[int], right: list[int], limit: int) -> int:
+    """The insertions, deletions and substitutions between two sequences, or ``limit + 1`` if more.
 
     Only the band of diagonals that so few edits can reach is computed. A column of the band is held
     as two bit vectors, of the rows where the distance rises and falls (Hyyro 2003). The distance is
     followed along the diagonal that ends in the last cell, on which it never falls.
     """
+    shorter, longer = sorted((left, right), key=len)
     distance = len(longer) - len(shorter)
     if distance > limit:
-        return False
+        return limit + 1
     above = (limit - distance) // 2
     below = above + distance
     band, last_diagonal = (2 << (above + below)) - 1, 1 << below
@@ -93,20 +96,37 @@ def within_edits(longer: list[int], shorter: list[int], limit: int) -> bool:
         if not free & last_diagonal:
             distance += 1
             if distance > limit:
-                return False
+                break
         grows, shrinks = falls | (band ^ (free | rises)), free & rises
         rises, falls = shrinks | (band ^ ((free >> 1) | grows)), (free >> 1) & grows
-    return True
+    return distance
 
 
-def is_similar(left: list[int], right: list[int], similarity: float) -> bool:
-    """Whether one less the edit distance over the greater length is at least ``similarity``.
+def edits_up_to(left: list[int], right: list[int], limit: int) -> int:
+    """The :func:`banded_distance`, found with as narrow a band as is likely to do.
 
     Every item that the other sequence lacks costs an edit. Long sequences first try a band that is
     not much wider than those need.
     """
     shorter, longer = sorted((left, right), key=len)
-    limit = int(len(longer) * (1 - similarity) + 1e-9)
     n_foreign = len(longer) - sum(map(set(shorter).__contains__, longer))
-    limits = sorted({min(2 * n_foreign + CHEAP_BAND, limit), limit})
-    return n_foreign <= limit and any(within_edits(longer, shorter, edits) for edits in limits)
+    if n_foreign > limit:
+        return limit + 1
+    narrow = 2 * n_foreign + CHEAP_BAND
+    if narrow < limit and (distance := banded_distance(left, right, narrow)) <= narrow:
+        return distance
+    return banded_distance(left, right, limit)
+
+
+def is_similar(left: list[int], right: list[int], similarity: float) -> bool:
+    """Whether one less the edit distance over the greater length is at least ``similarity``."""
+    limit = int(max(len(left), len(right)) * (1 - similarity) + 1e-9)
+    return edits_up_to(left, right, limit) <= limit
+
+
+def distance_from(leader: list[int], other: list[int], similarity: float) -> int:
+    """The edit distance, cut off at a bound that depends on the leader alone.
+
+    For two sequences, these values differ by no more than the edits between them.
+    """
+    return edits_up_to(leader, other, int(LEADER_REACH * len(leader) * (1 - similarity)))

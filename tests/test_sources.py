@@ -12,7 +12,7 @@ from tests.support import assert_same_table, column, rows
 from touchline.operators.columns import MissingColumnError
 from touchline.plans import careers, citizenship, model_tables, teammates, vector_clustering
 from touchline.runtime import local_frame
-from touchline.sources import csv_tables, storage, vector_files
+from touchline.sources import catalog, csv_tables, storage, vector_files
 from touchline.sources.catalog import MissingTableError, load_catalog, write_catalog
 from touchline.sources.csv_tables import MISSING_TOKENS, read_csv_table, write_csv_table
 from touchline.streaming import arrivals
@@ -179,6 +179,22 @@ def test_a_rewritten_value_keeps_the_old_one(spark, tmp_path):
     assert [storage.read_json(spark, str(p)) for p in (earlier, tmp_path / "k.json")] == [3, 5]
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    for name, n_files in (("one", 1), ("four", 4)):
+        spark.range(100, numPartitions=n_files).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def n_tasks(name: str) -> int:
+        loaded = catalog.load_on_all_cores(spark, str(tmp_path), name)
+        ids, tasks = zip(*loaded.selectExpr("id", "spark_partition_id()").collect())
+        assert sorted(ids) == list(range(100))
+        return len(set(tasks))
+
+    assert (n_tasks("one"), n_tasks("four")) == (8, 4)
+    monkeypatch.setattr(catalog, "ROW_GROUP_BYTES", 1)
+    assert n_tasks("one") == 1
+
+
 def test_jobs_give_the_same_result_on_csv_tables(spark, small, tmp_path):
     write_catalog(spark, load_catalog(spark, small, model_tables.TIERS.tables), str(tmp_path))
     for job in (careers.career_features, citizenship.dual_citizenship_pairs):

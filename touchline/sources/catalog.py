@@ -14,6 +14,9 @@ logger = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+# The usual size of a Parquet row group, which is the least that one task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs is not under the root folder."""
@@ -43,6 +46,21 @@ def load_table(spark: SparkSession, root: str, name: str, schema: str | None = N
     return read_csv_table(spark, path, schema or SCHEMAS.get(name))
 
 
+def load_on_all_cores(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Like :func:`load_table`, for a job in which a row costs far more to process than to move.
+
+    If the table has too few files and bytes to keep even half of the cores busy, its rows are dealt
+    out to all of them. That shuffle is bounded by half a row group per core.
+    """
+    table, (path, _) = load_table(spark, root, name), locate_table(spark, root, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_cramped = (
+        storage.count_data_files(spark, path, cores) < cores / 2
+        and storage.stored_bytes(spark, path) < ROW_GROUP_BYTES * cores / 2
+    )
+    return table.repartition(cores) if is_cramped else table
+
+
 def parsed_once(table: DataFrame, root: str, name: str) -> DataFrame:
     """For a job of several passes: a checkpoint of a loaded CSV table, or a Parquet one as is."""
     _, file_format = locate_table(table.sparkSession, root, name)

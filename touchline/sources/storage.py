@@ -73,6 +73,12 @@ def count_data_files(spark: SparkSession, path: str, at_most: int) -> int:
     return count
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _keep_earlier(spark: SparkSession, file_system: Any, location: Any) -> None:
     """Rename what is at ``location``, if anything, to ``_earlier/<name>/<time>`` beside it."""
     if not file_system.exists(location):

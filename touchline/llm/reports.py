@@ -20,13 +20,17 @@ from touchline.llm.quality_classifier import fit_quality_model, score_quality
 from touchline.llm.quality_rules import BASE_RULES, apply_quality_rules
 from touchline.llm.substring_dedup import remove_repeated_windows
 from touchline.llm.suffix_dedup import remove_repeated_bytes
-from touchline.sources.catalog import load_table
+from touchline.sources.catalog import load_on_all_cores, load_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return load_on_all_cores(spark, root, "documents")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's id falls in this fold. A null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -34,7 +38,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def license_report(spark: SparkSession, root: str, *, containment: float = 0.8) -> DataFrame:
     """Name the licenses that each document carries, the best match first."""
-    scanned = scan_licenses(load_table(spark, root, "documents"), containment=containment)
+    scanned = scan_licenses(_documents(spark, root), containment=containment)
     best = F.get("license_matches", 0)
     return scanned.select(
         "doc_id",
@@ -48,7 +52,7 @@ def license_report(spark: SparkSession, root: str, *, containment: float = 0.8)
 
 def contamination_report(spark: SparkSession, root: str, *, window: int = 10) -> DataFrame:
     """Count the words of each document that repeat a benchmark item, and the items they repeat."""
-    docs, benchmark = (load_table(spark, root, name) for name in ("documents", "benchmark"))
+    docs, benchmark = _documents(spark, root), load_table(spark, root, "benchmark")
     return find_benchmark_overlap(docs, benchmark, window=window).select(
         "doc_id",
         "n_words",
@@ -62,7 +66,7 @@ def contamination_report(spark: SparkSession, root: str, *, window: int = 10) ->
 def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
     """Judge each document by the default quality rules, and name those that it fails."""
     base_rules = F.lit([rule.name for rule in BASE_RULES])
-    return apply_quality_rules(load_table(spark, root, "documents")).select(
+    return apply_quality_rules(_documents(spark, root)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -77,7 +81,7 @@ def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_bytes_report(spark: SparkSession, root: str, *, depth: int = 200) -> DataFrame:
     """Show what each document loses when all long byte strings that occur twice are removed."""
-    return remove_repeated_bytes(load_table(spark, root, "documents"), depth=depth).select(
+    return remove_repeated_bytes(_documents(spark, root), depth=depth).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -96,7 +100,7 @@ def source_mix_report(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Show the words that a mix takes from each document. The weights repeat over the sources."""
-    docs = load_table(spark, root, "documents")
+    docs = _documents(spark, root)
     mixed = mix_sources(
         docs, repeating_weights(docs, weights), share=share, max_epochs=max_epochs, seed=seed
     )
@@ -106,7 +110,7 @@ def source_mix_report(
 
 def repeated_words_report(spark: SparkSession, root: str, *, window: int = 13) -> DataFrame:
     """Show what each document loses when passages that an earlier one has are removed."""
-    return remove_repeated_windows(load_table(spark, root, "documents"), window=window).select(
+    return remove_repeated_windows(_documents(spark, root), window=window).select(
         "doc_id",
         "n_words",
         "n_removed",
@@ -116,7 +120,7 @@ def repeated_words_report(spark: SparkSession, root: str, *, window: int = 13) -
 
 def quality_score_report(spark: SparkSession, root: str, *, threshold: float = 0.7) -> DataFrame:
     """Score every document with a quality classifier that never saw a quarter of the labels."""
-    docs, held_out = load_table(spark, root, "documents"), _in_fold(2, 4)
+    docs, held_out = _documents(spark, root), _in_fold(2, 4)
     model = fit_quality_model(docs.where(~held_out), load_table(spark, root, "labels"))
     return score_quality(docs, model, threshold=threshold).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
@@ -127,7 +131,7 @@ def language_report(
     spark: SparkSession, root: str, *, examples_per_language: int = 5000
 ) -> DataFrame:
     """Predict the language of every document with a model that never saw a third of them."""
-    docs, held_out = load_table(spark, root, "documents"), _in_fold(1, 3)
+    docs, held_out = _documents(spark, root), _in_fold(1, 3)
     model = fit_language_model(docs.where(~held_out), examples_per_language=examples_per_language)
     return identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
@@ -177,7 +181,7 @@ def chat_windows(spark: SparkSession, root: str, *, budget: int = 1024) -> DataF
 
 def near_duplicate_report(spark: SparkSession, root: str, *, threshold: float = 0.8) -> DataFrame:
     """Give each document its group of exact and near copies, and say which one of them is kept."""
-    grouped = group_near_duplicates(load_table(spark, root, "documents"), Similarity(threshold))
+    grouped = group_near_duplicates(_documents(spark, root), Similarity(threshold))
     return grouped.select(
         "doc_id",
         F.col("group_id").alias("class_id"),

@@ -461,6 +461,30 @@ example(
     ("moved_before", 4, 2, 1, 1, 0, 0.5, 0, 0, 0),
 )
 example("score_next_window", "for_season", (2028,), where="player_id = 1", last_season=2027)
+# Player 1 alone moves in 2027, as in the season before. Player 2 scores four more goals in it.
+example("transfer_class_balance", "*", (2027, 2026, 4, 1, 3, 0.25), last_season=2027)
+example("stream_career_totals", "goals_total", (14,), where="player_id = 2", last_season=2027)
+example(
+    "stream_last_moves",
+    "move_rank to_team_id",
+    *[(1, 3), (2, 2), (3, 1)],
+    where="player_id = 1",
+    last_season=2027,
+)
+example(
+    "stream_league_flows",
+    "from_league to_league n",
+    ("East", "West", 1),
+    where="season_id = 2027",
+    last_season=2027,
+)
+example(
+    "season_market_values",
+    "player_id season_year",
+    *[(1, 2025), (2, 2027)],
+    first_season=2025,
+    last_season=2027,
+)
 
 
 @pytest.fixture(scope="module")

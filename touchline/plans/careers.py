@@ -143,18 +143,23 @@ def scaled_career_vectors(
 
 
 @job
-def scaled_feature_summary(spark: SparkSession, root: str) -> DataFrame:
+def scaled_feature_summary(
+    spark: SparkSession, root: str, *, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Summary statistics of the standardised features, to check the scaling and see the tails."""
-    return describe_features(load_active_players(spark, root).scaled(), CAREER_VECTOR)
+    players = load_active_players(spark, root, last_season=last_season)
+    return describe_features(players.scaled(), CAREER_VECTOR)
 
 
 @job
-def career_pca_projection(spark: SparkSession, root: str) -> DataFrame:
+def career_pca_projection(
+    spark: SparkSession, root: str, *, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Every active player on the first two principal components of the career vectors.
 
     Each row also carries the share of the variance that the two components keep.
     """
-    points = load_active_players(spark, root).points()
+    points = load_active_players(spark, root, last_season=last_season).points()
     pca = fit_pca(points, len(CAREER_VECTOR))
     ratios = [
         F.lit(ratio).cast("double").alias(f"pc{number}_variance_ratio")

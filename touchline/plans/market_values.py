@@ -54,21 +54,26 @@ def usable_valuations(raw: DataFrame) -> DataFrame:
     )
 
 
-def season_end_values(played: DataFrame, valuations: DataFrame) -> DataFrame:
+def season_end_values(
+    played: DataFrame,
+    valuations: DataFrame,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """Add to one row per player and season the latest valuation up to its end, however old."""
     known_from = F.greatest(
-        season_of_day("valuation.valuation_date", SEASON_END_MONTH), F.lit(FIRST_SEASON)
+        season_of_day("valuation.valuation_date", SEASON_END_MONTH), F.lit(first_season)
     )
     readings = usable_valuations(valuations).withColumn("season_year", known_from)
-    recent = filter_seasons(played, "season_year", FIRST_SEASON, LAST_SEASON)
+    recent = filter_seasons(played, "season_year", first_season, last_season)
     aligned = as_of_periods(recent, readings, *_KEYS, "valuation")
     return aligned.select(*played.columns, "valuation.valuation_date", "valuation.market_value")
 
 
-def _season_records(tables: Tables) -> DataFrame:
+def _season_records(tables: Tables, last_season: int) -> DataFrame:
     """Per player and season: form, the career so far, the main competition and injuries."""
     performances, injuries = (
-        season_from_label(tables[name], "season_name", last=LAST_SEASON)
+        season_from_label(tables[name], "season_name", last=last_season)
         for name in (PERFORMANCES, INJURIES)
     )
     # A fixed fraction per competition breaks ties between whole counts, whatever the row order.
@@ -84,7 +89,9 @@ def _season_records(tables: Tables) -> DataFrame:
     return fill_zero(merge_left(careers, [absences], _KEYS), INJURY_MEASURES)
 
 
-def value_examples(tables: Tables) -> DataFrame:
+def value_examples(
+    tables: Tables, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON
+) -> DataFrame:
     """The player-seasons with a value above 0: its logarithm ``label`` and the ``features``.
 
     No feature comes from a valuation or from a later season.
@@ -94,8 +101,9 @@ def value_examples(tables: Tables) -> DataFrame:
         F.year(parse_day("date_of_birth")).alias("born"),
         stripped_or_null("main_position").alias("position"),
     )
+    records = _season_records(tables, last_season)
     examples = (
-        season_end_values(_season_records(tables), tables[VALUATIONS])
+        season_end_values(records, tables[VALUATIONS], first_season, last_season)
         .where("market_value > 0")
         .join(profiles, "player_id", "left")
     )
@@ -118,7 +126,13 @@ def value_examples(tables: Tables) -> DataFrame:
 
 
 @job
-def season_market_values(spark: SparkSession, root: str) -> DataFrame:
+def season_market_values(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """The market value that each player had at the end of every season they played.
 
     It is the latest valuation up to 30 June, however old, and null if there is none. Of two for the
@@ -126,12 +140,17 @@ def season_market_values(spark: SparkSession, root: str) -> DataFrame:
     """
     performances, valuations = load_tables(spark, root, PERFORMANCES, VALUATIONS)
     played = season_from_label(performances, "season_name").select(*_KEYS).distinct()
-    return season_end_values(played, valuations)
+    return season_end_values(played, valuations, first_season, last_season)
 
 
 @job
 def market_value_regression(
-    spark: SparkSession, root: str, *, output: str | None = None, test_season: int = 2025
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    test_season: int = 2025,
+    first_season: int = FIRST_SEASON,
 ) -> DataFrame:
     """Market values of the test season, estimated by a ridge regression on the seasons before.
 
@@ -140,7 +159,7 @@ def market_value_regression(
     """
     folder = output_folder(spark, root, output)
     tables = load_catalog(spark, root, [PERFORMANCES, VALUATIONS, PROFILES, INJURIES])
-    examples = materialize(value_examples(tables))
+    examples = materialize(value_examples(tables, first_season, test_season))
     train = examples.where(F.col("season_year") < test_season)
     test = examples.where(F.col("season_year") == test_season)
     n, mean, low, high = train.agg(*(of("label") for of in (F.count, F.avg, F.min, F.max))).first()

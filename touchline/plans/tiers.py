@@ -276,7 +276,12 @@ def tier_scatter_sample(
 
 @job
 def kmeans_choose_k(
-    spark: SparkSession, root: str, *, max_k: int = 8, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    max_k: int = 8,
+    seed: int = DEFAULT_SEED,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The clusters for each k from 2 up, to show whether five tiers suit the data.
 
@@ -284,7 +289,8 @@ def kmeans_choose_k(
     the first of the seeds for the next, and all runs share their scans, so this takes about as many
     passes as a single clustering.
     """
-    with kmeans.packed(load_active_players(spark, root).points()) as cached:
+    players = load_active_players(spark, root, last_season=last_season)
+    with kmeans.packed(players.points()) as cached:
         seeds = [chosen.centre for chosen in islice(cached.draw_seeds(seed), max_k)]
         runs = [KMeansRun([Step(seeds[:k])]) for k in range(1, len(seeds) + 1)]
         cached.iterate(runs)

@@ -14,7 +14,7 @@ from touchline.operators import classification
 from touchline.operators.columns import stack_named, stack_tables
 from touchline.operators.sampling import TEST, TRAIN, VALIDATION
 from touchline.operators.scaling import fit_standard_scaler
-from touchline.plans.model_tables import FIRST_SEASON, LAST_SEASON
+from touchline.plans.model_tables import FIRST_SEASON, LAST_SEASON, PREDICTION
 from touchline.plans.transfer_features import (
     LABEL,
     LOOKBACK,
@@ -53,12 +53,20 @@ def _scores(predictions: DataFrame, groups: DataFrame, *ratios: str) -> DataFram
 
 
 @job
-def transfer_model_scores(spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def transfer_model_scores(
+    spark: SparkSession,
+    root: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """The full and the quick model side by side, to show what the other train players are worth.
 
     One row per model and held-out split, with the confusion counts, accuracy and F1.
     """
-    players = load_split_players(spark, root, seed)
+    scope = PREDICTION.between(first_season, last_season)
+    players = load_split_players(spark, root, seed, scope)
     model = fit_model(in_splits(players, TRAIN))
     full, subset = run_concurrently(
         spark,
@@ -72,13 +80,19 @@ def transfer_model_scores(spark: SparkSession, root: str, *, seed: int = DEFAULT
 
 @job
 def transfer_confusion_matrix(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The model's heat map of true against predicted class, to show which way it errs.
 
     One row per held-out split, true class and predicted class, empty cells included.
     """
-    scored = _predict(load_split_players(spark, root, seed), *HELD_OUT)
+    scope = PREDICTION.between(first_season, last_season)
+    scored = _predict(load_split_players(spark, root, seed, scope), *HELD_OUT)
     return classification.confusion_matrix(
         scored, LABEL, "predicted", list(CLASS_NAMES), held_out_splits(spark)
     )
@@ -86,14 +100,21 @@ def transfer_confusion_matrix(
 
 @job
 def transfer_classification_report(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED, subset: bool = False
+    spark: SparkSession,
+    root: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    subset: bool = False,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The model's precision, recall and F1 for each class of test players.
 
     Three more rows hold the accuracy and the plain and the support-weighted average. With
     ``subset``, the report is that of the quick model on its drawn test players.
     """
-    players = load_split_players(spark, root, seed)
+    scope = PREDICTION.between(first_season, last_season)
+    players = load_split_players(spark, root, seed, scope)
     if subset:
         scaler = fit_model(in_splits(players, TRAIN)).scaler
         scored = in_splits(score_subset(players, scaler, seed), TEST)
@@ -104,13 +125,20 @@ def transfer_classification_report(
 
 @job
 def knn_choose_k(
-    spark: SparkSession, root: str, *, max_k: int = 15, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    max_k: int = 15,
+    seed: int = DEFAULT_SEED,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The model's validation scores for every number of neighbours, to choose the best.
 
     One search for ``max_k`` neighbours serves all rows. The nearest one decides a tied vote.
     """
-    found = _predict(load_split_players(spark, root, seed), VALIDATION, k=max_k)
+    scope = PREDICTION.between(first_season, last_season)
+    found = _predict(load_split_players(spark, root, seed, scope), VALIDATION, k=max_k)
     voters = F.slice("labels", 1, F.col("k"))
     votes = found.select(
         LABEL,
@@ -121,12 +149,19 @@ def knn_choose_k(
 
 
 @job
-def transfer_baseline_scores(spark: SparkSession, root: str) -> DataFrame:
+def transfer_baseline_scores(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """The scores, on all players, of three rules that any model should beat.
 
     The rules: nobody moves, everybody does, and those who moved in the last feature season do.
     """
-    tables, seasons = load_prediction_task(spark, root)
+    scope = PREDICTION.between(first_season, last_season)
+    tables, seasons = load_prediction_task(spark, root, scope=scope)
     labels = labelled_features(tables, seasons)
     players = flag_movers(labels, tables[TRANSFERS], seasons.feature_end, "moved_before")
     baselines = ["never", "always", "moved_before"]

@@ -189,9 +189,16 @@ def transfer_features_by_season(
 
 
 @job
-def transfer_class_balance(spark: SparkSession, root: str) -> DataFrame:
+def transfer_class_balance(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """The target season, the last feature season, and how many players moved and stayed."""
-    tables, seasons = load_prediction_task(spark, root)
+    scope = PREDICTION.between(first_season, last_season)
+    tables, seasons = load_prediction_task(spark, root, scope=scope)
     balance = aggregates.class_balance(labelled_features(tables, seasons), LABEL)
     return balance.select(*map(F.lit, seasons), "*").toDF(
         "target_season",
@@ -255,10 +262,17 @@ def rolling_season_features(
 
 
 @job
-def minmax_transfer_features(spark: SparkSession, root: str) -> DataFrame:
+def minmax_transfer_features(
+    spark: SparkSession,
+    root: str,
+    *,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+) -> DataFrame:
     """The training table with each of the 30 features scaled to the range from 0 to 1.
 
     It is the alternative to standardising, for learners that need bounded input.
     """
-    features = materialize(labelled_features(*load_prediction_task(spark, root)))
+    scope = PREDICTION.between(first_season, last_season)
+    features = materialize(labelled_features(*load_prediction_task(spark, root, scope=scope)))
     return minmax_scale(features, FEATURES)

@@ -14,6 +14,7 @@ from touchline.operators.columns import stack_tables
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.sampling import TEST, TRAIN, VALIDATION, limit_splits, stratified_split
 from touchline.operators.scaling import Scaler, fit_standard_scaler
+from touchline.plans.model_tables import PREDICTION, ModelScope
 from touchline.plans.transfer_features import (
     FEATURES,
     LABEL,
@@ -35,9 +36,11 @@ def split_players(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return stratified_split(materialize(features), LABEL, "player_id", seed)
 
 
-def load_split_players(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def load_split_players(
+    spark: SparkSession, root: str, seed: int = DEFAULT_SEED, scope: ModelScope = PREDICTION
+) -> DataFrame:
     """The features, label and split of the players under ``root``."""
-    return split_players(labelled_features(*load_prediction_task(spark, root)), seed)
+    return split_players(labelled_features(*load_prediction_task(spark, root, scope=scope)), seed)
 
 
 def in_splits(players: DataFrame, *splits: str) -> DataFrame:

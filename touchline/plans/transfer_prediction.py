@@ -70,19 +70,32 @@ def _report_scores(predictions: DataFrame, folder: str) -> None:
 
 @job
 def stratified_player_split(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The labelled players split 70/20/10 into train, validation and test.
 
     Movers and stayers are split separately, so that all three sets have the same class shares.
     """
-    labels = labelled_features(*load_prediction_task(spark, root)).select("player_id", LABEL)
+    scope = PREDICTION.between(first_season, last_season)
+    task = load_prediction_task(spark, root, scope=scope)
+    labels = labelled_features(*task).select("player_id", LABEL)
     return split_players(labels, seed)
 
 
 @job
 def labelled_transfer_points(
-    spark: SparkSession, root: str, *, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The feature table as standardised, labelled vectors, ready for any classifier.
 
@@ -90,7 +103,8 @@ def labelled_transfer_points(
     players' means and deviations for scaling later rows.
     """
     folder = output_folder(spark, root, output)
-    features = labelled_features(*load_prediction_task(spark, root))
+    scope = PREDICTION.between(first_season, last_season)
+    features = labelled_features(*load_prediction_task(spark, root, scope=scope))
     players = split_players(store_as_csv(features, f"{folder}/transfer_features"), seed)
     scaler = fit_standard_scaler(in_splits(players, TRAIN), FEATURES)
     models.save_scaler(spark, scaler, f"{folder}/model")
@@ -149,7 +163,13 @@ def predict_transfers(
 
 @job
 def predict_transfers_subset(
-    spark: SparkSession, root: str, *, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """The quick model: 1,000 drawn train players predict 200 validation and 100 test players.
 
@@ -157,7 +177,8 @@ def predict_transfers_subset(
     The scores of each class of test players are logged, and written to ``test_report.json``.
     """
     folder = output_folder(spark, root, output)
-    players = load_split_players(spark, root, seed)
+    scope = PREDICTION.between(first_season, last_season)
+    players = load_split_players(spark, root, seed, scope)
     scored = score_subset(players, fit_standard_scaler(in_splits(players, TRAIN), FEATURES), seed)
     drawn = broadcast_if_small(scored.select("split", "draw_no", "player_id", LABEL, "predicted"))
     report = classification_report(in_splits(drawn, TEST), LABEL, "predicted", CLASS_NAMES)
@@ -243,7 +264,13 @@ def approx_next_window_scores(
 
 @job
 def weighted_transfer_classifier(
-    spark: SparkSession, root: str, *, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    *,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
 ) -> DataFrame:
     """A logistic regression that weights both classes equally, to find more of the rare movers.
 
@@ -252,7 +279,8 @@ def weighted_transfer_classifier(
     """
     folder = output_folder(spark, root, output)
     damped = F.array(*map(log_scale, FEATURES))
-    players = load_split_players(spark, root, seed).select(
+    scope = PREDICTION.between(first_season, last_season)
+    players = load_split_players(spark, root, seed, scope).select(
         "player_id", "split", LABEL, array_to_vector(damped).alias("features")
     )
     train = in_splits(players, TRAIN)

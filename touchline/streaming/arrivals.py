@@ -108,6 +108,18 @@ def has_started(spark: SparkSession, folder: str) -> bool:
     return storage.exists(spark, f"{folder}/checkpoint")
 
 
+def hold_settings(spark: SparkSession, folder: str, **settings: int) -> None:
+    """Record the settings that decide which rows a stream counts, and refuse to go on with others.
+
+    Files are read only once, so the rows that an earlier run left out could not be made up for.
+    """
+    path = f"{folder}/settings.json"
+    if not (has_started(spark, folder) and storage.exists(spark, path)):
+        storage.write_json(spark, path, settings)
+    elif (started_with := storage.read_json(spark, path)) != settings:
+        raise ValueError(f"{folder} was started with {started_with}; choose another output")
+
+
 def drain(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from touchline.operators.aggregates import career_totals
 from touchline.plans.market_values import VALUATION_ORDER, is_usable_valuation, usable_valuations
-from touchline.plans.model_tables import TIERS, prepare_model_table
+from touchline.plans.model_tables import LAST_SEASON, TIERS, prepare_model_table
 from touchline.registry import job
 from touchline.runtime import run_concurrently
 from touchline.sources.catalog import load_table
 from touchline.sources.keyed_tables import KeyedTable
 from touchline.sources.schemas import LATEST_VALUES, PERFORMANCES, PERFORMANCE_MEASURES, VALUATIONS
 from touchline.sources.storage import output_folder
-from touchline.streaming.arrivals import append_batch, drain, has_started, replay_table
+from touchline.streaming.arrivals import (
+    append_batch,
+    drain,
+    has_started,
+    hold_settings,
+    replay_table,
+)
 
 LATEST_VALUES_SCHEMA = """player_id bigint, valuation_date date, market_value double,
     recorded_at timestamp_ntz, change string"""
@@ -21,17 +27,20 @@ UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 SNAPSHOT_VERSION = 0
 
 
-def keep_career_totals(performances: DataFrame, folder: str) -> DataFrame:
+def keep_career_totals(
+    performances: DataFrame, folder: str, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Keep each player's row count and career totals.
 
     The running sums live in Spark's state store, so a batch never reads history, and it writes only
     the players that it changed.
     """
-    counted = prepare_model_table(performances, PERFORMANCES, TIERS)
+    counted = prepare_model_table(performances, PERFORMANCES, TIERS.between(None, last_season))
     totals = career_totals(counted, "player_id", PERFORMANCE_MEASURES)
     table = KeyedTable(
         totals.sparkSession, f"{folder}/career_totals", totals.schema.toDDL(), ["player_id"]
     )
+    hold_settings(table.spark, folder, last_season=last_season)
     drain(totals, table.upsert, folder, mode="update")
     return table.read()
 
@@ -74,13 +83,15 @@ def keep_latest_values(snapshot: DataFrame, valuations: DataFrame, folder: str)
 
 
 @job
-def stream_career_totals(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+def stream_career_totals(
+    spark: SparkSession, root: str, *, output: str | None = None, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Stream the performances into a table of career totals.
 
     A total stays null until the player has a value for that measure.
     """
     folder = output_folder(spark, root, output)
-    return keep_career_totals(replay_table(spark, root, PERFORMANCES, folder), folder)
+    return keep_career_totals(replay_table(spark, root, PERFORMANCES, folder), folder, last_season)
 
 
 @job

@@ -21,7 +21,7 @@ from touchline.sources.catalog import load_table
 from touchline.sources.keyed_tables import BucketedTable, KeyedTable
 from touchline.sources.schemas import TEAMS, TRANSFERS
 from touchline.sources.storage import output_folder
-from touchline.streaming.arrivals import append_batch, drain, replay_table
+from touchline.streaming.arrivals import append_batch, drain, hold_settings, replay_table
 
 LANDED_SCHEMA = """player_id bigint, season_name string, transfer_date date, from_team_id bigint,
     to_team_id bigint, transfer_type string, value_at_transfer double, transfer_fee string,
@@ -66,21 +66,24 @@ def ingest_transfers(transfers: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def keep_league_flows(transfers: DataFrame, teams: DataFrame, folder: str) -> DataFrame:
+def keep_league_flows(
+    transfers: DataFrame, teams: DataFrame, folder: str, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Keep the count and the latest date of the transfers per season and league path."""
     keys = ["season_id", *PATH]
     table = KeyedTable(transfers.sparkSession, f"{folder}/league_flows", FLOWS_SCHEMA, keys)
-    dated = season_from_date(transfers, "transfer_date", last=LAST_SEASON)
+    dated = season_from_date(transfers, "transfer_date", last=last_season)
     counts = (
         with_leagues(dated, team_leagues(teams))
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.max("transfer_date").alias("last_transfer_date"))
     )
+    hold_settings(table.spark, folder, last_season=last_season)
     drain(counts, table.upsert, folder, mode="update")
     return table.read()
 
 
-def keep_last_moves(transfers: DataFrame, folder: str) -> DataFrame:
+def keep_last_moves(transfers: DataFrame, folder: str, last_season: int = LAST_SEASON) -> DataFrame:
     """Keep each player's three latest moves. A late row takes its place by its date."""
     table = KeyedTable(transfers.sparkSession, f"{folder}/last_moves", MOVES_SCHEMA, ["player_id"])
     columns = MODEL_COLUMNS[TRANSFERS]
@@ -89,7 +92,8 @@ def keep_last_moves(transfers: DataFrame, folder: str) -> DataFrame:
         stored = table.read(before=batch_id, keys_of=batch)
         table.upsert(latest_moves(batch.unionByName(stored.select(*columns))), batch_id)
 
-    moves = season_from_date(transfers, "transfer_date", last=LAST_SEASON).select(*columns)
+    moves = season_from_date(transfers, "transfer_date", last=last_season).select(*columns)
+    hold_settings(table.spark, folder, last_season=last_season)
     drain(moves, write_batch, folder)
     return table.read()
 
@@ -107,15 +111,20 @@ def stream_transfer_ingest(
 
 
 @job
-def stream_league_flows(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+def stream_league_flows(
+    spark: SparkSession, root: str, *, output: str | None = None, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Stream the transfers into league-to-league counts per season."""
     folder = output_folder(spark, root, output)
     teams = load_table(spark, root, TEAMS)
-    return keep_league_flows(replay_table(spark, root, TRANSFERS, folder), teams, folder)
+    arriving = replay_table(spark, root, TRANSFERS, folder)
+    return keep_league_flows(arriving, teams, folder, last_season)
 
 
 @job
-def stream_last_moves(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+def stream_last_moves(
+    spark: SparkSession, root: str, *, output: str | None = None, last_season: int = LAST_SEASON
+) -> DataFrame:
     """Stream the transfers into a table of each player's three latest moves."""
     folder = output_folder(spark, root, output)
-    return keep_last_moves(replay_table(spark, root, TRANSFERS, folder), folder)
+    return keep_last_moves(replay_table(spark, root, TRANSFERS, folder), folder, last_season)

@@ -14,13 +14,23 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose, records
 from touchline.llm import near_dedup, reports
 from touchline.llm.components import merge_components
 from touchline.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
-from touchline.llm.order_minhash import banded_distance, distance_from, edits_up_to, sketch
+from touchline.llm.order_minhash import (
+    banded_distance,
+    distance_from,
+    edits_up_to,
+    sketch_sequences,
+)
+from touchline.llm.tokens import mix, tagged
 from touchline.runtime import local_frame
 from touchline.sources.scratch import scratch_tables
 
 PERMUTATIONS = np.random.default_rng(0).integers(2**64, size=4000, dtype=np.uint64) | np.uint64(1)
 
 
+def sketch(kmers: np.ndarray, permutations: np.ndarray, n_minima: int) -> np.ndarray:
+    return sketch_sequences(kmers, np.array([len(kmers)]), permutations, n_minima)[0]
+
+
 def edit_distance(left: list[int], right: list[int]) -> int:
     steps, others = np.arange(len(right) + 1), np.array(right)
     row = steps
@@ -69,6 +79,24 @@ def test_distances_from_a_leader_differ_by_at_most_the_edits_between(leader, lef
     assert abs(gap) <= edit_distance(left, right)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(1, 6), min_size=1, max_size=12), max_size=5))
+def test_sketches_of_a_batch_equal_their_definition_for_each_text(texts):
+    def hashed(items: list[int]) -> np.ndarray:
+        return mix(np.array(items, np.uint64))
+
+    def plain(text: list[int], key: np.ndarray) -> int:
+        n_before = np.array([text[:place].count(item) for place, item in enumerate(text)])
+        for place in sorted(np.argsort(key * tagged(hashed(text), n_before))[:3]):
+            key = mix(key + hashed(text)[place])
+        return key.item()
+
+    counts = np.array([len(text) for text in texts], np.int64)
+    found = sketch_sequences(hashed(sum(texts, [])), counts, PERMUTATIONS[:5], 3)
+    expected = [[plain(text, key) for key in PERMUTATIONS[:5, None]] for text in texts]
+    assert found.tolist() == expected
+
+
 def test_sketches_feel_order_and_repetition_as_well_as_content():
     hashes = np.random.default_rng(1).integers(2**64, size=1200, dtype=np.uint64)
     kmers = hashes[:1000]

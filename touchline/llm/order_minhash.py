@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from touchline.llm.batches import Texts, bounds_of, lists
@@ -17,43 +18,52 @@ CHEAP_BAND = 512
 LEADER_REACH = 3
 
 
-def _label_occurrences(kmers: np.ndarray) -> np.ndarray:
-    """Make equal k-mers distinct, by hashing each with the number of times that it came before."""
-    order = np.argsort(kmers, kind="stable")
-    ordered, places = kmers[order], np.arange(len(kmers))
-    firsts = np.maximum.accumulate(places * np.append(True, ordered[1:] != ordered[:-1]))
-    n_before = np.empty_like(places)
-    n_before[order] = places - firsts
+def _label_occurrences(kmers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Make a text's equal k-mers distinct, by hashing each with how often it came before."""
+    in_text = pd.Series(tagged(kmers, np.arange(len(counts)).repeat(counts)))
+    repeats = in_text[in_text.duplicated()]
+    n_before = np.zeros(len(kmers), np.int64)
+    n_before[repeats.index] = repeats.groupby(repeats, sort=False).cumcount() + 1
     return tagged(kmers, n_before)
 
 
-def sketch(kmers: np.ndarray, permutations: np.ndarray, n_minima: int) -> np.ndarray:
-    """For each permutation, a hash of the ``n_minima`` least labelled k-mers in their text order.
+def _least_places(labelled: np.ndarray, permutations: np.ndarray, n_minima: int) -> np.ndarray:
+    """The places of the least items, in a column per permutation. The last place pads a column."""
+    places = np.full((n_minima, len(permutations)), len(labelled) - 1)
+    step = max(MAX_CELLS // len(labelled), 1)
+    for first in range(0, len(permutations), step):
+        ranks = permutations[first : first + step, None] * labelled
+        rows = np.arange(len(ranks))
+        for least in places[: len(labelled), first : first + step]:
+            ranks[rows, ranks.argmin(axis=1, out=least)] = 2**64 - 1
+    return places
+
 
-    A permutation is a multiplication by an odd number. With fewer k-mers, all of them are taken.
+def sketch_sequences(
+    kmers: np.ndarray, counts: np.ndarray, permutations: np.ndarray, n_minima: int
+) -> np.ndarray:
+    """For each text and permutation, a hash of the ``n_minima`` least labelled k-mers in order.
+
+    ``kmers`` holds those of all texts in a row, and ``counts`` how many each has, at least one. A
+    permutation is a multiplication by an odd number. Of fewer k-mers, all are taken.
     """
-    labelled, keys = _label_occurrences(kmers), []
-    step = max(MAX_CELLS // len(kmers), 1)
-    for first in range(0, len(permutations), step):
-        key = permutations[first : first + step]
-        ranks, rows, least = key[:, None] * labelled, np.arange(len(key)), []
-        for _ in range(min(n_minima, len(kmers))):
-            least.append(ranks.argmin(axis=1))
-            ranks[rows, least[-1]] = 2**64 - 1
-        for chosen in kmers[np.sort(least, axis=0)]:
-            key = mix(key + chosen)
-        keys.append(key)
-    return np.concatenate(keys)
+    labelled, bounds = _label_occurrences(kmers, counts), bounds_of(counts)
+    places = np.empty((n_minima, len(counts), len(permutations)), np.int64)
+    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
+        places[:, row] = _least_places(labelled[start:end], permutations, n_minima)
+    keys = permutations
+    for n_taken, chosen in enumerate(kmers[np.sort(places, axis=0) + bounds[:-1, None]]):
+        keys = np.where(n_taken < counts[:, None], mix(keys + chosen), keys)
+    return keys
 
 
 def sketch_texts(texts: Texts, shingle: int, n_sketches: int, n_minima: int, seed: int) -> pa.Array:
     """The sketches of each text; none for one without words."""
     permutations = tagged(np.full(n_sketches, seed, np.uint64), np.arange(n_sketches)) | 1
     kmers, bounds = shingle_hashes(texts, shingle)
-    with_words = [kmers[start:end] for start, end in pairwise(bounds.tolist()) if start < end]
-    keys = [sketch(own, permutations, n_minima) for own in with_words]
-    flat = np.array(keys, np.uint64).ravel().view(np.int64)
-    return lists(bounds_of(n_sketches * (np.diff(bounds) > 0)), flat)
+    counts = np.diff(bounds)
+    keys = sketch_sequences(kmers, counts[counts > 0], permutations, n_minima)
+    return lists(bounds_of(n_sketches * (counts > 0)), keys.ravel().view(np.int64))
 
 
 def _match_masks(longer: list[int], shorter: list[int], above: int, below: int) -> Iterator[int]:

@@ -86,11 +86,21 @@ class BucketedTable:
         hashed = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in self.keys))
         return rows.withColumn(BUCKET, F.pmod(hashed, F.lit(index.n_buckets)))
 
+    def _gathered(self, bucketed: DataFrame) -> DataFrame:
+        """Shuffle each bucket's rows together, or every task would write a file to every bucket.
+
+        Rebalancing also splits a large bucket, but Spark ignores it without adaptive execution,
+        which is always off in the batches of a stream with state.
+        """
+        if bucketed.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return bucketed.hint("rebalance", *self._levels)
+        return bucketed.repartition(*self._levels)
+
     def _write(self, rows: DataFrame, index: _Index, name: str) -> list[str]:
         """Write one version folder, and return the paths of the buckets that got rows."""
         bucketed = self._bucketed(rows.select(StructType.fromDDL(self.schema).names), index)
         target = f"{self.folder}/{name}"
-        storage.write_parquet(bucketed.hint("rebalance", *self._levels), target, *self._levels)
+        storage.write_parquet(self._gathered(bucketed), target, *self._levels)
         return storage.list_partitions(self.spark, target, self._levels)
 
     def _scan(self, index: _Index, buckets: Iterable[str]) -> DataFrame:

@@ -162,6 +162,13 @@ def test_a_rewritten_table_shows_the_new_rows_and_keeps_the_old(spark, tmp_path)
     assert [read_csv_table(spark, str(path), "id bigint").count() for path in folders] == [1, 2, 3]
 
 
+def test_a_rewritten_catalog_keeps_the_old_tables_in_its_archive(spark, tmp_path):
+    for size in (1, 2):
+        write_catalog(spark, {"ids": spark.range(size)}, f"{tmp_path}/tables", f"{tmp_path}/old")
+    folders = [*(tmp_path / "old" / "ids").iterdir(), *(tmp_path / "tables").iterdir()]
+    assert [read_csv_table(spark, str(path), "id bigint").count() for path in folders] == [1, 2]
+
+
 def test_a_failed_rewrite_loses_no_rows(spark, tmp_path):
     storage.write_parquet(spark.range(3), f"{tmp_path}/table")
     with pytest.raises((PySparkException, Py4JJavaError), match="on purpose"):

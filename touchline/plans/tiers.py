@@ -31,7 +31,7 @@ from touchline.runtime import broadcast_if_small, local_frame, materialize, run_
 from touchline.sources import models
 from touchline.sources.catalog import all_parsed_once, write_catalog
 from touchline.sources.csv_tables import write_csv_table
-from touchline.sources.storage import output_folder, read_json, write_json
+from touchline.sources.storage import EARLIER, output_folder, read_json, write_json
 
 # The names of the tiers, best first.
 TIER_LABELS = ("Elite", "Star", "Reliable Player", "Squad Player", "Low Impact")
@@ -175,7 +175,7 @@ def player_tiers(
     report, *_ = run_concurrently(
         spark,
         lambda: categorize(careers),
-        lambda: write_catalog(spark, tables, f"{folder}/prepared"),
+        lambda: write_catalog(spark, tables, f"{folder}/prepared", f"{folder}/{EARLIER}/prepared"),
         lambda: write_csv_table(careers, f"{folder}/career_features"),
     )
     return report

transfer_backtest: scale features after the shuffles, not before

Symptom: transfer_backtest shuffled eight times the 0.03 GB that it read.
Evidence: 192 of 259 MB were rows with feature vectors in the neighbour search, about 103 bytes each, because standardising turns small counts into doubles that compress poorly.
Fix: a newly fitted transfer model passes its features unscaled, and the searching tasks apply the same offsets and units, so neighbours and distances stay identical. Nothing more is broadcast, and saved models keep their format.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1594 -> 1666 s, shuffle 3.36 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 382 -> 382 MB; at 6 GB of input CPU 8399 -> 7329 s, shuffle 23.82 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1225 -> 1225 MB; with hot keys, at 1 GB of input CPU 1768 -> 1623 s, shuffle 3.66 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 348 -> 348 MB.

@@ -1,11 +1,12 @@
 """Vectors as matrices, and the distances between them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
+Reader = Callable[[pa.ChunkedArray], np.ndarray]
 
 # Distances are computed in tiles of this many values, which fit the processor's cache.
 TILE_VALUES = 2**18
@@ -24,6 +25,18 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(vectors), widths.max(initial=0))
 
 
+def to_scaled_matrix(
+    offsets: Sequence[float], units: Sequence[float], vectors: pa.ChunkedArray
+) -> np.ndarray:
+    """Like :func:`to_matrix`, with each value as ``(value - offset) / unit``; 0 for a unit of 0."""
+    scaled = to_matrix(vectors) - offsets
+    scaled[:, np.equal(units, 0)] = 0
+    scaled /= [unit or 1.0 for unit in units]
+    if not np.isfinite(scaled).all():
+        raise ValueError("scaled vectors must hold only finite numbers")
+    return scaled
+
+
 def squared_lengths(points: np.ndarray) -> np.ndarray:
     """The squared Euclidean length of each row."""
     return np.square(points).sum(axis=1)

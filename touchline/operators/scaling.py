@@ -27,6 +27,11 @@ class Scaler:
         """The scaled values of the fitted columns as one array."""
         return F.expr(f"array({', '.join(self._scaled())})")
 
+    def neutral(self) -> "Scaler":
+        """A scaler that maps the same constant columns to 0, and leaves the others as they are."""
+        units = [1.0 if unit else 0.0 for unit in self.units]
+        return Scaler(self.names, [0.0] * len(units), units)
+
     def _scaled(self) -> list[str]:
         return [
             f"({quoted(name)} - {double(offset)}) / {double(unit)}" if unit else "0D"

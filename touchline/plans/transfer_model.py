@@ -4,6 +4,8 @@ Features are standardised by the training rows alone, so nothing about a held-ou
 the model. Equally near neighbours are taken in order of their ``player_id``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,18 +64,23 @@ def as_points(features: DataFrame, scaler: Scaler) -> DataFrame:
 def fit_model(train: DataFrame, k: int = N_NEIGHBOURS, scaler: Scaler | None = None) -> KnnModel:
     """A classifier of labelled feature rows, scaled by ``scaler`` or by their own statistics."""
     scaler = scaler or fit_standard_scaler(train, FEATURES)
-    points = as_points(train, scaler).select("id", "features", F.col(LABEL).alias("label"))
-    return KnnModel(points, k, scaler)
+    columns = "id", "features", F.col(LABEL).alias("label")
+    unscaled = as_points(train, scaler.neutral()).select(*columns)
+    return KnnModel(as_points(train, scaler).select(*columns), k, scaler, unscaled)
 
 
 def score_players(
     model: KnnModel, features: DataFrame, reach: float = 1.0, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """Replace the features by ``neighbours``, ``positive_votes`` and ``predicted``."""
-    queries = as_points(features, model.scaler)
     labels = F.col("neighbours.label")
     outcome = {"positive_votes": positive_votes(labels), "predicted": binary_vote(labels, model.k)}
-    found = nearest_neighbours(queries, model.points, model.k, reach=reach, cell_size=cell_size)
+    search = partial(nearest_neighbours, k=model.k, reach=reach, cell_size=cell_size)
+    if model.unscaled is None:
+        found = search(as_points(features, model.scaler), model.points)
+    else:
+        queries = as_points(features, model.scaler.neutral())
+        found = search(queries, model.unscaled, scaler=model.scaler)
     return found.withColumns(outcome)
 
 

@@ -14,11 +14,15 @@ Fitted = TypeVar("Fitted", bound=Model)
 
 
 class KnnModel(NamedTuple):
-    """A nearest-neighbour classifier: its scaled training points, ``k`` and their scaler."""
+    """A nearest-neighbour classifier: its scaled training points, ``k`` and their scaler.
+
+    A newly fitted one also has the same points ``unscaled``, which are cheaper to shuffle.
+    """
 
     points: DataFrame
     k: int
     scaler: Scaler
+    unscaled: DataFrame | None = None
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:

@@ -66,6 +66,41 @@ def test_the_temperature_brings_a_timid_model_s_scores_up_to_its_accuracy(spark,
     assert gap(timid) < 0.03 and gap(replace(timid, temperature=1.0)) > 0.1
 
 
+def test_examples_are_not_shuffled_again_for_each_epoch(spark, tiny, monkeypatch, capsys):
+    docs = load_table(spark, tiny, "documents")
+    to_arrow, plans = type(docs).toArrow, []
+
+    def explaining(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return to_arrow(df)
+
+    monkeypatch.setattr(type(docs), "toArrow", explaining)
+    monkeypatch.setattr(language_id, "EXAMPLES_PER_SHARD", 50)
+    fit_language_model(docs)
+    epochs = [plan.split("InMemoryTableScan")[0] for plan in plans if "InMemoryTableScan" in plan]
+    assert [re.findall(r"Exchange \w+\((\w+)", plan) for plan in epochs] == [["cell"]] * 3
+
+
+@pytest.mark.parametrize("examples_per_shard", [2, 20])
+def test_shards_learn_as_groups_would_also_if_empty_or_in_several_batches(
+    spark, tiny, monkeypatch, examples_per_shard
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    usual = [(row["text"], row["lang"]) for row in corpus.read_table(tiny, "documents")[:30]]
+    odd = [(None, "de"), ("", "de"), ("words", None), (usual[0][0], "xx"), *[usual[0]] * 9]
+    docs = local_frame(session, [*usual, *odd], "text string, lang string")
+    monkeypatch.setattr(language_id, "EXAMPLES_PER_SHARD", examples_per_shard)
+    in_place = fit_language_model(docs)
+
+    def by_group(examples, work, schema):
+        return examples.groupBy("shard").applyInArrow(work, schema)
+
+    monkeypatch.setattr(language_id, "_map_shards", by_group)
+    np.testing.assert_equal(vars(in_place), vars(fit_language_model(docs)))
+
+
 def test_held_out_documents_get_their_language(spark, small):
     truth = {row["doc_id"]: row["lang"] for row in corpus.read_table(small, "documents")}
     found = records(reports.language_report(spark, small))

language_report (op8): train on the cached shards where they lie

Symptom: language identification shuffled 351 MB for 0.10 GB of documents and 393 MB for 0.51 GB.
Evidence: Spark forgets that the cached examples are already dealt out by shard, so grouping them shuffled and sorted 87 MB of vectors in each of three epochs, and 22 MB for the calibration.
Fix: each partition holds exactly one shard, so training and calibration map over the partitions. Shards, their order of examples and the model stay the same.
Effect: at 0.6 GB of input CPU 484 -> 492 s, shuffle 1.55 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 69 -> 36 MB; at 6 GB of input CPU 2580 -> 2580 s, shuffle 0.39 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 24.76 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 69 -> 36 MB; with hot keys, at 0.6 GB of input CPU 386 -> 343 s, shuffle 0.58 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -8,7 +8,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -125,6 +125,21 @@ def _examples(shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         yield features.values.to_numpy(), values.values.to_numpy(), label.as_py()
 
 
+def _map_shards(
+    examples: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each shard that has examples. Each partition must hold one whole shard.
+
+    Spark forgets how a cached table was dealt out, so grouping by shard would shuffle it again.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(batches):
+            yield from work(pa.Table.from_batches(shard)).to_batches()
+
+    return examples.mapInArrow(apply, schema)
+
+
 def _train(examples: DataFrame, n_shards: int, n_languages: int, ftrl: Ftrl) -> np.ndarray:
     """The weights of every feature and language after all epochs."""
     state = np.zeros((2, N_FEATURES, n_languages), np.float32)
@@ -138,7 +153,7 @@ def _train(examples: DataFrame, n_shards: int, n_languages: int, ftrl: Ftrl) ->
             cells = np.flatnonzero(changes)
             return pa.table({"cell": cells, "change": changes[cells]})
 
-        changes = examples.groupBy("shard").applyInArrow(learn_shard, "cell bigint, change float")
+        changes = _map_shards(examples, learn_shard, "cell bigint, change float")
         return changes.groupBy("cell").agg((F.sum("change") / n_shards).alias("change")).toArrow()
 
     for _ in range(ftrl.epochs):
@@ -161,7 +176,7 @@ def _best_temperature(examples: DataFrame, model: LanguageModel, n_examples: int
             losses += (1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1)
         return pa.table({"temperature": TEMPERATURES, "loss": losses})
 
-    losses = examples.groupBy("shard").applyInArrow(shard_losses, "temperature double, loss double")
+    losses = _map_shards(examples, shard_losses, "temperature double, loss double")
     totals = losses.groupBy("temperature").agg(F.sum("loss").alias("loss"))
     best = totals.orderBy("loss", "temperature").first()
     return best.temperature if best else 1.0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import as_points, assert_same_table
 from touchline import runtime
 from touchline.cli import all_jobs
-from touchline.operators import joins, kmeans
+from touchline.operators import joins, kmeans, profiling
 from touchline.plans import agents, careers, citizenship, flows, teammates, transfer_features
 from touchline.plans.model_tables import TIERS, load_model_tables
 from touchline.sources import scratch
@@ -63,6 +63,25 @@ def test_career_features_shuffle_each_table_once_and_cut_moves_first(no_broadcas
     assert "row_number(), 3, Partial" in plan
 
 
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        ([], [(0, 0, 0, None), (0, 0, 0, 0), (0, 0, 0, None), (0, 0, 0, None)]),
+        ([(None,) * 4], [(1, 1, 0, None), (1, 1, 0, 0), (1, 1, 0, None), (1, 1, 0, None)]),
+        (
+            [(1, "né", 0.5, True), (1, "né", 0.5, True), (None, "", np.nan, False)],
+            [(3, 1, 1, None), (3, 0, 2, 4), (3, 1, 1, None), (3, 0, 2, None)],
+        ),
+    ],
+)
+def test_a_value_profile_covers_every_column_without_a_join(spark, plan_of, values, expected):
+    table = runtime.local_frame(spark, values, "id int, position string, `a.b` double, ok boolean")
+    profile = profiling.value_profile(table)
+    assert profile.columns == ["column_name", "n_rows", "n_missing", "n_distinct", "n_chars"]
+    assert {row[0]: row[1:] for row in profile.collect()} == dict(zip(table.columns, expected))
+    assert not re.search("Join|Broadcast", plan_of(profile))
+
+
 def test_a_small_batch_picks_its_keys_before_versions_are_shuffled(spark, tmp_path, plan_of):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     for version in range(2):

@@ -55,6 +55,19 @@ def test_every_cell_with_a_point_in_the_radius_is_reached(points, n_children, k)
         assert set(placed.cell.to_numpy()[row <= radius]) <= {cell["child"] for cell in reached}
 
 
+def test_a_cell_behind_the_plane_of_another_near_pivot_is_not_reached():
+    centres = np.array([[0.0], [2.0], [3.0]])
+    cells = as_table(centres, child=["a", "b", "c"], extent=9.0, is_leaf=True)
+
+    def reached(reach: float, radius: float) -> list[str]:
+        routed = reachable_children(reach, as_table(np.array([[0.9]]), radius=radius), cells)
+        return [cell["child"] for cell in routed["reached"][0].as_py()]
+
+    # Cell c begins at 2.5, although its plane with the nearest pivot lies at 1.5.
+    assert reached(1.0, 1.5) == ["a", "b"]
+    assert reached(1.0, 1.6) == reached(0.5, 1.6) == reached(1.0, np.inf) == ["a", "b", "c"]
+
+
 def test_draws_from_consecutive_ids_are_uniform_and_differ_by_salt():
     ids = np.arange(-10_000, 10_000)
     first, second = uniform_draws(ids, 1), uniform_draws(ids, 2**64 - 1)
